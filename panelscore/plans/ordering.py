@@ -1,0 +1,248 @@
+"""Ranks, running maxima and runs over groups of any size.
+
+A window over a whole table, a cohort or one very active rater would run in a single task. Here the
+order is first cut into cells at sampled quantiles. Windows run inside the cells, and a table with
+one row per cell carries over what came before. The cuts only spread the work: results are exact.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from panelscore.functions.steps import constant_array, count_below
+from panelscore.plans.joins import Measured, lookup, measure
+from panelscore.plans.materialize import checkpoint
+from panelscore.plans.skew import HotKeys, find_hot_keys, piece_count, row_hash
+
+_MAX_CUTS = 20_000
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """Ascending values that divide a numeric column into parts of about equal size."""
+
+    name: str
+    kind: str
+    values: Sequence[float]
+
+    def cell(self) -> Column:
+        """Number the cells in ascending order: odd for a value on a cut, even between cuts.
+
+        A value shared by many rows is bound to be a cut, so only odd cells can be large.
+        """
+        below = count_below(self.values, self.name, self.kind)
+        on_cut = F.get(constant_array(self.values, self.kind), below).eqNullSafe(F.col(self.name))
+        return F.when(F.col(self.name).isNull(), -1).otherwise(2 * below + on_cut.cast("int"))
+
+
+def find_cuts(rows: DataFrame, *names: str) -> dict[str, Cuts]:
+    """Sketch the quantiles of numeric columns in one scan."""
+    parts = min(piece_count(rows.sparkSession), _MAX_CUTS)
+    quantiles = constant_array([part / parts for part in range(1, parts)])
+    found = rows.agg(*(F.percentile_approx(name, quantiles, 8 * parts) for name in names)).first()
+    kinds = dict(rows.dtypes)
+    return {
+        name: Cuts(name, kinds[name], sorted(set(values or ())))
+        for name, values in zip(names, found, strict=True)
+    }
+
+
+@dataclass(frozen=True)
+class Order:
+    """A numeric column to rank by, and the null-free columns whose groups are ranked apart."""
+
+    value: str
+    within: Sequence[str] = ()
+
+
+def with_standings(rows: DataFrame, **orders: Order) -> DataFrame:
+    """Add, under each given name, a struct that says where the row stands in that order.
+
+    Its fields are null where the value is, and such rows do not count for the others:
+
+    - ``rank``: 1 plus the number of rows with a higher value.
+    - ``position``: the ascending position from 1, averaged over ties.
+    - ``size``: the number of rows in the group.
+    - ``percentile``: ``position / size``.
+    """
+    rows = checkpoint(rows)
+    cuts = find_cuts(rows, *dict.fromkeys(order.value for order in orders.values()))
+    ranked = rows.withColumns({_cell_of(value): cut.cell() for value, cut in cuts.items()})
+    cell_totals = measure(_cell_totals(ranked, orders))
+    celled = ranked
+    # All rows of an odd cell tie, so they need not meet and can be scattered.
+    scatter = F.pmod(row_hash(rows), F.lit(piece_count(rows.sparkSession)))
+    for value in cuts:
+        shard = F.when(_all_tie(value), scatter).otherwise(0)
+        ranked = ranked.withColumn("_tie_shard", shard)
+        # Coarser groups go first: their partitioning also serves the finer ones.
+        for name, order in sorted(orders.items(), key=lambda item: len(item[1].within)):
+            if order.value == value:
+                ranked = _with_standing(ranked, name, order, cell_totals, celled)
+    return ranked.select(*rows.columns, *orders)
+
+
+def _cell_of(value: str) -> str:
+    return f"_cell_of_{value}"
+
+
+def _all_tie(value: str) -> Column:
+    return F.col(_cell_of(value)) % 2 != 0
+
+
+def _cell_totals(celled: DataFrame, orders: dict[str, Order]) -> DataFrame:
+    """Per order, group and cell: the rows in the cell, in lower cells and in the whole group."""
+    kinds = dict(celled.dtypes)
+    keys = list(dict.fromkeys(key for order in orders.values() for key in order.within))
+
+    def membership(name: str, order: Order) -> Column:
+        group = (key if key in order.within else F.lit(None).cast(kinds[key]).alias(key) for key in keys)
+        return F.struct(F.lit(name).alias("_order"), *group, F.col(_cell_of(order.value)).alias("_cell"))
+
+    group = Window.partitionBy("_order", *keys)
+    return (
+        celled.select(F.inline(F.array(*(membership(*item) for item in orders.items()))))
+        .where(F.col("_cell") >= 0)
+        .groupBy("_order", *keys, "_cell")
+        .agg(F.count("*").alias("_in_cell"))
+        .withColumns(
+            {
+                "_before_cell": F.sum("_in_cell").over(group.orderBy("_cell")) - F.col("_in_cell"),
+                "_in_group": F.sum("_in_cell").over(group),
+            }
+        )
+    )
+
+
+def _with_standing(
+    rows: DataFrame, name: str, order: Order, cell_totals: Measured, celled: DataFrame
+) -> DataFrame:
+    cell = _cell_of(order.value)
+    counts = ("_in_cell", "_before_cell", "_in_group")
+    own_totals = cell_totals.filtered(F.col("_order") == name).selected(
+        *order.within, F.col("_cell").alias(cell), *counts
+    )
+    in_cell = Window.partitionBy(cell, "_tie_shard", *order.within).orderBy(order.value)
+    all_tie = _all_tie(order.value)
+    before, size = F.col("_before_cell"), F.col("_in_group")
+    first = before + F.when(all_tie, 1).otherwise(F.rank().over(in_cell))
+    last = before + F.when(all_tie, F.col("_in_cell")).otherwise(F.count("*").over(in_cell))
+    standing = F.struct(
+        (size - last + 1).alias("rank"),
+        ((first + last) / 2).alias("position"),
+        size.alias("size"),
+        ((first + last) / (2 * size)).alias("percentile"),
+    )
+    joined = lookup(rows, own_totals, [*order.within, cell], "left", skewed_like=celled)
+    return joined.withColumn(name, standing).drop(*counts)
+
+
+def with_running_max(
+    rows: DataFrame, name: str, value: str, order: str, with_copies: DataFrame | None = None
+) -> DataFrame:
+    """Add the greatest ``value`` of all rows up to each row's own, unique ``order``.
+
+    ``with_copies`` may give the same rows before copies were removed, if those are cheaper to scan.
+    """
+    source = rows if with_copies is None else with_copies
+    cell = find_cuts(source, order)[order].cell().alias("_cell")
+    # This window has no partitions, but it sees only one row per cell.
+    earlier_cells = Window.orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        source.groupBy(cell)
+        .agg(F.max(value).alias("_peak"))
+        .select("_cell", F.max("_peak").over(earlier_cells).alias("_carried"))
+    )
+    so_far = F.max(value).over(Window.partitionBy("_cell").orderBy(order))
+    return (
+        lookup(rows.select("*", cell), carried, "_cell", skewed_like=source.select(cell))
+        .withColumn(name, F.greatest(so_far, "_carried"))
+        .drop("_cell", "_carried")
+    )
+
+
+def runs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Collapse each group's consecutive rows with the same ``value`` into one row.
+
+    ``order`` is unique within a group and no column is null. The result has the keys, ``value``,
+    ``run_no`` from 1, ``run_length``, ``previous_value``, and in ``run_start`` and ``next_start``
+    the order at which this run and the next begin. ``skewed_like`` is as in ``lookup``.
+    """
+    sample = rows if skewed_like is None else skewed_like
+    hot = find_hot_keys(sample, keys)
+    cell = F.lit(0)
+    if hot:
+        cuts = find_cuts(sample.where(hot.is_hot()), order)[order]
+        cell = F.when(hot.is_hot(), cuts.cell()).otherwise(0)
+
+    celled = rows.select(*keys, cell.alias("_cell"), order, value)
+    starts = (
+        _with_neighbours(celled, hot, order, F.struct(value))
+        .where(~F.col(value).eqNullSafe(F.col("_previous")[value]))
+        .select(*celled.columns, F.col("_number").alias("_row"), F.col("_count").alias("_rows"))
+    )
+    end = F.coalesce(F.col("_next._row"), F.col("_rows") + 1)
+    return _with_neighbours(starts, hot, order, F.struct(order, value, "_row")).select(
+        *keys,
+        value,
+        F.col("_number").alias("run_no"),
+        (end - F.col("_row")).alias("run_length"),
+        F.col("_previous")[value].alias("previous_value"),
+        F.col(order).alias("run_start"),
+        F.col("_next")[order].alias("next_start"),
+    )
+
+
+def _with_neighbours(rows: DataFrame, hot: HotKeys, order: str, payload: Column) -> DataFrame:
+    """Add each row's number in its group, the group's size, and the payloads next to it."""
+    cell = Window.partitionBy(*hot.columns, "_cell")
+    in_order = cell.orderBy(order)
+    local = {
+        "_number": F.row_number().over(in_order).cast("bigint"),
+        "_count": F.count("*").over(cell),
+        "_previous": F.lag(payload).over(in_order),
+        "_next": F.lead(payload).over(in_order),
+    }
+    if not hot:
+        return rows.withColumns(local)
+
+    rows = checkpoint(rows)
+    group = Window.partitionBy(*hot.columns)
+    by_cell = group.orderBy("_cell")
+    borders = (
+        rows.where(hot.is_hot())
+        .groupBy(*hot.columns, "_cell")
+        .agg(
+            F.count("*").alias("_size"),
+            F.min_by(payload, order).alias("_first"),
+            F.max_by(payload, order).alias("_last"),
+        )
+        .select(
+            *hot.columns,
+            "_cell",
+            F.struct(
+                (F.sum("_size").over(by_cell) - F.col("_size")).alias("offset"),
+                F.sum("_size").over(group).alias("count"),
+                F.lag("_last").over(by_cell).alias("previous"),
+                F.lead("_first").over(by_cell).alias("next"),
+            ).alias("_border"),
+        )
+    )
+    across_cells = {
+        "_number": local["_number"] + F.coalesce("_border.offset", F.lit(0)),
+        "_count": F.coalesce("_border.count", local["_count"]),
+        "_previous": F.coalesce(local["_previous"], "_border.previous"),
+        "_next": F.coalesce(local["_next"], "_border.next"),
+    }
+    bordered = lookup(rows, borders, [*hot.columns, "_cell"], "left")
+    return bordered.withColumns(across_cells).drop("_border")

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from typing import Literal, get_args
 
+# The scores that raters are asked to give, and the outcomes of a discussion.
 SCALE = (1, 2, 3, 4, 5)
 VERDICTS = (-1, 0, 1)
+MIDDLE_SCORE = sum(SCALE) / len(SCALE)
+
+# The part of a final score that comes from the ratings; the discussion decides the rest.
+RATING_SHARE = Fraction(2, 3)
 
 Baseline = Literal["rater_mean", "pooled"]
 WeightScope = Literal["rater_sum", "cohort"]
@@ -84,6 +90,11 @@ class Method:
         if self.weight_scope not in get_args(WeightScope):
             raise ValueError(f"weight_scope must be one of {get_args(WeightScope)}")
 
+    @property
+    def weight_key(self) -> list[str]:
+        """The columns of a rating that decide its weight."""
+        return ["rater_id", "cohort"] if self.weight_scope == "cohort" else ["rater_id"]
+
 
 @dataclass(frozen=True)
 class Centering:
@@ -100,6 +111,20 @@ class Centering:
     exempt_cohorts: tuple[str, ...] = ("2",)
 
 
+@dataclass(frozen=True)
+class Shortlist:
+    """Who is shortlisted.
+
+    Attributes:
+        one_in: a cohort has one seat for so many eligible subjects, rounded up.
+        min_raters: subjects with fewer raters are not eligible.
+    """
+
+    one_in: int = 10
+    min_raters: int = 3
+
+
 DEFAULT_METHOD = Method()
 POOLED_METHOD = Method(baseline="pooled", weight_scope="cohort")
 DEFAULT_CENTERING = Centering()
+DEFAULT_SHORTLIST = Shortlist()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def period_number(instant: Column | str, length: int) -> Column:
     return whole_periods(F.unix_micros(instant), length)
 
 
+def day_number(day: date) -> int:
+    """A date as ``period_number`` counts days."""
+    return (day - date(1970, 1, 1)).days
+
+
 def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 

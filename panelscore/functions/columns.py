@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -19,6 +19,15 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def aliased(values: Mapping[str, Column]) -> list[Column]:
+    return [value.alias(name) for name, value in values.items()]
+
+
 def all_present(names: Iterable[str]) -> Column:
     """True where none of the columns is null."""
     return reduce(operator.and_, (named(name).isNotNull() for name in names), F.lit(True))
+
+
+def entity(kind: str) -> list[Column]:
+    """``kind`` and ``entity_id``, by which raters and subjects can be listed in one table."""
+    return [F.lit(kind).alias("kind"), F.col(f"{kind}_id").cast("string").alias("entity_id")]

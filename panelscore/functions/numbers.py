@@ -32,7 +32,7 @@ def clamped(value: Column | str, lowest: Column | float, highest: Column | float
 def weighted_mean(value: Column | str, weight: Column | str) -> Column:
     """Aggregate to the weighted mean, or to null where the weights total zero.
 
-    There is one division only, so with whole values and weights equal fractions give equal doubles.
+    With whole values and weights, the single division turns equal fractions into equal doubles.
     """
     return F.try_divide(F.sum(real(value) * column(weight)), F.sum(weight))
 
@@ -42,14 +42,6 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def uniform(seed: int, *identity: Column | str) -> Column:
-    """A draw from [0, 1) that depends only on the seed and on the row's identity.
-
-    Unlike ``rand`` it survives repartitioning and the rerun of a lost task.
-    """
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / float(2**53)
-
-
 def correlation(one: Column | str, other: Column | str) -> Column:
     """Aggregate two null-free columns to Pearson's correlation; null if either is constant."""
     both_vary = (F.min(one) < F.max(one)) & (F.min(other) < F.max(other))

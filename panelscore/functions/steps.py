@@ -11,7 +11,7 @@ from panelscore.config import Tiers
 from panelscore.functions.columns import column
 
 # Up to this many bounds, comparing with each in generated code beats a binary search.
-_FEW_BOUNDS = 12
+_FEW_BOUNDS = 32
 
 
 def constant_array(values: Sequence[float], element_type: str = "double") -> Column:
@@ -37,9 +37,12 @@ def count_below(
 ) -> Column:
     """Count how many of some ascending constants lie below a value; 0 for null."""
     value = column(value)
-    if len(bounds) <= _FEW_BOUNDS:
-        return sum((F.when(value > bound, 1).otherwise(0) for bound in bounds), F.lit(0))
-    return search_sorted(constant_array(bounds, element_type), len(bounds), value)
+    if not 0 < len(bounds) <= _FEW_BOUNDS:
+        return search_sorted(constant_array(bounds, element_type), len(bounds), value)
+    cases = F.when(value > bounds[-1], len(bounds))
+    for count in reversed(range(1, len(bounds))):
+        cases = cases.when(value > bounds[count - 1], count)
+    return cases.otherwise(0)
 
 
 def tier_units(deviation: Column | str, tiers: Tiers) -> Column:

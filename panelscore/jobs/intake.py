@@ -4,30 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelscore.jobs.leaderboard import judge_ratings, write_quarantine
-from panelscore.operators import forms
-from panelscore.operators.cleaning import accepted
-from panelscore.plans.materialize import checkpoint
+from panelscore.operators.cleaning import Rosters, Screening
+from panelscore.operators.forms import form_quarantine, form_ratings
 from panelscore.plans.parallel import side_by_side
 from panelscore.sources.inputs import Inputs
+from panelscore.sources.schemas import RATINGS
 from panelscore.sources.score_files import read_score_files
 from panelscore.sources.sinks import Output
 
 
 def accept_ratings(inputs: Inputs, output: Output) -> DataFrame:
     """Write the ratings that count to ``accepted_ratings``, and all others to ``quarantine``."""
-    _, judged = judge_ratings(inputs)
-    counting = accepted(judged).select("seq", "rater_id", "subject_id", "score", "cohort")
+    screening = Screening.of(inputs.ratings, Rosters(inputs.raters, inputs.subjects))
+    accepted = screening.accepted().select("seq", *RATINGS, "cohort")
     table, _ = side_by_side(
-        judged.sparkSession,
-        lambda: output.write_table("accepted_ratings", counting),
-        lambda: write_quarantine(inputs, judged, output),
+        accepted.sparkSession,
+        lambda: output.write_table("accepted_ratings", accepted),
+        lambda: output.write_table("quarantine", screening.quarantine()),
     )
     return table
 
 
 def ingest_score_files(spark: SparkSession, folder: str, output: Output) -> DataFrame:
-    """Write the typed rows of score files to ``typed_ratings``, and the rest to ``unparsed_lines``."""
+    """Write the rows of score files to ``typed_ratings``, and the rest to ``unparsed_lines``."""
     uploads = read_score_files(spark, folder)
     table, _ = side_by_side(
         spark,
@@ -37,12 +36,11 @@ def ingest_score_files(spark: SparkSession, folder: str, output: Output) -> Data
     return table
 
 
-def convert_forms(rating_forms: DataFrame, output: Output) -> DataFrame:
+def convert_forms(forms: DataFrame, output: Output) -> DataFrame:
     """Write the forms' ratings as score files in ``form_ratings``, and ``form_quarantine``."""
-    ratings = checkpoint(forms.form_ratings(rating_forms))
-    side_by_side(
-        ratings.sparkSession,
-        lambda: output.write_csv("form_ratings", ratings),
-        lambda: output.write_table("form_quarantine", forms.form_quarantine(rating_forms)),
+    ratings, _ = side_by_side(
+        forms.sparkSession,
+        lambda: output.publish_csv("form_ratings", form_ratings(forms)),
+        lambda: output.write_table("form_quarantine", form_quarantine(forms)),
     )
     return ratings

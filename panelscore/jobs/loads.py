@@ -2,86 +2,117 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelscore.functions.clock import utc_day
 from panelscore.functions.numbers import total
 from panelscore.operators.cleaning import drop_incomplete
 from panelscore.plans.latest import latest
-from panelscore.plans.materialize import checkpoint, checkpoint_measuring, store
+from panelscore.plans.materialize import checkpoint, store
+from panelscore.sources import filesystem
 from panelscore.sources.keyed_table import KeyedTable
 from panelscore.sources.schemas import PAIR, RATING_LOG
-from panelscore.sources.sinks import Output, constant_table
+from panelscore.sources.sinks import Output
 
-TIMED_RATINGS = "rater_id string, subject_id bigint, score bigint, submitted_at timestamp"
-LOAD_LOG = (
-    "load_day date, inserted bigint, updated bigint, stale bigint, table_rows bigint, score_sum bigint"
+_OUTCOMES = ("inserted", "updated", "stale")
+_LOAD_LOG = (
+    "load_day date, inserted bigint, updated bigint, stale bigint, table_rows bigint, "
+    "score_sum bigint, table_version bigint"
 )
 
 
 def merged_ratings(spark: SparkSession, output: Output) -> KeyedTable:
     """The table that ``merge_by_time`` maintains."""
-    return KeyedTable(spark, output.path("merged_ratings"), TIMED_RATINGS, PAIR)
+    rating = "rater_id string, subject_id bigint, score bigint, submitted_at timestamp"
+    return KeyedTable(spark, output.path("merged_ratings"), rating, PAIR)
 
 
 def merge_by_time(table: KeyedTable, incoming: DataFrame) -> DataFrame:
-    """Upsert ratings unless a stored one was submitted later, and give each pair's ``outcome``."""
+    """Upsert ratings unless the stored one was submitted later.
+
+    Gives the table after the merge, with what the merge did to each pair as its ``outcome``.
+    """
     stored = table.read().select(*PAIR, F.col("submitted_at").alias("stored_at"))
     outcome = (
         F.when(F.col("stored_at").isNull(), "inserted")
         .when(F.col("submitted_at") >= F.col("stored_at"), "updated")
         .otherwise("stale")
     )
-    judged = checkpoint(incoming.join(stored, list(PAIR), "left").withColumn("outcome", outcome))
+    compared = incoming.join(stored.hint("merge"), list(PAIR), "left")
+    judged = checkpoint(compared.withColumn("outcome", outcome))
     table.upsert(table.next_version(), judged.where(F.col("outcome") != "stale"))
-    return judged.select(*PAIR, "outcome")
+    outcomes = judged.select(*PAIR, "outcome")
+    return table.read().join(outcomes, list(PAIR), "left").fillna({"outcome": "untouched"})
 
 
 class DailyLoad:
-    """Loads a ratings log into a table of current ratings, one UTC day at a time.
+    """Loads a ratings log into ``current_ratings``, one UTC day at a time.
 
-    A day is finished once it is in the load log. Both tables give a day the same version number, so
-    a run that stopped between the two writes judges the day against the same table again.
+    A day is finished once it is in the ``load_log``, which names the version of the table that it
+    left. A run that stopped in the middle of a day judges that day against the same version again.
     """
 
     def __init__(self, spark: SparkSession, output: Output) -> None:
+        self.spark = spark
         self.table = KeyedTable(spark, output.path("current_ratings"), RATING_LOG, PAIR)
-        self.log = KeyedTable(spark, output.path("load_log"), LOAD_LOG, ["load_day"])
+        self.log_folder = output.path("load_log")
+
+    def log(self) -> DataFrame:
+        """One row per finished day."""
+        paths = [self.log_folder] if filesystem.exists(self.spark, self.log_folder) else []
+        return self.spark.read.schema(_LOAD_LOG).json(paths)
 
     def run(self, raw_ratings: DataFrame, through: date = date.max) -> DataFrame:
-        """Load the unfinished days up to ``through``, oldest first, and give the load log."""
-        dated = drop_incomplete(raw_ratings).withColumn("load_day", utc_day("submitted_at"))
-        # Both lists have one entry per calendar day.
-        entries = [tuple(entry) for entry in self.log.read().collect()]
-        pending = dated.where(
-            (F.col("load_day") <= through) & ~F.col("load_day").isin([entry[0] for entry in entries])
+        """Load the unfinished days up to ``through``, oldest first, and give the load log.
+
+        All those days are judged in one pass, so a backlog reads the stored table only once.
+        """
+        finished = [entry.asDict() for entry in self.log().collect()]
+        empty = {"table_rows": 0, "score_sum": 0, "table_version": -1}
+        last = max(finished, key=lambda entry: entry["table_version"], default=empty)
+
+        load_day = F.col("load_day")
+        pending = (
+            drop_incomplete(raw_ratings)
+            .select(*self.table.schema.names, utc_day("submitted_at").alias("load_day"))
+            .where((load_day <= through) & ~load_day.isin([day["load_day"] for day in finished]))
         )
-        offers = store(latest(pending, [*PAIR, "load_day"]), partition_by=["load_day"])
-        for (day,) in sorted(offers.select("load_day").distinct().collect()):
-            entries.append(self._load(day, offers.where(F.col("load_day") == day), entries))
-        return self.log.read()
-
-    def _load(self, day: date, offers: DataFrame, entries: Sequence[tuple]) -> tuple:
-        version = len(entries)
-        stored = self.table.read(before=version, matching=offers.select(*PAIR)).select(
-            *PAIR, F.col("seq").alias("stored_seq"), F.col("score").alias("stored_score")
+        offers = store(self._judge(pending, last["table_version"]), partition_by=["load_day"])
+        counts = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in _OUTCOMES)
+        days = offers.groupBy("load_day").agg(*counts, total("gain").alias("gain"))
+        for day in sorted(days.collect()):
+            version = self.table.next_version()
+            changes = offers.where((load_day == day.load_day) & (F.col("outcome") != "stale"))
+            self.table.upsert(version, changes)
+            last = {name: day[name] for name in ("load_day", *_OUTCOMES)} | {
+                "table_rows": last["table_rows"] + day.inserted,
+                "score_sum": last["score_sum"] + day.gain,
+                "table_version": version,
+            }
+            entry = json.dumps(last, default=str)
+            filesystem.create_file(self.spark, f"{self.log_folder}/{day.load_day}.json", entry)
+        return self.log().drop("table_version")
+
+    def _judge(self, pending: DataFrame, table_version: int) -> DataFrame:
+        """Each day's offer per pair, with its ``outcome`` and the ``gain`` in the sum of scores."""
+        stored = self.table.read(before=table_version + 1, matching=pending.select(*PAIR))
+        # The stored row has no day and so comes first. A pair has at most one row per day here.
+        by_day = Window.partitionBy(*PAIR).orderBy("load_day")
+        earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+        held_seq, held_score = F.max("seq").over(earlier), F.max_by("score", "seq").over(earlier)
+        outcome = (
+            F.when(held_seq.isNull(), "inserted")
+            .when(F.col("seq") > held_seq, "updated")
+            .otherwise("stale")
         )
-        is_new, is_newer = F.col("stored_seq").isNull(), F.col("seq") > F.col("stored_seq")
-        judged, counts = checkpoint_measuring(
-            offers.join(stored, list(PAIR), "left"),
-            inserted=F.count_if(is_new),
-            updated=F.count_if(is_newer),
-            stale=F.count_if(~is_newer),
-            gain=total(F.when(is_new | is_newer, F.col("score") - F.zeroifnull("stored_score"))),
+        gain = F.when(outcome != "stale", F.col("score") - F.zeroifnull(held_score))
+        return (
+            latest(pending, [*PAIR, "load_day"])
+            .unionByName(stored, allowMissingColumns=True)
+            .withColumns({"outcome": outcome, "gain": gain})
+            .where(F.col("load_day").isNotNull())
         )
-        self.table.upsert(version, judged.where(is_new | is_newer))
-
-        *_, table_rows, score_sum = entries[-1] if entries else (0, 0)
-        outcomes = (counts["inserted"], counts["updated"], counts["stale"])
-        entry = (day, *outcomes, table_rows + counts["inserted"], score_sum + counts["gain"])
-        self.log.replace(version, constant_table(offers.sparkSession, [*entries, entry], LOAD_LOG))
-        return entry

@@ -1 +1 @@
-"""Models that are fitted to ratings. Their parameters stay in tables wherever they grow with the data."""
+"""Models fitted to ratings. Their parameters stay in tables wherever they grow with the data."""

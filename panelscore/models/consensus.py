@@ -16,82 +16,76 @@ from panelscore.plans.materialize import checkpoint
 _CHANCES = [f"chance_{level}" for level in SCALE]
 
 
-def reweighted_consensus(ratings: DataFrame, iterations: int = 10, smoothing: float = 2.0) -> DataFrame:
+def reweighted_consensus(
+    ratings: DataFrame, iterations: int = 10, smoothing: float = 2.0
+) -> DataFrame:
     """Per subject: the weighted mean, where a rater weighs the inverse of their squared error.
 
     Weights and consensus are refined in turn. Every rater is credited with ``smoothing`` ratings of
     error 1, so that a few lucky hits earn no great weight. ``ratings`` are stored and clean.
     """
-
-    def consensus_of(weighted: DataFrame) -> DataFrame:
-        return weighted.groupBy("subject_id").agg(
-            F.count("*").alias("num_raters"),
-            weighted_mean("score", "weight").alias("consensus_score"),
-            F.sum("weight").alias("total_weight"),
-            F.min("score").alias("lowest"),
-            F.max("score").alias("highest"),
-        )
-
-    miss = F.col("score") - F.col("consensus_score")
-    weight = (F.count("*") + smoothing) / (F.sum(miss * miss) + smoothing)
+    # Fractional weights can carry a mean past its extremes by a last digit.
+    mean = clamped(weighted_mean("score", "weight"), F.min("score"), F.max("score"))
+    figures = [
+        F.count("*").alias("num_raters"),
+        mean.alias("consensus_score"),
+        F.sum("weight").alias("total_weight"),
+    ]
+    miss = F.col("score") - F.col("consensus")
+    consensus = weighted_mean("score", "weight").alias("consensus")
+    weight = ((F.count("*") + smoothing) / (F.sum(miss * miss) + smoothing)).alias("weight")
     with rating_graph(ratings) as graph:
-        consensus = consensus_of(graph.ratings.withColumn("weight", F.lit(1.0)))
+        weighted = graph.ratings.withColumn("weight", F.lit(1.0))
         for _ in range(iterations):
-            compared = graph.by_subject.join(consensus.select("subject_id", "consensus_score"))
-            weights = compared.groupBy("rater").agg(weight.alias("weight"))
-            consensus = consensus_of(graph.by_rater.join(weights))
-        # Fractional weights can carry a mean past its extremes by a last digit.
-        contained = clamped("consensus_score", F.col("lowest"), F.col("highest"))
-        return checkpoint(consensus.withColumn("consensus_score", contained).drop("lowest", "highest"))
+            compared = graph.by_subject.join(weighted.groupBy("subject_id").agg(consensus))
+            weighted = graph.by_rater.join(compared.groupBy("rater").agg(weight))
+        return checkpoint(weighted.groupBy("subject_id").agg(*figures))
 
 
 def latent_levels(ratings: DataFrame, iterations: int = 5) -> DataFrame:
     """Per subject: its expected true level, and the probability of its likeliest level.
 
-    This is the model of Dawid and Skene (1979), fitted by expectation maximisation: each rater has a
-    table of how they report each true level. ``ratings`` are stored, clean and on the scale.
+    This is the model of Dawid and Skene (1979), fitted by expectation maximisation: each rater has
+    a table of how they report each true level. ``ratings`` are stored, clean and on the scale.
     """
+    shares = _per_level(F.count_if(F.col("score") == level) / F.count("*") for level in SCALE)
+    mean_chances = {name: F.zeroifnull(F.avg(name)) for name in _CHANCES}
+    log_habits = _log_habits().alias("log_habits")
+    expected = sum(level * F.col(name) for level, name in zip(SCALE, _CHANCES, strict=True))
+    figures = [expected.alias("expected_score"), F.greatest(*_CHANCES).alias("confidence")]
     with rating_graph(ratings) as graph:
-        beliefs = graph.ratings.groupBy("subject_id").agg(
-            F.count("*").alias("num_raters"),
-            *_per_level(F.count_if(F.col("score") == level) / F.count("*") for level in SCALE),
-        )
+        beliefs = graph.ratings.groupBy("subject_id").agg(F.count("*").alias("num_raters"), *shares)
         for _ in range(iterations):
-            current, prior = measure_with(beliefs, **{name: F.avg(name) for name in _CHANCES})
-            habits = _log_reporting_habits(graph.by_subject.join(current))
-            beliefs = _posterior(graph.by_rater.join(habits), [prior[name] or 0.0 for name in _CHANCES])
-        expected = sum(level * F.col(name) for level, name in zip(SCALE, _CHANCES, strict=True))
-        return checkpoint(
-            beliefs.select(
-                "subject_id",
-                "num_raters",
-                expected.alias("expected_score"),
-                F.greatest(*_CHANCES).alias("confidence"),
-            )
-        )
+            current, prior = measure_with(beliefs.drop("num_raters"), **mean_chances)
+            habits = graph.by_subject.join(current).groupBy("rater").agg(log_habits)
+            beliefs = _posterior(graph.by_rater.join(habits), [prior[name] for name in _CHANCES])
+        return checkpoint(beliefs.select("subject_id", "num_raters", *figures))
 
 
 def _per_level(values: Iterable[Column]) -> list[Column]:
     return [value.alias(name) for value, name in zip(values, _CHANCES, strict=True)]
 
 
-def _log_reporting_habits(with_beliefs: DataFrame) -> DataFrame:
-    """Per rater and true level: an array with the log of their smoothed chance of each score."""
+def _log_habits() -> Column:
+    """Aggregate a rater's ratings to the log of their smoothed chance of each score at each level.
+
+    The array runs through the levels for the lowest score, then for the next, and so on.
+    """
 
-    def reported(chance: str) -> Column:
-        seen = [F.sum(F.when(F.col("score") == score, F.col(chance)).otherwise(0.0)) for score in SCALE]
-        return F.array(*(F.log((1 + mass) / (len(SCALE) + F.sum(chance))) for mass in seen))
+    def habit(score: int, chance: str) -> Column:
+        reported = F.sum(F.when(F.col("score") == score, F.col(chance)).otherwise(0.0))
+        return F.log((1 + reported) / (len(SCALE) + F.sum(chance)))
 
-    return with_beliefs.groupBy("rater").agg(*_per_level(map(reported, _CHANCES)))
+    return F.array(*(habit(score, chance) for score in SCALE for chance in _CHANCES))
 
 
 def _posterior(with_habits: DataFrame, prior: Sequence[float]) -> DataFrame:
     """Multiply in logarithms, since a product over thousands of raters underflows."""
-    score_index = (F.col("score") - SCALE[0]).cast("int")
+    first_habit = ((F.col("score") - SCALE[0]) * len(SCALE)).cast("int")
     # The logarithm of a zero prior is null, and so rules its level out.
     evidence = (
-        F.log(F.lit(share)) + F.sum(F.get(name, score_index))
-        for name, share in zip(_CHANCES, prior, strict=True)
+        F.log(F.lit(share)) + F.sum(F.get("log_habits", first_habit + level))
+        for level, share in enumerate(prior)
     )
     relative = (F.zeroifnull(F.exp(F.col(name) - F.greatest(*_CHANCES))) for name in _CHANCES)
     normalised = (F.col(name) / sum(map(F.col, _CHANCES)) for name in _CHANCES)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelscore.config import SCALE, VERDICTS
-from panelscore.functions.numbers import clamped, total, weighted_mean
+from panelscore.config import MIDDLE_SCORE, SCALE, VERDICTS
+from panelscore.functions.numbers import clamped, weighted_mean
 from panelscore.plans.joins import lookup
 from panelscore.plans.materialize import checkpoint, checkpoint_measuring
 from panelscore.sources.sinks import Output, constant_table
@@ -24,9 +26,8 @@ FEATURES = (
     "log_raters",
     *(f"share_{level}" for level in SCALE),
 )
-CHANCES = ("p_against", "p_neutral", "p_for")
+CHANCES = dict(zip(("p_against", "p_neutral", "p_for"), VERDICTS, strict=True))
 
-_MIDDLE = sum(SCALE) / len(SCALE)
 _PRIOR_RATINGS = 3
 
 
@@ -37,9 +38,9 @@ def subject_features(ratings: DataFrame, weighted: DataFrame) -> DataFrame:
     """
     score = clamped("score", SCALE[0], SCALE[-1])
     padded_count = F.count("*") + _PRIOR_RATINGS
-    shrunk_score = F.sum(score - _MIDDLE) / padded_count
+    shrunk_score = F.sum(score - MIDDLE_SCORE) / padded_count
     generosity = ratings.groupBy("rater_id").agg(shrunk_score.alias("generosity"))
-    lift = score - _MIDDLE - F.col("generosity")
+    lift = score - MIDDLE_SCORE - F.col("generosity")
     return (
         lookup(weighted, generosity, "rater_id", skewed_like=ratings)
         .groupBy("subject_id")
@@ -50,7 +51,7 @@ def subject_features(ratings: DataFrame, weighted: DataFrame) -> DataFrame:
             (F.sum(lift) / padded_count).alias("shrunk_lift"),
             F.stddev_pop(score).alias("spread"),
             F.log(F.count("*")).alias("log_raters"),
-            *((F.count_if(score == level) / F.count("*")).alias(f"share_{level}") for level in SCALE),
+            *(F.avg((score == level).cast("int")).alias(f"share_{level}") for level in SCALE),
         )
     )
 
@@ -65,39 +66,39 @@ def split_subjects(features: DataFrame, verdicts: DataFrame, test_one_in: int =
     return checkpoint(features.join(verdicts, "subject_id", "left").withColumn("split", split))
 
 
+class Terms(NamedTuple):
+    """One verdict's part of a model: its training subjects, and what its logit is made of."""
+
+    subjects: int
+    intercept: float
+    coefficients: list[float]
+
+    def logit(self) -> Column:
+        weights = zip(FEATURES, self.coefficients, strict=True)
+        return sum((weight * F.col(name) for name, weight in weights), F.lit(self.intercept))
+
+
 @dataclass(frozen=True)
 class OutcomeModel:
-    """A multinomial logistic regression.
-
-    Attributes:
-        terms: per verdict seen in training, its number of subjects, intercept and coefficients.
-    """
+    """A multinomial logistic regression, with terms for each verdict that it saw in training."""
 
-    terms: dict[int, tuple[int, float, list[float]]]
+    terms: dict[int, Terms]
 
     @property
     def commonest_verdict(self) -> int:
-        return max(self.terms, key=lambda verdict: self.terms[verdict][0])
+        return max(self.terms, key=lambda verdict: self.terms[verdict].subjects)
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add the ``predicted`` verdict and the chances of all three."""
         logits = {
-            f"_logit{verdict + 1}": sum(
-                (weight * F.col(name) for name, weight in zip(FEATURES, weights, strict=True)),
-                F.lit(intercept),
-            )
-            for verdict, (_, intercept, weights) in self.terms.items()
-        }
-        top = F.array_max(F.array(*logits))
-        odds = {
-            chance: F.exp(F.col(f"_logit{verdict + 1}") - top) if verdict in self.terms else F.lit(0.0)
-            for verdict, chance in zip(VERDICTS, CHANCES, strict=True)
+            name: self.terms[verdict].logit() if verdict in self.terms else F.lit(-math.inf)
+            for name, verdict in CHANCES.items()
         }
         likeliest = F.array_position(F.array(*CHANCES), F.greatest(*CHANCES)) - 1 + VERDICTS[0]
         return (
             features.withColumns(logits)
-            .withColumns(odds)
-            .withColumns({chance: F.col(chance) / sum(map(F.col, CHANCES)) for chance in CHANCES})
+            .withColumns({name: F.exp(F.col(name) - F.greatest(*CHANCES)) for name in CHANCES})
+            .withColumns({name: F.col(name) / sum(map(F.col, CHANCES)) for name in CHANCES})
             .select(*features.columns, likeliest.alias("predicted"), *CHANCES)
         )
 
@@ -109,40 +110,38 @@ class OutcomeModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> OutcomeModel:
         rows = spark.read.parquet(Output(folder).path("terms")).take(len(VERDICTS))
-        return cls({verdict: tuple(terms) for verdict, *terms in sorted(rows)})
+        return cls({verdict: Terms(*terms) for verdict, *terms in sorted(rows)})
 
 
 def fit_outcome_model(training: DataFrame, penalty: float = 0.005) -> OutcomeModel:
     """Fit to subjects with ``FEATURES`` and a ``discussion_score``."""
     verdict = F.col("discussion_score")
-    training, counts = checkpoint_measuring(
-        training.select(verdict, *FEATURES),
-        **{chance: F.count_if(verdict == one) for one, chance in zip(VERDICTS, CHANCES, strict=True)},
-    )
-    sizes = {one: counts[chance] for one, chance in zip(VERDICTS, CHANCES, strict=True)}
-    seen = [one for one in VERDICTS if sizes[one]]
-    if len(seen) < 2:
-        return OutcomeModel({one: (sizes[one], 0.0, [0.0] * len(FEATURES)) for one in seen or VERDICTS})
+    counts = {name: F.count_if(verdict == one) for name, one in CHANCES.items()}
+    training, found = checkpoint_measuring(training.select(verdict, *FEATURES), **counts)
+    sizes = {one: found[name] for name, one in CHANCES.items() if found[name]}
+    if len(sizes) < 2:
+        sizes, flat = sizes or dict.fromkeys(VERDICTS, 0), [0.0] * len(FEATURES)
+        return OutcomeModel({one: Terms(size, 0.0, flat) for one, size in sizes.items()})
 
     labelled = training.select(
-        (F.array_position(F.lit(seen), verdict) - 1.0).alias("label"),
+        (F.array_position(F.lit(list(sizes)), verdict) - 1.0).alias("label"),
         array_to_vector(F.array(*FEATURES)).alias("features"),
     )
-    fitted = LogisticRegression(family="multinomial", regParam=penalty, maxIter=50, tol=1e-5).fit(labelled)
-    intercepts, coefficients = fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
-    return OutcomeModel(
-        {
-            one: (sizes[one], float(intercepts[label]), coefficients[label].tolist())
-            for label, one in enumerate(seen)
-        }
-    )
+    regression = LogisticRegression(family="multinomial", regParam=penalty, maxIter=50, tol=1e-5)
+    fitted = regression.fit(labelled)
+    intercepts = fitted.interceptVector.toArray().tolist()
+    terms = map(Terms, sizes.values(), intercepts, fitted.coefficientMatrix.toArray().tolist())
+    return OutcomeModel(dict(zip(sizes, terms, strict=True)))
 
 
 def outcome_accuracy(predictions: DataFrame, model: OutcomeModel) -> DataFrame:
-    """One row: the accuracy on the test subjects, and that of always naming the commonest verdict."""
-    verdict, subjects = F.col("discussion_score"), F.count("*")
+    """One row: the accuracy on the test subjects, beside that of the commonest verdict."""
+
+    def accuracy(guess: Column | int) -> Column:
+        return F.avg((F.col("discussion_score") == guess).cast("int"))
+
     return predictions.where(F.col("split") == "test").agg(
-        subjects.alias("test_subjects"),
-        F.try_divide(F.count_if(verdict == F.col("predicted")), subjects).alias("model_accuracy"),
-        F.try_divide(F.count_if(verdict == model.commonest_verdict), subjects).alias("commonest_accuracy"),
+        F.count("*").alias("test_subjects"),
+        accuracy(F.col("predicted")).alias("model_accuracy"),
+        accuracy(model.commonest_verdict).alias("commonest_accuracy"),
     )

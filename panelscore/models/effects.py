@@ -7,11 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelscore.config import SCALE
+from panelscore.config import MIDDLE_SCORE, SCALE
+from panelscore.functions.columns import entity
 from panelscore.functions.numbers import clamped, rounded
 from panelscore.models.graph import rating_graph
 from panelscore.plans.joins import join_unique, lookup, measure, measure_with
-from panelscore.sources.sinks import Output
+from panelscore.sources.sinks import Output, constant_table
 
 # Heavy-ball steps. They converge whenever the step is below 2 * (1 + momentum), and need about half
 # the iterations of plain alternation. The first, large corrections are better taken as they are.
@@ -20,7 +21,7 @@ _STEP, _MOMENTUM, _PLAIN_ITERATIONS = 1.8, 0.15, 2
 
 @dataclass(frozen=True)
 class EffectsModel:
-    """The overall mean, and ``num_ratings`` and ``effect`` per ``rater_id`` and per ``subject_id``."""
+    """The overall mean, and tables of ``num_ratings`` and ``effect`` per rater and per subject."""
 
     overall_mean: float
     raters: DataFrame
@@ -28,17 +29,9 @@ class EffectsModel:
 
     def table(self) -> DataFrame:
         """Both kinds of effect in one table."""
-
-        def labelled(kind: str, effects: DataFrame) -> DataFrame:
-            return effects.select(
-                F.lit(kind).alias("kind"),
-                F.col(f"{kind}_id").cast("string").alias("entity_id"),
-                "num_ratings",
-                F.lit(self.overall_mean).alias("overall_mean"),
-                "effect",
-            )
-
-        return labelled("rater", self.raters).unionByName(labelled("subject", self.subjects))
+        figures = ("num_ratings", F.lit(self.overall_mean).alias("overall_mean"), "effect")
+        of_raters = self.raters.select(*entity("rater"), *figures)
+        return of_raters.unionByName(self.subjects.select(*entity("subject"), *figures))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_score``, and ``cold_start`` where the rater or the subject is unknown."""
@@ -53,17 +46,16 @@ class EffectsModel:
             (F.col("_generosity").isNull() | F.col("_quality").isNull()).alias("cold_start"),
         )
 
-    def save(self, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> None:
         output = Output(folder)
         output.write_table("raters", self.raters)
         output.write_table("subjects", self.subjects)
-        output.write_table("overall", self.raters.agg(F.lit(self.overall_mean).alias("mean"), F.sum("num_ratings").alias("num_ratings")))
+        output.write_table("overall", constant_table(spark, [[self.overall_mean]], "mean double"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> EffectsModel:
-        overall, raters, subjects = (
-            spark.read.parquet(Output(folder).path(name)) for name in ("overall", "raters", "subjects")
-        )
+        paths = map(Output(folder).path, ("overall", "raters", "subjects"))
+        overall, raters, subjects = map(spark.read.parquet, paths)
         return cls(overall.first()["mean"], raters, subjects)
 
 
@@ -72,29 +64,32 @@ def fit_effects(
 ) -> EffectsModel:
     """Fit least-squares effects with a ridge ``penalty``, to stored and clean ratings.
 
-    Subjects are solved exactly given the raters. The fit ends when no rater's effect is further than
-    ``tolerance`` from its exact solution given the subjects.
+    Subjects are solved exactly given the raters. The fit ends when no rater's effect is further
+    than ``tolerance`` from its exact solution given the subjects.
     """
-    mean = ratings.agg(F.coalesce(F.avg("score"), F.lit(sum(SCALE) / len(SCALE)))).first()[0]
-
-    def solve(with_other_side: DataFrame, key: str, name: str) -> DataFrame:
-        leftover = F.sum(F.col("score") - mean - F.col("effect"))
-        return with_other_side.groupBy(key).agg(
-            F.count("*").alias("num_ratings"), (leftover / (F.count("*") + penalty)).alias(name)
-        )
+    mean = ratings.agg(F.coalesce(F.avg("score"), F.lit(MIDDLE_SCORE))).first()[0]
+    solution = F.sum(F.col("score") - mean - F.col("effect")) / (F.count("*") + penalty)
+    num_ratings = F.count("*").alias("num_ratings")
+    gap = F.col("target") - F.col("effect")
 
     with rating_graph(ratings) as graph:
-        raters = measure(graph.raters.rows.select("rater", F.lit(0.0).alias("effect"), F.lit(0.0).alias("move")))
+        numbers = graph.raters.rows.select("rater")
+        raters = measure(numbers.withColumns({"effect": F.lit(0.0), "move": F.lit(0.0)}))
         for iteration in range(max_iterations):
-            subjects = measure(solve(graph.by_rater.join(raters), "subject_id", "effect"))
-            targets = solve(graph.by_subject.join(subjects), "rater", "target")
-            gap = F.col("target") - F.col("effect")
-            compared, found = measure_with(join_unique(targets, raters, "rater"), gap=F.max(F.abs(gap)))
-            if (found["gap"] or 0.0) <= tolerance:
+            by_subject = graph.by_rater.join(raters).groupBy("subject_id")
+            subjects = measure(by_subject.agg(num_ratings, solution.alias("effect")))
+            by_rater = graph.by_subject.join(subjects).groupBy("rater")
+            targets = by_rater.agg(num_ratings, solution.alias("target"))
+            compared, found = measure_with(
+                join_unique(targets, raters, "rater"), unsettled=F.count_if(F.abs(gap) > tolerance)
+            )
+            if not found["unsettled"]:
                 named = join_unique(compared.rows, graph.raters, "rater")
-                return EffectsModel(mean, named.select("rater_id", "num_ratings", "effect"), subjects.rows)
+                of_raters = named.select("rater_id", "num_ratings", "effect")
+                return EffectsModel(mean, of_raters, subjects.rows)
             move = gap if iteration < _PLAIN_ITERATIONS else _STEP * gap + _MOMENTUM * F.col("move")
-            raters = compared.selected("rater", (F.col("effect") + move).alias("effect"), move.alias("move"))
+            moved = (F.col("effect") + move).alias("effect")
+            raters = compared.selected("rater", moved, move.alias("move"))
     raise RuntimeError(f"the effects did not converge in {max_iterations} iterations")
 
 

@@ -38,6 +38,14 @@ def rating_graph(ratings: DataFrame) -> Iterator[RatingGraph]:
     raters = measure(
         ratings.select("rater_id").distinct().withColumn("rater", F.monotonically_increasing_id())
     )
-    edges = store(lookup(ratings, raters, "rater_id").select("rater", "subject_id", "score"))
-    with RepeatedLookup(edges, "rater") as by_rater, RepeatedLookup(edges, "subject_id") as by_subject:
+    # Side by side, a subject's ratings add up before the shuffle. A hot subject spans partitions.
+    edges = store(
+        lookup(ratings, raters, "rater_id")
+        .select("rater", "subject_id", "score")
+        .orderBy("subject_id", "rater")
+    )
+    with (
+        RepeatedLookup(edges, "rater") as by_rater,
+        RepeatedLookup(edges, "subject_id") as by_subject,
+    ):
         yield RatingGraph(edges, raters, by_rater, by_subject)

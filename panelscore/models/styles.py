@@ -16,7 +16,7 @@ from panelscore.sources.sinks import Output, constant_table
 
 
 def rater_shares(ratings: DataFrame, min_ratings: int = 10) -> DataFrame:
-    """Per rater with enough ratings on the scale: ``num_ratings`` and the ``shares`` of each level."""
+    """Per rater with enough ratings on the scale: ``num_ratings`` and the levels' ``shares``."""
     shares = F.array(*(F.count_if(F.col("score") == level) / F.count("*") for level in SCALE))
     return checkpoint(
         ratings.groupBy("rater_id")
@@ -35,7 +35,8 @@ class StyleModel:
         """Add the ``style`` and ``center`` nearest to each rater's ``shares``."""
 
         def distance(center: list[float]) -> Column:
-            return sum(F.pow(F.col("shares")[level] - share, 2) for level, share in enumerate(center))
+            own = F.col("shares")
+            return sum(F.pow(own[level] - share, 2) for level, share in enumerate(center))
 
         distances = F.array(*map(distance, self.centers)).cast("array<double>")
         style = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
@@ -43,7 +44,8 @@ class StyleModel:
         return raters.withColumn("style", style).withColumn("center", F.get(centers, "style"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        centers = constant_table(spark, list(enumerate(self.centers)), "style int, center array<double>")
+        numbered = list(enumerate(self.centers))
+        centers = constant_table(spark, numbered, "style int, center array<double>")
         Output(folder).write_table("centers", centers)
 
     @classmethod
@@ -58,4 +60,5 @@ def fit_styles(raters: DataFrame, styles: int = 6, seed: int = 0) -> StyleModel:
         return StyleModel([])
     points = raters.select(array_to_vector("shares").alias("features"))
     centers = KMeans(k=styles, seed=seed, maxIter=25, tol=2e-3).fit(points).clusterCenters()
-    return StyleModel([center.tolist() for center in sorted(centers, key=lambda center: center @ SCALE)])
+    by_mean_score = sorted(centers, key=lambda center: center @ SCALE)
+    return StyleModel([center.tolist() for center in by_mean_score])

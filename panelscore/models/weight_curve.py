@@ -14,7 +14,7 @@ from panelscore.plans.materialize import checkpoint
 
 
 def fit_weight_curve(ratings: DataFrame, deviations: DataFrame) -> DataFrame:
-    """Per rater and cohort: their mean squared error, the error fitted to their deviation, a weight.
+    """Per rater and cohort: the mean squared error, the one fitted to the deviation, and a weight.
 
     An error is a score's distance from the mean of its subject's other scores. The fit is an
     isotonic regression in which every compared rating counts once.
@@ -49,7 +49,9 @@ def fit_weight_curve(ratings: DataFrame, deviations: DataFrame) -> DataFrame:
 
 
 def curve_as_tiers(fitted: DataFrame) -> DataFrame:
-    """The steps of a fitted curve, as a table of ``cutoff`` and ``weight`` that ``load_tiers`` takes."""
+    """The steps of a fitted curve, as the ``cutoff`` and ``weight`` that ``load_tiers`` takes."""
     return fitted.groupBy("fitted_error").agg(
-        F.max("deviation").alias("cutoff"), F.max("weight").alias("weight"), F.count("*").alias("profiles")
+        F.max("deviation").alias("cutoff"),
+        F.max("weight").alias("weight"),
+        F.count("*").alias("profiles"),
     )

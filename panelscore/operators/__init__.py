@@ -1 +1 @@
-"""The steps of checking, scoring and analysing ratings, as functions from DataFrames to DataFrames."""
+"""The steps of checking, scoring and analysing ratings, as functions of DataFrames."""

@@ -14,7 +14,7 @@ _MAX_SEGMENTS = 48
 
 
 def suggest_addresses(ratings: DataFrame, raters: DataFrame) -> DataFrame:
-    """For each unlisted address, the listed ones that differ by case or spaces, or else by one edit.
+    """For each unlisted address, the listed ones that differ by case or spaces, or else one edit.
 
     ``suggested_id`` is the smallest of the ``candidates`` matches at that ``distance``.
     """
@@ -34,7 +34,7 @@ def suggest_addresses(ratings: DataFrame, raters: DataFrame) -> DataFrame:
     orphans = addresses.where(~F.col("listed"))
     best = _closest(orphans.select("folded").distinct(), listed)
     return lookup(orphans, best, "folded", "left").select(
-        "rater_id", "suggested_id", "distance", F.coalesce("candidates", F.lit(0)).alias("candidates")
+        "rater_id", "suggested_id", "distance", F.zeroifnull("candidates").alias("candidates")
     )
 
 
@@ -45,11 +45,12 @@ def _closest(typed: DataFrame, listed: DataFrame) -> DataFrame:
     texts are equal. The typed text is blanked for each of the three lengths its match can have.
     """
     lengths = F.sequence(F.greatest(F.length("folded") - 1, F.lit(0)), F.length("folded") + 1)
-    probes = _with_blankings(typed.withColumn("length", F.explode(lengths)), F.col("folded"))
-    targets = _with_blankings(listed.withColumn("length", F.length("listed_as")), F.col("listed_as"))
+    probes = _with_blankings(typed.withColumn("length", F.explode(lengths)), "folded")
+    targets = _with_blankings(listed.withColumn("length", F.length("listed_as")), "listed_as")
+    distance = F.levenshtein("folded", "listed_as", threshold=1).alias("distance")
     return (
         lookup(targets, probes, "blanking")
-        .select("folded", *listed.columns, F.levenshtein("folded", "listed_as", 1).alias("distance"))
+        .select("folded", *listed.columns, distance)
         .where(F.col("distance") >= 0)
         .distinct()
         .groupBy("folded", "distance")
@@ -60,7 +61,7 @@ def _closest(typed: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def _with_blankings(rows: DataFrame, text: Column) -> DataFrame:
+def _with_blankings(rows: DataFrame, text: str) -> DataFrame:
     length, segment = F.col("length"), F.col("segment")
     segments = F.least(F.greatest(length, F.lit(1)), F.lit(_MAX_SEGMENTS))
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelscore.functions.clock import DAY, HOUR, MINUTE, SECOND, period_number, utc_day, whole_periods
+from panelscore.functions import clock
+from panelscore.functions.clock import DAY, HOUR, MINUTE, SECOND
 from panelscore.functions.numbers import real
 from panelscore.operators.cleaning import drop_incomplete
-from panelscore.plans.ordering import runs, with_running_max
+from panelscore.plans.sequences import runs, with_running_max
 from panelscore.sources.schemas import PAIR
 
 SITTING_GAP = 30 * MINUTE
@@ -17,7 +18,7 @@ SITTING_GAP = 30 * MINUTE
 def rater_habits(
     ratings: DataFrame, min_ratings: int = 10, skewed_like: DataFrame | None = None
 ) -> DataFrame:
-    """Per rater with enough clean ratings: how varied their scores are, and a name for the habit."""
+    """Per rater with enough clean ratings: how varied their scores are, and their ``habit``."""
     levels = (
         runs(ratings, ["rater_id"], "seq", "score", skewed_like)
         .groupBy("rater_id", "score")
@@ -46,7 +47,7 @@ def rater_habits(
 
 
 def revision_history(raw_ratings: DataFrame) -> DataFrame:
-    """Every score that a rater has held for a subject, and the stretch of the log in which it held."""
+    """Every score that a rater has held for a subject, and for which stretch of the log."""
     complete = drop_incomplete(raw_ratings).select(*PAIR, "seq", "score")
     return runs(complete.distinct(), PAIR, "seq", "score", skewed_like=complete).select(
         *PAIR,
@@ -62,24 +63,24 @@ def revision_history(raw_ratings: DataFrame) -> DataFrame:
 def lateness_audit(raw_ratings: DataFrame) -> DataFrame:
     """Per UTC day: how far its ratings were behind the newest one that had already arrived."""
     timed = raw_ratings.select("seq", "submitted_at").dropna()
-    arrivals = with_running_max(timed.distinct(), "newest", "submitted_at", "seq", with_copies=timed)
+    arrivals = with_running_max(timed.distinct(), "newest", "submitted_at", "seq", timed)
     lateness = F.unix_micros("newest") - F.unix_micros("submitted_at")
-    return arrivals.groupBy(utc_day("submitted_at").alias("submitted_day")).agg(
+    return arrivals.groupBy(clock.utc_day("submitted_at").alias("submitted_day")).agg(
         F.count("*").alias("num_rows"),
         F.count_if(lateness > 10 * MINUTE).alias("over_10_minutes"),
         F.count_if(lateness > HOUR).alias("over_1_hour"),
         F.count_if(lateness > DAY).alias("over_1_day"),
-        whole_periods(F.max(lateness), SECOND).alias("max_late_seconds"),
+        clock.whole_periods(F.max(lateness), SECOND).alias("max_late_seconds"),
     )
 
 
 def sitting_fragments(submissions: DataFrame, gap: int = SITTING_GAP) -> DataFrame:
-    """Sum up each rater's submissions per period as long as the gap, which no sitting can split.
+    """Sum up each rater's submissions per period as long as the gap: all of one sitting.
 
     However busy a rater is, that leaves them a few dozen rows per day to put in order.
     """
     return (
-        submissions.groupBy("rater_id", period_number("submitted_at", gap).alias("period"))
+        submissions.groupBy("rater_id", clock.period_number("submitted_at", gap).alias("period"))
         .agg(
             F.min("submitted_at").alias("started_at"),
             F.max("submitted_at").alias("ended_at"),
@@ -93,7 +94,7 @@ def sitting_fragments(submissions: DataFrame, gap: int = SITTING_GAP) -> DataFra
 
 
 def number_sittings(fragments: DataFrame, gap: int = SITTING_GAP) -> DataFrame:
-    """Add a ``sitting`` number that fragments share if no pause longer than ``gap`` parts them."""
+    """Add a ``sitting`` number that fragments share unless a pause over ``gap`` parts them."""
     in_order = Window.partitionBy("rater_id").orderBy("started_at")
     busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("started_at") - F.unix_micros(busy_until)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.config import SCALE, VERDICTS
-from panelscore.functions.columns import all_present
+from panelscore.errors import InputError
+from panelscore.functions.columns import aliased, all_present, named
 from panelscore.functions.numbers import total
 from panelscore.plans.joins import lookup, measure
 from panelscore.plans.latest import latest
+from panelscore.plans.materialize import store
 from panelscore.plans.parallel import side_by_side
 from panelscore.sources import schemas
 from panelscore.sources.schemas import PAIR
@@ -20,25 +24,34 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
     return rows.where(all_present(rows.columns))
 
 
-def clean_ratings(ratings: DataFrame) -> DataFrame:
-    """Each rater's last complete rating of each subject; a blank resubmission erases nothing."""
-    return latest(drop_incomplete(ratings), PAIR)
+def clean_ratings(ratings: DataFrame, **also: Column) -> DataFrame:
+    """Each rater's last complete rating of each subject; a blank resubmission erases nothing.
+
+    ``also`` adds aggregates over all of a pair's complete rows.
+    """
+    return latest(drop_incomplete(ratings), PAIR, **also)
+
+
+def require_schema(rows: DataFrame, declared: schemas.Columns) -> DataFrame:
+    """Pass rows through, but fail on a missing or mistyped column now and on a null when read."""
+    kinds = dict(rows.dtypes)
+    wrong = [f"{name} {kind}" for name, kind in declared.items() if kinds.get(name) != kind]
+    if wrong:
+        raise InputError(f"missing or mistyped columns: {', '.join(wrong)}")
+    no_nulls = F.assert_true(all_present(declared), f"null in one of {', '.join(declared)}")
+    return rows.where(no_nulls.isNull())
 
 
 def on_scale(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("score").between(SCALE[0], SCALE[-1]))
 
 
-def cleaning_audit(ratings: DataFrame, clean: DataFrame | None = None, **counts: Column) -> DataFrame:
-    """One row that accounts for what cleaning removes.
-
-    Pass the ``clean`` ratings if they are already stored. ``counts`` adds further counts of them.
-    """
-    clean = clean_ratings(ratings) if clean is None else clean
+def cleaning_audit(ratings: DataFrame, clean: DataFrame, **counts: Column) -> DataFrame:
+    """One row that accounts for what cleaning removed, with any further ``counts`` of the rest."""
     counts_in = ratings.agg(
         F.count("*").alias("rows_in"), F.count_if(all_present(ratings.columns)).alias("complete")
     )
-    counts_out = clean.agg(F.count("*").alias("rows_out"), *(count.alias(name) for name, count in counts.items()))
+    counts_out = clean.agg(F.count("*").alias("rows_out"), *aliased(counts))
     rows_in, complete, rows_out = total("rows_in"), total("complete"), total("rows_out")
     return counts_in.unionByName(counts_out, allowMissingColumns=True).agg(
         rows_in.alias("rows_in"),
@@ -67,7 +80,12 @@ def final_verdicts(discussions: DataFrame) -> DataFrame:
 
 
 class Rosters:
-    """Both rosters with one row per key, ready to check any number of batches of ratings."""
+    """Both rosters with one row per key, ready to check any number of batches of ratings.
+
+    Attributes:
+        raters, subjects: the rosters with all their columns, worked out when read.
+        rater_names, subject_names: their declared columns, checkpointed and measured.
+    """
 
     def __init__(self, raters: DataFrame, subjects: DataFrame) -> None:
         self.raters = rater_roster(raters)
@@ -80,12 +98,12 @@ class Rosters:
 
     def judge(self, ratings: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
         """Add each rating's ``cohort``, and the first ``reason`` to reject it or else null."""
+        skewed_like = ratings if skewed_like is None else skewed_like
         cohorts = self.subject_names.selected("subject_id", "cohort")
         listed = self.rater_names.selected("rater_id", F.lit(True).alias("_listed"))
         flagged = ratings.withColumn("_complete", all_present(ratings.columns)).drop("cohort")
-        sample = ratings if skewed_like is None else skewed_like
-        joined = lookup(flagged, cohorts, "subject_id", "left", sample)
-        joined = lookup(joined, listed, "rater_id", "left", sample)
+        joined = lookup(flagged, cohorts, "subject_id", "left", skewed_like)
+        joined = lookup(joined, listed, "rater_id", "left", skewed_like)
         reason = (
             F.when(~F.col("_complete"), "incomplete")
             .when(F.col("_listed").isNull(), "unknown_rater")
@@ -94,24 +112,68 @@ class Rosters:
         return joined.withColumn("reason", reason).drop("_complete", "_listed")
 
     def accept(self, ratings: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
-        """The complete ratings whose rater and subject are listed, with their ``cohort``."""
-        return accepted(self.judge(ratings, skewed_like))
-
+        """Of complete ratings, those whose rater and subject are listed, with their ``cohort``."""
+        skewed_like = ratings if skewed_like is None else skewed_like
+        cohorts = self.subject_names.selected("subject_id", "cohort")
+        listed = self.rater_names.selected("rater_id")
+        # The rater's join comes last: if it shuffles, counts per rater then combine within tasks.
+        with_cohort = lookup(ratings.drop("cohort"), cohorts, "subject_id", "inner", skewed_like)
+        return lookup(with_cohort, listed, "rater_id", "inner", skewed_like)
 
-def is_accepted() -> Column:
-    return F.col("reason").isNull()
+    def clean_and_accept(self, raw_ratings: DataFrame) -> DataFrame:
+        return self.accept(clean_ratings(raw_ratings), skewed_like=raw_ratings)
 
 
 def accepted(judged: DataFrame) -> DataFrame:
-    return judged.where(is_accepted()).drop("reason")
+    return judged.where(F.col("reason").isNull()).drop("reason")
+
 
+def rejected(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("reason").isNotNull()).drop("cohort")
 
-def quarantined(ratings: DataFrame, judged: DataFrame) -> DataFrame:
-    """Every distinct raw rating that does not count, with its ``reason``.
 
-    ``judged`` is what ``Rosters.judge`` made of the clean ratings.
+@dataclass(frozen=True)
+class Screening:
+    """A raw ratings log sorted into the ratings that count and those that do not.
+
+    Attributes:
+        judged: the stored clean ratings, each with its ``cohort`` or the ``reason`` to reject it.
     """
-    removed = lookup(ratings.distinct(), judged.select("seq"), "seq", "anti", skewed_like=judged)
-    why_removed = F.when(all_present(ratings.columns), "superseded").otherwise("incomplete")
-    removed = removed.withColumn("reason", why_removed)
-    return removed.unionByName(judged.where(~is_accepted()).to(removed.schema.toNullable()))
+
+    raw_ratings: DataFrame
+    judged: DataFrame
+
+    @classmethod
+    def of(cls, raw_ratings: DataFrame, rosters: Rosters) -> Screening:
+        # A log may have columns of its own under the two names that judging adds.
+        raw_ratings = raw_ratings.withColumnsRenamed(
+            {"cohort": "submitted_cohort", "reason": "submitted_reason"}
+        )
+        clean = clean_ratings(raw_ratings, _resubmitted=F.min("seq") < F.max("seq"))
+        judged = rosters.judge(require_schema(clean, schemas.RATINGS), skewed_like=raw_ratings)
+        return cls(raw_ratings, store(judged))
+
+    def accepted(self) -> DataFrame:
+        return accepted(self.judged).drop("_resubmitted")
+
+    def quarantine(self) -> DataFrame:
+        """Every distinct raw rating that does not count, with its ``reason``."""
+        raw, own_columns = self.raw_ratings, list(map(named, self.raw_ratings.columns))
+        standing = self.judged.where("_resubmitted").select(*PAIR, F.col("seq").alias("_standing"))
+        superseded = (
+            lookup(drop_incomplete(raw), standing, PAIR)
+            .where(F.col("seq") < F.col("_standing"))
+            .select(*own_columns, F.lit("superseded").alias("reason"))
+        )
+        incomplete = raw.where(~all_present(raw.columns)).withColumn("reason", F.lit("incomplete"))
+        unlisted = rejected(self.judged).select(*own_columns, "reason")
+        return incomplete.unionByName(superseded).distinct().unionByName(unlisted)
+
+    def counts(self) -> DataFrame:
+        """The cleaning audit, and how many clean ratings name an unlisted rater or subject."""
+        return cleaning_audit(
+            self.raw_ratings,
+            self.judged,
+            unknown_rater=F.count_if(F.col("reason") == "unknown_rater"),
+            unknown_subject=F.count_if(F.col("reason") == "unknown_subject"),
+        )

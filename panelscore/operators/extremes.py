@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelscore.functions.columns import named
-from panelscore.plans.joins import Measured, lookup, measure
+from panelscore.functions.columns import aliased, named
+from panelscore.plans.joins import Measured, join_unique, lookup, measure
 from panelscore.plans.materialize import checkpoint
 
 
@@ -18,7 +18,7 @@ def _lot(seed: int, side: str) -> Column:
 
 
 def extreme_columns(seed: int, label: str = "rater_name") -> list[Column]:
-    """Aggregate a subject's ratings to its extremes, each with the ``label`` of one drawn rater."""
+    """Aggregate a subject's ratings to its extremes, each with one drawn rater's ``label``."""
     return [
         F.min_by(label, F.struct("score", _lot(seed, "low"))).alias("lowest_rater"),
         F.min("score").alias("lowest_score"),
@@ -27,35 +27,33 @@ def extreme_columns(seed: int, label: str = "rater_name") -> list[Column]:
     ]
 
 
-def _both_sides(levels: DataFrame, low: Sequence[Column | str], high: Sequence[Column | str]) -> DataFrame:
+def _both_sides(levels: DataFrame, low: Mapping[str, str], high: Mapping[str, str]) -> DataFrame:
     """From one row per subject and score, take columns of the lowest row and of the highest."""
 
-    def side(name: str, fields: Sequence[Column | str]) -> Column:
-        return F.struct(F.lit(name).alias("side"), "score", *fields)
+    def side(name: str, pick: Callable[..., Column], fields: Mapping[str, str]) -> Column:
+        picked = {field: pick(source, "score") for field, source in fields.items()}
+        return F.struct(F.lit(name).alias("side"), *aliased(picked))
 
-    sides = F.array(F.min_by(side("low", low), "score"), F.max_by(side("high", high), "score"))
-    return levels.groupBy("subject_id").agg(sides.alias("sides")).select("subject_id", F.inline("sides"))
+    sides = F.array(side("low", F.min_by, low), side("high", F.max_by, high)).alias("sides")
+    return levels.groupBy("subject_id").agg(sides).select("subject_id", F.inline("sides"))
 
 
 def draw_speakers(ratings: DataFrame, seed: int = 0) -> DataFrame:
     """Per subject and side: the extreme score, how many gave it, and one of them drawn by lot."""
     levels = ratings.groupBy("subject_id", "score").agg(
-        F.count("*").alias("candidates"),
+        F.count("*").alias("times"),
         F.min_by("rater_id", _lot(seed, "low")).alias("if_low"),
         F.max_by("rater_id", _lot(seed, "high")).alias("if_high"),
     )
-    return _both_sides(
-        levels,
-        low=["candidates", F.col("if_low").alias("rater_id")],
-        high=["candidates", F.col("if_high").alias("rater_id")],
-    )
+    fields = {"score": "score", "candidates": "times"}
+    return _both_sides(levels, fields | {"rater_id": "if_low"}, fields | {"rater_id": "if_high"})
 
 
 def extreme_ratings(ratings: DataFrame, rater_names: DataFrame | Measured) -> DataFrame:
     """Every rating that equals its subject's lowest or highest score, with the rater's name."""
-    levels = ratings.groupBy("subject_id", "score").agg(F.count("*").alias("tied_raters"))
-    sides = _both_sides(levels, low=["tied_raters"], high=["tied_raters"])
-    extreme = lookup(ratings, sides, ["subject_id", "score"])
+    levels = ratings.groupBy("subject_id", "score").agg(F.count("*").alias("times"))
+    fields = {"score": "score", "tied_raters": "times"}
+    extreme = lookup(ratings, _both_sides(levels, fields, fields), ["subject_id", "score"])
     return lookup(extreme, rater_names, "rater_id", "left", skewed_like=ratings).select(
         "subject_id", "side", "rater_id", "rater_name", "score", "tied_raters"
     )
@@ -82,17 +80,17 @@ def rater_means(ratings: DataFrame) -> DataFrame:
     )
 
 
-def extreme_raters(ratings: DataFrame, rater_names: DataFrame, count: int = 5) -> DataFrame:
+def extreme_raters(ratings: DataFrame, rater_names: Measured, count: int = 5) -> DataFrame:
     """The ``count`` raters with the lowest mean score and those with the highest."""
-    means = checkpoint(rater_means(ratings))
+    means = checkpoint(join_unique(rater_means(ratings), rater_names, "rater_id"))
 
     def side(name: str, most_extreme_first: Column) -> DataFrame:
-        order = (most_extreme_first, "rater_id")
-        top = means.orderBy(*order).limit(count).withColumn("side", F.lit(name))
-        return top.withColumn("extremity", most_extreme_first)
-
-    place = F.row_number().over(Window.partitionBy("side").orderBy("extremity", "rater_id"))
-    chosen = side("low", F.col("avg_score")).unionByName(side("high", -F.col("avg_score")))
-    return lookup(rater_names, chosen.withColumn("place", place), "rater_id").select(
-        "side", "place", "rater_id", "rater_name", "avg_score", "num_ratings"
+        marked = means.withColumns({"side": F.lit(name), "order": most_extreme_first})
+        return marked.orderBy("order", "rater_id").limit(count)
+
+    place = F.row_number().over(Window.partitionBy("side").orderBy("order", "rater_id"))
+    return (
+        side("low", F.col("avg_score"))
+        .unionByName(side("high", -F.col("avg_score")))
+        .select("side", place.alias("place"), "rater_id", "rater_name", "avg_score", "num_ratings")
     )

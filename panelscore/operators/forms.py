@@ -13,6 +13,12 @@ def _is_bad_form() -> Column:
     return F.col("rater_id").isNull() | F.col("submitted_at").isNull()
 
 
+def without_remarks(forms: DataFrame) -> DataFrame:
+    """Keep only the two numbers of each entry, so that the long remarks are not even scanned."""
+    numbers = F.arrays_zip(F.col("entries.subject_text"), F.col("entries.score_text"))
+    return forms.select("form_id", "rater_id", "submitted_at", numbers.alias("entries"))
+
+
 def form_entries(forms: DataFrame) -> DataFrame:
     """One row per entry of each form row, with its typed values and a ``status``."""
     status = (
@@ -21,10 +27,9 @@ def form_entries(forms: DataFrame) -> DataFrame:
         .when(F.col("score").isNull(), "bad_score")
         .otherwise("ok")
     )
-    # Taking the two fields before exploding keeps the long remarks out of the scan.
-    typed = F.arrays_zip(F.col("entries.subject_text"), F.col("entries.score_text"))
     return (
-        forms.select("form_id", "rater_id", "submitted_at", F.posexplode(typed).alias("index", "entry"))
+        without_remarks(forms)
+        .select("*", F.posexplode("entries").alias("index", "entry"))
         .select(
             "form_id",
             (F.col("index") + 1).alias("entry_no"),
@@ -52,7 +57,7 @@ def form_ratings(forms: DataFrame) -> DataFrame:
 
 
 def form_quarantine(forms: DataFrame) -> DataFrame:
-    """The entries that give no rating, and skipped forms without entries, each with its ``reason``."""
+    """The entries that give no rating and skipped forms without entries, with their ``reason``."""
     unusable = form_entries(forms).where(F.col("status") != "ok").drop("subject_id", "score")
     has_entries = F.coalesce(F.size("entries.score_text") > 0, F.lit(False))
     skipped = forms.where(_is_bad_form() & ~has_entries).select(

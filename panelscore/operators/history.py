@@ -5,23 +5,20 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT_METHOD, Method
-from panelscore.functions.clock import DAY, period_number
-from panelscore.functions.steps import constant_array, count_below
+from panelscore.functions.clock import DAY, day_number, period_number
+from panelscore.functions.steps import constant_array
 from panelscore.operators.cleaning import Rosters, drop_incomplete
-from panelscore.operators.scoring import SUBJECT, subject_scores
-from panelscore.operators.weighting import Weighting
+from panelscore.operators.variants import Variant, variant_scores
 from panelscore.plans.latest import latest
 from panelscore.plans.materialize import store
-from panelscore.plans.ordering import Order, with_standings
+from panelscore.plans.parallel import side_by_side
+from panelscore.plans.ranking import Order, with_standings
 from panelscore.sources.schemas import PAIR
 
-_EPOCH = date(1970, 1, 1)
-_BY_DAY = ("day_index",)
-
 
 def daily_standings(
     raw_ratings: DataFrame,
@@ -31,32 +28,30 @@ def daily_standings(
 ) -> DataFrame:
     """Per UTC day and subject: its score and rank from the ratings submitted up to that day.
 
-    The log is cleaned once, into the stretch of days for which each score stood. All days are then
-    weighted and ranked together, as groups of one query.
+    The log is cleaned once, into the stretch of days for which each score stood. The days are then
+    weighted and ranked together, as variants of one season.
     """
-    complete = drop_incomplete(raw_ratings)
-    day = period_number("submitted_at", DAY)
-    calendar = sorted(row[0] for row in complete.select(day).distinct().collect())
-    wanted = set(calendar) if only_days is None else {(one - _EPOCH).days for one in only_days}
-    # A day's previous rank needs the day before it as well.
-    needed = [one for index, one in enumerate(calendar) if wanted.intersection(calendar[index : index + 2])]
-
-    stretches = _stretches(complete, day, needed)
-    accepted = store(rosters.accept(stretches, skewed_like=complete))
-    in_force = accepted.select(
-        "rater_id", *SUBJECT, "score", F.explode(F.sequence("first_day", "last_day")).alias("day_index")
+    dated = drop_incomplete(raw_ratings).select(
+        *PAIR, "seq", "score", period_number("submitted_at", DAY).alias("day")
     )
-    weighted = Weighting.of(in_force, method, _BY_DAY).apply_to(in_force)
-    scores = subject_scores(weighted, _BY_DAY).select(*_BY_DAY, "subject_id", "num_raters", "weighted_score")
+    calendar, stretches = side_by_side(
+        dated.sparkSession,
+        lambda: sorted(row.day for row in dated.select("day").distinct().collect()),
+        lambda: store(rosters.accept(_stretches(dated), skewed_like=dated)),
+    )
+    wanted = calendar if only_days is None else sorted(map(day_number, only_days))
+    days = _with_days_before(wanted, calendar)
+    variants = [_as_of(day) for day in days] or [Variant(counts=False)]
+    scores = variant_scores(stretches, variants, method).drop("cohort")
 
-    day_number = F.get(constant_array(needed, "int"), "day_index")
-    day_before = Window.partitionBy("subject_id").orderBy("day_index")
+    as_of_day = F.get(constant_array(days, "int"), "variant")
+    day_by_day = Window.partitionBy("subject_id").orderBy("variant")
     return (
-        with_standings(scores, standing=Order("weighted_score", _BY_DAY))
-        .withColumn("previous_rank", F.lag("standing.rank").over(day_before))
-        .where(day_number.isin(sorted(wanted)))
+        with_standings(scores, standing=Order("weighted_score", ["variant"]))
+        .withColumn("previous_rank", F.lag("standing.rank").over(day_by_day))
+        .where(as_of_day.isin(wanted))
         .select(
-            F.date_from_unix_date(day_number).alias("as_of_day"),
+            F.date_from_unix_date(as_of_day).alias("as_of_day"),
             "subject_id",
             "num_raters",
             "weighted_score",
@@ -66,14 +61,23 @@ def daily_standings(
     )
 
 
-def _stretches(complete: DataFrame, day: Column, days: Sequence[int]) -> DataFrame:
-    """The scores that stood at the end of any of the days, with the indexes of the first and last."""
-    dated = complete.select(*PAIR, "seq", "score", count_below(days, day, "bigint").alias("first_day"))
-    by_day = Window.partitionBy(*PAIR).orderBy("first_day")
+def _stretches(dated: DataFrame) -> DataFrame:
+    """The scores that stood at the end of any day, from ``day`` until they were ``replaced_on``."""
+    by_day = Window.partitionBy(*PAIR).orderBy("day")
     return (
-        latest(dated.where(F.col("first_day") < len(days)), [*PAIR, "first_day"])
+        latest(dated, [*PAIR, "day"])
         .withColumn("standing_seq", F.max("seq").over(by_day))
         .where(F.col("seq") == F.col("standing_seq"))
-        .withColumn("last_day", F.lead("first_day", default=len(days)).over(by_day) - 1)
-        .drop("seq", "standing_seq")
+        .select(*PAIR, "score", "day", F.lead("day").over(by_day).alias("replaced_on"))
     )
+
+
+def _as_of(day: int) -> Variant:
+    replaced_on = F.col("replaced_on")
+    return Variant(counts=(F.col("day") <= day) & (replaced_on.isNull() | (replaced_on > day)))
+
+
+def _with_days_before(wanted: Collection[int], calendar: Sequence[int]) -> list[int]:
+    """The wanted days of the calendar, and the one before each for its previous rank."""
+    wanted = set(wanted)
+    return [day for index, day in enumerate(calendar) if wanted & set(calendar[index : index + 2])]

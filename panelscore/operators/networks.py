@@ -1,144 +1,37 @@
-"""Who is connected to whom: pairs of raters, voting blocs and separate panels."""
+"""Who is connected to whom: voting blocs among raters, and separate panels among subjects."""
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelscore.functions.numbers import real
+from panelscore.operators.pairs import pair_agreement
 from panelscore.plans.components import connected_components
 from panelscore.plans.joins import lookup, measure
 from panelscore.plans.materialize import checkpoint, store
-from panelscore.plans.skew import shuffle_partitions
-
-_TALLIES = ("shared", "same_score", "abs_diff_sum", "diff_sum")
-
-
-def pair_agreement(ratings: DataFrame, min_shared: int = 5, tile_size: int = 512) -> DataFrame:
-    """How closely every two raters with at least ``min_shared`` subjects in common agree.
-
-    The result is exact, yet a subject that everybody rated does not pair everybody up. This is the
-    prefix filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006): each rater's
-    ``min_shared - 1`` most popular subjects are held back, because two raters who qualify must also
-    share a rarer one. Only pairs found through those get the held-back subjects looked up.
-
-    ``ratings`` holds one score per rater and subject and is read several times.
-    """
-    if min_shared < 1:
-        raise ValueError("min_shared must be at least 1")
-    popularity = ratings.groupBy("subject_id").agg(F.count("*").alias("popularity"))
-    shareable = store(lookup(ratings, popularity.where(F.col("popularity") > 1), "subject_id"))
-    raters = measure(_borders(shareable, min_shared))
-    numbered = store(
-        lookup(shareable, raters, "rater_id").drop("rater_id")
-    )
-    candidates = checkpoint(_pairs_on_rarer_subjects(numbered, tile_size))
-    pairs = _add_held_back(candidates, numbered).where(F.col("shared") >= min_shared)
-
-    for side in ("one", "other"):
-        names = raters.selected(F.col("rater").alias(side), F.col("rater_id").alias(f"{side}_id"))
-        pairs = lookup(pairs, names, side, skewed_like=candidates)
-    diff_sum = F.col("diff_sum")
-    from_a_to_b = F.when(F.col("one_id") < F.col("other_id"), diff_sum).otherwise(0 - diff_sum)
-    return pairs.select(
-        F.least("one_id", "other_id").alias("rater_a"),
-        F.greatest("one_id", "other_id").alias("rater_b"),
-        "shared",
-        "same_score",
-        (F.col("abs_diff_sum") / F.col("shared")).alias("mean_abs_diff"),
-        (from_a_to_b / F.col("shared")).alias("mean_diff"),
-    )
-
-
-def _commonness() -> Column:
-    """One order of all subjects, from the rarest to the most popular."""
-    return F.struct("popularity", "subject_id")
-
-
-def _borders(ratings: DataFrame, min_shared: int) -> DataFrame:
-    """Per rater with enough subjects: a compact number, and their commonest subject not held back."""
-    popular_first = Window.partitionBy("rater_id").orderBy(F.desc("popularity"), F.desc("subject_id"))
-    return (
-        ratings.withColumn("place", F.row_number().over(popular_first))
-        .where(F.col("place") == min_shared)
-        .select("rater_id", F.monotonically_increasing_id().alias("rater"), _commonness().alias("border"))
-    )
-
-
-def _as_tallies(meetings: DataFrame) -> DataFrame:
-    """Turn each meeting of two raters on one subject into what it adds to their tallies."""
-    diff = real("one_score") - real("other_score")
-    return meetings.select(
-        "one",
-        "other",
-        F.lit(1).alias("shared"),
-        (F.col("one_score") == F.col("other_score")).cast("int").alias("same_score"),
-        F.abs(diff).alias("abs_diff_sum"),
-        diff.alias("diff_sum"),
-    )
-
-
-def _add_up(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("one", "other").agg(*(F.sum(name).alias(name) for name in _TALLIES))
-
-
-def _pairs_on_rarer_subjects(numbered: DataFrame, tile_size: int) -> DataFrame:
-    """Tally the subjects that neither rater holds back; ``one`` is the rater with the lower border.
-
-    The raters of a subject that is still large are dealt into blocks, and each two blocks meet in a
-    tile of their own, so that no task gets the whole subject.
-    """
-    rarer = numbered.where(_commonness() <= F.col("border"))
-    blocks = F.ceil(F.col("popularity") / tile_size)
-    tile = ["subject_id", "one_block", "other_block"]
-
-    def dealt(side: str, opposite: str) -> DataFrame:
-        return rarer.select(
-            "subject_id",
-            F.pmod(F.xxhash64("rater"), blocks).alias(f"{side}_block"),
-            F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"{opposite}_block"),
-            F.col("rater").alias(side),
-            F.col("score").alias(f"{side}_score"),
-            F.struct("border.*", "rater").alias(f"{side}_order"),
-        ).repartition(shuffle_partitions(numbered.sparkSession), *tile)
-
-    meetings = dealt("one", "other").join(dealt("other", "one").hint("merge"), tile)
-    return _add_up(_as_tallies(meetings.where(F.col("one_order") < F.col("other_order"))))
-
-
-def _add_held_back(candidates: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Complete the tallies.
-
-    A shared subject not yet counted lies beyond the lower border, so ``one`` has held it back.
-    """
-    held_scores = numbered.where(_commonness() > F.col("border")).select(
-        F.col("rater").alias("one"), "subject_id", F.col("score").alias("one_score")
-    )
-    other_scores = numbered.select(
-        F.col("rater").alias("other"), "subject_id", F.col("score").alias("other_score")
-    )
-    questions = lookup(candidates.select("one", "other"), held_scores, "one")
-    answers = lookup(questions, other_scores, ["other", "subject_id"])
-    return _add_up(candidates.unionByName(_as_tallies(answers)))
 
 
 def voting_blocs(
     ratings: DataFrame, min_shared: int = 10, min_agreement: Fraction = Fraction(9, 10)
 ) -> DataFrame:
     """Per rater with a near copy among the others: their bloc, its size and their direct links."""
-    alike = F.col("same_score") * min_agreement.denominator >= F.col("shared") * min_agreement.numerator
-    links = checkpoint(
-        pair_agreement(ratings, min_shared)
-        .where(alike)
-        .select(F.col("rater_a").alias("a"), F.col("rater_b").alias("b"))
+    alike = pair_agreement(ratings, min_shared, min_agreement)
+    links = checkpoint(alike.select(F.col("rater_a").alias("a"), F.col("rater_b").alias("b")))
+    degrees = (
+        links.select(F.explode(F.array("a", "b")).alias("node"))
+        .groupBy("node")
+        .agg(F.count("*").alias("links"))
     )
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    members = checkpoint(connected_components(links).join(degrees, "node"))
-    blocs = members.groupBy("component").agg(F.min("node").alias("bloc_id"), F.count("*").alias("bloc_size"))
-    return lookup(members, blocs, "component").select(
-        F.col("node").alias("rater_id"), "bloc_id", "bloc_size", "links"
+    members = connected_components(links)
+    blocs = members.groupBy("component").agg(
+        F.min("node").alias("bloc_id"), F.count("*").alias("bloc_size")
+    )
+    return (
+        lookup(members, blocs, "component")
+        .join(degrees, "node")
+        .select(F.col("node").alias("rater_id"), "bloc_id", "bloc_size", "links")
     )
 
 
@@ -148,13 +41,17 @@ def panel_components(ratings: DataFrame) -> DataFrame:
     Each rater's subjects are tied to the smallest of them, which takes one edge per rating.
     """
     anchors = measure(ratings.groupBy("rater_id").agg(F.min("subject_id").alias("b")))
-    edges = lookup(ratings.select("rater_id", F.col("subject_id").alias("a")), anchors, "rater_id")
+    edges = lookup(ratings, anchors, "rater_id").select(F.col("subject_id").alias("a"), "b")
     anchored = anchors.rows.groupBy(F.col("b").alias("node")).agg(F.count("*").alias("raters"))
-    members = checkpoint(connected_components(edges).join(anchored, "node", "left"))
-    components = members.groupBy("component").agg(
-        F.min("node").alias("component_id"),
-        F.count("*").alias("component_subjects"),
-        F.sum("raters").alias("component_raters"),
+    members = connected_components(store(edges))
+    components = (
+        members.join(anchored, "node", "left")
+        .groupBy("component")
+        .agg(
+            F.min("node").alias("component_id"),
+            F.count("*").alias("component_subjects"),
+            F.sum("raters").alias("component_raters"),
+        )
     )
     return lookup(members, components, "component").select(
         F.col("node").alias("subject_id"), "component_id", "component_subjects", "component_raters"

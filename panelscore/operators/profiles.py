@@ -1,7 +1,7 @@
 """How each rater spreads their scores, how far that is from the norm, and the weight it earns.
 
-Distributions are kept as one row per score that a rater gave, so any integer scale works. Where a
-function takes ``within``, each group of those columns is treated as a season of its own.
+Distributions are kept as one row per score that a rater gave, so any integer scale works. Windows
+here run over such rows only: a rater with a billion ratings has a handful of them.
 """
 
 from __future__ import annotations
@@ -11,58 +11,64 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelscore.config import SCALE, Tiers
+from panelscore.config import SCALE, Baseline, Tiers
 from panelscore.functions.numbers import real, rounded, total
 from panelscore.functions.steps import tier_units
 from panelscore.plans.joins import Measured, lookup
+from panelscore.sources.schemas import PROFILE
 
-PROFILE = ("rater_id", "cohort")
+# What each kind of norm adds up: with shares every rater counts once, with counts every rating.
+NORM_MASS: dict[Baseline, str] = {"rater_mean": "share", "pooled": "times"}
 
 
-def score_shares(ratings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Per rater, cohort and score given: the ``times`` it was given and its ``share``."""
-    counts = ratings.groupBy(*within, *PROFILE, "score").agg(F.count("*").alias("times"))
-    return with_shares(counts, within)
+def score_counts(ratings: DataFrame) -> DataFrame:
+    return ratings.groupBy(*PROFILE, "score").agg(F.count("*").alias("times"))
 
 
-def with_shares(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def with_shares(counts: DataFrame) -> DataFrame:
     """Add ``share`` to counts of ``times`` per rater, cohort and score."""
-    profile = Window.partitionBy(*within, *PROFILE)
+    profile = Window.partitionBy(*PROFILE)
     return counts.withColumn("share", F.col("times") / F.sum("times").over(profile))
 
 
-def baseline(shares: DataFrame, mass: Column | str, within: Sequence[str] = ()) -> DataFrame:
-    """The norm per cohort and score: that score's part of the cohort's total ``mass``.
+def score_shares(ratings: DataFrame) -> DataFrame:
+    """Per rater, cohort and score given: the ``times`` it was given and its ``share``."""
+    return with_shares(score_counts(ratings))
+
 
-    With ``share`` as the mass every rater counts once, and with ``times`` every rating does.
-    """
-    cohort_mass = F.sum("mass").over(Window.partitionBy(*within, "cohort"))
+def cohort_norm(shares: DataFrame, kind: Baseline = "rater_mean") -> DataFrame:
+    """Per cohort and score: the ``baseline`` share, and how many raters stand behind it."""
+    cohort = Window.partitionBy("cohort")
+    # Each rater's shares add up to 1, so all shares of a cohort add up to its number of raters.
+    active_raters = F.round(F.sum("share").over(cohort)).cast("bigint")
+    mass = F.col(NORM_MASS[kind])
     return (
-        shares.groupBy(*within, "cohort", "score")
-        .agg(F.sum(mass).alias("mass"), F.count("*").alias("giving_raters"))
-        .withColumns({"cohort_mass": cohort_mass, "baseline": F.col("mass") / cohort_mass})
+        shares.groupBy("cohort", "score")
+        .agg(
+            F.sum("share").alias("share"),
+            F.sum("times").alias("times"),
+            F.count("*").alias("giving_raters"),
+        )
+        .select(
+            "cohort",
+            "score",
+            active_raters.alias("active_raters"),
+            "giving_raters",
+            (mass / F.sum(mass).over(cohort)).alias("baseline"),
+        )
     )
 
 
-def cohort_baseline(shares: DataFrame) -> DataFrame:
-    """The mean of the raters' distributions in each cohort, and how many raters stand behind it."""
-    # Each rater's shares add up to 1, so the cohort's mass is its number of raters.
-    active_raters = F.round("cohort_mass").cast("bigint").alias("active_raters")
-    return baseline(shares, "share").select(
-        "cohort", "score", active_raters, "giving_raters", "baseline"
-    )
+def overall_and_by_cohort(rows: DataFrame) -> DataFrame:
+    """Repeat each row with a null cohort, so that one grouping yields both scopes."""
+    return rows.withColumn("cohort", F.explode(F.array("cohort", F.lit(None))))
 
 
 def scope() -> Column:
-    """Name a row of a roll-up over null-free cohorts: ``all`` or ``cohort``."""
+    """Name a group of ``overall_and_by_cohort``: ``all`` or ``cohort``."""
     return F.when(F.col("cohort").isNull(), "all").otherwise("cohort").alias("scope")
 
 
-def overall_and_by_cohort(rows: DataFrame) -> DataFrame:
-    """Repeat each row with a null cohort, so that one grouping yields both scopes."""
-    return rows.withColumn("cohort", F.explode(F.array("cohort", F.lit(None))))
-
-
 def pooled_distribution(ratings: DataFrame) -> DataFrame:
     """The distribution of all scores handed out, overall and per cohort."""
     counts = ratings.groupBy("cohort", "score").agg(F.count("*").alias("times"))
@@ -82,44 +88,45 @@ def pooled_distribution(ratings: DataFrame) -> DataFrame:
     )
 
 
-def share_of(level: int) -> Column:
-    """Aggregate one distribution's rows to the share of one score."""
-    return total(F.when(F.col("score") == level, F.col("share"))).alias(f"share_{level}")
+def share_columns(levels: Sequence[int]) -> list[Column]:
+    """Aggregate one distribution's rows to a share for each level, and ``share_other``."""
 
+    def share_where(chosen: Column, name: int | str) -> Column:
+        return F.sum(F.when(chosen, F.col("share")).otherwise(0.0)).alias(f"share_{name}")
 
-def share_outside(levels: Sequence[int]) -> Column:
-    return total(F.when(~F.col("score").isin(*levels), F.col("share"))).alias("share_other")
+    score = F.col("score")
+    of_levels = [share_where(score == level, level) for level in levels]
+    return [*of_levels, share_where(~score.isin(*levels), "other")]
 
 
 def share_matrix(shares: DataFrame, levels: Sequence[int] = SCALE) -> DataFrame:
     """One row per rater and cohort, with a share column for each level and one for the rest."""
-    return shares.groupBy(*PROFILE).agg(*map(share_of, levels), share_outside(levels))
+    return shares.groupBy(*PROFILE).agg(*share_columns(levels))
+
+
+def deviation(share: Column, baseline: Column) -> Column:
+    """Aggregate one distribution's rows to its L1 distance from the norm.
+
+    The scores that a rater never gave contribute whatever part of the norm the others leave over,
+    so no rows have to be made up for them.
+    """
+    return rounded(1 + F.sum(F.abs(share - baseline) - baseline))
 
 
 def rater_profiles(
-    shares: DataFrame,
-    norm: DataFrame | Measured,
-    within: Sequence[str] = (),
-    also: Sequence[Column] = (),
+    shares: DataFrame, norm: DataFrame | Measured, also: Sequence[Column] = ()
 ) -> DataFrame:
     """Per rater and cohort: ``num_ratings``, ``score_sum`` and the ``deviation`` from a norm.
 
-    The deviation is the L1 distance between the two distributions. The scores that a rater never
-    gave contribute whatever part of the norm the others leave over, so no rows have to be made up
-    for them. ``also`` adds further aggregates of the shares.
+    ``also`` adds further aggregates of the shares.
     """
-    keys = [*within, "cohort", "score"]
-    if isinstance(norm, DataFrame):
-        norm = norm.select(*keys, "baseline")
-    expected = F.coalesce("baseline", F.lit(0.0))
-    distance = 1 + F.sum(F.abs(F.col("share") - expected) - expected)
     return (
-        lookup(shares, norm, keys, "left")
-        .groupBy(*within, *PROFILE)
+        lookup(shares, norm, ["cohort", "score"], "left")
+        .groupBy(*PROFILE)
         .agg(
             F.sum("times").alias("num_ratings"),
             F.sum(real("score") * F.col("times")).alias("score_sum"),
-            rounded(distance).alias("deviation"),
+            deviation(F.col("share"), F.zeroifnull("baseline")).alias("deviation"),
             *also,
         )
     )
@@ -131,9 +138,9 @@ def with_weights(profiles: DataFrame, tiers: Tiers) -> DataFrame:
     return weighted.withColumn("weight", F.col("units") / tiers.units_per_weight)
 
 
-def summed_weights(profiles: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def summed_weights(profiles: DataFrame) -> DataFrame:
     """Per rater: the ``units`` of weight over all their cohorts, and the number of those."""
-    return profiles.groupBy(*within, "rater_id").agg(
+    return profiles.groupBy("rater_id").agg(
         F.sum("units").alias("units"), F.count("*").alias("rater_cohorts")
     )
 
@@ -142,39 +149,42 @@ def rater_report(profiles: DataFrame) -> DataFrame:
     """Lay weighted profiles out with their share columns and the rater's mean over all cohorts."""
     rater = Window.partitionBy("rater_id")
     avg_score = F.sum("score_sum").over(rater) / F.sum("num_ratings").over(rater)
-    share_columns = [name for name in profiles.columns if name.startswith("share_")]
-    return profiles.select(
-        *PROFILE, *share_columns, "deviation", "weight", avg_score.alias("avg_score")
+    shares = [name for name in profiles.columns if name.startswith("share_")]
+    return profiles.select(*PROFILE, *shares, "deviation", "weight", avg_score.alias("avg_score"))
+
+
+def folded_to_scale(report: DataFrame) -> DataFrame:
+    """Give any rater report one share column per level of the scale, and one for all others."""
+    shares = {name: F.col(name) for name in report.columns if name.startswith("share_")}
+    on_scale = [shares.pop(f"share_{one}", F.lit(0.0)).alias(f"share_{one}") for one in SCALE]
+    off_scale = F.aggregate(F.array(F.lit(0.0), *shares.values()), F.lit(0.0), lambda a, b: a + b)
+    return report.select(
+        *PROFILE, *on_scale, off_scale.alias("share_other"), "deviation", "weight", "avg_score"
     )
 
 
 def season_drift(
-    shares: DataFrame, profiles: DataFrame, prior_shares: DataFrame, prior_profiles: DataFrame
+    shares: DataFrame, norm: Measured, prior_shares: DataFrame, prior_norm: Measured
 ) -> DataFrame:
-    """Per rater and cohort in either season: who is new or gone, and how far their shares moved."""
-    moves = (
-        shares.unionByName(prior_shares.withColumn("share", -F.col("share")))
-        .groupBy(*PROFILE, "score")
-        .agg(F.abs(F.sum("share")).alias("move"))
-        .select(*PROFILE, "move")
-    )
-    now = profiles.select(*PROFILE, "num_ratings", "deviation")
-    then = prior_profiles.select(
-        *PROFILE,
-        F.col("num_ratings").alias("prior_num_ratings"),
-        F.col("deviation").alias("prior_deviation"),
-    )
-    active, was_active = F.count("num_ratings") > 0, F.count("prior_num_ratings") > 0
+    """Per rater and cohort of either season: who is new or gone, and how far their shares moved."""
+    figures = ("times", "share", "baseline")
+    as_prior = {name: f"prior_{name}" for name in figures}
+    now = lookup(shares, norm, ["cohort", "score"])
+    then = lookup(prior_shares, prior_norm, ["cohort", "score"]).withColumnsRenamed(as_prior)
+    active, was_active = F.count("share") > 0, F.count("prior_share") > 0
+    moved = F.sum(F.abs(F.zeroifnull("share") - F.zeroifnull("prior_share")))
     return (
         now.unionByName(then, allowMissingColumns=True)
-        .unionByName(moves, allowMissingColumns=True)
+        .repartition(*PROFILE)
+        .groupBy(*PROFILE, "score")
+        .agg(*(F.max(name).alias(name) for name in (*figures, *as_prior.values())))
         .groupBy(*PROFILE)
         .agg(
             F.when(~active, "gone").when(was_active, "returning").otherwise("new").alias("status"),
-            total("num_ratings").alias("num_ratings"),
-            total("prior_num_ratings").alias("prior_num_ratings"),
-            F.max("deviation").alias("deviation"),
-            F.max("prior_deviation").alias("prior_deviation"),
-            F.when(active & was_active, rounded(F.sum("move"))).alias("drift"),
+            total("times").alias("num_ratings"),
+            total("prior_times").alias("prior_num_ratings"),
+            deviation(F.col("share"), F.col("baseline")).alias("deviation"),
+            deviation(F.col("prior_share"), F.col("prior_baseline")).alias("prior_deviation"),
+            F.when(active & was_active, rounded(moved)).alias("drift"),
         )
     )

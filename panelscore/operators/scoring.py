@@ -11,30 +11,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelscore.functions.numbers import real, rounded, total, weighted_mean
+from panelscore.operators.profiles import overall_and_by_cohort, scope
 from panelscore.plans.joins import lookup
 from panelscore.plans.materialize import checkpoint
+from panelscore.sources.schemas import PROFILE, SUBJECT
 
-SUBJECT = ("subject_id", "cohort")
 
-
-def subject_scores(
-    weighted: DataFrame, within: Sequence[str] = (), also: Sequence[Column] = ()
-) -> DataFrame:
-    """Per subject: ``weighted_score``, ``num_raters``, ``unweighted_score`` and any ``also``."""
-    return weighted.groupBy(*within, *SUBJECT).agg(
-        weighted_mean("score", "units").alias("weighted_score"),
-        F.count("*").alias("num_raters"),
-        F.avg("score").alias("unweighted_score"),
-        *also,
+def plain_scores(ratings: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
+    """Per subject: any aggregates of ``also``, ``num_raters`` and ``unweighted_score``."""
+    return ratings.groupBy(*SUBJECT).agg(
+        *also, F.count("*").alias("num_raters"), F.avg("score").alias("unweighted_score")
     )
 
 
-def scores_in_both_scopes(ratings: DataFrame, profiles: DataFrame, units_per_weight: int) -> DataFrame:
+def subject_scores(weighted: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
+    """``plain_scores`` with the ``weighted_score``."""
+    return plain_scores(weighted, [weighted_mean("score", "units").alias("weighted_score"), *also])
+
+
+def subject_totals() -> list[Column]:
+    """Aggregate a subject's weighted ratings to the two sums whose quotient is its score."""
+    return [
+        F.sum(real("score") * F.col("units")).alias("subject_points"),
+        F.sum("units").alias("subject_units"),
+    ]
+
+
+def scores_in_both_scopes(
+    ratings: DataFrame, profiles: DataFrame, units_per_weight: int
+) -> DataFrame:
     """Per subject: its score under its raters' weights in its own cohort, and under their sums."""
     summed = F.sum("units").over(Window.partitionBy("rater_id"))
-    weights = profiles.select("rater_id", "cohort", "units", summed.alias("summed_units"))
+    weights = profiles.select(*PROFILE, "units", summed.alias("summed_units"))
     return (
-        lookup(ratings, weights, ["rater_id", "cohort"])
+        lookup(ratings, weights, PROFILE)
         .groupBy(*SUBJECT)
         .agg(
             weighted_mean("score", "units").alias("matched_score"),
@@ -44,34 +54,8 @@ def scores_in_both_scopes(ratings: DataFrame, profiles: DataFrame, units_per_wei
     )
 
 
-def scores_per_variant(ratings: DataFrame, weights: DataFrame, variants: int) -> DataFrame:
-    """Score every subject under many sets of weights, with one join and one aggregation.
-
-    ``weights`` holds each rater's ``units`` as an array with one entry per variant. The result has
-    a row per subject and ``variant`` index with its ``total_units`` and ``weighted_score``.
-    """
-    outcomes = [
-        F.struct(
-            F.sum(units).alias("total_units"), weighted_mean("score", units).alias("weighted_score")
-        )
-        for units in (F.col("units")[variant] for variant in range(variants))
-    ]
-    typed = F.array(*outcomes).cast("array<struct<total_units: bigint, weighted_score: double>>")
-    return (
-        lookup(ratings.select("rater_id", *SUBJECT, "score"), weights, "rater_id")
-        .groupBy(*SUBJECT)
-        .agg(F.count("*").alias("num_raters"), typed.alias("outcomes"))
-        .select(*SUBJECT, "num_raters", F.posexplode("outcomes").alias("variant", "outcome"))
-        .select("variant", *SUBJECT, "num_raters", "outcome.*")
-    )
-
-
 def _with_subject_totals(weighted: DataFrame, skewed_like: DataFrame | None) -> DataFrame:
-    totals = weighted.groupBy("subject_id").agg(
-        F.count("*").alias("subject_ratings"),
-        F.sum("units").alias("subject_units"),
-        F.sum(real("score") * F.col("units")).alias("subject_points"),
-    )
+    totals = weighted.groupBy("subject_id").agg(F.count("*").alias("num_raters"), *subject_totals())
     return lookup(weighted, totals, "subject_id", skewed_like=skewed_like)
 
 
@@ -91,17 +75,21 @@ def rating_contributions(
     )
 
 
+def score_without_rating() -> Column:
+    """For a weighted rating beside its ``subject_totals``: the score from the other ratings."""
+    other_points = F.col("subject_points") - real("score") * F.col("units")
+    return F.try_divide(other_points, F.col("subject_units") - F.col("units"))
+
+
 def rater_influence(weighted: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
     """Per rater: how far their subjects' scores would move without them, all weights held fixed."""
-    points, units = F.col("subject_points"), F.col("subject_units")
-    without = F.try_divide(points - real("score") * F.col("units"), units - F.col("units"))
-    shift = F.abs(F.try_divide(points, units) - without)
+    shift = F.abs(F.try_divide("subject_points", "subject_units") - score_without_rating())
     return (
         _with_subject_totals(weighted, skewed_like)
         .groupBy("rater_id")
         .agg(
             F.count("*").alias("num_ratings"),
-            F.count_if(F.col("subject_ratings") == 1).alias("sole_ratings"),
+            F.count_if(F.col("num_raters") == 1).alias("sole_ratings"),
             rounded(total(shift)).alias("total_shift"),
             rounded(F.max(shift)).alias("max_shift"),
         )
@@ -133,24 +121,23 @@ def score_confidence(weighted: DataFrame, prior_raters: float = 5.0) -> DataFram
         )
     )
     cohort_means = scores.groupBy("cohort").agg(F.avg("weighted_score").alias("cohort_mean"))
-    raters = F.col("effective_raters")
-    shrunk = (raters * F.col("weighted_score") + prior_raters * F.col("cohort_mean")) / (
-        raters + prior_raters
-    )
-    return lookup(scores, cohort_means, "cohort").select(*scores.columns, shrunk.alias("shrunk_score"))
+    pull = prior_raters / (F.col("effective_raters") + prior_raters)
+    shrunk = F.col("weighted_score") + pull * (F.col("cohort_mean") - F.col("weighted_score"))
+    with_means = lookup(scores, cohort_means, "cohort")
+    return with_means.select(*scores.columns, shrunk.alias("shrunk_score"))
 
 
 def weighted_quartiles(weighted: DataFrame) -> DataFrame:
-    """Per subject: the smallest scores that reach a quarter, half and three quarters of its weight."""
-    subject = Window.partitionBy("subject_id")
+    """Per subject: the smallest scores that reach one, two and three quarters of its weight."""
+    upward = Window.partitionBy("subject_id").orderBy("score")
+    whole_subject = upward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     levels = (
         weighted.groupBy("subject_id", "score")
         .agg(F.count("*").alias("times"), F.sum("units").alias("units"))
-        .withColumns(
-            {
-                "units_so_far": F.sum("units").over(subject.orderBy("score")),
-                "all_units": F.sum("units").over(subject),
-            }
+        .select(
+            "*",
+            F.sum("units").over(upward).alias("units_so_far"),
+            F.sum("units").over(whole_subject).alias("all_units"),
         )
     )
 
@@ -170,11 +157,12 @@ def score_spread(
     ratings: DataFrame, strong_mean: float = 3.5, wide_stddev: float = 1.0
 ) -> DataFrame:
     """Per subject: how much its raters disagree, and whether that calls for a real discussion."""
-    count, score = F.count("*"), F.col("score").cast("decimal(19, 0)")
-    score_sum, square_sum = F.sum(score), F.try_sum(F.try_multiply(score, score))
-    # Whole-number sums put a variance that is exactly at the limit on the right side of it.
-    scatter = F.try_subtract(F.try_multiply(count, square_sum), F.try_multiply(score_sum, score_sum))
-    variance = F.coalesce(F.try_divide(real(scatter), real(count) * (count - 1)), F.var_samp("score"))
+    count, score = real(F.count("*")), real("score")
+    scaled_squares = count * F.sum(score * score)
+    # Sums of whole numbers put a variance that is exactly at the limit on the right side of it.
+    # They are exact below 2**53; beyond that Spark's running variance is the more accurate.
+    from_sums = F.try_divide(scaled_squares - F.sum(score) * F.sum(score), count * (count - 1))
+    variance = F.when(scaled_squares < 2**53, from_sums).otherwise(F.var_samp(score))
     outlook = (
         F.when(F.col("num_raters") == 1, "single")
         .when(F.col("mean_score") < strong_mean, "ordinary")
@@ -184,7 +172,7 @@ def score_spread(
     return (
         ratings.groupBy("subject_id")
         .agg(
-            count.alias("num_raters"),
+            F.count("*").alias("num_raters"),
             F.avg("score").alias("mean_score"),
             F.sqrt(variance).alias("score_stddev"),
         )
@@ -192,13 +180,17 @@ def score_spread(
     )
 
 
-def score_summary(scores: DataFrame, **means: str) -> DataFrame:
-    """The number of subjects and each named mean of a score column, overall and per cohort."""
-    figures = [
-        F.count("*").alias("num_subjects"),
-        *(F.avg(score).alias(name) for name, score in means.items()),
-    ]
-    overall = scores.agg(
-        F.lit("all").alias("scope"), F.lit(None).cast("string").alias("cohort"), *figures
+def score_summary(scores: DataFrame, *kinds: str) -> DataFrame:
+    """Overall and per cohort: the subjects, and ``mean_<kind>`` of each column ``<kind>_score``."""
+    kinds = kinds or ("weighted", "unweighted")
+    # This row counts for nothing, but keeps the overall group there when nobody was rated.
+    nobody = scores.sparkSession.sql("SELECT CAST(NULL AS STRING) AS cohort")
+    return (
+        overall_and_by_cohort(scores)
+        .unionByName(nobody, allowMissingColumns=True)
+        .groupBy(scope(), "cohort")
+        .agg(
+            F.count("subject_id").alias("num_subjects"),
+            *(F.avg(f"{kind}_score").alias(f"mean_{kind}") for kind in kinds),
+        )
     )
-    return overall.unionByName(scores.groupBy(F.lit("cohort").alias("scope"), "cohort").agg(*figures))

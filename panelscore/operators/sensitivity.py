@@ -1,39 +1,52 @@
-"""How much scores and ranks depend on the choice of tiers and on which raters happened to take part."""
+"""How much scores and ranks depend on the choice of tiers and of method."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Mapping
-from itertools import accumulate
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelscore.config import Tiers
-from panelscore.functions.numbers import real, uniform, weighted_mean
-from panelscore.functions.steps import count_below, tier_units
-from panelscore.operators import profiles
-from panelscore.operators.scoring import SUBJECT, scores_per_variant
-from panelscore.operators.standings import seats
-from panelscore.plans.ordering import Order, with_standings
+from panelscore.config import POOLED_METHOD, Tiers
+from panelscore.functions.numbers import weighted_mean
+from panelscore.functions.steps import tier_units
+from panelscore.operators.rescaling import center_ratings
+from panelscore.operators.weighting import Weighting
+from panelscore.plans.joins import lookup, measure
+from panelscore.plans.parallel import side_by_side
+from panelscore.plans.ranking import Order, with_standings
+from panelscore.sources.schemas import PROFILE, SUBJECT
 
-Batches = Iterator[pa.RecordBatch]
+METHODS = ("centered", "pooled", "unweighted", "weighted")
 
-_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(10)))
 
+def _outcomes(ratings: DataFrame, deviations: DataFrame, schemes: Sequence[Tiers]) -> DataFrame:
+    """Per subject: an array of its ``outcomes`` under all schemes, from one join and one sum."""
 
-def sweep_schemes(ratings: DataFrame, deviations: DataFrame, schemes: Mapping[str, Tiers]) -> DataFrame:
+    def outcome(units: Column) -> Column:
+        return F.struct(F.sum(units), weighted_mean("score", units))
+
+    units = F.array(*(F.sum(tier_units("deviation", tiers)) for tiers in schemes))
+    weights = deviations.groupBy("rater_id").agg(units.cast("array<bigint>").alias("units"))
+    outcomes = F.array(*(outcome(F.col("units")[index]) for index in range(len(schemes))))
+    typed = outcomes.cast("array<struct<total_units: bigint, weighted_score: double>>")
+    return lookup(ratings, weights, "rater_id").groupBy(*SUBJECT).agg(typed.alias("outcomes"))
+
+
+def sweep_schemes(
+    ratings: DataFrame, deviations: DataFrame, schemes: Mapping[str, Tiers]
+) -> DataFrame:
     """Per scheme and subject: the total weight in hundredths, the weighted score and the rank."""
     if any(tiers.units_per_weight != 100 for tiers in schemes.values()):
         raise ValueError("the weights of a scheme must be whole hundredths")
-    per_scheme = F.array(*(F.sum(tier_units("deviation", tiers)) for tiers in schemes.values()))
-    weights = deviations.groupBy("rater_id").agg(per_scheme.cast("array<bigint>").alias("units"))
-    scores = scores_per_variant(ratings, weights, len(schemes)).drop("cohort", "num_raters")
+    scores = (
+        _outcomes(ratings, deviations, list(schemes.values()))
+        .select("subject_id", F.posexplode("outcomes").alias("index", "outcome"))
+        .select("index", "subject_id", "outcome.*")
+    )
     names = F.array(*map(F.lit, schemes)).cast("array<string>")
-    return with_standings(scores, standing=Order("weighted_score", ["variant"])).select(
-        F.get(names, "variant").alias("scheme"),
+    return with_standings(scores, standing=Order("weighted_score", ["index"])).select(
+        F.get(names, "index").alias("scheme"),
         "subject_id",
         F.col("total_units").alias("total_weight_pct"),
         "weighted_score",
@@ -41,19 +54,13 @@ def sweep_schemes(ratings: DataFrame, deviations: DataFrame, schemes: Mapping[st
     )
 
 
-def rank_gains(ratings: DataFrame, deviations: DataFrame, tiers: Tiers, default: Tiers) -> DataFrame:
+def rank_gains(
+    ratings: DataFrame, deviations: DataFrame, tiers: Tiers, default: Tiers
+) -> DataFrame:
     """Per subject: its score and rank under ``tiers``, and the places it gains over ``default``."""
-    weights = deviations.groupBy("rater_id").agg(
-        F.sum(tier_units("deviation", tiers)).alias("units"),
-        F.sum(tier_units("deviation", default)).alias("default_units"),
-    )
-    scores = (
-        lookup(ratings, weights, "rater_id")
-        .groupBy(*SUBJECT)
-        .agg(
-            weighted_mean("score", "units").alias("weighted_score"),
-            weighted_mean("score", "default_units").alias("default_score"),
-        )
+    both = F.col("outcomes.weighted_score")
+    scores = _outcomes(ratings, deviations, [tiers, default]).select(
+        *SUBJECT, both[0].alias("weighted_score"), both[1].alias("default_score")
     )
     return with_standings(scores, new=Order("weighted_score"), old=Order("default_score")).select(
         *SUBJECT,
@@ -64,129 +71,24 @@ def rank_gains(ratings: DataFrame, deviations: DataFrame, tiers: Tiers, default:
     )
 
 
-def bootstrap_score_error(weighted: DataFrame, resamples: int = 200, seed: int = 0) -> DataFrame:
-    """Per subject: the spread and the 5th and 95th percentile of its score over resampled ratings.
+def scores_by_method(ratings: DataFrame, weighting: Weighting) -> DataFrame:
+    """Per subject: a score column for each of the ``METHODS``. ``weighting`` is the default one."""
 
-    Ratings with the same score and weight are interchangeable. A subject is therefore reduced to a
-    count per score and weight, and a resample is one multinomial draw, however many raters it has.
-    """
-    kinds = (
-        weighted.groupBy("subject_id", "score", "units")
-        .agg(F.count("*").alias("times"))
-        .groupBy("subject_id")
-        .agg(
-            F.sum("times").alias("num_raters"),
-            weighted_mean("score", F.col("units") * F.col("times")).alias("weighted_score"),
-            F.sort_array(F.collect_list(F.struct(real("score").alias("score"), "units", "times"))).alias("kinds"),
-        )
-    )
-    return kinds.mapInArrow(
-        _resampler(resamples, seed),
-        "subject_id bigint, num_raters bigint, weighted_score double, "
-        "resampled_error double, lower_score double, upper_score double",
-    )
+    def both_weights() -> DataFrame:
+        pooled = Weighting.from_shares(weighting.shares, POOLED_METHOD).weights()
+        renamed = pooled.withColumnRenamed("units", "pooled_units")
+        return renamed.join(weighting.weights(), "rater_id")
 
-
-def _resampler(resamples: int, seed: int) -> Callable[[Batches], Batches]:
-    """Build the task function as a closure, so that executors need not have this package."""
-
-    def resample(batches: Batches) -> Batches:
-        for batch in batches:
-            kinds = batch["kinds"]
-            ends = np.cumsum(kinds.value_lengths().to_numpy())
-            scores, units, times = (field.to_numpy() for field in kinds.flatten().flatten())
-            points = scores * units
-            means = np.empty((batch.num_rows, resamples))
-            start = 0
-            for row, (subject, end) in enumerate(zip(batch["subject_id"].to_pylist(), ends, strict=True)):
-                own = slice(start, end)
-                if scores[start] == scores[end - 1]:
-                    means[row] = scores[start]
-                else:
-                    generator = np.random.default_rng([seed % 2**64, subject % 2**64])
-                    size = times[own].sum()
-                    drawn = generator.multinomial(size, times[own] / size, resamples)
-                    means[row] = drawn @ points[own] / (drawn @ units[own])
-                start = end
-            lower, upper = np.percentile(means, [5, 95], axis=1)
-            error = (means - means[:, :1]).std(axis=1, ddof=1)
-            yield pa.record_batch(
-                [*batch.columns[:3], error, lower, upper],
-                [*batch.schema.names[:3], "resampled_error", "lower_score", "upper_score"],
-            )
-
-    return resample
-
-
-def bootstrap_rank_stability(
-    ratings: DataFrame,
-    shares: DataFrame,
-    tiers: Tiers,
-    resamples: int = 40,
-    seed: int = 0,
-    one_in: int = 10,
-    min_raters: int = 3,
-) -> DataFrame:
-    """Per subject: its rank, a 90% interval for it, and its chance of making the shortlist.
-
-    In each resample every rater takes part a Poisson(1) number of times with all their ratings, and
-    norms, weights, scores and ranks are worked out afresh. The count is a hash of the rater, so no
-    sample is stored. The shortlist is the best one in ``one_in`` per cohort of the subjects that
-    really have ``min_raters`` raters. A subject misses it in a resample that has none of its raters,
-    and has no rank there; ``resamples_ranked`` counts the others.
-    """
-    weights = _resampled_weights(shares, tiers, resamples, seed)
-    scores = scores_per_variant(ratings, weights, resamples + 1).drop("total_units")
-    ranked = with_standings(
-        scores.withColumn("eligible", F.col("num_raters") >= min_raters),
-        overall=Order("weighted_score", ["variant"]),
-        contest=Order("weighted_score", ["variant", "cohort", "eligible"]),
+    weights, centered = side_by_side(
+        ratings.sparkSession, lambda: measure(both_weights()), lambda: center_ratings(ratings)
     )
-    actual = F.col("variant") == 0
-    seated = F.col("eligible") & (F.col("contest.rank") <= seats(F.col("contest.size"), one_in))
-    ranks = F.col("ranks")
-
-    def rank_at(quantile: float) -> Column:
-        return F.get(ranks, F.round(quantile * (F.size(ranks) - 1)).cast("int"))
-
     return (
-        ranked.groupBy(*SUBJECT, "num_raters")
+        lookup(centered, weights, PROFILE, skewed_like=ratings)
+        .groupBy("subject_id")
         .agg(
-            F.max(F.when(actual, F.col("weighted_score"))).alias("weighted_score"),
-            F.max(F.when(actual, F.col("overall.rank"))).alias("rank"),
-            (F.count_if(actual & seated) > 0).alias("shortlisted"),
-            (F.count_if(~actual & seated) / resamples).alias("shortlist_chance"),
-            F.sort_array(F.collect_list(F.when(~actual, F.col("overall.rank")))).alias("ranks"),
+            F.avg("centered_score").alias("centered"),
+            weighted_mean("score", "pooled_units").alias("pooled"),
+            F.avg("score").alias("unweighted"),
+            weighted_mean("score", "units").alias("weighted"),
         )
-        .withColumns(
-            {
-                "best_likely_rank": rank_at(0.05),
-                "median_rank": rank_at(0.5),
-                "worst_likely_rank": rank_at(0.95),
-                "resamples_ranked": F.size(ranks),
-            }
-        )
-        .drop("ranks")
-    )
-
-
-def times_drawn(seed: int) -> Column:
-    """How often a ``rater_id`` takes part in a ``variant``. Variant 0 is the season as it was."""
-    poisson = count_below(_POISSON_CDF, uniform(seed, "variant", "rater_id"))
-    return F.when(F.col("variant") == 0, 1).otherwise(poisson)
-
-
-def _resampled_weights(shares: DataFrame, tiers: Tiers, resamples: int, seed: int) -> DataFrame:
-    within = ["variant"]
-    drawn = (
-        shares.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("copies", times_drawn(seed))
-        .where(F.col("copies") > 0)
     )
-    norm = profiles.baseline(drawn, F.col("share") * F.col("copies"), within)
-    deviations = profiles.rater_profiles(drawn, norm, within, also=[F.max("copies").alias("copies")])
-    units = F.col("units") * F.col("copies")
-    per_variant = [
-        F.sum(F.when(F.col("variant") == variant, units).otherwise(0)) for variant in range(resamples + 1)
-    ]
-    return profiles.with_weights(deviations, tiers).groupBy("rater_id").agg(F.array(*per_variant).alias("units"))

@@ -13,12 +13,12 @@ from panelscore.config import CALIBRATION_STEPS
 from panelscore.functions.clock import utc_day
 from panelscore.functions.numbers import total
 from panelscore.functions.steps import constant_array, search_sorted
-from panelscore.operators.checks import KINDS
 from panelscore.operators.cleaning import drop_incomplete
 from panelscore.operators.profiles import overall_and_by_cohort, scope
 from panelscore.plans.joins import lookup, measure
-from panelscore.plans.skew import frequent_values
+from panelscore.plans.skew import salt
 
+_KINDS = ("rater", "subject")
 _TIER_QUANTILES = tuple(quantile for quantile, _ in CALIBRATION_STEPS)
 
 # A quantile sketch of this accuracy misplaces a value by at most one in so many rows.
@@ -27,6 +27,9 @@ _QUANTILE_ACCURACY = 2_000
 # 2**14 registers give distinct counts a standard error below 1%, in 8 KB.
 _LOG_REGISTERS = 14
 
+# Sketches of frequent keys are large, so they are merged in this many groups before the last merge.
+_MERGE_GROUPS = 512
+
 
 def approx_cutoffs(profiles: DataFrame, quantiles: Sequence[float] = _TIER_QUANTILES) -> DataFrame:
     """Estimate quantiles of the deviations, overall and per cohort."""
@@ -77,13 +80,14 @@ def approx_percentiles(scores: DataFrame, marks: int = 200) -> DataFrame:
 
 def daily_sketches(raw_ratings: DataFrame) -> DataFrame:
     """Per UTC day: its complete rows, and HyperLogLog sketches of its raters and subjects."""
-    # Keys are hashed first, because the sketch would skip an empty address.
     return (
         drop_incomplete(raw_ratings)
         .groupBy(utc_day("submitted_at").alias("submitted_day"))
         .agg(
             F.count("*").alias("num_rows"),
-            *(F.hll_sketch_agg(F.xxhash64(f"{kind}_id"), _LOG_REGISTERS).alias(f"{kind}s") for kind in KINDS),
+            # Addresses are hashed first, because the sketch would skip an empty one.
+            F.hll_sketch_agg(F.xxhash64("rater_id"), _LOG_REGISTERS).alias("raters"),
+            F.hll_sketch_agg("subject_id", _LOG_REGISTERS).alias("subjects"),
         )
     )
 
@@ -112,21 +116,30 @@ def reach_between(sketches: DataFrame, first_day: date, last_day: date) -> DataF
 
 
 def heavy_keys(raw_ratings: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
-    """The raters and subjects with at least ``share`` of all rows, in one scan with no keyed shuffle.
+    """The raters and subjects with at least ``share`` of all rows, without shuffling any key.
 
-    Counts are off by less than ``error`` of all rows, and no key below ``share - error`` is listed.
+    Counts are off by less than ``error`` of all rows. No key below ``share - error`` is listed.
     """
     if not 0 < error < share:
         raise ValueError("error must lie between 0 and share")
     threshold = share - error / 2
     top, tracked = math.ceil(1 / threshold), math.ceil(8 / error)
     sketches = [
-        frequent_values(F.col(f"{kind}_id").cast("string"), top + 1, tracked).alias(kind) for kind in KINDS
+        F.expr(f"approx_top_k_accumulate(CAST({kind}_id AS STRING), {tracked}) AS {kind}")
+        for kind in _KINDS
     ]
+    # Null takes a place among the commonest values too.
+    commonest = F.expr(f"approx_top_k_estimate(sketch, {top + 1})")
     return (
-        raw_ratings.agg(F.count("*").alias("total_rows"), *sketches)
-        .unpivot("total_rows", list(KINDS), "kind", "commonest")
-        .select("kind", F.inline("commonest").alias("entity_id", "estimated_rows"), "total_rows")
+        raw_ratings.groupBy(salt() % _MERGE_GROUPS)
+        .agg(F.count("*").alias("rows"), *sketches)
+        .unpivot("rows", list(_KINDS), "kind", "sketch")
+        .groupBy("kind")
+        .agg(
+            F.sum("rows").alias("total_rows"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+        )
+        .select("kind", F.inline(commonest).alias("entity_id", "estimated_rows"), "total_rows")
         .where(F.col("entity_id").isNotNull())
         .where(F.col("estimated_rows") >= threshold * F.col("total_rows"))
     )

@@ -8,84 +8,82 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelscore.config import DEFAULT_SHORTLIST, RATING_SHARE, Shortlist
 from panelscore.functions.numbers import correlation, real, rounded
-from panelscore.operators.scoring import SUBJECT, subject_scores
-from panelscore.plans.joins import Measured, join_unique, lookup
+from panelscore.operators.scoring import subject_scores, subject_totals
+from panelscore.plans.joins import lookup
 from panelscore.plans.materialize import checkpoint
-from panelscore.plans.ordering import Order, with_standings
-
-BY_COHORT = ("cohort",)
-
-
-def rank_subjects(scores: DataFrame) -> DataFrame:
-    """Add ranks and percentiles by weighted and unweighted score, overall and per cohort.
+from panelscore.plans.ranking import Order, with_standings
+from panelscore.sources.schemas import SUBJECT
+
+_ORDERS = {
+    "all_weighted": Order("weighted_score"),
+    "all_plain": Order("unweighted_score"),
+    "cohort_weighted": Order("weighted_score", ["cohort"]),
+    "cohort_plain": Order("unweighted_score", ["cohort"]),
+}
+
+# The figures that ranking adds, from a subject's standings in those orders.
+RANK_FIGURES = {
+    "rank": "all_weighted.rank",
+    "unweighted_rank": "all_plain.rank",
+    "rank_diff": "all_plain.rank - all_weighted.rank",
+    "percentile": "all_weighted.percentile",
+    "cohort_rank": "cohort_weighted.rank",
+    "cohort_percentile": "cohort_weighted.percentile",
+    "cohort_unweighted_rank": "cohort_plain.rank",
+    "cohort_rank_diff": "cohort_plain.rank - cohort_weighted.rank",
+}
+
+
+def rank_subjects(scores: DataFrame, *figures: str) -> DataFrame:
+    """Add the named ``RANK_FIGURES``, or all of them. Only the rankings that these need are made.
 
     Tied subjects share the best rank and the average percentile. A positive rank difference means
     that weighting helped the subject.
     """
-    ranked = with_standings(
-        scores,
-        _overall=Order("weighted_score"),
-        _cohort=Order("weighted_score", BY_COHORT),
-        _plain=Order("unweighted_score"),
-        _plain_cohort=Order("unweighted_score", BY_COHORT),
-    )
-    return ranked.select(
-        *scores.columns,
-        F.col("_overall.rank").alias("rank"),
-        F.col("_plain.rank").alias("unweighted_rank"),
-        (F.col("_plain.rank") - F.col("_overall.rank")).alias("rank_diff"),
-        F.col("_overall.percentile").alias("percentile"),
-        F.col("_cohort.rank").alias("cohort_rank"),
-        F.col("_cohort.percentile").alias("cohort_percentile"),
-        F.col("_plain_cohort.rank").alias("cohort_unweighted_rank"),
-        (F.col("_plain_cohort.rank") - F.col("_cohort.rank")).alias("cohort_rank_diff"),
-    )
-
-
-def rank_by(scores: DataFrame, score: str) -> DataFrame:
-    """Add ``rank``, ``percentile``, ``cohort_rank`` and ``cohort_percentile`` by one score."""
-    ranked = with_standings(scores, _overall=Order(score), _cohort=Order(score, BY_COHORT))
-    return ranked.select(
-        *scores.columns,
-        "_overall.rank",
-        "_overall.percentile",
-        F.col("_cohort.rank").alias("cohort_rank"),
-        F.col("_cohort.percentile").alias("cohort_percentile"),
-    )
+    formulas = {figure: RANK_FIGURES[figure] for figure in figures or RANK_FIGURES}
+    needed = {name: order for name, order in _ORDERS.items() if name in " ".join(formulas.values())}
+    added = (F.expr(formula).alias(figure) for figure, formula in formulas.items())
+    return with_standings(scores, **needed).select(*scores.columns, *added)
 
 
-def seats(candidates: Column, one_in: int) -> Column:
-    return F.ceil(candidates / one_in)
+def seats(candidates: Column, rule: Shortlist) -> Column:
+    return F.ceil(candidates / rule.one_in)
 
 
-def shortlist(
-    scores: DataFrame, subject_names: Measured, one_in: int = 10, min_raters: int = 3
-) -> DataFrame:
-    """The best one in ``one_in`` of each cohort's subjects with enough raters; ties at the cut stay."""
-    eligible = scores.where(F.col("num_raters") >= min_raters).select(*SUBJECT, "weighted_score")
-    placed = checkpoint(
-        with_standings(eligible, standing=Order("weighted_score", BY_COHORT)).select(
-            *eligible.columns,
+def contest(scores: DataFrame, rule: Shortlist = DEFAULT_SHORTLIST) -> DataFrame:
+    """The subjects with enough raters, each with its ``place`` and its cohort's ``seats``."""
+    eligible = scores.where(F.col("num_raters") >= rule.min_raters)
+    return checkpoint(
+        with_standings(eligible, standing=Order("weighted_score", ["cohort"])).select(
+            *scores.columns,
             F.col("standing.rank").alias("place"),
-            seats(F.col("standing.size"), one_in).alias("seats"),
+            seats(F.col("standing.size"), rule).alias("seats"),
         )
     )
-    seated = F.col("place") <= F.col("seats")
-    left_out = placed.where(~seated).groupBy("cohort").agg(F.max("weighted_score").alias("best_left_out"))
-    listed = lookup(placed.where(seated), left_out, "cohort", "left")
-    return join_unique(listed, subject_names, SUBJECT).select(
-        "subject_id", "subject_name", "cohort", "weighted_score", "place", "seats", "best_left_out"
-    )
 
 
-def rank_movers(ranked: DataFrame, count: int = 20) -> DataFrame:
+def is_seated() -> Column:
+    return F.col("place") <= F.col("seats")
+
+
+def shortlist(scores: DataFrame, rule: Shortlist = DEFAULT_SHORTLIST) -> DataFrame:
+    """The subjects that win a seat, beside the best score left out. Ties at the cut all stay."""
+    placed = contest(scores.select(*SUBJECT, "num_raters", "weighted_score"), rule)
+    best_left_out = F.max("weighted_score").alias("best_left_out")
+    cuts = placed.where(~is_seated()).groupBy("cohort").agg(best_left_out)
+    return lookup(placed.where(is_seated()), cuts, "cohort", "left")
+
+
+def rank_movers(scores: DataFrame, count: int = 20) -> DataFrame:
     """Per cohort, the ``count`` subjects that weighting lifts most and those it lowers most."""
     move = F.col("cohort_rank_diff")
     # Spark keeps only the first rows of each group before the shuffle, so no cohort meets whole.
-    largest_first = Window.partitionBy("cohort", "direction").orderBy(F.abs(move).desc(), "subject_id")
+    largest_first = Window.partitionBy("cohort", "direction").orderBy(-F.abs(move), "subject_id")
     return (
-        ranked.where(move != 0)
+        rank_subjects(scores, "cohort_rank", "cohort_unweighted_rank", "cohort_rank_diff")
+        .where(move != 0)
         .withColumn("direction", F.when(move > 0, "up").otherwise("down"))
         .withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") <= count)
@@ -93,9 +91,9 @@ def rank_movers(ranked: DataFrame, count: int = 20) -> DataFrame:
 
 
 def blend_with_verdicts(
-    weighted: DataFrame, verdicts: DataFrame, rating_share: Fraction | float = Fraction(2, 3)
+    weighted: DataFrame, verdicts: DataFrame, rating_share: Fraction | float = RATING_SHARE
 ) -> DataFrame:
-    """Mix the weighted score with the discussion verdict, both scaled to 0..1, and rank the result.
+    """Mix the weighted score with the discussion's verdict, both scaled to 0..1, and rank that.
 
     The blend is brought over one denominator, so that equal results tie exactly even when they
     come from different scores and verdicts.
@@ -103,27 +101,30 @@ def blend_with_verdicts(
     share = Fraction(rating_share).limit_denominator(1_000_000)
     if not 0 <= share <= 1:
         raise ValueError("rating_share must lie between 0 and 1")
-    totals = [F.sum(real("score") * F.col("units")).alias("points"), real(F.sum("units")).alias("units")]
-    points, units = F.col("points"), F.col("units")
-    from_ratings = share.numerator * (points - units)
-    from_verdict = 2 * (share.denominator - share.numerator) * (F.col("discussion_score") + 1) * units
+    rating_parts, verdict_parts = share.numerator, share.denominator - share.numerator
+    points, units = F.col("subject_points"), real("subject_units")
+    from_ratings = rating_parts * (points - units)
+    from_verdict = 2 * verdict_parts * (F.col("discussion_score") + 1) * units
     final_score = F.try_divide(from_ratings + from_verdict, 4 * share.denominator * units)
     blended = (
-        subject_scores(weighted, also=totals)
+        subject_scores(weighted, also=subject_totals())
         .join(verdicts, "subject_id", "left")
         .select(*SUBJECT, "weighted_score", "discussion_score", final_score.alias("final_score"))
     )
-    return rank_by(blended, "final_score").select(
+    ranked = with_standings(
+        blended, overall=Order("final_score"), in_cohort=Order("final_score", ["cohort"])
+    )
+    return ranked.select(
         *blended.columns,
-        F.col("rank").alias("final_rank"),
-        F.col("cohort_rank").alias("cohort_final_rank"),
+        F.col("overall.rank").alias("final_rank"),
+        F.col("in_cohort.rank").alias("cohort_final_rank"),
     )
 
 
 def rank_agreement(scores: DataFrame, *methods: str) -> DataFrame:
-    """For every two score columns: Spearman's correlation, and how far subjects move between them."""
+    """For every two score columns: Spearman's correlation, and how far subjects move."""
     ranked = with_standings(
-        scores.select("subject_id", *(rounded(method).alias(method) for method in methods)),
+        scores.select(*(rounded(method).alias(method) for method in methods)),
         **{f"by_{method}": Order(method) for method in methods},
     )
 

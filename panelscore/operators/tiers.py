@@ -13,7 +13,7 @@ from panelscore.errors import InputError
 from panelscore.functions.numbers import rounded, total
 from panelscore.functions.steps import constant_array
 from panelscore.plans.materialize import checkpoint
-from panelscore.plans.ordering import Order, with_standings
+from panelscore.plans.ranking import Order, with_standings
 
 # Tiers become constants of a query, so a table of them has to be small.
 MAX_TIER_ROWS = 100_000
@@ -24,8 +24,8 @@ def calibrate_tiers(
 ) -> DataFrame:
     """Put each ``(quantile, weight)`` step's cutoff at that exact quantile of the deviations.
 
-    Spark's exact percentile would gather every distinct deviation in one task. Ranking them instead
-    turns each order statistic into a plain minimum.
+    Spark's exact percentile would gather every distinct deviation in one task. Ranking them
+    instead turns each order statistic into a plain minimum.
     """
     ranked = with_standings(profiles.select("deviation"), place=Order("deviation"))
     count = F.col("place.size")
@@ -80,15 +80,16 @@ def load_schemes(table: DataFrame) -> dict[str, Tiers]:
 
 def tier_occupancy(profiles: DataFrame, tiers: Tiers) -> DataFrame:
     """Per cohort and tier weight, empty tiers included: its raters, ratings and voting power."""
+    weight_pct = F.round(100 * F.col("weight")).cast("int").alias("weight_pct")
     occupied = checkpoint(
-        profiles.groupBy("cohort", F.round(100 * F.col("weight")).cast("int").alias("weight_pct")).agg(
+        profiles.groupBy("cohort", weight_pct).agg(
             F.count("*").alias("num_raters"),
             F.sum("num_ratings").alias("num_ratings"),
             F.sum("score_sum").alias("score_sum"),
         )
     )
-    percents = sorted({round(100 * weight) for _, weight in tiers.steps})
-    every_tier = occupied.select("cohort", F.explode(constant_array(percents, "int")).alias("weight_pct"))
+    weights = constant_array([weight for _, weight in tiers.steps])
+    every_tier = occupied.withColumn("weight", F.explode(weights)).select("cohort", weight_pct)
     cohort = Window.partitionBy("cohort")
     power = F.col("num_ratings") * F.col("weight_pct")
     return (

@@ -20,43 +20,32 @@ class Weighting:
     shares: DataFrame
     norm: Measured
     method: Method
-    within: Sequence[str]
 
     @classmethod
-    def of(
-        cls, ratings: DataFrame, method: Method = DEFAULT_METHOD, within: Sequence[str] = ()
-    ) -> Weighting:
-        """From clean ratings with a ``cohort``. Each group of ``within`` is weighted on its own."""
-        return cls.from_shares(checkpoint(profiles.score_shares(ratings, within)), method, within)
+    def of(cls, ratings: DataFrame, method: Method = DEFAULT_METHOD) -> Weighting:
+        """From clean ratings with a ``cohort``, which are read once."""
+        return cls.from_shares(checkpoint(profiles.score_shares(ratings)), method)
 
     @classmethod
-    def from_shares(
-        cls, shares: DataFrame, method: Method = DEFAULT_METHOD, within: Sequence[str] = ()
-    ) -> Weighting:
+    def from_shares(cls, shares: DataFrame, method: Method = DEFAULT_METHOD) -> Weighting:
         """From the checkpointed result of ``score_shares``."""
-        norm = profiles.baseline(shares, "times" if method.baseline == "pooled" else "share", within)
-        return cls(shares, measure(norm.select(*within, "cohort", "score", "baseline")), method, within)
+        norm = profiles.cohort_norm(shares, method.baseline).select("cohort", "score", "baseline")
+        return cls(shares, measure(norm), method)
 
     def profiles(self, also: Sequence[Column] = ()) -> DataFrame:
         """Per rater and cohort: ``num_ratings``, ``score_sum``, ``deviation`` and the weight."""
-        unweighted = profiles.rater_profiles(self.shares, self.norm, self.within, also)
+        unweighted = profiles.rater_profiles(self.shares, self.norm, also)
         return profiles.with_weights(unweighted, self.method.tiers)
 
-    @property
-    def weight_key(self) -> list[str]:
-        per_cohort = self.method.weight_scope == "cohort"
-        return [*self.within, *(profiles.PROFILE if per_cohort else ["rater_id"])]
-
     def weights(self) -> DataFrame:
-        """The ``units`` of weight that ratings carry, by ``weight_key``."""
+        """The ``units`` of weight that ratings carry, by the method's ``weight_key``."""
         if self.method.weight_scope == "cohort":
-            return self.profiles().select(*self.weight_key, "units")
-        return profiles.summed_weights(self.profiles(), self.within)
+            return self.profiles().select(*self.method.weight_key, "units")
+        return profiles.summed_weights(self.profiles())
 
     def apply_to(self, ratings: DataFrame) -> DataFrame:
-        return lookup(ratings, self.weights(), self.weight_key)
+        return lookup(ratings, self.weights(), self.method.weight_key)
 
     def report(self, levels: Sequence[int] = SCALE) -> DataFrame:
         """The rater report, with a share column per level and ``share_other`` for the rest."""
-        shares = [*map(profiles.share_of, levels), profiles.share_outside(levels)]
-        return profiles.rater_report(self.profiles(also=shares))
+        return profiles.rater_report(self.profiles(also=profiles.share_columns(levels)))

@@ -6,18 +6,17 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT_METHOD, Method
-from panelscore.operators.cleaning import Rosters, clean_ratings
+from panelscore.operators.cleaning import Rosters
 from panelscore.operators.extremes import extreme_columns
-from panelscore.operators.profiles import score_shares
-from panelscore.operators.scoring import SUBJECT, subject_scores
-from panelscore.operators.standings import rank_subjects
+from panelscore.operators.scoring import subject_scores
+from panelscore.operators.standings import RANK_FIGURES, rank_subjects
 from panelscore.operators.weighting import Weighting
 from panelscore.plans.joins import join_unique, lookup
-from panelscore.plans.materialize import checkpoint, store
+from panelscore.plans.materialize import store
 from panelscore.sources.inputs import Inputs
+from panelscore.sources.schemas import SUBJECT
 
 LEADERBOARD_COLUMNS = (
     "subject_id",
@@ -30,16 +29,11 @@ LEADERBOARD_COLUMNS = (
     "lowest_score",
     "highest_rater",
     "highest_score",
-    "rank",
-    "unweighted_rank",
-    "rank_diff",
-    "percentile",
-    "cohort_rank",
-    "cohort_percentile",
-    "cohort_unweighted_rank",
-    "cohort_rank_diff",
+    *RANK_FIGURES,
 )
 
+_RATING_COLUMNS = ("rater_id", *SUBJECT, "score")
+
 
 class Panel:
     """A season's accepted ratings with its rosters, scored by one method.
@@ -48,8 +42,10 @@ class Panel:
         ratings: a stored table of ``rater_id``, ``subject_id``, ``cohort`` and ``score``.
     """
 
-    def __init__(self, ratings: DataFrame, rosters: Rosters, method: Method = DEFAULT_METHOD) -> None:
-        self.ratings = ratings.select("rater_id", *SUBJECT, "score")
+    def __init__(
+        self, ratings: DataFrame, rosters: Rosters, method: Method = DEFAULT_METHOD
+    ) -> None:
+        self.ratings = ratings.select(*_RATING_COLUMNS)
         self.rosters = rosters
         self.method = method
 
@@ -57,22 +53,12 @@ class Panel:
     def of(cls, inputs: Inputs, method: Method = DEFAULT_METHOD) -> Panel:
         """Clean raw inputs, and keep the ratings whose rater and subject are listed."""
         rosters = Rosters(inputs.raters, inputs.subjects)
-        accepted = rosters.accept(clean_ratings(inputs.ratings), skewed_like=inputs.ratings)
-        return cls(store(accepted.select("rater_id", *SUBJECT, "score")), rosters, method)
-
-    def under(self, method: Method) -> Panel:
-        """The same ratings scored by another method, without counting them again."""
-        other = Panel(self.ratings, self.rosters, method)
-        other.shares = self.shares
-        return other
-
-    @cached_property
-    def shares(self) -> DataFrame:
-        return checkpoint(score_shares(self.ratings))
+        accepted = rosters.clean_and_accept(inputs.ratings)
+        return cls(store(accepted.select(*_RATING_COLUMNS)), rosters, method)
 
     @cached_property
     def weighting(self) -> Weighting:
-        return Weighting.from_shares(self.shares, self.method)
+        return Weighting.of(self.ratings, self.method)
 
     @cached_property
     def weighted_ratings(self) -> DataFrame:
@@ -80,15 +66,16 @@ class Panel:
 
     def scores(self, also: Sequence[Column] = ()) -> DataFrame:
         """Per rated subject: its weighted and unweighted score and its number of raters."""
-        return subject_scores(self.weighted_ratings, also=also)
+        return subject_scores(self.weighted_ratings, also)
 
     def with_subject_names(self, subjects: DataFrame) -> DataFrame:
-        return join_unique(subjects, self.rosters.subject_names, SUBJECT)
+        names = self.rosters.subject_names.selected("subject_id", "subject_name")
+        return join_unique(subjects, names, "subject_id")
 
     def leaderboard(self) -> DataFrame:
-        """Per rated subject: its scores, its extremes with their raters, its ranks and percentiles."""
+        """Per rated subject: its scores, its extremes with their raters, ranks and percentiles."""
         # Names travel with the weights, which spares two skewed joins after the aggregation.
         named_weights = join_unique(self.weighting.weights(), self.rosters.rater_names, "rater_id")
-        weighted = lookup(self.ratings, named_weights, self.weighting.weight_key)
+        weighted = lookup(self.ratings, named_weights, self.method.weight_key)
         ranked = rank_subjects(subject_scores(weighted, also=extreme_columns(self.method.seed)))
         return self.with_subject_names(ranked).select(*LEADERBOARD_COLUMNS)

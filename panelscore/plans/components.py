@@ -2,47 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.plans.joins import Measured, lookup, measure
-from panelscore.plans.materialize import store
+from panelscore.plans.materialize import checkpoint_measuring
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give ``(node, component)`` for every node of the undirected edges ``(a, b)``.
 
     ``component`` is some node of the component. A node without neighbours takes part as a loop.
+    ``edges`` is read several times.
 
-    In each pass every node merges into the one of itself and its neighbours that has the smallest
-    hash. That removes a fixed share of the nodes, so even one long chain needs only a logarithmic
-    number of passes, and the edges never multiply.
+    In each pass every node merges into the first of itself and its neighbours, so edges never
+    multiply. Ordered by value, dense graphs collapse almost at once. Every third pass orders by
+    hash, which removes a fixed share of the nodes: even a long chain takes logarithmic time.
     """
-    edges = store(edges.select("a", "b"))
     merges: list[Measured] = []
-    while not merges or not edges.isEmpty():
-        merges.append(measure(_merge_targets(edges, seed=len(merges))))
-        edges = store(_contract(edges, merges[-1]))
+    edges_left = True
+    while edges_left:
+        merges.append(measure(_merge_targets(edges, pass_no=len(merges))))
+        edges, found = checkpoint_measuring(_contract(edges, merges[-1]), edges=F.count("*"))
+        edges_left = found["edges"] > 0
 
-    labels = merges.pop().rows
+    labels = merges.pop()
     for earlier in reversed(merges):
-        onward = labels.select(F.col("node").alias("target"), F.col("target").alias("onward"))
-        labels = lookup(earlier.rows, onward, "target", "left").select(
-            "node", F.coalesce("onward", "target").alias("target")
-        )
-    return labels.withColumnRenamed("target", "component")
+        onward = labels.selected(F.col("node").alias("target"), F.col("target").alias("onward"))
+        followed = lookup(earlier.rows, onward, "target", "left")
+        labels = measure(followed.select("node", F.coalesce("onward", "target").alias("target")))
+    return labels.rows.withColumnRenamed("target", "component")
+
 
+def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:
+    def place(end: str) -> Column:
+        return F.xxhash64(F.lit(pass_no), end) if pass_no % 3 == 2 else F.col(end)
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    hash_a, hash_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
     return (
         edges.select(
             F.explode(F.array("a", "b")).alias("node"),
-            F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("candidate"),
-            F.least(hash_a, hash_b).alias("hash"),
+            F.when(place("a") <= place("b"), F.col("a")).otherwise(F.col("b")).alias("candidate"),
         )
         .groupBy("node")
-        .agg(F.min_by("candidate", "hash").alias("target"))
+        .agg(F.min_by("candidate", place("candidate")).alias("target"))
     )
 
 

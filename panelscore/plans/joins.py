@@ -10,14 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any, Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelscore.functions.columns import named
 from panelscore.plans.materialize import checkpoint_measuring
 from panelscore.plans.skew import HotKeys, find_hot_keys, shuffle_partitions
 
+JoinKind = Literal["inner", "left", "semi", "anti"]
+
 BROADCAST_SETTING = "spark.panelscore.broadcastBytes"
 _BROADCAST_BYTES = 64 * 2**20
 _SHARD = "_shard"
@@ -44,19 +48,23 @@ class Measured:
         return self.size_bytes <= int(settings.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
 
 
-def _value_bytes(value: Column, kind: T.DataType) -> Column:
-    if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
-        value, kind = F.to_json(value), T.StringType()
+def _value_bytes(value: Column, kind: T.DataType) -> Column | int:
+    """The most room that a value takes in a row."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + 16
-    return F.lit(8)
+        return F.zeroifnull(F.octet_length(value)) + 16
+    if isinstance(kind, T.StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), 16)
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        return 9 * F.zeroifnull(F.array_size(value)) + 24
+    if isinstance(kind, (T.ArrayType, T.MapType)):
+        raise TypeError(f"cannot bound the size of {kind.simpleString()}")
+    return 24 if isinstance(kind, T.DecimalType) else 8
 
 
-def measure_with(table: DataFrame, **measures: Column) -> tuple[Measured, dict]:
+def measure_with(table: DataFrame, **measures: Column) -> tuple[Measured, dict[str, Any]]:
     """Measure a table, and evaluate further aggregates over it in the same pass."""
-    sizes = (_value_bytes(table[field.name], field.dataType) for field in table.schema)
-    row_bytes = sum(sizes, F.lit(16).cast("bigint"))
-    rows, found = checkpoint_measuring(table, size_bytes=F.sum(row_bytes), **measures)
+    sizes = (_value_bytes(named(field.name), field.dataType) for field in table.schema)
+    rows, found = checkpoint_measuring(table, size_bytes=F.sum(F.lit(sum(sizes, 16))), **measures)
     return Measured(rows, found["size_bytes"] or 0), found
 
 
@@ -68,35 +76,49 @@ def lookup(
     rows: DataFrame,
     table: DataFrame | Measured,
     on: str | Sequence[str],
-    how: str = "inner",
+    how: JoinKind = "inner",
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Give the result of ``rows.join(table, on, how)`` without overloading any task.
 
     Args:
-        how: ``inner``, ``left``, ``semi`` or ``anti``.
         skewed_like: where to look for hot keys. Pass a stored table with much the same keys if
-            ``rows`` is costly to compute twice.
+            ``rows`` is costly to compute again.
     """
-    if how not in ("inner", "left", "semi", "anti"):
+    if how not in get_args(JoinKind):
         raise ValueError(f"a lookup cannot be a {how} join")
-    keys = [on] if isinstance(on, str) else list(on)
     table = measure(table)
-    if table.fits_broadcast():
-        return rows.join(F.broadcast(table.rows), keys, how)
-    hot = find_hot_keys(rows if skewed_like is None else skewed_like, keys)
-    if not hot:
-        return rows.join(table.rows.hint("merge"), keys, how)
-    return _join_shards(rows.withColumn(_SHARD, hot.one_shard(rows)), table.rows, hot, how)
+    if not table.fits_broadcast():
+        hot = find_hot_keys(rows if skewed_like is None else skewed_like, _listed(on))
+        if hot:
+            return _join_shards(rows.withColumn(_SHARD, hot.one_shard()), table.rows, hot, how)
+    return join_unique(rows, table, on, how)
 
 
-def join_unique(rows: DataFrame, table: Measured, on: str | Sequence[str]) -> DataFrame:
-    """An inner ``lookup`` for rows that hold each key only a few times, and so need no shards."""
+def join_unique(
+    rows: DataFrame, table: Measured, on: str | Sequence[str], how: JoinKind = "inner"
+) -> DataFrame:
+    """A ``lookup`` for rows that hold each key only a few times, and so need no shards."""
     side = F.broadcast(table.rows) if table.fits_broadcast() else table.rows.hint("merge")
-    return rows.join(side, on if isinstance(on, str) else list(on))
+    return rows.join(side, _listed(on), how)
+
+
+def unmatched(groups: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Keep the rows of an aggregate whose key does not occur in ``known``; null never does.
+
+    This is not an anti join, which Spark would push below the aggregate. There the rows of a hot
+    key are not yet combined, and all of them would meet in one task.
+    """
+    marks = known.groupBy(key).agg(F.count("*").alias("_matches"))
+    joined = groups.join(marks.hint("merge"), key, "left")
+    return joined.where(F.col("_matches").isNull()).select(*map(named, groups.columns))
+
+
+def _listed(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
 
 
-def _join_shards(sharded: DataFrame, table: DataFrame, hot: HotKeys, how: str) -> DataFrame:
+def _join_shards(sharded: DataFrame, table: DataFrame, hot: HotKeys, how: JoinKind) -> DataFrame:
     # Hashes depend on the type, and both sides must agree on which keys are hot.
     row_types, table_types = dict(sharded.dtypes), dict(table.dtypes)
     if any(row_types[key] != table_types[key] for key in hot.columns):
@@ -129,7 +151,7 @@ class RepeatedLookup:
     def _lay_out(self) -> tuple[DataFrame, HotKeys]:
         hot = find_hot_keys(self._rows, self._on)
         sharded = (
-            self._rows.withColumn(_SHARD, hot.one_shard(self._rows))
+            self._rows.withColumn(_SHARD, hot.one_shard())
             .repartition(shuffle_partitions(self._rows.sparkSession), *self._on, _SHARD)
             .sortWithinPartitions(*self._on, _SHARD)
         )

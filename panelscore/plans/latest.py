@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelscore.functions.columns import named
+from panelscore.functions.columns import aliased, named
 
 
-def latest(rows: DataFrame, key: Sequence[str], order: str = "seq") -> DataFrame:
+def latest(rows: DataFrame, key: Sequence[str], order: str = "seq", **also: Column) -> DataFrame:
     """Keep each key's row with the greatest ``order``. Rows that tie must be copies.
 
+    ``also`` names aggregates over all the key's rows, to add as columns or to replace ones.
+
     As an aggregate this thins out a much-repeated key before the shuffle, and columns that nobody
     reads afterwards are never scanned.
     """
-    others = [name for name in rows.columns if name not in key]
-    kept = rows.groupBy(*key).agg(*(F.max_by(named(name), order).alias(name) for name in others))
-    return kept.select(*map(named, rows.columns))
+    kept = {name: F.max_by(named(name), order) for name in rows.columns if name not in key}
+    names = dict.fromkeys([*rows.columns, *also])
+    return rows.groupBy(*key).agg(*aliased(kept | also)).select(*map(named, names))

@@ -7,12 +7,12 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from panelscore.functions.columns import aliased
 from panelscore.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -21,7 +21,10 @@ _folder_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's own folder under ``spark.checkpoint.dir``."""
+    """This application's own folder under ``spark.checkpoint.dir``.
+
+    Only on a single machine may that setting be missing; a temporary folder then stands in.
+    """
     context = spark.sparkContext
     with _folder_lock:
         if context.getCheckpointDir() is None:
@@ -50,10 +53,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint rows, and evaluate aggregates over them in the same pass."""
+    """Checkpoint rows, and evaluate aggregates over them in the same pass.
+
+    The aggregates run in the final stage, where Spark counts a repeated task only once.
+    """
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return checkpoint(rows.observe(observation, *named)), observation.get
+    return checkpoint(rows.observe(observation, *aliased(measures))), observation.get
 
 
 def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -67,15 +72,3 @@ def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     system, made_here = filesystem.locate(spark, path)
     system.deleteOnExit(made_here)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def temporary_table(rows: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
-    """Like ``store``, but read back in the session ``reader`` and removed at the end of the block."""
-    path = fresh_folder(reader, "table")
-    system, made_here = filesystem.locate(reader, path)
-    try:
-        rows.write.parquet(path)
-        yield reader.read.schema(rows.schema).parquet(path)
-    finally:
-        system.delete(made_here, True)

@@ -1,20 +1,26 @@
-"""Finding the keys that are too frequent for one task."""
+"""Planning how to spread work: which keys are too frequent for one task, and where to cut an order.
+
+Both are read off a probe of fixed size. A poor probe costs time, but never changes a result.
+"""
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 MIN_HOT_ROWS_SETTING = "spark.panelscore.minHotRows"
 _MIN_HOT_ROWS = 2_000
-_MAX_HOT_KEYS = 2_000
 
 # Work is cut finer than the partitions, so that hashing the pieces fills partitions evenly.
-_PIECES_PER_PARTITION = 4
+_PIECES_PER_PARTITION = 8
+_MAX_PIECES = 20_000
+_PROBE_ROWS_PER_PIECE = 25
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -23,17 +29,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def piece_count(spark: SparkSession) -> int:
     """Into how many pieces a table should fall for no piece to hold up a stage."""
-    return _PIECES_PER_PARTITION * shuffle_partitions(spark)
+    return min(_PIECES_PER_PARTITION * shuffle_partitions(spark), _MAX_PIECES)
 
 
-def row_hash(rows: DataFrame) -> Column:
-    """A number that scatters rows, and sends each the same way when its task is run again.
+def salt() -> Column:
+    """A number that scatters the rows of one key: the partition that they come from.
 
-    Floating-point columns are left out, because a recomputed sum may differ in its last bit.
+    Unlike a hash of the row it also parts identical copies, and unlike a random number it sends
+    each row the same way when a lost task is run again.
     """
-    inexact = ("double", "float", "map")
-    stable = [name for name, kind in rows.dtypes if not any(word in kind for word in inexact)]
-    return F.xxhash64(F.lit(0), *stable)
+    return F.spark_partition_id()
+
+
+def _probe(rows: DataFrame, row_count: int) -> list[Row]:
+    size = _PROBE_ROWS_PER_PIECE * piece_count(rows.sparkSession)
+    return rows.sample(size / max(row_count, size), seed=0).collect()
 
 
 @dataclass(frozen=True)
@@ -50,10 +60,9 @@ class HotKeys:
     def is_hot(self) -> Column:
         return F.xxhash64(*self.columns).isin(*self.hashes)
 
-    def one_shard(self, rows: DataFrame) -> Column:
+    def one_shard(self) -> Column:
         """The shard of each row: any for a hot key, 0 for the others."""
-        shard = F.pmod(row_hash(rows), F.lit(self.shards)).cast("int")
-        return F.when(self.is_hot(), shard).otherwise(0)
+        return F.when(self.is_hot(), salt() % self.shards).otherwise(0)
 
     def every_shard(self) -> Column:
         """Repeat each row once for every shard that its key occupies."""
@@ -61,22 +70,47 @@ class HotKeys:
         return F.explode(F.sequence(F.lit(0), last))
 
 
-def frequent_values(value: Column, top: int, tracked: int) -> Column:
-    """Aggregate to the ``top`` commonest values as ``(item, count)``, from a fixed-size sketch.
+def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
+    """Find the keys with more rows than one piece should have. ``rows`` is scanned twice."""
+    spark = rows.sparkSession
+    row_count = rows.count()
+    probe = _probe(rows.select(F.xxhash64(*columns)), row_count)
+    least_size = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+    fair_size = max(row_count / piece_count(spark), least_size, 1)
+    sizes = {key: hits * row_count / len(probe) for (key,), hits in Counter(probe).items()}
+    hot = {key: size for key, size in sizes.items() if size > fair_size}
+    return HotKeys(tuple(columns), tuple(hot), math.ceil(max(hot.values(), default=1) / fair_size))
 
-    A count is off by at most ``3 / tracked`` of all rows.
-    """
-    return F.call_function("approx_top_k", value, F.lit(top), F.lit(tracked))
 
+@dataclass(frozen=True)
+class Cuts:
+    """Ascending values that divide a numeric column into parts of about equal size."""
 
-def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """Sketch the key columns in one scan. A missed key costs time, never correctness."""
-    spark = rows.sparkSession
-    pieces = piece_count(spark)
-    top = min(pieces, _MAX_HOT_KEYS)
-    sketch = frequent_values(F.xxhash64(*columns), top, tracked=max(8 * top, 256))
-    row_count, commonest = rows.agg(F.count("*"), sketch).first()
-    fair_size = max(row_count / pieces, int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS))))
-    counts = {key: count for key, count in commonest if count > fair_size}
-    shards = math.ceil(max(counts.values()) / fair_size) if counts else 1
-    return HotKeys(tuple(columns), tuple(counts), shards)
+    column: str
+    values: Sequence[float]
+
+    def with_cell(self, rows: DataFrame, name: str) -> DataFrame:
+        """Number the cells in ascending order: odd on a cut, even between cuts, and -1 for null.
+
+        A value shared by many rows is bound to be a cut, so only odd cells can be large.
+        """
+        splits = [-math.inf]
+        for value in self.values:
+            if value > splits[-1]:
+                splits += [value, math.nextafter(value, math.inf)]
+        cells = Bucketizer(splits=[*splits, math.inf], inputCol="_value", outputCol=name)
+        # Adding zero turns -0.0 into 0.0, which a binary search would tell apart.
+        valued = rows.withColumn("_value", F.col(self.column).cast("double") + 0.0)
+        cell = F.coalesce(F.col(name).cast("int"), F.lit(-1))
+        return cells.transform(valued).withColumn(name, cell).drop("_value")
+
+
+def find_cuts(rows: DataFrame, columns: Sequence[str], row_count: int | None = None) -> list[Cuts]:
+    """Find the cuts of each of some numeric columns. Pass the ``row_count`` if it is known."""
+    probe = _probe(rows.select(*columns), rows.count() if row_count is None else row_count)
+
+    def cuts(column: str) -> Cuts:
+        values = sorted(float(row[column]) for row in probe if row[column] is not None)
+        return Cuts(column, values[::_PROBE_ROWS_PER_PIECE] or [0.0])
+
+    return [cuts(column) for column in columns]

@@ -7,10 +7,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from panelscore.queries import estimates, intake, models, quality, raters, standings, steps, streams, subjects
+from panelscore.queries import (
+    estimates,
+    intake,
+    models,
+    quality,
+    raters,
+    standings,
+    steps,
+    streams,
+    subjects,
+)
 
 GROUPS = (standings, intake, quality, raters, subjects, models, estimates, streams, steps)
 
+# Every public function that one of the groups defines is a query.
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: query
     for group in GROUPS
@@ -21,3 +32,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 
 def purpose(name: str) -> str:
     return inspect.getdoc(QUERIES[name]).splitlines()[0]
+
+
+def writes_output(name: str) -> bool:
+    return "output_dir" in inspect.signature(QUERIES[name]).parameters

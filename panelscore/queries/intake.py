@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.jobs import intake, loads
 from panelscore.operators import behaviour, cleaning
-from panelscore.operators.checks import require_schema
 from panelscore.operators.forms import form_ratings
 from panelscore.queries.loading import load_clean, unpack_uploads
 from panelscore.sources import schemas
@@ -17,22 +16,28 @@ from panelscore.sources.sinks import Output
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rater's last complete rating of each subject, checked against the declared columns."""
-    return require_schema(load_clean(spark, data_dir), schemas.RATINGS)
+    return cleaning.require_schema(load_clean(spark, data_dir), schemas.RATINGS)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ratings cleaning removes as incomplete, and how many as repeated."""
-    return cleaning.cleaning_audit(read_table(spark, data_dir, "ratings"))
+    ratings = read_table(spark, data_dir, "ratings")
+    return cleaning.cleaning_audit(ratings, cleaning.clean_ratings(ratings))
 
 
-def accepted_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def accepted_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The ratings that all scoring uses. Every other row is quarantined with its reason."""
     return intake.accept_ratings(read_season(spark, data_dir), Output.at(spark, output_dir))
 
 
-def csv_ratings_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_ratings_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The uploaded score files as typed rows in their own order. Bad lines are set aside."""
-    return intake.ingest_score_files(spark, unpack_uploads(spark, data_dir), Output.at(spark, output_dir))
+    uploads = unpack_uploads(spark, data_dir)
+    return intake.ingest_score_files(spark, uploads, Output.at(spark, output_dir))
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,27 +45,35 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_score_files(spark, unpack_uploads(spark, data_dir)).audit()
 
 
-def forms_to_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forms_to_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The hand-typed entries of the daily forms as flat ratings, also written as score files."""
-    return intake.convert_forms(read_table(spark, data_dir, "rating_forms"), Output.at(spark, output_dir))
+    forms = read_table(spark, data_dir, "rating_forms")
+    return intake.convert_forms(forms, Output.at(spark, output_dir))
 
 
-def merge_form_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_form_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored ratings after the forms are merged in, and what the merge did with each pair."""
     table = loads.merged_ratings(spark, Output.at(spark, output_dir))
     table.replace(0, load_clean(spark, data_dir))
-    outcomes = loads.merge_by_time(table, form_ratings(read_table(spark, data_dir, "rating_forms")))
-    return table.read().join(outcomes, list(schemas.PAIR), "left").fillna({"outcome": "untouched"})
+    return loads.merge_by_time(table, form_ratings(read_table(spark, data_dir, "rating_forms")))
 
 
-def daily_ratings_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_ratings_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The log of loading the ratings day by day into a stored table; resumes after a stop."""
     load = loads.DailyLoad(spark, Output.at(spark, output_dir))
     return load.run(read_table(spark, data_dir, "ratings"))
 
 
-def rating_revision_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """What cleaning discards: every score a rater has held for a subject, and when it was replaced."""
+def rating_revision_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """What cleaning discards: every score a rater has held for a subject, and when it ended."""
     history = behaviour.revision_history(read_table(spark, data_dir, "ratings"))
     return Output.at(spark, output_dir).write_table("revision_history", history)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.config import DEFAULT_METHOD, Method
 from panelscore.operators.cleaning import Rosters, clean_ratings
+from panelscore.operators.weighting import Weighting
 from panelscore.panel import Panel
 from panelscore.plans.materialize import fresh_folder, store
 from panelscore.sources.inputs import read_season, read_table
@@ -13,10 +14,6 @@ from panelscore.sources.schemas import RATINGS
 from panelscore.sources.score_files import lay_out_score_files
 
 
-def load_panel(spark: SparkSession, data_dir: str, method: Method = DEFAULT_METHOD) -> Panel:
-    return Panel.of(read_season(spark, data_dir), method)
-
-
 def load_rosters(spark: SparkSession, data_dir: str) -> Rosters:
     return Rosters(read_table(spark, data_dir, "raters"), read_table(spark, data_dir, "subjects"))
 
@@ -31,6 +28,25 @@ def store_clean(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
     return store(load_clean(spark, data_dir).select(*RATINGS, *also))
 
 
+def load_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted ratings, for a query that reads them once."""
+    inputs = read_season(spark, data_dir)
+    return Rosters(inputs.raters, inputs.subjects).clean_and_accept(inputs.ratings)
+
+
+def load_panel(spark: SparkSession, data_dir: str, method: Method = DEFAULT_METHOD) -> Panel:
+    """The accepted ratings with their rosters, for a query that reads them often."""
+    return Panel.of(read_season(spark, data_dir), method)
+
+
+def load_weighting(spark: SparkSession, data_dir: str) -> Weighting:
+    return Weighting.of(load_accepted(spark, data_dir))
+
+
+def load_prior_weighting(spark: SparkSession, data_dir: str) -> Weighting:
+    return Weighting.of(load_clean(spark, data_dir, "prior_ratings"))
+
+
 def unpack_uploads(spark: SparkSession, data_dir: str) -> str:
     """Restore the uploaded score files from their archive of lines, and give their folder."""
     folder = fresh_folder(spark, "uploads")

@@ -45,7 +45,7 @@ def roster_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subjects with under three accepted ratings and the raters with under ten, none included."""
+    """The listed subjects with under three accepted ratings, and the raters with under ten."""
     inputs = read_season(spark, data_dir)
     panel = Panel.of(inputs)
     return checks.coverage_gaps(inputs.ratings, panel.ratings, panel.rosters)

@@ -8,13 +8,20 @@ from panelscore.config import DEFAULT_TIERS, Method, Tiers
 from panelscore.functions.numbers import rounded
 from panelscore.jobs.leaderboard import publish_rater_report
 from panelscore.jobs.season import publish_calibration
-from panelscore.operators import agreement, behaviour, extremes, networks, profiles, scoring
+from panelscore.operators import agreement, behaviour, extremes, networks, pairs, profiles, scoring
 from panelscore.operators.cleaning import clean_ratings
 from panelscore.operators.rescaling import center_ratings
 from panelscore.operators.tiers import tier_occupancy
 from panelscore.operators.weighting import Weighting
 from panelscore.plans.parallel import side_by_side
-from panelscore.queries.loading import load_clean, load_panel, store_clean
+from panelscore.queries.loading import (
+    load_accepted,
+    load_panel,
+    load_prior_weighting,
+    load_rosters,
+    load_weighting,
+    store_clean,
+)
 from panelscore.sources.inputs import read_table
 from panelscore.sources.sinks import Output
 
@@ -22,45 +29,52 @@ from panelscore.sources.sinks import Output
 def rater_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tiers: Tiers = DEFAULT_TIERS
 ) -> DataFrame:
-    """Each rater's score distribution per cohort, its distance from the norm, and the weight it earns."""
-    weighting = load_panel(spark, data_dir, Method(tiers=tiers)).weighting
-    publish_rater_report(weighting, Output.at(spark, output_dir))
-    return weighting.report()
+    """Each rater's score distribution per cohort, its distance from the norm, and its weight.
+
+    The written report has a share column for every score that occurs, also off the scale.
+    """
+    weighting = Weighting.of(load_accepted(spark, data_dir), Method(tiers=tiers))
+    return profiles.folded_to_scale(publish_rater_report(weighting, Output.at(spark, output_dir)))
 
 
 def cohort_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The norm that raters are measured against: the mean of their distributions in each cohort."""
-    return profiles.cohort_baseline(profiles.score_shares(load_panel(spark, data_dir).ratings))
+    return profiles.cohort_norm(profiles.score_shares(load_accepted(spark, data_dir)))
 
 
 def pooled_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of all scores handed out, overall and per cohort."""
-    return profiles.pooled_distribution(load_panel(spark, data_dir).ratings)
+    return profiles.pooled_distribution(load_accepted(spark, data_dir))
+
 
+def calibrate_weight_tiers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Weight tiers whose cutoffs are quantiles of last season's deviations.
 
-def calibrate_weight_tiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Weight tiers whose cutoffs are quantiles of last season's deviations."""
-    return publish_calibration(read_table(spark, data_dir, "prior_ratings"), Output.at(spark, output_dir))
+    Writes the ``calibrated_tiers``, which ``load_tiers`` reads.
+    """
+    prior_ratings = read_table(spark, data_dir, "prior_ratings")
+    return publish_calibration(prior_ratings, Output.at(spark, output_dir))
 
 
 def weight_tier_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How raters, ratings and voting power spread over the tiers, to judge whether these still fit."""
-    panel = load_panel(spark, data_dir)
-    return tier_occupancy(panel.weighting.profiles(), panel.method.tiers)
+    """How raters, ratings and voting power spread over the tiers, to judge if these still fit."""
+    return tier_occupancy(load_weighting(spark, data_dir).profiles(), DEFAULT_TIERS)
 
 
 def mean_centered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating, shifted so that its rater's mean in the cohort is 3."""
     centered = center_ratings(load_panel(spark, data_dir).ratings)
-    return centered.select(
-        "rater_id", "subject_id", "cohort", "score", "adjusted", rounded("centered_score").alias("centered_score")
-    )
+    centered_score = rounded("centered_score").alias("centered_score")
+    return centered.select("rater_id", "subject_id", "cohort", "score", "adjusted", centered_score)
 
 
 def extreme_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five raters who score lowest on average, and the five who score highest."""
-    panel = load_panel(spark, data_dir)
-    return extremes.extreme_raters(panel.ratings, panel.rosters.rater_names.rows)
+    rosters = load_rosters(spark, data_dir)
+    ratings = rosters.clean_and_accept(read_table(spark, data_dir, "ratings"))
+    return extremes.extreme_raters(ratings, rosters.rater_names)
 
 
 def rater_habit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +87,10 @@ def rater_season_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is new since last season, who has gone, and whose scoring has changed."""
     now, then = side_by_side(
         spark,
-        lambda: load_panel(spark, data_dir).weighting,
-        lambda: Weighting.of(load_clean(spark, data_dir, "prior_ratings")),
+        lambda: load_weighting(spark, data_dir),
+        lambda: load_prior_weighting(spark, data_dir),
     )
-    return profiles.season_drift(now.shares, now.profiles(), then.shares, then.profiles())
+    return profiles.season_drift(now.shares, now.norm, then.shares, then.norm)
 
 
 def rater_influence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +100,13 @@ def rater_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rater_consensus_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rater's scores against what others gave the same subjects, which tells bias from luck."""
+    """Each rater's scores against what others gave the same subjects, to tell bias from luck."""
     return agreement.consensus_agreement(store_clean(spark, data_dir))
 
 
 def inter_rater_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each cohort's raters agree more than by chance, and so whether its ranking means much."""
-    return agreement.inter_rater_reliability(load_panel(spark, data_dir).ratings)
+    """Whether each cohort's raters agree more than by chance, and so if its ranking means much."""
+    return agreement.inter_rater_reliability(load_accepted(spark, data_dir))
 
 
 def bloc_sandbagging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +117,7 @@ def bloc_sandbagging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rater_pair_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely every two raters with five or more subjects in common agree."""
-    return networks.pair_agreement(store_clean(spark, data_dir))
+    return pairs.pair_agreement(store_clean(spark, data_dir))
 
 
 def voting_blocs(spark: SparkSession, data_dir: str) -> DataFrame:

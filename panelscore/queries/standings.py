@@ -7,40 +7,32 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelscore.config import DEFAULT_CENTERING, DEFAULT_METHOD, POOLED_METHOD, Centering, Method
-from panelscore.functions.numbers import weighted_mean
+from panelscore.config import DEFAULT_CENTERING, POOLED_METHOD, RATING_SHARE, Centering
 from panelscore.jobs import season
 from panelscore.jobs.leaderboard import run_leaderboard
-from panelscore.operators import scoring, standings
-from panelscore.operators.profiles import PROFILE
-from panelscore.operators.rescaling import center_ratings
-from panelscore.operators.scoring import SUBJECT
-from panelscore.operators.sensitivity import sweep_schemes
+from panelscore.operators import scoring, sensitivity, standings
 from panelscore.operators.tiers import load_schemes
 from panelscore.panel import LEADERBOARD_COLUMNS
-from panelscore.plans.joins import lookup
 from panelscore.plans.materialize import fresh_folder
 from panelscore.plans.parallel import side_by_side
 from panelscore.queries.loading import load_panel, unpack_uploads
-from panelscore.sources.inputs import ReadOptions, read_season, read_table, table_path
+from panelscore.sources.inputs import INPUT_TABLES, ReadOptions, read_season, read_table, table_path
+from panelscore.sources.schemas import SUBJECT
 from panelscore.sources.sinks import Output
 
 
-def leaderboard(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    method: Method = DEFAULT_METHOD,
-    strict: bool = False,
-) -> DataFrame:
-    """The main job: rank the subjects with unusual raters counting less, and publish all reports."""
-    paths = [table_path(data_dir, name) for name in ("ratings", "raters", "subjects")]
-    published = run_leaderboard(spark, *paths, Output.at(spark, output_dir).folder, method, strict)
+def leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The main job: rank the subjects with unusual raters counting less, and publish the reports.
+
+    ``run_leaderboard`` is the same job on any three paths, with all its options.
+    """
+    paths = [table_path(data_dir, name) for name in INPUT_TABLES]
+    published = run_leaderboard(spark, *paths, Output.at(spark, output_dir).folder)
     return published.leaderboard.select(*LEADERBOARD_COLUMNS)
 
 
 def csv_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The main job from files to files, on the uploaded score files and CSV copies of the rosters."""
+    """The main job from files to files, on the uploaded score files and the rosters as CSV."""
     rosters = Output(fresh_folder(spark, "rosters"))
     uploads, *_ = side_by_side(
         spark,
@@ -49,7 +41,7 @@ def csv_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda: rosters.write_csv("subjects", read_table(spark, data_dir, "subjects")),
     )
     # The copies write null as a bare empty field, so somebody may well be called "NA".
-    options = ReadOptions(roster_null_tokens=(), skip_refused_files=True)
+    options = ReadOptions(roster_null_tokens=(), raw_uploads=True)
     paths = (uploads, rosters.path("raters"), rosters.path("subjects"))
     published = run_leaderboard(spark, *paths, Output.at(spark, output_dir).folder, options=options)
     return published.leaderboard.select(*LEADERBOARD_COLUMNS)
@@ -57,14 +49,13 @@ def csv_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subjects' mean weighted and unweighted score, overall and per cohort."""
-    scores = load_panel(spark, data_dir).scores()
-    return scoring.score_summary(scores, mean_weighted="weighted_score", mean_unweighted="unweighted_score")
+    return scoring.score_summary(load_panel(spark, data_dir).scores())
 
 
 def pooled_method_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking when the norm pools all ratings and a rating carries only its own cohort's weight."""
+    """The ranking when the norm pools all ratings and each carries only its own cohort's weight."""
     scores = load_panel(spark, data_dir, POOLED_METHOD).scores().drop("unweighted_score")
-    return standings.rank_by(scores, "weighted_score").select(
+    return standings.rank_subjects(scores, "rank", "cohort_rank").select(
         *SUBJECT, "num_raters", F.col("weighted_score").alias("pooled_score"), "rank", "cohort_rank"
     )
 
@@ -75,7 +66,7 @@ def centered_discussion_sheet(
     output_dir: str | None = None,
     centering: Centering = DEFAULT_CENTERING,
 ) -> DataFrame:
-    """The sheet for discussions: scores shifted to a common mean per rater, and every rater's name."""
+    """The sheet for discussions: scores shifted to one mean per rater, and every rater's name."""
     panel = load_panel(spark, data_dir)
     return season.publish_discussion_sheet(panel, Output.at(spark, output_dir), centering)
 
@@ -84,36 +75,43 @@ def blended_final_score(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    rating_share: Fraction | float = Fraction(2, 3),
+    rating_share: Fraction | float = RATING_SHARE,
 ) -> DataFrame:
-    """The final standings, which blend each subject's rating score with its discussion's verdict."""
-    panel, discussions = load_panel(spark, data_dir), read_table(spark, data_dir, "discussions")
-    return season.publish_final_standings(panel, discussions, Output.at(spark, output_dir), rating_share)
+    """The final standings, which blend each rating score with the verdict of the discussion."""
+    panel, output = load_panel(spark, data_dir), Output.at(spark, output_dir)
+    discussions = read_table(spark, data_dir, "discussions")
+    return season.publish_final_standings(panel, discussions, output, rating_share)
 
 
-def recalibrated_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The ranking under tiers calibrated on last season, and how it differs from the default one."""
-    inputs, prior_ratings = read_season(spark, data_dir), read_table(spark, data_dir, "prior_ratings")
-    return season.roll_over(inputs, prior_ratings, Output.at(spark, output_dir))
+def recalibrated_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The ranking under tiers calibrated on last season, and how it differs from the default."""
+    prior_ratings = read_table(spark, data_dir, "prior_ratings")
+    output = Output.at(spark, output_dir)
+    return season.roll_over(read_season(spark, data_dir), prior_ratings, output)
 
 
-def daily_leaderboard_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_leaderboard_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The standings as they would have been at the end of each day of the season."""
     return season.publish_history(read_season(spark, data_dir), Output.at(spark, output_dir))
 
 
 def cohort_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best tenth of each cohort among subjects with three or more raters, and the score at the cut."""
+    """Each cohort's best tenth of the subjects with three or more raters, and the cut."""
     panel = load_panel(spark, data_dir)
-    return standings.shortlist(panel.scores(), panel.rosters.subject_names)
+    return panel.with_subject_names(standings.shortlist(panel.scores())).select(
+        "subject_id", "subject_name", "cohort", "weighted_score", "place", "seats", "best_left_out"
+    )
 
 
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty subjects per cohort whom weighting helps most, and the twenty it hurts most."""
     panel = load_panel(spark, data_dir)
-    movers = standings.rank_movers(standings.rank_subjects(panel.scores()))
     ranks = ("cohort_rank", "cohort_unweighted_rank", "cohort_rank_diff")
-    return panel.with_subject_names(movers).select(
+    return panel.with_subject_names(standings.rank_movers(panel.scores())).select(
         "cohort", "direction", "place", "subject_id", "subject_name", *ranks
     )
 
@@ -122,27 +120,11 @@ def tier_scheme_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores and ranks under every candidate weighting scheme, to see how much the tiers matter."""
     panel = load_panel(spark, data_dir)
     schemes = load_schemes(read_table(spark, data_dir, "weight_tiers"))
-    return sweep_schemes(panel.ratings, panel.weighting.profiles(), schemes)
+    return sensitivity.sweep_schemes(panel.ratings, panel.weighting.profiles(), schemes)
 
 
 def method_rank_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the centered, pooled, unweighted and weighted rankings agree with one another."""
     panel = load_panel(spark, data_dir)
-    pooled = panel.under(POOLED_METHOD)
-    weights, pooled_weights, centered = side_by_side(
-        spark,
-        lambda: panel.weighting.weights(),
-        lambda: pooled.weighting.weights().withColumnRenamed("units", "pooled_units"),
-        lambda: center_ratings(panel.ratings),
-    )
-    scores = (
-        lookup(centered, pooled_weights.join(weights, "rater_id"), PROFILE, skewed_like=panel.ratings)
-        .groupBy("subject_id")
-        .agg(
-            F.avg("centered_score").alias("centered"),
-            weighted_mean("score", "pooled_units").alias("pooled"),
-            F.avg("score").alias("unweighted"),
-            weighted_mean("score", "units").alias("weighted"),
-        )
-    )
-    return standings.rank_agreement(scores, "centered", "pooled", "unweighted", "weighted")
+    scores = sensitivity.scores_by_method(panel.ratings, panel.weighting)
+    return standings.rank_agreement(scores, *sensitivity.METHODS)

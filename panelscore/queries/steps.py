@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelscore.jobs.leaderboard import publish_rater_report
+from panelscore.config import DEFAULT_METHOD
+from panelscore.jobs.leaderboard import publish_leaderboard, publish_rater_report
 from panelscore.operators import cleaning, extremes, profiles, rescaling, scoring, standings
-from panelscore.operators.profiles import PROFILE
-from panelscore.operators.scoring import SUBJECT
-from panelscore.panel import Panel
 from panelscore.plans.joins import lookup
 from panelscore.plans.latest import latest
 from panelscore.plans.materialize import checkpoint, fresh_folder
-from panelscore.queries.loading import load_panel
+from panelscore.queries.loading import load_accepted, load_panel, load_weighting
 from panelscore.queries.standings import score_summary
-from panelscore.sources import schemas
-from panelscore.sources.inputs import ReadOptions, read_csv, read_inputs, read_roster, read_table, table_path
+from panelscore.sources import inputs, schemas
+from panelscore.sources.inputs import INPUT_TABLES, read_csv, read_table, table_path
+from panelscore.sources.schemas import PROFILE, SUBJECT
 from panelscore.sources.sinks import Output
 
 
@@ -24,16 +23,16 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subject roster after export to CSV and import again, which must change nothing."""
     export = Output(fresh_folder(spark, "rosters"))
     export.write_csv("subjects", read_table(spark, data_dir, "subjects"))
-    return read_roster(spark, export.path("subjects"), schemas.SUBJECTS, ReadOptions(roster_null_tokens=()))
+    options = inputs.ReadOptions(roster_null_tokens=())
+    return inputs.read_roster(spark, export.path("subjects"), schemas.SUBJECTS, options)
 
 
 def load_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each of the three inputs has once its columns are bound."""
-    names = ("ratings", "raters", "subjects")
-    inputs = read_inputs(spark, *(table_path(data_dir, name) for name in names))
+    bound = inputs.read_inputs(spark, *(table_path(data_dir, name) for name in INPUT_TABLES))
     ratings, raters, subjects = (
-        getattr(inputs, name).agg(F.lit(name).alias("table_name"), F.count("*").alias("num_rows"))
-        for name in names
+        getattr(bound, name).agg(F.lit(name).alias("table_name"), F.count("*").alias("num_rows"))
+        for name in INPUT_TABLES
     )
     return ratings.unionByName(raters).unionByName(subjects)
 
@@ -50,12 +49,12 @@ def dedupe_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted rating with its subject's cohort."""
-    return load_panel(spark, data_dir).ratings
+    return load_accepted(spark, data_dir).select("rater_id", *SUBJECT, "score")
 
 
 def rater_score_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each rater gave each score in each cohort."""
-    return profiles.score_shares(load_panel(spark, data_dir).ratings)
+    return profiles.score_shares(load_accepted(spark, data_dir))
 
 
 def rater_share_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,17 +64,17 @@ def rater_share_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rater_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each rater's distribution lies from the cohort's norm."""
-    return load_panel(spark, data_dir).weighting.profiles().select(*PROFILE, "num_ratings", "deviation")
+    return load_weighting(spark, data_dir).profiles().select(*PROFILE, "num_ratings", "deviation")
 
 
 def deviation_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight that each rater's deviation earns in each cohort."""
-    return load_panel(spark, data_dir).weighting.profiles().select(*PROFILE, "deviation", "weight")
+    return load_weighting(spark, data_dir).profiles().select(*PROFILE, "deviation", "weight")
 
 
 def rater_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rater's mean score over all cohorts."""
-    return extremes.rater_means(load_panel(spark, data_dir).ratings)
+    return extremes.rater_means(load_accepted(spark, data_dir))
 
 
 def attach_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,24 +84,22 @@ def attach_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.weighted_ratings.select(*schemas.RATINGS, weight.alias("weight"))
 
 
-def _plain_scores(panel: Panel) -> DataFrame:
-    return scoring.subject_scores(panel.ratings.withColumn("units", F.lit(1))).drop("weighted_score")
-
-
 def subject_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's plain mean score."""
-    return _plain_scores(load_panel(spark, data_dir)).select("subject_id", "unweighted_score")
+    scores = scoring.plain_scores(load_accepted(spark, data_dir))
+    return scores.select("subject_id", "unweighted_score")
 
 
 def subject_rater_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's number of raters."""
-    return _plain_scores(load_panel(spark, data_dir)).select("subject_id", "num_raters")
+    return scoring.plain_scores(load_accepted(spark, data_dir)).select("subject_id", "num_raters")
 
 
 def rated_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed subjects that have raters, with their names."""
     panel = load_panel(spark, data_dir)
-    return panel.with_subject_names(_plain_scores(panel)).select(*schemas.SUBJECTS, "num_raters")
+    named = panel.with_subject_names(scoring.plain_scores(panel.ratings))
+    return named.select(*schemas.SUBJECTS, "num_raters")
 
 
 def subject_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +120,7 @@ def subject_centered_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subject_score_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample standard deviation of each subject's accepted scores."""
-    return scoring.score_spread(load_panel(spark, data_dir).ratings).select("subject_id", "score_stddev")
+    return scoring.score_spread(load_accepted(spark, data_dir)).select("subject_id", "score_stddev")
 
 
 def subject_rater_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,13 +130,14 @@ def subject_rater_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("subject_id", "rater_id", "rater_name")
 
 
-def _extremes_by_address(panel: Panel) -> DataFrame:
-    return panel.ratings.groupBy("subject_id").agg(*extremes.extreme_columns(panel.method.seed, "rater_id"))
+def _extremes_by_address(ratings: DataFrame) -> DataFrame:
+    figures = extremes.extreme_columns(DEFAULT_METHOD.seed, "rater_id")
+    return ratings.groupBy("subject_id").agg(*figures)
 
 
 def subject_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's lowest and highest score, each with the address of one rater who gave it."""
-    return _extremes_by_address(load_panel(spark, data_dir))
+    return _extremes_by_address(load_accepted(spark, data_dir))
 
 
 def attach_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +149,8 @@ def attach_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_rater_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's extremes with the raters' names in place of their addresses."""
     panel = load_panel(spark, data_dir)
-    return extremes.resolve_rater_names(checkpoint(_extremes_by_address(panel)), panel.rosters.rater_names)
+    by_address = checkpoint(_extremes_by_address(panel.ratings))
+    return extremes.resolve_rater_names(by_address, panel.rosters.rater_names)
 
 
 def rank_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,13 +159,13 @@ def rank_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _by_weighted_score(spark: SparkSession, data_dir: str, figure: str) -> DataFrame:
-    scores = load_panel(spark, data_dir).scores().select(*SUBJECT, "weighted_score")
-    return standings.rank_by(scores, "weighted_score").select(*scores.columns, figure)
+    scores = load_panel(spark, data_dir).scores()
+    return standings.rank_subjects(scores.select(*SUBJECT, "weighted_score"), figure)
 
 
-def _by_unweighted_score(spark: SparkSession, data_dir: str, figure: str, name: str) -> DataFrame:
-    scores = _plain_scores(load_panel(spark, data_dir)).select(*SUBJECT, "unweighted_score")
-    return standings.rank_by(scores, "unweighted_score").select(*scores.columns, F.col(figure).alias(name))
+def _by_unweighted_score(spark: SparkSession, data_dir: str, figure: str) -> DataFrame:
+    scores = scoring.plain_scores(load_accepted(spark, data_dir))
+    return standings.rank_subjects(scores.select(*SUBJECT, "unweighted_score"), figure)
 
 
 def weighted_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,23 +190,26 @@ def cohort_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unweighted_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's rank by plain mean score."""
-    return _by_unweighted_score(spark, data_dir, "rank", "unweighted_rank")
+    return _by_unweighted_score(spark, data_dir, "unweighted_rank")
 
 
 def cohort_unweighted_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's rank by plain mean score within its cohort."""
-    return _by_unweighted_score(spark, data_dir, "cohort_rank", "cohort_unweighted_rank")
+    return _by_unweighted_score(spark, data_dir, "cohort_unweighted_rank")
 
 
 def rank_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many places each subject gains through weighting."""
-    return rank_subjects(spark, data_dir).select("subject_id", "rank", "unweighted_rank", "rank_diff")
+    figures = ("rank", "unweighted_rank", "rank_diff")
+    scores = load_panel(spark, data_dir).scores()
+    return standings.rank_subjects(scores, *figures).select("subject_id", *figures)
 
 
 def cohort_rank_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many places each subject gains through weighting within its cohort."""
-    ranks = ("cohort_rank", "cohort_unweighted_rank", "cohort_rank_diff")
-    return rank_subjects(spark, data_dir).select(*SUBJECT, *ranks)
+    figures = ("cohort_rank", "cohort_unweighted_rank", "cohort_rank_diff")
+    scores = load_panel(spark, data_dir).scores()
+    return standings.rank_subjects(scores, *figures).select(*SUBJECT, *figures)
 
 
 def overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,17 +222,19 @@ def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_summary(spark, data_dir).where(F.col("scope") == "cohort").drop("scope")
 
 
-def leaderboard_csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def leaderboard_csv_sink(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The leaderboard as a reader of its CSV files gets it."""
     output = Output.at(spark, output_dir)
-    board = checkpoint(load_panel(spark, data_dir).leaderboard())
-    output.write_csv("leaderboard", board, order=["subject_id"])
+    board = publish_leaderboard(load_panel(spark, data_dir), output)
     return read_csv(spark, output.path("leaderboard"), board.schema)
 
 
-def rater_report_csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The rater report as a reader of its CSV files gets it, without the columns of shares."""
+def rater_report_csv_sink(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The rater report as a reader of its CSV files gets it, with off-scale shares added up."""
     output = Output.at(spark, output_dir)
-    report = publish_rater_report(load_panel(spark, data_dir).weighting, output)
-    written = read_csv(spark, output.path("rater_report"), report.schema)
-    return written.select(*PROFILE, "deviation", "weight", "avg_score")
+    report = publish_rater_report(load_weighting(spark, data_dir), output)
+    return profiles.folded_to_scale(read_csv(spark, output.path("rater_report"), report.schema))

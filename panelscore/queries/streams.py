@@ -5,11 +5,12 @@ Run again with the same ``output_dir``, a query resumes where it stopped.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from panelscore.operators.weighting import Weighting
-from panelscore.plans.parallel import side_by_side
-from panelscore.queries.loading import load_clean, load_rosters
+from panelscore.plans.parallel import for_each, side_by_side
+from panelscore.queries.loading import load_prior_weighting, load_rosters
 from panelscore.sources import schemas
 from panelscore.sources.inputs import read_table
 from panelscore.sources.sinks import Output
@@ -26,55 +27,70 @@ _SCHEMAS = {
 
 
 def _replay(spark: SparkSession, data_dir: str, output: Output, log: str = "ratings") -> DataFrame:
-    return replay_table(read_table(spark, data_dir, log), output.path(f"replayed_{log}"), _SCHEMAS[log])
+    table = read_table(spark, data_dir, log)
+    return replay_table(table, output.path(f"replayed_{log}"), _SCHEMAS[log])
 
 
-def stream_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A live table of each rater's current score for each subject."""
     output = Output.at(spark, output_dir)
     return LatestRatings(spark, output).catch_up(_replay(spark, data_dir, output))
 
 
-def stream_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The standings, published afresh after each batch of ratings."""
     output = Output.at(spark, output_dir)
     job = LiveLeaderboard(spark, output, load_rosters(spark, data_dir))
     return job.catch_up(_replay(spark, data_dir, output))
 
 
-def stream_rating_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_rating_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The ratings rejected on arrival, so that raters can correct them before the final run."""
     output = Output.at(spark, output_dir)
     job = RatingValidation(spark, output, load_rosters(spark, data_dir))
     return job.catch_up(_replay(spark, data_dir, output))
 
 
-def stream_form_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_form_intake(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every entry of the daily forms as they are sent, with its typed values and a status."""
     output = Output.at(spark, output_dir)
     return FormIntake(spark, output).catch_up(_replay(spark, data_dir, output, "rating_forms"))
 
 
-def stream_hourly_score_mix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_hourly_score_mix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The volume and the inflation of scores per cohort, hour by hour."""
     output = Output.at(spark, output_dir)
     job = HourlyScoreMix(spark, output, read_table(spark, data_dir, "subjects"))
     return job.catch_up(_replay(spark, data_dir, output))
 
 
-def stream_rater_sittings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_rater_sittings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each rater's submissions grouped into sittings, to see who rushes through their scores."""
     output = Output.at(spark, output_dir)
     return RaterSittings(spark, output).catch_up(_replay(spark, data_dir, output))
 
 
-def stream_rater_deviation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_rater_deviation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Warnings during the season about raters who stray far from last season's norm."""
     output = Output.at(spark, output_dir)
     rosters, norm, stream = side_by_side(
         spark,
         lambda: load_rosters(spark, data_dir),
-        lambda: Weighting.of(load_clean(spark, data_dir, "prior_ratings")).norm,
+        lambda: load_prior_weighting(spark, data_dir).norm,
         lambda: _replay(spark, data_dir, output),
     )
     return RaterDeviation(spark, output, rosters, norm).catch_up(stream)
@@ -85,5 +101,5 @@ def stream_ratings_after_discussion(
 ) -> DataFrame:
     """The ratings sent within a day after their subject's discussion, which could not see them."""
     output = Output.at(spark, output_dir)
-    streams = [_replay(spark, data_dir, output, log) for log in ("ratings", "discussions")]
+    streams = for_each(spark, partial(_replay, spark, data_dir, output), ["ratings", "discussions"])
     return RatingsAfterDiscussion(spark, output).catch_up(*streams)

@@ -17,7 +17,7 @@ def extreme_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_one_per_group(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """One rater, drawn fairly among those tied, to speak for each subject's lowest and highest score."""
+    """A rater drawn fairly among those tied, to speak for each subject's low and high score."""
     return extremes.draw_speakers(load_clean(spark, data_dir), seed)
 
 
@@ -38,7 +38,7 @@ def rating_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def controversial_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each subject's raters disagree, to tell which strong subjects need a real discussion."""
+    """How much each subject's raters disagree, to tell which strong ones need real discussion."""
     return scoring.score_spread(load_clean(spark, data_dir))
 
 

@@ -12,15 +12,13 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Without this, a stream that runs for weeks would fill the checkpoint folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job has more stages than the default cache holds, and iterative jobs repeat them.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # No stream may forget a row, so their state has to live on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Unlike the legacy default, this encoding has statistics by which scans skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
@@ -36,6 +34,7 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "512k",

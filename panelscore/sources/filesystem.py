@@ -19,17 +19,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small new file, which appears either whole or not at all."""
+    folder, _, name = path.rpartition("/")
     system, location = locate(spark, path)
-    system.create(location, True).close()
+    _, draft = locate(spark, f"{folder}/.{name}.draft")
+    with closing(system.create(draft, True)) as stream:
+        stream.write(text.encode())
+    if not system.rename(draft, location):
+        raise OSError(f"could not create {path}")
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
+    """The names directly inside a folder, but for hidden ones; none if it does not exist."""
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    names = (entry.getPath().getName() for entry in system.listStatus(location))
+    return sorted(name for name in names if not _is_hidden(name))
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
@@ -38,19 +45,17 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
-def holds_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether a file, or the first data file under a folder, starts as Parquet files do."""
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file, or of the first data file under a folder; nothing if there is none."""
     system, location = locate(spark, path)
     files = system.listFiles(location, True)
     while files.hasNext():
         file = files.next()
-        if file.getLen() and not file.getPath().getName().startswith(("_", ".")):
+        if file.getLen() and not _is_hidden(file.getPath().getName()):
             with closing(system.open(file.getPath())) as stream:
-                return bytes(stream.readNBytes(4)) == b"PAR1"
-    return False
+                return bytes(stream.readNBytes(count))
+    return b""
 
 
-def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
-    """How many names directly inside a folder match a glob pattern."""
-    system, location = locate(spark, folder)
-    return len(system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
+def _is_hidden(name: str) -> bool:
+    return name.startswith(("_", "."))

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,11 +17,15 @@ from pyspark.sql import types as T
 from panelscore.errors import InputError
 from panelscore.functions.columns import named
 from panelscore.functions.text import NULL_TOKENS, unless_null_token, whole_number
-from panelscore.plans.parallel import side_by_side
+from panelscore.plans.parallel import for_each, side_by_side
 from panelscore.sources import filesystem, schemas
 from panelscore.sources.score_files import read_score_files
 from panelscore.sources.sinks import CSV_DIALECT
 
+INPUT_TABLES = ("ratings", "raters", "subjects")
+
+_PARQUET_MAGIC = b"PAR1"
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -39,12 +47,13 @@ class ReadOptions:
     Attributes:
         headers: the inputs' own names for declared columns, such as ``{"rater_id": "email"}``.
         roster_null_tokens: the texts that mean null in a CSV roster, besides a bare empty field.
-        skip_refused_files: quarantine score files with a bad header, instead of stopping.
+        raw_uploads: the score files come straight from their senders. One with a bad header is then
+            quarantined and does not stop the run, and no ``seq`` column overrides their order.
     """
 
     headers: Mapping[str, str] = field(default_factory=dict)
     roster_null_tokens: Sequence[str] = NULL_TOKENS
-    skip_refused_files: bool = False
+    raw_uploads: bool = False
 
 
 DEFAULT_READ_OPTIONS = ReadOptions()
@@ -61,14 +70,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_season(spark: SparkSession, data_dir: str) -> Inputs:
     """The ratings and rosters of a season's folder, exactly as stored."""
-    return Inputs(
-        *side_by_side(
-            spark,
-            lambda: read_table(spark, data_dir, "ratings"),
-            lambda: read_table(spark, data_dir, "raters"),
-            lambda: read_table(spark, data_dir, "subjects"),
-        )
-    )
+    return Inputs(*for_each(spark, partial(read_table, spark, data_dir), INPUT_TABLES))
 
 
 def read_inputs(
@@ -80,12 +82,11 @@ def read_inputs(
 ) -> Inputs:
     """Read three files or folders, each Parquet or CSV, and bind their columns by name.
 
+    Where an input has no ``seq`` column, later rows and later files count as later.
+
     Raises:
-        InputError: if a path does not exist or a declared column is missing.
+        InputError: if a path cannot be read or a declared column is missing.
     """
-    for path in (ratings_path, raters_path, subjects_path):
-        if not filesystem.exists(spark, path):
-            raise InputError(f"cannot read {path}: no such file or folder")
     (ratings, unparsed), raters, subjects = side_by_side(
         spark,
         lambda: _read_ratings(spark, ratings_path, options),
@@ -101,10 +102,11 @@ def read_roster(
     declared: schemas.Columns,
     options: ReadOptions = DEFAULT_READ_OPTIONS,
 ) -> DataFrame:
-    """Read a roster. Without a ``seq`` column, later rows and later files count as later."""
-    if filesystem.holds_parquet(spark, path):
-        return _read_parquet(spark, path, declared, options)
-    texts = read_csv(spark, path)
+    """Read one roster as ``read_inputs`` does."""
+    with _reading(spark, path) as is_parquet:
+        if is_parquet:
+            return _bind(_read_parquet(spark, path), declared, options, path)
+        texts = read_csv(spark, path)
     values = [
         unless_null_token(named(name), options.roster_null_tokens).alias(name)
         for name in texts.columns
@@ -129,29 +131,40 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return spark.read.options(**CSV_DIALECT, **strict).csv(path, schema, multiLine=True)
 
 
+@contextmanager
+def _reading(spark: SparkSession, path: str, may_be_empty: bool = False) -> Iterator[bool]:
+    """Tell whether a path holds Parquet, and report any failure to open it as an ``InputError``."""
+    if not filesystem.exists(spark, path):
+        raise InputError(f"cannot read {path}: no such file or folder")
+    try:
+        start = filesystem.first_bytes(spark, path, len(_PARQUET_MAGIC))
+        if not start and not may_be_empty:
+            raise InputError(f"cannot read {path}: it is empty")
+        yield start == _PARQUET_MAGIC
+    except (PySparkException, Py4JJavaError) as failure:
+        raise InputError(f"cannot read {path}") from failure
+
+
 def _read_ratings(
     spark: SparkSession, path: str, options: ReadOptions
 ) -> tuple[DataFrame, DataFrame | None]:
-    if filesystem.holds_parquet(spark, path):
-        return _read_parquet(spark, path, schemas.RATINGS, options), None
-    uploads = read_score_files(spark, path, options.headers)
-    if not options.skip_refused_files:
-        refused = uploads.files.where(~F.col("header_ok")).first()
-        if refused:
-            raise InputError(
-                f"{refused.file_name} in {path} must name {', '.join(schemas.RATINGS)} once each, "
-                f"but its header is {refused.header!r}"
-            )
-    return uploads.ratings(), uploads.quarantine()
-
-
-def _read_parquet(
-    spark: SparkSession, path: str, declared: schemas.Columns, options: ReadOptions
-) -> DataFrame:
+    with _reading(spark, path, may_be_empty=options.raw_uploads) as is_parquet:
+        if is_parquet:
+            return _bind(_read_parquet(spark, path), schemas.RATINGS, options, path), None
+        uploads = read_score_files(spark, path, options.headers)
+    if not options.raw_uploads and (refused := uploads.files.where(~F.col("header_ok")).first()):
+        raise InputError(
+            f"{refused.file_name} in {path} must name {', '.join(schemas.RATINGS)} once each, "
+            f"but its header is {refused.header!r}"
+        )
+    return uploads.ratings(by_own_seq=not options.raw_uploads), uploads.quarantine()
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.parquet(path)
-    if "seq" not in rows.columns:
-        rows = rows.select(F.struct("_metadata.file_path", "_metadata.row_index").alias("seq"), "*")
-    return _bind(rows, declared, options, path)
+    if "seq" in rows.columns:
+        return rows
+    return rows.select(F.struct("_metadata.file_path", "_metadata.row_index").alias("seq"), "*")
 
 
 def _bind(rows: DataFrame, declared: schemas.Columns, options: ReadOptions, path: str) -> DataFrame:

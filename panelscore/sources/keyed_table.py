@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,7 +15,6 @@ from panelscore.sources import filesystem
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """One row per key, stored as a snapshot and the numbered sets of changes since.
 
@@ -24,44 +22,53 @@ class KeyedTable:
     readable, and writing a version a second time does nothing. An upsert writes just its own rows;
     after ``max_changes`` of them the table is folded into a new snapshot. One job writes at a time.
 
-    Attributes:
-        newest_by: the column whose greatest value wins among a key's rows. By default the later
-            version wins.
+    A key's later row replaces its earlier one. ``combine`` may instead give an aggregate for each
+    column, such as a sum, so that an upsert need not read the table. Such tables take no deletes.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    key: Sequence[str]
-    newest_by: str = "_version"
-    max_changes: int = 16
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        combine: Mapping[str, Column] | None = None,
+        max_changes: int = 16,
+    ) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = T.StructType.fromDDL(schema)
+        self.key = key
+        self.combine = combine or {}
+        self.max_changes = max_changes
+        self._stored_schema = f"{schema}, _version bigint, _deleted boolean"
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows.
 
         Args:
             before: read the table as it was before this version, as a replayed batch must.
-            matching: distinct values of some key columns; only their rows are resolved.
+            matching: values of some key columns; only their rows are shuffled and resolved.
         """
         folders = self._live_folders(before)
         rows = self._scan(folders)
         if matching is not None and folders:
-            rows = lookup(rows, matching, matching.columns, "semi")
-        return (self._resolve(rows) if len(folders) > 1 else rows).select(*self._columns)
+            rows = lookup(rows, matching.distinct(), matching.columns, "semi")
+        return (self._resolve(rows) if len(folders) > 1 else rows).select(*self.schema.names)
 
     def upsert(self, version: int, rows: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Store rows and remove keys. No key may occur twice in the two together."""
+        """Store rows and remove others. No key may occur twice in the two together."""
         if version < self.next_version():
             return
         changes = self._stamp(rows, version)
         if deletes is not None:
-            gone = deletes.select(*self.key).unionByName(rows.limit(0), allowMissingColumns=True)
-            changes = changes.unionByName(self._stamp(gone, version, deleted=True))
+            changes = changes.unionByName(self._stamp(deletes, version, deleted=True))
         folders = self._live_folders()
         if not folders:
             self._publish(version, _SNAPSHOT, changes.where(~F.col("_deleted")))
         elif len(folders) > self.max_changes:
-            self._publish(version, _SNAPSHOT, self._resolve(self._scan(folders).unionByName(changes)))
+            folded = self._resolve(self._scan(folders).unionByName(changes))
+            self._publish(version, _SNAPSHOT, folded)
         else:
             self._publish(version, _CHANGES, changes)
 
@@ -79,10 +86,6 @@ class KeyedTable:
         needed = self._live_folders(before=self.next_version() - 1)
         return [f"{self.path}/{name}" for name in self._folders() if needed and name < needed[0]]
 
-    @property
-    def _columns(self) -> list[str]:
-        return T.StructType.fromDDL(self.schema).fieldNames()
-
     def _folders(self) -> list[str]:
         return filesystem.names_in(self.spark, f"{self.path}/_finished")
 
@@ -92,21 +95,21 @@ class KeyedTable:
         return folders[snapshots[-1] :] if snapshots else []
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _version bigint, _deleted boolean")
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
+        paths = (f"{self.path}/{name}" for name in folders)
+        return self.spark.read.schema(self._stored_schema).parquet(*paths)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, self.key, self.newest_by).where(~F.col("_deleted"))
+        return latest(rows, self.key, "_version", **self.combine).where(~F.col("_deleted"))
 
     def _stamp(self, rows: DataFrame, version: int, deleted: bool = False) -> DataFrame:
-        return rows.to(T.StructType.fromDDL(self.schema)).withColumns(
+        return rows.to(self.schema).withColumns(
             {"_version": F.lit(version).cast("bigint"), "_deleted": F.lit(deleted)}
         )
 
     def _publish(self, version: int, kind: str, rows: DataFrame) -> None:
         name = f"{version:012d}-{kind}"
         rows.write.mode("overwrite").parquet(f"{self.path}/{name}")
-        filesystem.touch(self.spark, f"{self.path}/_finished/{name}")
+        filesystem.create_file(self.spark, f"{self.path}/_finished/{name}")
 
 
 def _version_of(folder: str) -> int:

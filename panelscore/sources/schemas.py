@@ -13,6 +13,12 @@ SUBJECTS: Columns = {"subject_id": "bigint", "subject_name": "string", "cohort":
 # What identifies a rating: a later one for the same pair replaces the earlier.
 PAIR = ("rater_id", "subject_id")
 
+# What identifies a score distribution, and so a deviation and a weight.
+PROFILE = ("rater_id", "cohort")
+
+# A subject has one cohort, which grouping by both carries along for free.
+SUBJECT = ("subject_id", "cohort")
+
 # The logs that can be read as streams. ``seq`` and ``form_id`` count up in order of arrival.
 RATING_LOG = "seq bigint, rater_id string, subject_id bigint, score bigint, submitted_at timestamp"
 DISCUSSION_LOG = "seq bigint, subject_id bigint, discussion_score bigint, discussed_at timestamp"

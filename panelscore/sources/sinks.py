@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelscore.functions.columns import named
-from panelscore.plans.materialize import fresh_folder
+from panelscore.plans.materialize import checkpoint, fresh_folder
 
 # RFC 4180, with white space kept as it is.
 CSV_DIALECT = {
@@ -25,15 +25,16 @@ CSV_DIALECT = {
 
 
 def constant_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few rows, such as a model's terms, as a one-partition table that needs no Python worker."""
+    """A few rows, such as a model's terms, as a table that needs no Python worker."""
     columns = T.StructType.fromDDL(schema)
     records = json.dumps([dict(zip(columns.names, row, strict=True)) for row in rows], default=str)
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), T.ArrayType(columns))))
+    parsed = F.from_json(F.lit(records), T.ArrayType(columns))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 @dataclass(frozen=True)
 class Output:
-    """A folder with one named sub-folder per result. Writing a result replaces only that result."""
+    """A folder with one named sub-folder per result. Writing a result replaces only that one."""
 
     folder: str
 
@@ -71,3 +72,9 @@ class Output:
         }
         flat = (rows.orderBy(*order) if order else rows).withColumns(as_json)
         flat.write.mode("overwrite").options(**CSV_DIALECT).csv(self.path(name))
+
+    def publish_csv(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Compute rows once, ``write_csv`` them, and give them back with their types."""
+        rows = checkpoint(rows)
+        self.write_csv(name, rows, order)
+        return rows

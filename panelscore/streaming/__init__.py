@@ -1,6 +1,7 @@
 """Jobs that follow the logs as they grow.
 
-A row counts however late it comes, and a copy never counts twice however long after it arrives.
-So these streams have no watermark. Each job takes a streaming DataFrame from any source, keeps its
-progress in its output folder, and resumes from there without losing or repeating rows.
+A row counts however late it comes, and a copy never counts twice however long after it arrives. So
+no watermark could ever release any state, and these jobs keep none in Spark's state store: what
+they must remember lies in Parquet tables. Each job takes a streaming DataFrame from any source,
+keeps its progress in its output folder, and resumes from there without losing or repeating rows.
 """

@@ -12,11 +12,11 @@ from panelscore.operators.cleaning import drop_incomplete, subject_roster
 from panelscore.plans.joins import lookup, measure
 from panelscore.plans.materialize import checkpoint
 from panelscore.plans.parallel import side_by_side
+from panelscore.sources.batch_log import BatchLog
 from panelscore.sources.keyed_table import KeyedTable
 from panelscore.sources.schemas import DISCUSSION_LOG, RATING_LOG
 from panelscore.sources.sinks import Output
-from panelscore.streaming.feeds import first_deliveries
-from panelscore.streaming.job import BatchLog, StreamJob
+from panelscore.streaming.job import StreamJob
 
 
 class HourlyScoreMix(StreamJob):
@@ -28,66 +28,77 @@ class HourlyScoreMix(StreamJob):
     name = "hourly_score_mix"
     key = ("hour_start", "cohort")
 
-    def __init__(self, spark: SparkSession, output: Output, subjects: DataFrame, high_score: int = 4) -> None:
+    def __init__(
+        self, spark: SparkSession, output: Output, subjects: DataFrame, high_score: int = 4
+    ) -> None:
         super().__init__(spark, output)
         self.cohorts = measure(subject_roster(subjects).select("subject_id", "cohort"))
         self.high_score = high_score
-        schema = "hour_start timestamp, cohort string, submissions bigint, score_sum double, high_scores bigint"
-        self.hours = KeyedTable(spark, output.path(self.name), schema, self.key)
+        submission = "seq bigint, subject_id bigint, score bigint, hour_start timestamp"
+        self.received = BatchLog(spark, self.output.path("received"), submission)
+        self.hours = KeyedTable(
+            spark,
+            self.output.path("hours"),
+            "hour_start timestamp, cohort string, submissions bigint, points double, highs bigint",
+            self.key,
+            combine={name: F.sum(name) for name in ("submissions", "points", "highs")},
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(drop_incomplete(stream).drop("rater_id"), "seq").select(
-            "seq", "subject_id", "score", utc_hour("submitted_at").alias("hour_start")
-        )
+        hour_start = utc_hour("submitted_at").alias("hour_start")
+        return drop_incomplete(stream).select("seq", "subject_id", "score", hour_start)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        added = checkpoint(
-            lookup(batch, self.cohorts, "subject_id")
-            .groupBy(*self.key)
-            .agg(
-                F.count("*").alias("submissions"),
-                F.sum(real("score")).alias("score_sum"),
-                F.count_if(F.col("score") >= self.high_score).alias("high_scores"),
-            )
+        new = lookup(self.received.append_new(batch_id, batch), self.cohorts, "subject_id")
+        added = new.groupBy(*self.key).agg(
+            F.count("*").alias("submissions"),
+            F.sum(real("score")).alias("points"),
+            F.count_if(F.col("score") >= self.high_score).alias("highs"),
         )
-        earlier = self.hours.read(before=batch_id, matching=added.select(*self.key))
-        sums = [F.sum(name).alias(name) for name in added.columns if name not in self.key]
-        self.hours.upsert(batch_id, added.unionByName(earlier).groupBy(*self.key).agg(*sums))
+        self.hours.upsert(batch_id, added)
 
     def result(self) -> DataFrame:
         return self.hours.read().select(
             *self.key,
             "submissions",
-            (F.col("score_sum") / F.col("submissions")).alias("mean_score"),
-            (F.col("high_scores") / F.col("submissions")).alias("high_share"),
+            (F.col("points") / F.col("submissions")).alias("mean_score"),
+            (F.col("highs") / F.col("submissions")).alias("high_share"),
         )
 
 
 class RaterSittings(StreamJob):
-    """Groups each rater's submissions into sittings, which a pause of over ``gap`` microseconds ends.
+    """Groups each rater's submissions into sittings, ended by pauses over ``gap`` microseconds.
 
-    A late row may extend a sitting or join two. Sittings that it absorbs are deleted from the table.
+    A late row may extend a sitting or join two. Those that it absorbs are deleted from the table.
     """
 
-    name = "sittings"
+    name = "rater_sittings"
     key = ("rater_id", "started_at")
 
-    def __init__(self, spark: SparkSession, output: Output, gap: int = behaviour.SITTING_GAP) -> None:
+    def __init__(
+        self, spark: SparkSession, output: Output, gap: int = behaviour.SITTING_GAP
+    ) -> None:
         super().__init__(spark, output)
         self.gap = gap
-        schema = (
+        submission = "seq bigint, rater_id string, score bigint, submitted_at timestamp"
+        sitting = (
             "rater_id string, started_at timestamp, ended_at timestamp, submissions bigint, "
             "score_sum double, lowest_score bigint, highest_score bigint"
         )
-        self.sittings = KeyedTable(spark, output.path(self.name), schema, self.key)
+        self.received = BatchLog(spark, self.output.path("received"), submission)
+        self.sittings = KeyedTable(spark, self.output.path("sittings"), sitting, self.key)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(drop_incomplete(stream).drop("subject_id"), "seq").drop("seq")
+        return drop_incomplete(stream).select("seq", "rater_id", "score", "submitted_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.sittings.read(before=batch_id, matching=batch.select("rater_id").distinct())
+        new, stored = side_by_side(
+            self.spark,
+            lambda: self.received.append_new(batch_id, batch),
+            lambda: self.sittings.read(before=batch_id, matching=batch.select("rater_id")),
+        )
         fragments = (
-            behaviour.sitting_fragments(batch, self.gap)
+            behaviour.sitting_fragments(new, self.gap)
             .withColumn("is_new", F.lit(True))
             .unionByName(stored.withColumn("is_new", F.lit(False)))
         )
@@ -95,10 +106,10 @@ class RaterSittings(StreamJob):
         touched = checkpoint(
             behaviour.number_sittings(fragments, self.gap)
             .withColumn("has_new", F.bool_or("is_new").over(sitting))
-            .withColumn("sitting_start", F.min("started_at").over(sitting))
+            .withColumn("is_first", F.col("started_at") == F.min("started_at").over(sitting))
             .where("has_new")
         )
-        absorbed = touched.where(~F.col("is_new") & (F.col("started_at") > F.col("sitting_start")))
+        absorbed = touched.where(~F.col("is_new") & ~F.col("is_first"))
         self.sittings.upsert(batch_id, behaviour.merge_sittings(touched), deletes=absorbed)
 
     def result(self) -> DataFrame:
@@ -115,8 +126,7 @@ class RatingsAfterDiscussion(StreamJob):
     """Finds the ratings sent within ``horizon`` microseconds after a discussion of their subject.
 
     It follows two streams, the ratings and the discussions. Either side may come any time later, so
-    both are kept in full. They are kept as tables and not as the state of a stream join, in which
-    all rows of a popular subject would fall to one task.
+    both are kept in full. A batch is joined only to the earlier rows that are near it in time.
     """
 
     name = "ratings_after_discussion"
@@ -124,34 +134,40 @@ class RatingsAfterDiscussion(StreamJob):
     def __init__(self, spark: SparkSession, output: Output, horizon: int = DAY) -> None:
         super().__init__(spark, output)
         self.horizon = horizon
-        self.ratings = BatchLog(spark, output.path("seen_ratings"), RATING_LOG)
-        self.discussions = BatchLog(spark, output.path("seen_discussions"), DISCUSSION_LOG)
-        schema = (
+        match = (
             "rating_seq bigint, discussion_seq bigint, subject_id bigint, rater_id string, "
             "score bigint, discussion_score bigint, seconds_after bigint"
         )
-        self.matches = BatchLog(spark, output.path(self.name), schema)
+        self.ratings = BatchLog(spark, self.output.path("ratings"), RATING_LOG)
+        self.discussions = BatchLog(spark, self.output.path("discussions"), DISCUSSION_LOG)
+        self.matches = BatchLog(spark, self.output.path("matches"), match)
 
     def prepare(self, ratings: DataFrame, discussions: DataFrame) -> DataFrame:
-        return first_deliveries(drop_incomplete(ratings), "seq").unionByName(
-            first_deliveries(drop_incomplete(discussions), "seq"), allowMissingColumns=True
-        )
+        complete_discussions = drop_incomplete(discussions)
+        return drop_incomplete(ratings).unionByName(complete_discussions, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        old_ratings, old_discussions = self.ratings.read(batch_id), self.discussions.read(batch_id)
-        ratings = batch.where(F.col("submitted_at").isNotNull()).select(*old_ratings.columns)
-        discussions = batch.where(F.col("discussed_at").isNotNull()).select(*old_discussions.columns)
+        def take_new(log: BatchLog) -> DataFrame:
+            return log.append_new(batch_id, drop_incomplete(batch.select(*log.schema.names)))
+
+        instant = F.unix_micros(F.coalesce("submitted_at", "discussed_at"))
+        reach, ratings, discussions = side_by_side(
+            self.spark,
+            lambda: batch.agg(F.min(instant) - self.horizon, F.max(instant) + self.horizon).first(),
+            lambda: take_new(self.ratings),
+            lambda: take_new(self.discussions),
+        )
 
-        def find_matches() -> None:
-            for_new_ratings = self._match(ratings, old_discussions.unionByName(discussions))
-            self.matches.append(batch_id, for_new_ratings.unionByName(self._match(old_ratings, discussions)))
+        def nearby(log: BatchLog, time: str) -> DataFrame:
+            return log.read(batch_id).where(F.unix_micros(time).between(*reach))
 
-        side_by_side(
+        all_discussions = discussions.unionByName(nearby(self.discussions, "discussed_at"))
+        of_new_ratings, of_old_ratings = side_by_side(
             self.spark,
-            find_matches,
-            lambda: self.ratings.append(batch_id, ratings),
-            lambda: self.discussions.append(batch_id, discussions),
+            lambda: self._match(ratings, all_discussions),
+            lambda: self._match(nearby(self.ratings, "submitted_at"), discussions),
         )
+        self.matches.append(batch_id, of_new_ratings.unionByName(of_old_ratings))
 
     def _match(self, ratings: DataFrame, discussions: DataFrame) -> DataFrame:
         """Join on subject and period, since a match lies in its discussion's period or the next."""
@@ -164,15 +180,8 @@ class RatingsAfterDiscussion(StreamJob):
         return (
             lookup(timed, reach, ["subject_id", "period"])
             .where(elapsed.between(1, self.horizon))
-            .select(
-                F.col("seq").alias("rating_seq"),
-                "discussion_seq",
-                "subject_id",
-                "rater_id",
-                "score",
-                "discussion_score",
-                whole_periods(elapsed, SECOND).alias("seconds_after"),
-            )
+            .withColumnRenamed("seq", "rating_seq")
+            .withColumn("seconds_after", whole_periods(elapsed, SECOND))
         )
 
     def result(self) -> DataFrame:

@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.sources import filesystem
@@ -14,7 +11,9 @@ from panelscore.sources import filesystem
 
 def follow_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
     """Stream the Parquet files that are in a folder or arrive there later."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark skips a file that is a week older than the newest, but late rows must count.
+    return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
 def replay_table(table: DataFrame, folder: str, schema: str, batches: int = 3) -> DataFrame:
@@ -28,21 +27,6 @@ def replay_table(table: DataFrame, folder: str, schema: str, batches: int = 3) -
         files = batches * spark.sparkContext.defaultParallelism
         rows_per_file = max(1, math.ceil(table.count() / files))
         table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        filesystem.touch(spark, f"{folder}/_complete")
-    file_count = filesystem.count_matching(spark, folder, "part-*")
+        filesystem.create_file(spark, f"{folder}/_complete")
+    file_count = len(filesystem.names_in(spark, folder))
     return follow_folder(spark, folder, schema, max(1, math.ceil(file_count / batches)))
-
-
-def first_deliveries(stream: DataFrame, identity: str) -> DataFrame:
-    """Drop every row whose never-null, numeric ``identity`` the stream has already delivered.
-
-    Spark sends all copies of a row to the one task that remembers it. So copies are first thinned
-    out where they are read, and a flood of redeliveries cannot pile up there.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[identity].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([identity])

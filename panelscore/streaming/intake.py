@@ -5,85 +5,100 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelscore.operators.cleaning import Rosters, accepted, drop_incomplete, is_accepted
-from panelscore.operators.forms import form_entries
+from panelscore.operators.cleaning import Rosters, accepted, drop_incomplete, rejected
+from panelscore.operators.forms import form_entries, without_remarks
+from panelscore.plans.latest import latest
 from panelscore.plans.materialize import checkpoint
+from panelscore.plans.parallel import side_by_side
+from panelscore.sources.batch_log import BatchLog, first_deliveries
 from panelscore.sources.keyed_table import KeyedTable
 from panelscore.sources.schemas import PAIR, RATING_LOG
 from panelscore.sources.sinks import Output
-from panelscore.streaming.feeds import first_deliveries
-from panelscore.streaming.job import BatchLog, StreamJob
+from panelscore.streaming.job import StreamJob
 
 
 class LatestRatings(StreamJob):
     """Keeps each rater's current score for each subject, and how often they submitted one."""
 
     name = "latest_ratings"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: Output) -> None:
         super().__init__(spark, output)
-        schema = "rater_id string, subject_id bigint, seq bigint, score bigint, submissions bigint"
-        self.table = KeyedTable(spark, output.path(self.name), schema, PAIR)
+        rating = "rater_id string, subject_id bigint, seq bigint, score bigint"
+        self.received = BatchLog(spark, self.output.path("received"), rating)
+        self.current = KeyedTable(
+            spark,
+            self.output.path("current"),
+            f"{rating}, submissions bigint",
+            PAIR,
+            combine={
+                "seq": F.max("seq"),
+                "score": F.max_by("score", "seq"),
+                "submissions": F.sum("submissions"),
+            },
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            first_deliveries(drop_incomplete(stream).select(*PAIR, "seq", "score"), "seq")
-            .groupBy(*PAIR)
-            .agg(
-                F.max("seq").alias("seq"),
-                F.max_by("score", "seq").alias("score"),
-                F.count("*").alias("submissions"),
-            )
-        )
+        return drop_incomplete(stream).select(*PAIR, "seq", "score")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch_id, batch)
+        new = self.received.append_new(batch_id, batch)
+        self.current.upsert(batch_id, latest(new, PAIR, submissions=F.count("*")))
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.current.read()
 
 
 class RatingValidation(StreamJob):
-    """Sorts arriving ratings into ``passed_ratings`` and ``rejected_ratings``; the result is the latter."""
+    """Sorts arriving ratings into ``passed`` and ``quarantine``; the result is the latter."""
 
     name = "rating_validation"
 
     def __init__(self, spark: SparkSession, output: Output, rosters: Rosters) -> None:
         super().__init__(spark, output)
         self.rosters = rosters
-        self.passed = BatchLog(spark, output.path("passed_ratings"), f"{RATING_LOG}, cohort string")
-        self.rejected = BatchLog(spark, output.path("rejected_ratings"), f"{RATING_LOG}, reason string")
+        path = self.output.path
+        self.passed = BatchLog(spark, path("passed"), f"{RATING_LOG}, cohort string")
+        self.quarantine = BatchLog(spark, path("quarantine"), f"{RATING_LOG}, reason string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream, "seq")
+        return stream
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        judged = checkpoint(self.rosters.judge(batch))
-        self.passed.append(batch_id, accepted(judged))
-        self.rejected.append(batch_id, judged.where(~is_accepted()).drop("cohort"))
+        earlier = self.passed.read(batch_id).unionByName(
+            self.quarantine.read(batch_id), allowMissingColumns=True
+        )
+        new = first_deliveries(batch, earlier, "seq")
+        judged = checkpoint(self.rosters.judge(new, skewed_like=batch))
+        side_by_side(
+            self.spark,
+            lambda: self.passed.append(batch_id, accepted(judged)),
+            lambda: self.quarantine.append(batch_id, rejected(judged)),
+        )
 
     def result(self) -> DataFrame:
-        return self.rejected.read().drop("submitted_at")
+        return self.quarantine.read().drop("submitted_at")
 
 
 class FormIntake(StreamJob):
     """Unpacks arriving forms, and appends every entry with its typed values and a status."""
 
-    name = "form_entries"
+    name = "form_intake"
 
     def __init__(self, spark: SparkSession, output: Output) -> None:
         super().__init__(spark, output)
-        schema = "form_id bigint, entry_no int, rater_id string, subject_id bigint, score bigint, status string"
-        self.entries = BatchLog(spark, output.path(self.name), schema)
+        entry = (
+            "form_id bigint, entry_no int, rater_id string, subject_id bigint, score bigint, "
+            "status string"
+        )
+        self.entries = BatchLog(spark, self.output.path("entries"), entry)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        without_remarks = F.arrays_zip(F.col("entries.subject_text"), F.col("entries.score_text"))
-        forms = first_deliveries(stream.withColumn("entries", without_remarks), "form_id")
-        return form_entries(forms).drop("submitted_at", "subject_text", "score_text")
+        return without_remarks(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.entries.append(batch_id, batch)
+        new_forms = first_deliveries(batch, self.entries.read(batch_id), "form_id")
+        self.entries.append(batch_id, form_entries(new_forms))
 
     def result(self) -> DataFrame:
         return self.entries.read()

@@ -5,31 +5,27 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from panelscore.plans.materialize import temporary_table
-from panelscore.sources import filesystem
 from panelscore.sources.sinks import Output
 
 
 class StreamJob(ABC):
-    """Follows a stream and maintains tables in an output folder.
+    """Follows a stream and maintains tables in its own folder of the output.
 
     After a stop Spark delivers the unfinished batch again under the same number, so ``apply`` must
     leave the same tables whether it runs once or twice for a batch.
     """
 
     name: str
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: Output) -> None:
         self.spark = spark
-        self.output = output
+        self.output = Output(output.path(self.name))
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The part of the work that is a streaming query, with any state that it keeps."""
+        """The rows and columns of the streams that the job needs."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -49,32 +45,5 @@ class StreamJob(ABC):
         return self.result()
 
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
-        return (
-            self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.output.path(f"_progress/{self.name}"))
-            .foreachBatch(self._take)
-        )
-
-    def _take(self, batch: DataFrame, batch_id: int) -> None:
-        # Storing the batch runs its stateful steps exactly once, and moves the rest of the work out
-        # of the stream's own session, in which adaptive execution is off.
-        with temporary_table(batch, self.spark) as stored:
-            self.apply(stored, batch_id)
-
-
-class BatchLog:
-    """A Parquet table that grows by one partition per batch. A repeated batch replaces its own."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        paths = [self.path] if filesystem.exists(self.spark, self.path) else []
-        rows = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(*paths)
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+        writer = self.prepare(*streams).writeStream.foreachBatch(self.apply)
+        return writer.option("checkpointLocation", self.output.path("_progress"))

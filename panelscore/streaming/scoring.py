@@ -1,38 +1,41 @@
-"""Streams that keep standings and rater warnings current."""
+"""Streams that keep standings and rater warnings current. Their rosters must not change."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT_METHOD, Method
-from panelscore.operators.cleaning import Rosters, clean_ratings, drop_incomplete
-from panelscore.operators.profiles import PROFILE, rater_profiles, score_shares
-from panelscore.operators.standings import rank_by
+from panelscore.operators.cleaning import Rosters, drop_incomplete
+from panelscore.operators.profiles import rater_profiles, with_shares
+from panelscore.operators.standings import rank_subjects
 from panelscore.panel import Panel
 from panelscore.plans.joins import Measured, lookup, measure
-from panelscore.plans.materialize import checkpoint, temporary_table
+from panelscore.plans.materialize import checkpoint
+from panelscore.plans.parallel import side_by_side
 from panelscore.sources.keyed_table import KeyedTable
-from panelscore.sources.schemas import PAIR
+from panelscore.sources.schemas import PAIR, PROFILE
 from panelscore.sources.sinks import Output
 from panelscore.streaming.job import StreamJob
 
 
 class _AcceptedRatingsJob(StreamJob):
-    """Maintains the accepted ratings. The greatest ``seq`` wins, so copies need no state of their own."""
+    """Maintains the accepted ratings. The greatest ``seq`` wins, so copies change nothing."""
 
     def __init__(self, spark: SparkSession, output: Output, rosters: Rosters) -> None:
         super().__init__(spark, output)
         self.rosters = rosters
-        schema = "rater_id string, subject_id bigint, cohort string, score bigint, seq bigint"
-        self.ratings = KeyedTable(spark, output.path(f"{self.name}_ratings"), schema, PAIR, newest_by="seq")
+        self.ratings = KeyedTable(
+            spark,
+            self.output.path("ratings"),
+            "rater_id string, subject_id bigint, cohort string, score bigint, seq bigint",
+            [*PAIR, "cohort"],
+            combine={"seq": F.max("seq"), "score": F.max_by("score", "seq")},
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return drop_incomplete(stream).select(*PAIR, "score", "seq")
 
-    def accept(self, batch: DataFrame, batch_id: int) -> None:
-        self.ratings.upsert(batch_id, self.rosters.accept(clean_ratings(batch), skewed_like=batch))
-
 
 class LiveLeaderboard(_AcceptedRatingsJob):
     """Publishes complete standings after each batch.
@@ -41,24 +44,24 @@ class LiveLeaderboard(_AcceptedRatingsJob):
     incremental, but the standings are worked out afresh from the current ratings.
     """
 
-    name = "standings"
+    name = "live_leaderboard"
 
     def __init__(
         self, spark: SparkSession, output: Output, rosters: Rosters, method: Method = DEFAULT_METHOD
     ) -> None:
         super().__init__(spark, output, rosters)
         self.method = method
-        schema = (
+        standing = (
             "subject_id bigint, cohort string, num_raters bigint, weighted_score double, "
             "rank bigint, cohort_rank bigint, percentile double"
         )
-        self.standings = KeyedTable(spark, output.path(self.name), schema, ["subject_id"])
+        self.standings = KeyedTable(spark, self.output.path("standings"), standing, ["subject_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.accept(batch, batch_id)
-        with temporary_table(self.ratings.read().drop("seq"), self.spark) as current:
-            scores = Panel(current, self.rosters, self.method).scores()
-            self.standings.replace(batch_id, rank_by(scores, "weighted_score"))
+        self.ratings.upsert(batch_id, self.rosters.clean_and_accept(batch))
+        panel = Panel(checkpoint(self.ratings.read().drop("seq")), self.rosters, self.method)
+        ranked = rank_subjects(panel.scores(), "rank", "cohort_rank", "percentile")
+        self.standings.replace(batch_id, ranked)
 
     def result(self) -> DataFrame:
         return self.standings.read()
@@ -67,7 +70,8 @@ class LiveLeaderboard(_AcceptedRatingsJob):
 class RaterDeviation(_AcceptedRatingsJob):
     """Warns about raters whose current scores stray far from a fixed norm.
 
-    The norm does not move, so a batch changes only the rows of the raters who are in it.
+    The job keeps how often each rater has given each score. A batch corrects those counts, and only
+    the rows of its own raters are worked out again, however many ratings they gave before.
     """
 
     name = "rater_deviation"
@@ -83,22 +87,54 @@ class RaterDeviation(_AcceptedRatingsJob):
     ) -> None:
         super().__init__(spark, output, rosters)
         self.norm = norm
-        self.normed_cohorts = measure(norm.rows.select("cohort", F.lit(True).alias("has_norm")).distinct())
+        self.normed = measure(norm.rows.select("cohort", F.lit(True).alias("has_norm")).distinct())
         self.alert = (F.col("num_ratings") >= min_ratings) & (F.col("deviation") > max_deviation)
-        schema = "rater_id string, cohort string, num_ratings bigint, deviation double, alert boolean"
-        self.deviations = KeyedTable(spark, output.path(self.name), schema, PROFILE)
+        self.counts = KeyedTable(
+            spark,
+            self.output.path("score_counts"),
+            "rater_id string, cohort string, score bigint, times bigint",
+            [*PROFILE, "score"],
+            combine={"times": F.sum("times")},
+        )
+        self.deviations = KeyedTable(
+            spark,
+            self.output.path("deviations"),
+            "rater_id string, cohort string, num_ratings bigint, deviation double, alert boolean",
+            PROFILE,
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.accept(batch, batch_id)
-        affected = self.ratings.read(matching=batch.select("rater_id").distinct())
-        shares = checkpoint(score_shares(affected))
-        profiles = rater_profiles(shares, self.norm)
+        offered = checkpoint(self.rosters.clean_and_accept(batch))
+        side_by_side(
+            self.spark,
+            lambda: self.counts.upsert(batch_id, self._corrections(offered, batch_id)),
+            lambda: self.ratings.upsert(batch_id, offered),
+        )
+        counts = self.counts.read(matching=offered.select(*PROFILE)).where(F.col("times") > 0)
+        profiles = rater_profiles(with_shares(counts), self.norm)
         rows = (
-            lookup(profiles, self.normed_cohorts, "cohort", "left", skewed_like=shares)
+            lookup(profiles, self.normed, "cohort", "left", skewed_like=offered)
             .withColumn("deviation", F.when(F.col("has_norm"), F.col("deviation")))
             .withColumn("alert", F.coalesce(self.alert, F.lit(False)))
         )
         self.deviations.upsert(batch_id, rows)
 
+    def _corrections(self, offered: DataFrame, batch_id: int) -> DataFrame:
+        """What a batch adds to the counts: 1 per score that now stands, -1 per score withdrawn."""
+
+        def counting(score: str, times: int) -> Column:
+            return F.struct(F.col(score).alias("score"), F.lit(times).alias("times"))
+
+        held = self.ratings.read(before=batch_id, matching=offered.select(*PAIR))
+        renamed = held.withColumnsRenamed({"seq": "held_seq", "score": "held_score"})
+        return (
+            offered.join(renamed, [*PAIR, "cohort"], "left")
+            .where(F.col("held_seq").isNull() | (F.col("seq") > F.col("held_seq")))
+            .select(*PROFILE, F.inline(F.array(counting("score", 1), counting("held_score", -1))))
+            .where(F.col("score").isNotNull())
+            .groupBy(*PROFILE, "score")
+            .agg(F.sum("times").alias("times"))
+        )
+
     def result(self) -> DataFrame:
         return self.deviations.read()

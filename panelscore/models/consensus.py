@@ -88,7 +88,7 @@ def _posterior(with_habits: DataFrame, prior: Sequence[float]) -> DataFrame:
         for level, share in enumerate(prior)
     )
     relative = (F.zeroifnull(F.exp(F.col(name) - F.greatest(*_CHANCES))) for name in _CHANCES)
-    normalised = (F.col(name) / sum(map(F.col, _CHANCES)) for name in _CHANCES)
+    normalised = (F.try_divide(name, sum(map(F.col, _CHANCES))) for name in _CHANCES)
     return (
         with_habits.groupBy("subject_id")
         .agg(F.count("*").alias("num_raters"), *_per_level(evidence))

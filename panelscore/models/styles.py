@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,9 +57,9 @@ class StyleModel:
 
 def fit_styles(raters: DataFrame, styles: int = 6, seed: int = 0) -> StyleModel:
     """Find at most ``styles`` centers by k-means, each rater counting once."""
-    if raters.isEmpty():
-        return StyleModel([])
-    points = raters.select(array_to_vector("shares").alias("features"))
-    centers = KMeans(k=styles, seed=seed, maxIter=25, tol=2e-3).fit(points).clusterCenters()
-    by_mean_score = sorted(centers, key=lambda center: center @ SCALE)
-    return StyleModel([center.tolist() for center in by_mean_score])
+    centers = [row.shares for row in raters.select("shares").distinct().take(styles + 1)]
+    if len(centers) > styles:
+        points = raters.select(array_to_vector("shares").alias("features"))
+        fitted = KMeans(k=styles, seed=seed, maxIter=25, tol=2e-3).fit(points)
+        centers = [center.tolist() for center in fitted.clusterCenters()]
+    return StyleModel(sorted(centers, key=lambda center: np.dot(center, SCALE)))

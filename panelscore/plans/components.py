@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.plans.joins import Measured, lookup, measure
 from panelscore.plans.materialize import checkpoint_measuring
 
+# A task holds this many Arrow batches of edges at a time, which by default is two million edges.
+_BATCHES_AT_ONCE = 200
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give ``(node, component)`` for every node of the undirected edges ``(a, b)``.
@@ -15,14 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``component`` is some node of the component. A node without neighbours takes part as a loop.
     ``edges`` is read several times.
 
-    In each pass every node merges into the first of itself and its neighbours, so edges never
-    multiply. Ordered by value, dense graphs collapse almost at once. Every third pass orders by
-    hash, which removes a fixed share of the nodes: even a long chain takes logarithmic time.
+    In each pass every node merges into the one with the smallest hash that any single task can
+    connect it to. Edges never multiply, dense graphs collapse almost at once, and at least a fixed
+    share of the nodes goes each time, so even one long chain takes logarithmically many passes.
     """
     merges: list[Measured] = []
     edges_left = True
     while edges_left:
-        merges.append(measure(_merge_targets(edges, pass_no=len(merges))))
+        merges.append(measure(_merge_targets(edges, seed=len(merges))))
         edges, found = checkpoint_measuring(_contract(edges, merges[-1]), edges=F.count("*"))
         edges_left = found["edges"] > 0
 
@@ -34,17 +43,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.rows.withColumnRenamed("target", "component")
 
 
-def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:
-    def place(end: str) -> Column:
-        return F.xxhash64(F.lit(pass_no), end) if pass_no % 3 == 2 else F.col(end)
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    # The task functions are closures, so that executors need not have this package.
+    def smallest_reachable(node_count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        root = np.arange(node_count)
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        return root
+
+    def connect_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_AT_ONCE)):
+            local = pa.Table.from_batches(some)
+            ends = (pa.table({"node": local[end], "hash": local[f"hash_{end}"]}) for end in "ab")
+            nodes = pa.concat_tables(ends).group_by(["node", "hash"]).aggregate([]).sort_by("hash")
+            a, b = (pc.index_in(local[end], nodes["node"]).to_numpy() for end in "ab")
+            roots = nodes.take(smallest_reachable(nodes.num_rows, a, b))
+            found = {"node": nodes["node"], "candidate": roots["node"], "hash": roots["hash"]}
+            yield from pa.table(found).to_batches()
 
+    hashes = (F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in "ab")
+    kind = dict(edges.dtypes)["a"]
     return (
-        edges.select(
-            F.explode(F.array("a", "b")).alias("node"),
-            F.when(place("a") <= place("b"), F.col("a")).otherwise(F.col("b")).alias("candidate"),
-        )
+        edges.select("a", "b", *hashes)
+        .mapInArrow(connect_locally, f"node {kind}, candidate {kind}, hash bigint")
         .groupBy("node")
-        .agg(F.min_by("candidate", place("candidate")).alias("target"))
+        .agg(F.min_by("candidate", "hash").alias("target"))
     )
 
 

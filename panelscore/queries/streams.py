@@ -19,16 +19,10 @@ from panelscore.streaming.feeds import replay_table
 from panelscore.streaming.intake import FormIntake, LatestRatings, RatingValidation
 from panelscore.streaming.scoring import LiveLeaderboard, RaterDeviation
 
-_SCHEMAS = {
-    "ratings": schemas.RATING_LOG,
-    "discussions": schemas.DISCUSSION_LOG,
-    "rating_forms": schemas.FORM_LOG,
-}
-
 
 def _replay(spark: SparkSession, data_dir: str, output: Output, log: str = "ratings") -> DataFrame:
     table = read_table(spark, data_dir, log)
-    return replay_table(table, output.path(f"replayed_{log}"), _SCHEMAS[log])
+    return replay_table(table, output.path(f"replayed_{log}"), schemas.LOGS[log])
 
 
 def stream_latest_ratings(

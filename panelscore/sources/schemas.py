@@ -26,3 +26,4 @@ FORM_LOG = (
     "form_id bigint, rater_id string, submitted_at timestamp, "
     "entries array<struct<subject_text: string, score_text: string, remark: string>>"
 )
+LOGS = {"ratings": RATING_LOG, "discussions": DISCUSSION_LOG, "rating_forms": FORM_LOG}

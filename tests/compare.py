@@ -1,8 +1,11 @@
-"""Holding query results against their SQL statements."""
+"""Holding results against expected rows and against SQL statements."""
 
 from __future__ import annotations
 
+import csv
 import math
+from collections import defaultdict
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -11,6 +14,8 @@ from pyspark.sql import DataFrame
 
 from panelscore.queries import sql
 
+Rows = DataFrame | pa.Table
+
 
 def stated(name: str, data_dir: str) -> pa.Table:
     """What the SQL file of this name gives on a season's folder."""
@@ -21,15 +26,56 @@ def stated(name: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql.statement(name)))
 
 
-def records(rows: DataFrame | pa.Table) -> list[dict]:
-    return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
+def arrow(rows: Rows) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
+def records(rows: Rows) -> list[dict]:
+    return arrow(rows).to_pylist()
+
+
+def tuples(rows: Rows, *names: str) -> list[tuple]:
+    table = arrow(rows).select(names) if names else arrow(rows)
+    return _in_order(tuple(record.values()) for record in table.to_pylist())
+
 
+def grouped(rows: Rows, *key: str) -> dict:
+    """The records under each value of the key, which is a tuple only if it has several columns."""
+    groups = defaultdict(list)
+    for record in records(rows):
+        values = tuple(record[name] for name in key)
+        groups[values if len(key) > 1 else values[0]].append(record)
+    return dict(groups)
 
-def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
-    return in_order(tuple(record.values()) for record in records(rows))
+
+def csv_records(folder: Path) -> list[dict]:
+    """The rows of a folder of CSV parts in order, as a reader other than Spark sees them."""
+    found = []
+    for part in sorted(folder.glob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as file:
+            found += csv.DictReader(file)
+    return found
+
+
+def assert_rows(actual: Rows, expected: Iterable[Iterable]) -> None:
+    found, wanted = tuples(actual), _in_order(map(tuple, expected))
+    assert len(found) == len(wanted), f"{len(found)} rows, not {len(wanted)}"
+    for one, other in zip(found, wanted, strict=True):
+        assert len(one) == len(other) and all(map(_close, one, other)), f"{one} is not {other}"
 
 
-def in_order(rows) -> list[tuple]:
+def assert_same_table(actual: Rows, expected: Rows) -> None:
+    found, wanted = arrow(actual), arrow(expected)
+    assert _columns(found) == _columns(wanted), f"{_columns(found)} is not {_columns(wanted)}"
+    assert_rows(found, tuples(wanted))
+
+
+def assert_includes(actual: Rows, expected: pa.Table) -> None:
+    """Compare the expected columns, whatever others there are."""
+    assert_same_table(arrow(actual).select(expected.column_names), expected)
+
+
+def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sort by the exact values first, so that last digits of floats cannot change the order."""
 
     def key(row: tuple) -> tuple:
@@ -39,25 +85,12 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=key)
 
 
-def close(one, other) -> bool:
+def _close(one: object, other: object) -> bool:
     """Floats may differ by one step of the ninth decimal, to which results are rounded."""
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-11, abs_tol=1.1e-9)
     return one == other
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected) -> None:
-    found, wanted = tuples(actual), in_order(map(tuple, expected))
-    assert len(found) == len(wanted), f"{len(found)} rows, not {len(wanted)}"
-    for one, other in zip(found, wanted, strict=True):
-        assert len(one) == len(other) and all(map(close, one, other)), f"{one} is not {other}"
-
-
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
-    found = actual.toArrow()
-    assert _columns(found) == _columns(expected), f"{_columns(found)} is not {_columns(expected)}"
-    assert_rows(found, tuples(expected))
-
-
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]

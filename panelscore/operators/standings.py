@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT_SHORTLIST, RATING_SHARE, Shortlist
 from panelscore.functions.numbers import correlation, real, rounded
-from panelscore.operators.scoring import subject_scores, subject_totals
+from panelscore.operators.scoring import score_without_rating, subject_scores, subject_totals
 from panelscore.plans.joins import lookup
 from panelscore.plans.materialize import checkpoint
 from panelscore.plans.ranking import Order, with_standings
@@ -76,6 +76,43 @@ def shortlist(scores: DataFrame, rule: Shortlist = DEFAULT_SHORTLIST) -> DataFra
     return lookup(placed.where(is_seated()), cuts, "cohort", "left")
 
 
+def pivotal_ratings(
+    weighted: DataFrame, rule: Shortlist = DEFAULT_SHORTLIST, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """The ratings that alone decide a seat on the shortlist, with all else held fixed.
+
+    A rating ``keeps_in`` a listed subject that would otherwise fall below the best one left out.
+    It ``keeps_out`` an unlisted subject that would otherwise reach the lowest listed score.
+    """
+    placed = contest(subject_scores(weighted, also=subject_totals()), rule)
+    score, without = F.col("weighted_score"), score_without_rating()
+    cuts = placed.groupBy("cohort").agg(
+        F.min(F.when(is_seated(), score)).alias("last_in"),
+        F.max(F.when(~is_seated(), score)).alias("first_out"),
+    )
+    contenders = lookup(placed, cuts, "cohort").select(
+        "subject_id",
+        "subject_points",
+        "subject_units",
+        "weighted_score",
+        is_seated().alias("seated"),
+        F.when(is_seated(), F.col("first_out")).otherwise(F.col("last_in")).alias("rival_score"),
+    )
+    return (
+        lookup(weighted, contenders, "subject_id", skewed_like=skewed_like)
+        .where(F.col("seated") == (without < F.col("rival_score")))
+        .select(
+            *SUBJECT,
+            "rater_id",
+            "score",
+            F.when(F.col("seated"), "keeps_in").otherwise("keeps_out").alias("effect"),
+            "weighted_score",
+            without.alias("score_without"),
+            "rival_score",
+        )
+    )
+
+
 def rank_movers(scores: DataFrame, count: int = 20) -> DataFrame:
     """Per cohort, the ``count`` subjects that weighting lifts most and those it lowers most."""
     move = F.col("cohort_rank_diff")
@@ -121,6 +158,27 @@ def blend_with_verdicts(
     )
 
 
+def verdicts_by_band(scores: DataFrame, verdicts: DataFrame, bands: int = 10) -> DataFrame:
+    """Per cohort and ``band`` of its ranking, from 1 for the best: how the discussions ended."""
+    ranked = with_standings(
+        scores.select(*SUBJECT, "weighted_score"), standing=Order("weighted_score", ["cohort"])
+    )
+    band = F.floor((F.col("standing.rank") - 1) * bands / F.col("standing.size")) + 1
+    verdict = F.col("discussion_score")
+    return (
+        ranked.join(verdicts, "subject_id", "left")
+        .groupBy("cohort", band.alias("band"))
+        .agg(
+            F.count("*").alias("num_subjects"),
+            F.avg("weighted_score").alias("mean_score"),
+            F.count_if(verdict < 0).alias("num_against"),
+            F.count_if(verdict == 0).alias("num_neutral"),
+            F.count_if(verdict > 0).alias("num_for"),
+            F.avg(verdict).alias("mean_verdict"),
+        )
+    )
+
+
 def rank_agreement(scores: DataFrame, *methods: str) -> DataFrame:
     """For every two score columns: Spearman's correlation, and how far subjects move."""
     ranked = with_standings(

@@ -104,6 +104,11 @@ def rater_consensus_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement.consensus_agreement(store_clean(spark, data_dir))
 
 
+def rater_cohort_leanings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raters who, measured against their peers, treat one cohort better than the others."""
+    return agreement.cohort_leanings(load_panel(spark, data_dir).ratings)
+
+
 def inter_rater_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each cohort's raters agree more than by chance, and so if its ranking means much."""
     return agreement.inter_rater_reliability(load_accepted(spark, data_dir))

@@ -11,6 +11,7 @@ from panelscore.config import DEFAULT_CENTERING, POOLED_METHOD, RATING_SHARE, Ce
 from panelscore.jobs import season
 from panelscore.jobs.leaderboard import run_leaderboard
 from panelscore.operators import scoring, sensitivity, standings
+from panelscore.operators.cleaning import final_verdicts
 from panelscore.operators.tiers import load_schemes
 from panelscore.panel import LEADERBOARD_COLUMNS
 from panelscore.plans.materialize import fresh_folder
@@ -107,6 +108,18 @@ def cohort_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pivotal_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single ratings that keep a subject on or off the shortlist, to be checked first."""
+    panel = load_panel(spark, data_dir)
+    return standings.pivotal_ratings(panel.weighted_ratings, skewed_like=panel.ratings)
+
+
+def verdicts_by_score_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How discussions ended in each tenth of a cohort's ranking, to see where they overrule it."""
+    verdicts = final_verdicts(read_table(spark, data_dir, "discussions"))
+    return standings.verdicts_by_band(load_panel(spark, data_dir).scores(), verdicts)
+
+
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty subjects per cohort whom weighting helps most, and the twenty it hurts most."""
     panel = load_panel(spark, data_dir)

@@ -21,6 +21,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Batch work wants throughput from the collector, and room for the classes that Spark generates.
+_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on whatever master ``spark-submit`` or ``settings`` name."""
@@ -34,7 +37,7 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "512k",

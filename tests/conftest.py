@@ -17,7 +17,9 @@ from panelscore.session import local_session
 from tests import compare, seasons
 
 # On inputs this small, the optimising compiler costs more time than it saves.
-_JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:MetaspaceSize=1g -XX:ReservedCodeCacheSize=512m"
+)
 
 
 class Season:

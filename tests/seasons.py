@@ -33,12 +33,16 @@ SCHEMAS = {
 
 START = datetime(2025, 2, 3, 22, tzinfo=timezone.utc)
 
+_MARK = "\N{BYTE ORDER MARK}"
 _DESK, _STAR = "desk@club.example", 7
 # The last two sort one way by code point and the other way in UTF-16.
 _RATERS = [_DESK, "", "NA", *(f"r{number}@club.example" for number in range(24)), "ｚ@x", "😀@x"]
 _STRAYS = [None, " R1@Club.example ", "r2@club.exampl", "r@club.example", "x" * 300, " "]
 _SUBJECTS = [*range(-1, 40), 2**40, 2**63 - 1]
-_NAMES = ["Kim", "Kim", "", " pad ", "NA", 'say "hi", then', "two\r\nlines", "é", "é", "a\\"]
+_NAMES = [
+    *("Kim", "Kim", "", " pad ", "\t", "NA", "é", "e\N{COMBINING ACUTE ACCENT}", "#1", "a\\"),
+    *('say "hi", then', '"', '""', "two\r\nlines", "\r", "end\n", "nul\0", f"{_MARK}marked"),
+]
 _NUMBER_TEXTS = ["4.0", " 3 ", "05", "-1", "4.5", "four", "NA", "", "４", "1" * 19, "#7", "2."]
 
 
@@ -183,8 +187,8 @@ def _file_lines(chance: random.Random) -> list[tuple]:
     header = "rater_id,subject_id,score"
     damaged = ["", "\r", header, "a,1", "a,1,2,3", '"a,1,2', 'a"b,1,2', '"a""b,",1,"2"', ",,"]
     files = {
-        "plain.csv": [header, *lines("{},{},{}", 150), *damaged, "﻿a,1,2", "a\rb,1,2"],
-        "März 3%20+:1/b.csv": ["﻿score,room,rater_id,subject_id\r"]
+        "plain.csv": [header, *lines("{},{},{}", 150), *damaged, f"{_MARK}a,1,2", "a\rb,1,2"],
+        "März 3%20+:1/b.csv": [f"{_MARK}score,room,rater_id,subject_id\r"]
         + lines('{2},hall,"{0}",{1}\r', 90)
         + [f"1,NA,{_DESK},7\r"],
         "_late.csv": ["", f'"seq",{header}', *lines("1,{},{},{}", 60)],

@@ -64,8 +64,10 @@ def test_rows_keep_their_numbers_across_pieces_and_splits(spark, odd, tmp_path):
     session, folder = spark.newSession(), str(tmp_path / "uploads")
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")
     session.conf.set("spark.sql.files.openCostInBytes", "0")
-    lines = read_table(session, odd.folder, "rating_file_lines")
-    lay_out_score_files(lines, folder, lines_per_piece=29)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "22")
+    lay_out_score_files(read_table(session, odd.folder, "rating_file_lines"), folder)
+    assert len(list(tmp_path.glob("uploads/upload=plain.csv/part-*"))) > 5
     typed = read_score_files(session, folder).typed_rows()
     assert_same_table(typed, odd.stated("csv_ratings_ingest"))
 

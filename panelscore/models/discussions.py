@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelscore.config import MIDDLE_SCORE, SCALE, VERDICTS
 from panelscore.functions.numbers import clamped, weighted_mean
+from panelscore.operators.weighting import Weighting
 from panelscore.plans.joins import lookup
 from panelscore.plans.materialize import checkpoint, checkpoint_measuring
 from panelscore.sources.sinks import Output, constant_table
@@ -31,22 +32,22 @@ CHANCES = dict(zip(("p_against", "p_neutral", "p_for"), VERDICTS, strict=True))
 _PRIOR_RATINGS = 3
 
 
-def subject_features(ratings: DataFrame, weighted: DataFrame) -> DataFrame:
+def subject_features(ratings: DataFrame, weighting: Weighting) -> DataFrame:
     """Per subject, the ``FEATURES``. ``lift`` is how far its scores lie above their raters' means.
 
-    ``weighted`` is ``ratings`` with weights. Scores off the scale count as its nearest end.
+    Scores off the scale count as its nearest end.
     """
-    score = clamped("score", SCALE[0], SCALE[-1])
+    score, times = clamped("score", SCALE[0], SCALE[-1]), F.col("times")
+    generosity = F.sum((score - MIDDLE_SCORE) * times) / (F.sum(times) + _PRIOR_RATINGS)
+    habits = weighting.shares.groupBy("rater_id").agg(generosity.alias("generosity"))
     padded_count = F.count("*") + _PRIOR_RATINGS
-    shrunk_score = F.sum(score - MIDDLE_SCORE) / padded_count
-    generosity = ratings.groupBy("rater_id").agg(shrunk_score.alias("generosity"))
     lift = score - MIDDLE_SCORE - F.col("generosity")
     return (
-        lookup(weighted, generosity, "rater_id", skewed_like=ratings)
+        lookup(ratings, weighting.weights().join(habits, "rater_id"), weighting.method.weight_key)
         .groupBy("subject_id")
         .agg(
             F.coalesce(weighted_mean(score, "units"), F.avg(score)).alias("weighted_score"),
-            shrunk_score.alias("shrunk_score"),
+            (F.sum(score - MIDDLE_SCORE) / padded_count).alias("shrunk_score"),
             F.avg(lift).alias("lift"),
             (F.sum(lift) / padded_count).alias("shrunk_lift"),
             F.stddev_pop(score).alias("spread"),
@@ -127,7 +128,8 @@ def fit_outcome_model(training: DataFrame, penalty: float = 0.005) -> OutcomeMod
         (F.array_position(F.lit(list(sizes)), verdict) - 1.0).alias("label"),
         array_to_vector(F.array(*FEATURES)).alias("features"),
     )
-    regression = LogisticRegression(family="multinomial", regParam=penalty, maxIter=50, tol=1e-5)
+    # Each iteration is a pass over all subjects, and the accuracy has settled within these few.
+    regression = LogisticRegression(family="multinomial", regParam=penalty, maxIter=15)
     fitted = regression.fit(labelled)
     intercepts = fitted.interceptVector.toArray().tolist()
     terms = map(Terms, sizes.values(), intercepts, fitted.coefficientMatrix.toArray().tolist())

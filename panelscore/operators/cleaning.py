@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -82,18 +83,23 @@ def final_verdicts(discussions: DataFrame) -> DataFrame:
 class Rosters:
     """Both rosters with one row per key, ready to check any number of batches of ratings.
 
+    ``carry`` names columns of both rosters that accepted ratings are to get as well, with the
+    prefixes ``rater_`` and ``subject_``. That spares joining the rosters a second time.
+
     Attributes:
-        raters, subjects: the rosters with all their columns, worked out when read.
-        rater_names, subject_names: their declared columns, checkpointed and measured.
+        subjects: the subjects' roster with all its columns, worked out when read.
+        rater_names, subject_names: the declared and carried columns, checkpointed and measured.
     """
 
-    def __init__(self, raters: DataFrame, subjects: DataFrame) -> None:
-        self.raters = rater_roster(raters)
+    def __init__(self, raters: DataFrame, subjects: DataFrame, carry: Sequence[str] = ()) -> None:
+        def kept(kind: str, roster: DataFrame, declared: schemas.Columns) -> DataFrame:
+            return roster.select(*declared, *(named(one).alias(f"{kind}_{one}") for one in carry))
+
         self.subjects = subject_roster(subjects)
         self.rater_names, self.subject_names = side_by_side(
             raters.sparkSession,
-            lambda: measure(self.raters.select(*schemas.RATERS)),
-            lambda: measure(self.subjects.select(*schemas.SUBJECTS)),
+            lambda: measure(kept("rater", rater_roster(raters), schemas.RATERS)),
+            lambda: measure(kept("subject", self.subjects, schemas.SUBJECTS)),
         )
 
     def judge(self, ratings: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
@@ -114,8 +120,8 @@ class Rosters:
     def accept(self, ratings: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
         """Of complete ratings, those whose rater and subject are listed, with their ``cohort``."""
         skewed_like = ratings if skewed_like is None else skewed_like
-        cohorts = self.subject_names.selected("subject_id", "cohort")
-        listed = self.rater_names.selected("rater_id")
+        cohorts = self.subject_names.without("subject_name")
+        listed = self.rater_names.without("rater_name")
         # The rater's join comes last: if it shuffles, counts per rater then combine within tasks.
         with_cohort = lookup(ratings.drop("cohort"), cohorts, "subject_id", "inner", skewed_like)
         return lookup(with_cohort, listed, "rater_id", "inner", skewed_like)

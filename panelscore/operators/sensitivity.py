@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from panelscore.config import POOLED_METHOD, Tiers
 from panelscore.functions.numbers import weighted_mean
 from panelscore.functions.steps import tier_units
-from panelscore.operators.rescaling import center_ratings
+from panelscore.operators.rescaling import rater_shifts, shifted_score
 from panelscore.operators.weighting import Weighting
-from panelscore.plans.joins import lookup, measure
-from panelscore.plans.parallel import side_by_side
+from panelscore.plans.joins import lookup
 from panelscore.plans.ranking import Order, with_standings
 from panelscore.sources.schemas import PROFILE, SUBJECT
 
@@ -73,20 +72,17 @@ def rank_gains(
 
 def scores_by_method(ratings: DataFrame, weighting: Weighting) -> DataFrame:
     """Per subject: a score column for each of the ``METHODS``. ``weighting`` is the default one."""
-
-    def both_weights() -> DataFrame:
-        pooled = Weighting.from_shares(weighting.shares, POOLED_METHOD).weights()
-        renamed = pooled.withColumnRenamed("units", "pooled_units")
-        return renamed.join(weighting.weights(), "rater_id")
-
-    weights, centered = side_by_side(
-        ratings.sparkSession, lambda: measure(both_weights()), lambda: center_ratings(ratings)
+    pooled = Weighting.from_shares(weighting.shares, POOLED_METHOD).weights()
+    adjustments = (
+        rater_shifts(ratings)
+        .join(weighting.weights(), "rater_id")
+        .join(pooled.withColumnRenamed("units", "pooled_units"), list(PROFILE))
     )
     return (
-        lookup(centered, weights, PROFILE, skewed_like=ratings)
+        lookup(ratings, adjustments, PROFILE)
         .groupBy("subject_id")
         .agg(
-            F.avg("centered_score").alias("centered"),
+            F.avg(shifted_score()).alias("centered"),
             weighted_mean("score", "pooled_units").alias("pooled"),
             F.avg("score").alias("unweighted"),
             weighted_mean("score", "units").alias("weighted"),

@@ -38,6 +38,9 @@ class Measured:
         """Keep or rename some of the columns, which cannot break the bound."""
         return Measured(self.rows.select(*columns), self.size_bytes)
 
+    def without(self, name: str) -> Measured:
+        return Measured(self.rows.drop(name), self.size_bytes)
+
     def filtered(self, condition: Column) -> Measured:
         return Measured(self.rows.where(condition), self.size_bytes)
 

@@ -28,10 +28,10 @@ def store_clean(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
     return store(load_clean(spark, data_dir).select(*RATINGS, *also))
 
 
-def load_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted ratings, for a query that reads them once."""
+def load_accepted(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
+    """The accepted ratings, for a query that reads them once. ``carry`` is as in ``Rosters``."""
     inputs = read_season(spark, data_dir)
-    return Rosters(inputs.raters, inputs.subjects).clean_and_accept(inputs.ratings)
+    return Rosters(inputs.raters, inputs.subjects, carry).clean_and_accept(inputs.ratings)
 
 
 def load_panel(spark: SparkSession, data_dir: str, method: Method = DEFAULT_METHOD) -> Panel:

@@ -116,8 +116,7 @@ def inter_rater_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bloc_sandbagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The affiliations whose members lift their own subjects and push down everyone else's."""
-    panel = load_panel(spark, data_dir)
-    return agreement.bloc_sandbagging(panel.ratings, panel.rosters)
+    return agreement.bloc_sandbagging(load_accepted(spark, data_dir, "affiliation"))
 
 
 def rater_pair_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

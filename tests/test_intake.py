@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from panelscore import InputError, Inputs, read_inputs
+from panelscore.functions.text import NULL_TOKENS
 from panelscore.operators.addresses import suggest_addresses
 from panelscore.operators.checks import schema_check
 from panelscore.operators.cleaning import clean_ratings, require_schema
@@ -85,10 +86,13 @@ def test_the_quarantine_of_uploads_matches_their_audit(season, name):
 def test_the_main_job_accepts_the_ratings_from_forms(season):
     written = str(season.output("forms_to_ratings") / "form_ratings")
     rosters = (table_path(season.folder, name) for name in ("raters", "subjects"))
-    ratings = clean_ratings(read_inputs(season.spark, written, *rosters).ratings)
-    # In a score file an empty field means null, so the empty address cannot make the trip.
-    expected = tuples(season.stated("forms_to_ratings"), *schemas.RATINGS)
-    assert_rows(ratings.select(*schemas.RATINGS), [row for row in expected if row[0]])
+    ratings = read_inputs(season.spark, written, *rosters).ratings
+    # In a score file, an address such as "NA" means null.
+    expected = [
+        (None if rater in NULL_TOKENS else rater, subject, score)
+        for rater, subject, score in tuples(season.stated("forms_to_ratings"), *schemas.RATINGS)
+    ]
+    assert_rows(ratings.select(*schemas.RATINGS), expected)
 
 
 def test_unusable_entries_are_set_aside(season):

@@ -130,7 +130,8 @@ def test_what_is_held_out_changes_no_prediction(spark, odd, open_season, tmp_pat
         ("discussion_outcome_model", {"discussions": verdicts}, "discussion_score"),
     ):
         changed = open_season(spark, seasons.write_season(tmp_path / name, **tables | changes))
-        assert tuples(changed.result(name), truth) != tuples(odd.result(name), truth)
+        truths = [tuples(one.result(name), "subject_id", truth) for one in (changed, odd)]
+        assert truths[0] != truths[1]
         assert_includes(changed.result(name), odd.result(name).drop_columns(truth))
 
 
@@ -169,7 +170,7 @@ def test_the_saved_outcome_model_predicts_the_same(spark, odd):
     name = "discussion_outcome_model"
     model = discussions.OutcomeModel.load(spark, str(odd.output(name) / "outcome_model"))
     panel = load_panel(spark, odd.folder)
-    predicted = model.predict(discussions.subject_features(panel.ratings, panel.weighted_ratings))
+    predicted = model.predict(discussions.subject_features(panel.ratings, panel.weighting))
     assert_includes(predicted, odd.result(name).drop_columns(["discussion_score", "split"]))
 
 

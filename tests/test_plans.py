@@ -62,6 +62,15 @@ def test_a_lookup_splits_even_identical_copies(wide, skewed):
         assert_spread(repeated.join(table))
 
 
+def test_a_repeated_lookup_shuffles_only_the_table(wide, skewed, capsys):
+    table = measure(wide.range(1_000).toDF("key"))
+    with RepeatedLookup(skewed, "key") as repeated:
+        repeated.join(table).count()
+        plan = plan_of(repeated.join(table), capsys)
+    above_the_cached_rows = plan[: plan.index("InMemoryTableScan")]
+    assert "Exchange" not in above_the_cached_rows and "Sort [" not in above_the_cached_rows
+
+
 @pytest.mark.parametrize(("width", "join"), [(10, "BroadcastHashJoin"), (2_000, "SortMergeJoin")])
 def test_a_table_is_broadcast_only_if_its_bytes_fit(spark, capsys, width, join):
     session = spark.newSession()

@@ -14,7 +14,7 @@ from panelscore.errors import GateFailure, InputError
 from panelscore.jobs.leaderboard import run_leaderboard
 from panelscore.operators.tiers import load_tiers
 from panelscore.queries import catalog
-from panelscore.session import build_session
+from panelscore.session import build_session, local_session
 from panelscore.sources.inputs import INPUT_TABLES, ReadOptions
 from panelscore.sources.sinks import Output
 
@@ -36,7 +36,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="panelscore", description="Rank rated subjects, adjusted for the raters' habits."
     )
-    commands = parser.add_subparsers(required=True)
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine only")
+    commands = parser.add_subparsers(dest="subcommand", required=True)
 
     score = commands.add_parser("score", help="publish the leaderboard and the rater report")
     score.set_defaults(command=_score)
@@ -72,8 +73,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    return local_session(options.local) if options.local else build_session()
+
+
 def _score(options: argparse.Namespace) -> None:
-    spark = build_session()
+    spark = _session(options)
     tiers = _stored_tiers(spark, options.tiers) if options.tiers else DEFAULT_METHOD.tiers
     published = run_leaderboard(
         spark,
@@ -98,7 +103,7 @@ def _stored_tiers(spark: SparkSession, path: str) -> Tiers:
 
 def _run(options: argparse.Namespace) -> None:
     destination = {"output_dir": options.output} if catalog.writes_output(options.query) else {}
-    result = catalog.QUERIES[options.query](build_session(), options.data, **destination)
+    result = catalog.QUERIES[options.query](_session(options), options.data, **destination)
     Output(options.output).write_table("result", result).show()
 
 

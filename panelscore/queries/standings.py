@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,10 +96,17 @@ def recalibrated_leaderboard(
 
 
 def daily_leaderboard_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    only_days: Collection[date] | None = None,
 ) -> DataFrame:
-    """The standings as they would have been at the end of each day of the season."""
-    return season.publish_history(read_season(spark, data_dir), Output.at(spark, output_dir))
+    """The standings as they would have been at the end of each day of the season.
+
+    With ``only_days``, the stored snapshots of those days are replaced and the others kept.
+    """
+    inputs = read_season(spark, data_dir)
+    return season.publish_history(inputs, Output.at(spark, output_dir), only_days=only_days)
 
 
 def cohort_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,10 @@ SETTINGS = {
 }
 
 # Batch work wants throughput from the collector, and room for the classes that Spark generates.
-_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:InitialRAMPercentage=20 "
+    "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:

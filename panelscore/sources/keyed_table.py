@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +14,26 @@ from panelscore.plans.joins import lookup
 from panelscore.plans.latest import latest
 from panelscore.sources import filesystem
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+
+class _Part(NamedTuple):
+    """A folder with the changes of the versions from ``first`` to ``last``, one row per key."""
+
+    last: int
+    first: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.last:012d}-{self.first:012d}"
 
 
 class KeyedTable:
-    """One row per key, stored as a snapshot and the numbered sets of changes since.
+    """One row per key, stored as numbered sets of changes.
 
     A version counts only once its marker file exists, so a stopped write leaves the earlier table
-    readable, and writing a version a second time does nothing. An upsert writes just its own rows;
-    after ``max_changes`` of them the table is folded into a new snapshot. One job writes at a time.
+    readable, and writing a version a second time does nothing. One job writes at a time.
+
+    An upsert writes just its own rows. Every ``fold``-th one also takes in the few before it, and
+    so on for those in turn. Readers thus open few folders, and rows are seldom written again.
 
     A key's later row replaces its earlier one. ``combine`` may instead give an aggregate for each
     column, such as a sum, so that an upsert need not read the table. Such tables take no deletes.
@@ -33,28 +46,37 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         combine: Mapping[str, Column] | None = None,
-        max_changes: int = 16,
+        fold: int = 16,
     ) -> None:
+        if fold < 2:
+            raise ValueError("fold must be at least 2")
         self.spark = spark
         self.path = path
         self.schema = T.StructType.fromDDL(schema)
         self.key = key
         self.combine = combine or {}
-        self.max_changes = max_changes
+        self.fold = fold
         self._stored_schema = f"{schema}, _version bigint, _deleted boolean"
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: float = math.inf,
+        matching: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
         """The table's rows.
 
         Args:
             before: read the table as it was before this version, as a replayed batch must.
             matching: values of some key columns; only their rows are shuffled and resolved.
+            where: a filter for the scan. If a row meets it, all its key's later rows must too.
         """
-        folders = self._live_folders(before)
-        rows = self._scan(folders)
-        if matching is not None and folders:
+        parts = self._live_parts(before)
+        rows = self._scan(parts) if where is None else self._scan(parts).where(where)
+        if matching is not None and parts:
             rows = lookup(rows, matching.distinct(), matching.columns, "semi")
-        return (self._resolve(rows) if len(folders) > 1 else rows).select(*self.schema.names)
+        resolved = self._resolve(rows) if len(parts) > 1 else rows
+        return resolved.where(~F.col("_deleted")).select(*self.schema.names)
 
     def upsert(self, version: int, rows: DataFrame, deletes: DataFrame | None = None) -> None:
         """Store rows and remove others. No key may occur twice in the two together."""
@@ -63,54 +85,51 @@ class KeyedTable:
         changes = self._stamp(rows, version)
         if deletes is not None:
             changes = changes.unionByName(self._stamp(deletes, version, deleted=True))
-        folders = self._live_folders()
-        if not folders:
-            self._publish(version, _SNAPSHOT, changes.where(~F.col("_deleted")))
-        elif len(folders) > self.max_changes:
-            folded = self._resolve(self._scan(folders).unionByName(changes))
-            self._publish(version, _SNAPSHOT, folded)
-        else:
-            self._publish(version, _CHANGES, changes)
+        span = 1
+        while (version + 1) % (span * self.fold) == 0:
+            span *= self.fold
+        taken_in = [part for part in self._live_parts() if part.first > version - span]
+        if taken_in:
+            changes = self._resolve(self._scan(taken_in).unionByName(changes))
+        self._publish(_Part(version, taken_in[-1].first if taken_in else version), changes)
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         if version >= self.next_version():
-            self._publish(version, _SNAPSHOT, self._stamp(rows, version))
+            self._publish(_Part(version, 0), self._stamp(rows, version))
 
     def next_version(self) -> int:
-        folders = self._folders()
-        return _version_of(folders[-1]) + 1 if folders else 0
+        return max((part.last + 1 for part in self._parts()), default=0)
 
     def expired_paths(self) -> list[str]:
         """Folders that neither a reader nor a replay needs any more, for a retention job."""
-        needed = self._live_folders(before=self.next_version() - 1)
-        return [f"{self.path}/{name}" for name in self._folders() if needed and name < needed[0]]
-
-    def _folders(self) -> list[str]:
-        return filesystem.names_in(self.spark, f"{self.path}/_finished")
-
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        folders = [name for name in self._folders() if before is None or _version_of(name) < before]
-        snapshots = [index for index, name in enumerate(folders) if name.endswith(_SNAPSHOT)]
-        return folders[snapshots[-1] :] if snapshots else []
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        paths = (f"{self.path}/{name}" for name in folders)
+        needed = {*self._live_parts(), *self._live_parts(before=self.next_version() - 1)}
+        return [f"{self.path}/{part.name}" for part in self._parts() if part not in needed]
+
+    def _parts(self) -> list[_Part]:
+        names = filesystem.names_in(self.spark, f"{self.path}/_finished")
+        return [_Part(*map(int, name.split("-"))) for name in names]
+
+    def _live_parts(self, before: float = math.inf) -> list[_Part]:
+        """The parts that together cover each earlier version once, the newest first."""
+        live: list[_Part] = []
+        for part in reversed(self._parts()):
+            if part.last < (live[-1].first if live else before):
+                live.append(part)
+        return live
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        paths = (f"{self.path}/{part.name}" for part in parts)
         return self.spark.read.schema(self._stored_schema).parquet(*paths)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, self.key, "_version", **self.combine).where(~F.col("_deleted"))
+        return latest(rows, self.key, "_version", **self.combine)
 
     def _stamp(self, rows: DataFrame, version: int, deleted: bool = False) -> DataFrame:
         return rows.to(self.schema).withColumns(
             {"_version": F.lit(version).cast("bigint"), "_deleted": F.lit(deleted)}
         )
 
-    def _publish(self, version: int, kind: str, rows: DataFrame) -> None:
-        name = f"{version:012d}-{kind}"
-        rows.write.mode("overwrite").parquet(f"{self.path}/{name}")
-        filesystem.create_file(self.spark, f"{self.path}/_finished/{name}")
-
-
-def _version_of(folder: str) -> int:
-    return int(folder.partition("-")[0])
+    def _publish(self, part: _Part, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/{part.name}")
+        filesystem.create_file(self.spark, f"{self.path}/_finished/{part.name}")

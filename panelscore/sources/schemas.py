@@ -20,10 +20,11 @@ PROFILE = ("rater_id", "cohort")
 SUBJECT = ("subject_id", "cohort")
 
 # The logs that can be read as streams. ``seq`` and ``form_id`` count up in order of arrival.
+# A stream reads every declared column, so the forms' long remarks are left out.
 RATING_LOG = "seq bigint, rater_id string, subject_id bigint, score bigint, submitted_at timestamp"
 DISCUSSION_LOG = "seq bigint, subject_id bigint, discussion_score bigint, discussed_at timestamp"
 FORM_LOG = (
     "form_id bigint, rater_id string, submitted_at timestamp, "
-    "entries array<struct<subject_text: string, score_text: string, remark: string>>"
+    "entries array<struct<subject_text: string, score_text: string>>"
 )
 LOGS = {"ratings": RATING_LOG, "discussions": DISCUSSION_LOG, "rating_forms": FORM_LOG}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelscore.functions.clock import DAY, SECOND, period_number, utc_hour, whole_periods
@@ -19,6 +19,13 @@ from panelscore.sources.sinks import Output
 from panelscore.streaming.job import StreamJob
 
 
+def _time_range(batch: DataFrame, time: Column | str, margin: int) -> list[Column]:
+    """The first and last time in a batch, widened by a margin, as constants that a scan can use."""
+    micros = F.unix_micros(time)
+    bounds = batch.agg(F.min(micros) - margin, F.max(micros) + margin).first()
+    return [F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds]
+
+
 class HourlyScoreMix(StreamJob):
     """Keeps the volume, mean and share of high scores per UTC hour and cohort.
 
@@ -95,7 +102,7 @@ class RaterSittings(StreamJob):
         new, stored = side_by_side(
             self.spark,
             lambda: self.received.append_new(batch_id, batch),
-            lambda: self.sittings.read(before=batch_id, matching=batch.select("rater_id")),
+            lambda: self._within_reach(batch, batch_id),
         )
         fragments = (
             behaviour.sitting_fragments(new, self.gap)
@@ -112,6 +119,12 @@ class RaterSittings(StreamJob):
         absorbed = touched.where(~F.col("is_new") & ~F.col("is_first"))
         self.sittings.upsert(batch_id, behaviour.merge_sittings(touched), deletes=absorbed)
 
+    def _within_reach(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The stored sittings that a batch could touch."""
+        first, last = _time_range(batch, "submitted_at", self.gap)
+        overlaps = (F.col("started_at") <= last) & (F.col("ended_at") >= first)
+        return self.sittings.read(batch_id, matching=batch.select("rater_id"), where=overlaps)
+
     def result(self) -> DataFrame:
         return self.sittings.read().select(
             *self.key,
@@ -150,16 +163,15 @@ class RatingsAfterDiscussion(StreamJob):
         def take_new(log: BatchLog) -> DataFrame:
             return log.append_new(batch_id, drop_incomplete(batch.select(*log.schema.names)))
 
-        instant = F.unix_micros(F.coalesce("submitted_at", "discussed_at"))
         reach, ratings, discussions = side_by_side(
             self.spark,
-            lambda: batch.agg(F.min(instant) - self.horizon, F.max(instant) + self.horizon).first(),
+            lambda: _time_range(batch, F.coalesce("submitted_at", "discussed_at"), self.horizon),
             lambda: take_new(self.ratings),
             lambda: take_new(self.discussions),
         )
 
         def nearby(log: BatchLog, time: str) -> DataFrame:
-            return log.read(batch_id).where(F.unix_micros(time).between(*reach))
+            return log.read(batch_id).where(F.col(time).between(*reach))
 
         all_discussions = discussions.unionByName(nearby(self.discussions, "discussed_at"))
         of_new_ratings, of_old_ratings = side_by_side(

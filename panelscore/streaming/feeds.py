@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,10 +24,13 @@ def replay_table(table: DataFrame, folder: str, schema: str, batches: int = 3) -
     files, so a stopped job can resume.
     """
     spark = table.sparkSession
-    if not filesystem.exists(spark, f"{folder}/_complete"):
-        files = batches * spark.sparkContext.defaultParallelism
-        rows_per_file = max(1, math.ceil(table.count() / files))
-        table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        filesystem.create_file(spark, f"{folder}/_complete")
-    file_count = len(filesystem.names_in(spark, folder))
-    return follow_folder(spark, folder, schema, max(1, math.ceil(file_count / batches)))
+    finished = filesystem.names_in(spark, f"{folder}/_finished")
+    attempt = finished[0] if finished else uuid.uuid4().hex
+    files = f"{folder}/{attempt}"
+    if not finished:
+        wanted_files = batches * spark.sparkContext.defaultParallelism
+        rows_per_file = math.ceil(table.count() / wanted_files)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(files)
+        filesystem.create_file(spark, f"{folder}/_finished/{attempt}")
+    files_per_batch = math.ceil(len(filesystem.names_in(spark, files)) / batches)
+    return follow_folder(spark, files, schema, files_per_batch)

@@ -34,7 +34,7 @@ def test_a_keyed_table_takes_upserts_and_deletes_and_folds_them(spark, tmp_path)
     def rows(**values):
         return constant_table(spark, list(values.items()), "key string, value int")
 
-    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], fold=2)
     assert_rows(table.read(), [])
     table.upsert(0, rows(a=1, b=1))
     table.upsert(1, rows(a=None, c=2), deletes=rows(b=1))
@@ -43,15 +43,17 @@ def test_a_keyed_table_takes_upserts_and_deletes_and_folds_them(spark, tmp_path)
     for version in (2, 3, 4):
         table.upsert(version, rows(b=version))
     assert_rows(table.read(), [("a", None), ("b", 4), ("c", 2)])
+    table.upsert(5, rows(), deletes=rows(c=2))
+    assert_rows(table.read(), [("a", None), ("b", 4)])
     assert_rows(table.read(before=4, matching=rows(b=0, z=0).select("key")), [("b", 3)])
     expired = table.expired_paths()
     assert len(expired) == 3
-    assert not any(path in file for path in expired for file in table.read(before=4).inputFiles())
+    assert not any(path in file for path in expired for file in table.read(before=5).inputFiles())
 
 
 def test_combined_columns_survive_folding(spark, tmp_path):
     sums = {"value": F.sum("value")}
-    table = KeyedTable(spark, str(tmp_path), "key int, value long", ["key"], sums, max_changes=1)
+    table = KeyedTable(spark, str(tmp_path), "key int, value long", ["key"], sums, fold=2)
     for version in (0, 1, 1, 2, 3):
         table.upsert(version, constant_table(spark, [(1, 10**version)], "key int, value long"))
     assert_rows(table.read(), [(1, 1111)])
@@ -71,7 +73,7 @@ def test_the_daily_load_resumes_after_a_stop_and_ignores_a_replay(spark, odd, tm
 
 def test_a_stopped_merge_leaves_the_earlier_table_and_can_be_repeated(spark, odd, tmp_path):
     table = loads.merged_ratings(spark, Output(str(tmp_path)))
-    with stopping_at(filesystem, "create_file", lambda _, path: path.endswith("changes")):
+    with stopping_at(filesystem, "create_file", lambda *_: table.next_version() == 1):
         merge_form_ratings(spark, odd.folder, str(tmp_path))
     assert_same_table(table.read(), load_clean(spark, odd.folder).drop("seq"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from panelscore.errors import InputError
 from panelscore.functions.columns import named
-from panelscore.functions.text import NULL_TOKENS, unless_null_token, whole_number
+from panelscore.functions.text import NULL_TOKENS, csv_fields, unless_null_token, whole_number
 from panelscore.plans.parallel import for_each, side_by_side
 from panelscore.sources import filesystem, schemas
 from panelscore.sources.score_files import read_score_files
@@ -106,7 +106,7 @@ def read_roster(
     with _reading(spark, path) as is_parquet:
         if is_parquet:
             return _bind(_read_parquet(spark, path), declared, options, path)
-        texts = read_csv(spark, path)
+        texts = _read_roster_texts(spark, path)
     values = [
         unless_null_token(named(name), options.roster_null_tokens).alias(name)
         for name in texts.columns
@@ -121,14 +121,27 @@ def read_roster(
     return _bind(texts.select(place.alias("seq"), *values), declared, options, path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType, mode: str = "FAILFAST"
+) -> DataFrame:
     """Read CSV files that share one header and whose fields may span lines.
 
     This is the inverse of ``Output.write_csv``: a bare empty field is null, a quoted one is text.
     """
     # Spark also nulls every field equal to ``nullValue``, so that is a text no file holds.
-    strict = {"enforceSchema": "false", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-    return spark.read.options(**CSV_DIALECT, **strict).csv(path, schema, multiLine=True)
+    reader = spark.read.options(**CSV_DIALECT, nullValue=uuid.uuid4().hex, mode=mode)
+    return reader.csv(filesystem.literal(path), schema, enforceSchema=False, multiLine=True)
+
+
+def _read_roster_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Missing trailing fields are null. Surplus ones stop the run, since values have shifted."""
+    header = spark.read.options(**CSV_DIALECT).csv(filesystem.literal(path)).schema
+    with_misfits = T.StructType([*header, T.StructField("_corrupt_record", T.StringType())])
+    texts = read_csv(spark, path, with_misfits, mode="PERMISSIVE")
+    fields = csv_fields(F.btrim("_corrupt_record", F.lit("\r\n")))
+    if overlong := texts.where(F.array_size(fields) > len(header)).first():
+        raise InputError(f"{path} has more fields than its header in {overlong[-1]!r}")
+    return texts.drop("_corrupt_record")
 
 
 @contextmanager
@@ -142,7 +155,8 @@ def _reading(spark: SparkSession, path: str, may_be_empty: bool = False) -> Iter
             raise InputError(f"cannot read {path}: it is empty")
         yield start == _PARQUET_MAGIC
     except (PySparkException, Py4JJavaError) as failure:
-        raise InputError(f"cannot read {path}") from failure
+        cause = str(getattr(failure, "java_exception", failure)).splitlines()[0]
+        raise InputError(f"cannot read {path}: {cause}") from failure
 
 
 def _read_ratings(
@@ -161,7 +175,7 @@ def _read_ratings(
 
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.parquet(path)
+    rows = spark.read.parquet(filesystem.literal(path))
     if "seq" in rows.columns:
         return rows
     return rows.select(F.struct("_metadata.file_path", "_metadata.row_index").alias("seq"), "*")

@@ -27,12 +27,12 @@ from tests.compare import (
 
 RATINGS = "score,rater_id,subject_id\r\n5,a,1\r\n2,a,1\r\nNA,a,1\r\n4.0,b,1\r\n3,b,2"
 RATERS = 'rater_id,rater_name\na,"Lee, ""Al"""\nb,Bo\n'
-SUBJECTS = 'cohort,subject_id,subject_name,rank,a.b\n0,1,"One\nname",x,y\n1,2,Two,,\n0,3,Three,,\n'
+SUBJECTS = 'cohort,subject_id,subject_name,rank,a.b\n0,1,"One\nname",x,y\n1,2,Two\n0,3,Three,,\n'
 
 
 def write_inputs(folder, ratings=RATINGS, raters=RATERS, subjects=SUBJECTS):
     """Write the three CSV files, and give their paths and one for the output."""
-    texts = {"ratings.csv": ratings, "raters.csv": raters, "subjects.csv": subjects}
+    texts = {"ratings [1].csv": ratings, "raters{a}.csv": raters, "subjects.csv": subjects}
     for name, text in texts.items():
         (folder / name).write_bytes(text.encode())
     return [str(folder / name) for name in (*texts, "out")]
@@ -176,6 +176,7 @@ def test_a_strict_run_publishes_good_inputs_and_keeps_them_from_bad_ones(spark,
     [
         ({"ratings": "rater_id,subject_id\na,1\n"}, "must name rater_id, subject_id, score"),
         ({"subjects": "subject_id,subject_name\n1,One\n"}, "has no column cohort"),
+        ({"raters": "rater_id,rater_name\na,Lee, Al\n"}, "more fields than its header"),
         ({"ratings": ""}, "it is empty"),
         ({"raters": "PAR1 and then damage"}, "cannot read"),
     ],

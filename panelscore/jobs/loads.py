@@ -79,14 +79,15 @@ class DailyLoad:
         pending = (
             drop_incomplete(raw_ratings)
             .select(*self.table.schema.names, utc_day("submitted_at").alias("load_day"))
-            .where((load_day <= through) & ~load_day.isin([day["load_day"] for day in finished]))
+            .where(load_day <= str(through))
+            .where(~load_day.isin([str(entry["load_day"]) for entry in finished]))
         )
         offers = store(self._judge(pending, last["table_version"]), partition_by=["load_day"])
         counts = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in _OUTCOMES)
         days = offers.groupBy("load_day").agg(*counts, total("gain").alias("gain"))
         for day in sorted(days.collect()):
             version = self.table.next_version()
-            changes = offers.where((load_day == day.load_day) & (F.col("outcome") != "stale"))
+            changes = offers.where((load_day == str(day.load_day)) & (F.col("outcome") != "stale"))
             self.table.upsert(version, changes)
             last = {name: day[name] for name in ("load_day", *_OUTCOMES)} | {
                 "table_rows": last["table_rows"] + day.inserted,

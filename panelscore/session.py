@@ -22,11 +22,21 @@ SETTINGS = {
 }
 
 # Batch work wants throughput from the collector, and room for the classes that Spark generates.
-_LOCAL_JVM_OPTIONS = (
-    "-XX:+UseParallelGC -XX:InitialRAMPercentage=20 "
-    "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn1g "
+    "-XX:InitialRAMPercentage=20 -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
 )
 
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
+    "spark.ui.showConsoleProgress": "false",
+    # Small inputs should still use every core, without each task claiming pages of 64 MB.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.buffer.pageSize": "2m",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on whatever master ``spark-submit`` or ``settings`` name."""
@@ -35,16 +45,6 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session on this machine, sized so that small inputs still use every core."""
-    return build_session(
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.shuffle.partitions": str(cores),
-            "spark.sql.files.openCostInBytes": "512k",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-            **(settings or {}),
-        }
-    )
+    """Start a session on this machine."""
+    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**LOCAL_SETTINGS, **sizing, **(settings or {})})

@@ -13,13 +13,11 @@ from pyspark.sql import SparkSession
 from panelscore.plans.joins import BROADCAST_SETTING
 from panelscore.plans.skew import MIN_HOT_ROWS_SETTING
 from panelscore.queries import catalog
-from panelscore.session import local_session
+from panelscore.session import LOCAL_JVM_OPTIONS, local_session
 from tests import compare, seasons
 
 # On inputs this small, the optimising compiler costs more time than it saves.
-_JVM_OPTIONS = (
-    "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:MetaspaceSize=1g -XX:ReservedCodeCacheSize=512m"
-)
+_JVM_OPTIONS = f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1"
 
 
 class Season:

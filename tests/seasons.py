@@ -195,7 +195,7 @@ def _file_lines(chance: random.Random) -> list[tuple]:
         "no_score.csv": ["rater_id,subject_id", "a,1"],
         "twice.csv": [f"{header},score", "a,1,2,3"],
         "broken.csv": [f'"{header}', "a,1,2"],
-        "header_only.csv": [header],
+        "": [header],
         "blank.csv": ["", "\r"],
     }
     return [

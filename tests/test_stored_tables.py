@@ -17,6 +17,7 @@ from panelscore.queries.loading import load_clean
 from panelscore.sources import filesystem
 from panelscore.sources.inputs import read_season, read_table
 from panelscore.sources.keyed_table import KeyedTable
+from panelscore.sources.schemas import RATING_LOG
 from panelscore.sources.sinks import Output, constant_table
 from tests.compare import (
     assert_includes,
@@ -71,6 +72,15 @@ def test_the_daily_load_resumes_after_a_stop_and_ignores_a_replay(spark, odd, tm
         assert_same_table(load.table.read(), odd.stated("clean_ratings"))
 
 
+def test_the_daily_load_takes_any_date(spark, tmp_path):
+    days = [date(1, 6, 1), date(1500, 6, 1), date(9999, 12, 31)]
+    log = [(seq, "a", 1, 3, f"{day}T12:00:00Z") for seq, day in enumerate(days)]
+    load = loads.DailyLoad(spark, Output(str(tmp_path)))
+    loaded = load.run(constant_table(spark, log, RATING_LOG))
+    assert_rows(loaded.select("load_day", "table_rows"), [(day, 1) for day in days])
+    assert tuples(load.table.read(before=2), "seq") == [(1,)]
+
+
 def test_a_stopped_merge_leaves_the_earlier_table_and_can_be_repeated(spark, odd, tmp_path):
     table = loads.merged_ratings(spark, Output(str(tmp_path)))
     with stopping_at(filesystem, "create_file", lambda *_: table.next_version() == 1):

@@ -57,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar=("COLUMN", "OWN_NAME"),
-        help="what the inputs call a column, such as: rater_id email",
+        help="your name for an input or output column, such as: rater_id email",
     )
     score.add_argument(
         "--raw-uploads", action="store_true", help="set score files with a bad header aside"

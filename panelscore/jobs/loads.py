@@ -43,9 +43,9 @@ def merge_by_time(table: KeyedTable, incoming: DataFrame) -> DataFrame:
         .otherwise("stale")
     )
     compared = incoming.join(stored.hint("merge"), list(PAIR), "left")
-    judged = checkpoint(compared.withColumn("outcome", outcome))
-    table.upsert(table.next_version(), judged.where(F.col("outcome") != "stale"))
-    outcomes = judged.select(*PAIR, "outcome")
+    vetted = checkpoint(compared.withColumn("outcome", outcome))
+    table.upsert(table.next_version(), vetted.where(F.col("outcome") != "stale"))
+    outcomes = vetted.select(*PAIR, "outcome")
     return table.read().join(outcomes, list(PAIR), "left").fillna({"outcome": "untouched"})
 
 
@@ -53,7 +53,7 @@ class DailyLoad:
     """Loads a ratings log into ``current_ratings``, one UTC day at a time.
 
     A day is finished once it is in the ``load_log``, which names the version of the table that it
-    left. A run that stopped in the middle of a day judges that day against the same version again.
+    left. A run that stopped in the middle of a day vets that day against the same version again.
     """
 
     def __init__(self, spark: SparkSession, output: Output) -> None:
@@ -69,7 +69,7 @@ class DailyLoad:
     def run(self, raw_ratings: DataFrame, through: date = date.max) -> DataFrame:
         """Load the unfinished days up to ``through``, oldest first, and give the load log.
 
-        All those days are judged in one pass, so a backlog reads the stored table only once.
+        All those days are vetted in one pass, so a backlog reads the stored table only once.
         """
         finished = [entry.asDict() for entry in self.log().collect()]
         empty = {"table_rows": 0, "score_sum": 0, "table_version": -1}
@@ -82,7 +82,7 @@ class DailyLoad:
             .where(load_day <= str(through))
             .where(~load_day.isin([str(entry["load_day"]) for entry in finished]))
         )
-        offers = store(self._judge(pending, last["table_version"]), partition_by=["load_day"])
+        offers = store(self._vet(pending, last["table_version"]), partition_by=["load_day"])
         counts = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in _OUTCOMES)
         days = offers.groupBy("load_day").agg(*counts, total("gain").alias("gain"))
         for day in sorted(days.collect()):
@@ -98,7 +98,7 @@ class DailyLoad:
             filesystem.create_file(self.spark, f"{self.log_folder}/{day.load_day}.json", entry)
         return self.log().drop("table_version")
 
-    def _judge(self, pending: DataFrame, table_version: int) -> DataFrame:
+    def _vet(self, pending: DataFrame, table_version: int) -> DataFrame:
         """Each day's offer per pair, with its ``outcome`` and the ``gain`` in the sum of scores."""
         stored = self.table.read(before=table_version + 1, matching=pending.select(*PAIR))
         # The stored row has no day and so comes first. A pair has at most one row per day here.

@@ -102,7 +102,7 @@ class Rosters:
             lambda: measure(kept("subject", self.subjects, schemas.SUBJECTS)),
         )
 
-    def judge(self, ratings: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+    def vet(self, ratings: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
         """Add each rating's ``cohort``, and the first ``reason`` to reject it or else null."""
         skewed_like = ratings if skewed_like is None else skewed_like
         cohorts = self.subject_names.selected("subject_id", "cohort")
@@ -130,12 +130,12 @@ class Rosters:
         return self.accept(clean_ratings(raw_ratings), skewed_like=raw_ratings)
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNull()).drop("reason")
+def accepted(vetted: DataFrame) -> DataFrame:
+    return vetted.where(F.col("reason").isNull()).drop("reason")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNotNull()).drop("cohort")
+def rejected(vetted: DataFrame) -> DataFrame:
+    return vetted.where(F.col("reason").isNotNull()).drop("cohort")
 
 
 @dataclass(frozen=True)
@@ -143,43 +143,43 @@ class Screening:
     """A raw ratings log sorted into the ratings that count and those that do not.
 
     Attributes:
-        judged: the stored clean ratings, each with its ``cohort`` or the ``reason`` to reject it.
+        vetted: the stored clean ratings, each with its ``cohort`` or the ``reason`` to reject it.
     """
 
     raw_ratings: DataFrame
-    judged: DataFrame
+    vetted: DataFrame
 
     @classmethod
     def of(cls, raw_ratings: DataFrame, rosters: Rosters) -> Screening:
-        # A log may have columns of its own under the two names that judging adds.
+        # A log may have columns of its own under the two names that vetting adds.
         raw_ratings = raw_ratings.withColumnsRenamed(
             {"cohort": "submitted_cohort", "reason": "submitted_reason"}
         )
         clean = clean_ratings(raw_ratings, _resubmitted=F.min("seq") < F.max("seq"))
-        judged = rosters.judge(require_schema(clean, schemas.RATINGS), skewed_like=raw_ratings)
-        return cls(raw_ratings, store(judged))
+        vetted = rosters.vet(require_schema(clean, schemas.RATINGS), skewed_like=raw_ratings)
+        return cls(raw_ratings, store(vetted))
 
     def accepted(self) -> DataFrame:
-        return accepted(self.judged).drop("_resubmitted")
+        return accepted(self.vetted).drop("_resubmitted")
 
     def quarantine(self) -> DataFrame:
         """Every distinct raw rating that does not count, with its ``reason``."""
         raw, own_columns = self.raw_ratings, list(map(named, self.raw_ratings.columns))
-        standing = self.judged.where("_resubmitted").select(*PAIR, F.col("seq").alias("_standing"))
+        standing = self.vetted.where("_resubmitted").select(*PAIR, F.col("seq").alias("_standing"))
         superseded = (
             lookup(drop_incomplete(raw), standing, PAIR)
             .where(F.col("seq") < F.col("_standing"))
             .select(*own_columns, F.lit("superseded").alias("reason"))
         )
         incomplete = raw.where(~all_present(raw.columns)).withColumn("reason", F.lit("incomplete"))
-        unlisted = rejected(self.judged).select(*own_columns, "reason")
+        unlisted = rejected(self.vetted).select(*own_columns, "reason")
         return incomplete.unionByName(superseded).distinct().unionByName(unlisted)
 
     def counts(self) -> DataFrame:
         """The cleaning audit, and how many clean ratings name an unlisted rater or subject."""
         return cleaning_audit(
             self.raw_ratings,
-            self.judged,
+            self.vetted,
             unknown_rater=F.count_if(F.col("reason") == "unknown_rater"),
             unknown_subject=F.count_if(F.col("reason") == "unknown_subject"),
         )

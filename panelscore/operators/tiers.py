@@ -1,4 +1,4 @@
-"""Deriving weight tiers from data, loading stored ones, and judging how well they fit."""
+"""Deriving weight tiers from data, loading stored ones, and seeing how well they fit."""
 
 from __future__ import annotations
 

@@ -59,7 +59,7 @@ def calibrate_weight_tiers(
 
 
 def weight_tier_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How raters, ratings and voting power spread over the tiers, to judge if these still fit."""
+    """How raters, ratings and voting power spread over the tiers, to see if these still fit."""
     return tier_occupancy(load_weighting(spark, data_dir).profiles(), DEFAULT_TIERS)
 
 

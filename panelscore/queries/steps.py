@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT_METHOD
+from panelscore.functions.columns import all_present
 from panelscore.jobs.leaderboard import publish_leaderboard, publish_rater_report
 from panelscore.operators import cleaning, extremes, profiles, rescaling, scoring, standings
 from panelscore.plans.joins import lookup
@@ -28,13 +29,21 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each of the three inputs has once its columns are bound."""
+    """How many rows each of the three inputs has, and how many fill all its declared columns."""
+
+    def counts(name: str, rows: DataFrame, declared: schemas.Columns) -> DataFrame:
+        return rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("num_rows"),
+            F.count_if(all_present(declared)).alias("filled_rows"),
+        )
+
     bound = inputs.read_inputs(spark, *(table_path(data_dir, name) for name in INPUT_TABLES))
-    ratings, raters, subjects = (
-        getattr(bound, name).agg(F.lit(name).alias("table_name"), F.count("*").alias("num_rows"))
-        for name in INPUT_TABLES
+    return (
+        counts("ratings", bound.ratings, schemas.RATINGS)
+        .unionByName(counts("raters", bound.raters, schemas.RATERS))
+        .unionByName(counts("subjects", bound.subjects, schemas.SUBJECTS))
     )
-    return ratings.unionByName(raters).unionByName(subjects)
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:

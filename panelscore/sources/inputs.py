@@ -45,7 +45,8 @@ class ReadOptions:
     """How to read the inputs.
 
     Attributes:
-        headers: the inputs' own names for declared columns, such as ``{"rater_id": "email"}``.
+        headers: the user's own names for columns, such as ``{"rater_id": "email"}``. The main job
+            writes its CSV files with the same names.
         roster_null_tokens: the texts that mean null in a CSV roster, besides a bare empty field.
         raw_uploads: the score files come straight from their senders. One with a bad header is then
             quarantined and does not stop the run, and no ``seq`` column overrides their order.
@@ -165,7 +166,7 @@ def _read_ratings(
     with _reading(spark, path, may_be_empty=options.raw_uploads) as is_parquet:
         if is_parquet:
             return _bind(_read_parquet(spark, path), schemas.RATINGS, options, path), None
-        uploads = read_score_files(spark, path, options.headers)
+        uploads = read_score_files(spark, path, options.headers).stored()
     if not options.raw_uploads and (refused := uploads.files.where(~F.col("header_ok")).first()):
         raise InputError(
             f"{refused.file_name} in {path} must name {', '.join(schemas.RATINGS)} once each, "

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +34,13 @@ def constant_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -
 
 @dataclass(frozen=True)
 class Output:
-    """A folder with one named sub-folder per result. Writing a result replaces only that one."""
+    """A folder with one named sub-folder per result. Writing a result replaces only that one.
+
+    ``headers`` gives other names for columns in CSV files.
+    """
 
     folder: str
+    headers: Mapping[str, str] | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None) -> Output:
@@ -71,7 +75,8 @@ class Output:
             if isinstance(field.dataType, nested)
         }
         flat = (rows.orderBy(*order) if order else rows).withColumns(as_json)
-        flat.write.mode("overwrite").options(**CSV_DIALECT).csv(self.path(name))
+        renamed = flat.withColumnsRenamed(dict(self.headers or {}))
+        renamed.write.mode("overwrite").options(**CSV_DIALECT).csv(self.path(name))
 
     def publish_csv(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Compute rows once, ``write_csv`` them, and give them back with their types."""

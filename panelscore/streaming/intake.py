@@ -69,11 +69,11 @@ class RatingValidation(StreamJob):
             self.quarantine.read(batch_id), allowMissingColumns=True
         )
         new = first_deliveries(batch, earlier, "seq")
-        judged = checkpoint(self.rosters.judge(new, skewed_like=batch))
+        vetted = checkpoint(self.rosters.vet(new, skewed_like=batch))
         side_by_side(
             self.spark,
-            lambda: self.passed.append(batch_id, accepted(judged)),
-            lambda: self.quarantine.append(batch_id, rejected(judged)),
+            lambda: self.passed.append(batch_id, accepted(vetted)),
+            lambda: self.quarantine.append(batch_id, rejected(vetted)),
         )
 
     def result(self) -> DataFrame:

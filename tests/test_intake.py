@@ -68,7 +68,7 @@ def test_rows_keep_their_numbers_across_pieces_and_splits(spark, odd, tmp_path):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "22")
     lay_out_score_files(read_table(session, odd.folder, "rating_file_lines"), folder)
-    assert len(list(tmp_path.glob("uploads/upload=plain.csv/part-*"))) > 5
+    assert len(list(tmp_path.glob("uploads/upload=plain.csv.pieces/part-*"))) > 5
     typed = read_score_files(session, folder).typed_rows()
     assert_same_table(typed, odd.stated("csv_ratings_ingest"))
 

@@ -218,7 +218,8 @@ def test_the_command_line_passes_its_options_on(spark, tmp_path, capsys):
     assert main(["score", *paths, *options, "--tiers", str(tmp_path / "tiers")]) == 0
     assert "mean_weighted" in capsys.readouterr().out
     report = csv_records(tmp_path / "out" / "rater_report")
-    assert [line["weight"] for line in report] == ["0.25", "0.25", "1.0"]
+    weights = [(line["email"], line["weight"]) for line in report]
+    assert weights == [("a", "0.25"), ("b", "0.25"), ("b", "1.0")]
     assert csv_records(tmp_path / "out" / "leaderboard")[0]["weighted_score"] == "3.0"
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.functions.text import folded_address
-from panelscore.plans.joins import lookup
+from panelscore.plans.joins import join_many, lookup
 from panelscore.plans.materialize import checkpoint, store
 
 # An address is cut into at most this many segments, which keeps the work linear in its length.
@@ -49,7 +49,7 @@ def _closest(typed: DataFrame, listed: DataFrame) -> DataFrame:
     targets = _with_blankings(listed.withColumn("length", F.length("listed_as")), "listed_as")
     distance = F.levenshtein("folded", "listed_as", threshold=1).alias("distance")
     return (
-        lookup(targets, probes, "blanking")
+        join_many(targets, probes, ["blanking"])
         .select("folded", *listed.columns, distance)
         .where(F.col("distance") >= 0)
         .distinct()

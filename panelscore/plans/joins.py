@@ -106,6 +106,16 @@ def join_unique(
     return rows.join(side, _listed(on), how)
 
 
+def join_many(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner ``lookup`` in a table that may have hot keys of its own."""
+    measured = measure(table)
+    if measured.fits_broadcast() or not (hot := find_hot_keys(measured.rows, on)):
+        return lookup(rows, measured, on)
+    blocks = measured.rows.withColumn("_block", hot.one_shard())
+    copies = rows.withColumn("_block", hot.every_shard())
+    return lookup(copies, blocks, [*on, "_block"]).drop("_block")
+
+
 def unmatched(groups: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """Keep the rows of an aggregate whose key does not occur in ``known``; null never does.
 

@@ -54,10 +54,11 @@ def absolute_path(spark: SparkSession, path: str) -> str:
 def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
     """The start of a file, or of the first data file under a folder; nothing if there is none."""
     system, location = locate(spark, path)
-    files = system.listFiles(location, True)
+    root, files = absolute_path(spark, path), system.listFiles(location, True)
     while files.hasNext():
         file = files.next()
-        if file.getLen() and not _is_hidden(file.getPath().getName()):
+        names = file.getPath().toUri().getPath().removeprefix(root).split("/")
+        if file.getLen() and not any(map(_is_hidden, names)):
             with closing(system.open(file.getPath())) as stream:
                 return bytes(stream.readNBytes(count))
     return b""

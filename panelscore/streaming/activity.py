@@ -9,7 +9,7 @@ from panelscore.functions.clock import DAY, SECOND, period_number, utc_hour, who
 from panelscore.functions.numbers import real
 from panelscore.operators import behaviour
 from panelscore.operators.cleaning import drop_incomplete, subject_roster
-from panelscore.plans.joins import lookup, measure
+from panelscore.plans.joins import join_many, lookup, measure
 from panelscore.plans.materialize import checkpoint
 from panelscore.plans.parallel import side_by_side
 from panelscore.sources.batch_log import BatchLog
@@ -190,7 +190,7 @@ class RatingsAfterDiscussion(StreamJob):
         timed = ratings.withColumn("period", period_number("submitted_at", self.horizon))
         elapsed = F.unix_micros("submitted_at") - F.unix_micros("discussed_at")
         return (
-            lookup(timed, reach, ["subject_id", "period"])
+            join_many(timed, reach, ["subject_id", "period"])
             .where(elapsed.between(1, self.horizon))
             .withColumnRenamed("seq", "rating_seq")
             .withColumn("seconds_after", whole_periods(elapsed, SECOND))

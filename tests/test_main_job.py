@@ -201,7 +201,9 @@ def test_a_table_is_bound_by_name_and_ordered_by_position(spark, tmp_path):
         "subject_id": ["1", "1", "1", "1"],
         "rater_id": ["a", "a", "a", "a"],
     }
-    pq.write_table(pa.table(columns), tmp_path / "table")
+    (tmp_path / "table" / "_log").mkdir(parents=True)
+    (tmp_path / "table" / "_log" / "0").write_text("not data")
+    pq.write_table(pa.table(columns), tmp_path / "table" / "rows")
     _, *others = write_inputs(tmp_path)
     options = ReadOptions(headers={"score": "points"})
     published = run_leaderboard(spark, str(tmp_path / "table"), *others, options=options)

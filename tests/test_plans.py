@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from panelscore.plans import materialize
 from panelscore.plans.components import connected_components
-from panelscore.plans.joins import BROADCAST_SETTING, RepeatedLookup, lookup, measure, unmatched
+from panelscore.plans.joins import (
+    BROADCAST_SETTING,
+    RepeatedLookup,
+    join_many,
+    lookup,
+    measure,
+    unmatched,
+)
 from panelscore.plans.parallel import side_by_side
 from panelscore.plans.ranking import Order, with_standings
 from panelscore.plans.sequences import runs, with_running_max
@@ -71,6 +78,13 @@ def test_a_repeated_lookup_shuffles_only_the_table(wide, skewed, capsys):
     assert "Exchange" not in above_the_cached_rows and "Sort [" not in above_the_cached_rows
 
 
+def test_a_key_that_is_hot_in_the_table_is_split_too(wide, skewed):
+    rows = wide.range(2_000).selectExpr("id % 1000 AS key", "id AS own")
+    joined = materialize.checkpoint(join_many(rows, skewed, ["key"]))
+    assert_same_table(joined, rows.join(skewed, "key"))
+    assert_spread(joined)
+
+
 @pytest.mark.parametrize(("width", "join"), [(10, "BroadcastHashJoin"), (2_000, "SortMergeJoin")])
 def test_a_table_is_broadcast_only_if_its_bytes_fit(spark, capsys, width, join):
     session = spark.newSession()

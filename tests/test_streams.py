@@ -1,11 +1,13 @@
 """The streaming jobs under stops, late rows and redeliveries."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 
 from panelscore.queries.loading import load_prior_weighting, load_rosters
+from panelscore.queries.streams import stream_hourly_score_mix
 from panelscore.sources import schemas
 from panelscore.sources.inputs import read_table, table_path
 from panelscore.sources.sinks import Output
@@ -13,7 +15,7 @@ from panelscore.streaming.activity import HourlyScoreMix, RaterSittings, Ratings
 from panelscore.streaming.feeds import follow_folder
 from panelscore.streaming.intake import FormIntake, LatestRatings, RatingValidation
 from panelscore.streaming.scoring import LiveLeaderboard, RaterDeviation
-from tests.compare import assert_rows, assert_same_table, tuples
+from tests.compare import assert_rows, assert_same_table, stated, tuples
 from tests.failures import stopping_at
 from tests.seasons import at, write_season
 
@@ -45,6 +47,7 @@ def run_with_a_stop(spark, data_dir, folder, start_job, logs):
     """Stop a job after a batch's writes but before Spark notes it, and let a new job take over.
 
     Half of each log comes before the stop. An empty file, the rest and some copies come after it.
+    Gives the results at the stop and at the end.
     """
     tables = {log: pq.read_table(table_path(data_dir, log)) for log in logs}
     for log, rows in tables.items():
@@ -54,10 +57,11 @@ def run_with_a_stop(spark, data_dir, folder, start_job, logs):
     job = start_job()
     with stopping_at(job, "apply", lambda _, batch_id: batch_id == 1, afterwards=True):
         job.catch_up(*streams)
+    at_the_stop = job.result().toArrow()
     for log, rows in tables.items():
         deliver(rows[:0], folder / log)
         deliver(rows[len(rows) // 3 :], folder / log)
-    return start_job().catch_up(*streams)
+    return at_the_stop, start_job().catch_up(*streams)
 
 
 @pytest.fixture(scope="module")
@@ -78,9 +82,28 @@ def stopped_runs(spark, odd, tmp_path_factory):
         yield {name: pool.submit(run, tmp_path_factory.mktemp(name), *JOBS[name]) for name in JOBS}
 
 
+@pytest.fixture(scope="module")
+def first_half(odd, tmp_path_factory):
+    folder = str(shutil.copytree(odd.folder, tmp_path_factory.mktemp("half") / "season"))
+    for log in schemas.LOGS:
+        rows = pq.read_table(table_path(odd.folder, log))
+        pq.write_table(rows[: len(rows) // 2], table_path(folder, log))
+    return folder
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_a_stop_loses_and_repeats_nothing(stopped_runs, odd, name):
-    assert_same_table(stopped_runs[name].result(), odd.stated(name))
+def test_a_stop_loses_and_repeats_nothing(stopped_runs, odd, first_half, name):
+    at_the_stop, at_the_end = stopped_runs[name].result()
+    assert_same_table(at_the_stop, stated(name, first_half))
+    assert_same_table(at_the_end, odd.stated(name))
+
+
+def test_a_finished_replay_adds_nothing_when_run_again(odd):
+    name = "stream_hourly_score_mix"
+    files = set(odd.output(name).rglob("*.parquet"))
+    again = stream_hourly_score_mix(odd.spark, odd.folder, str(odd.output(name)))
+    assert_same_table(again, odd.result(name))
+    assert set(odd.output(name).rglob("*.parquet")) == files
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -27,6 +27,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except InputError as failure:
         if isinstance(failure, GateFailure):
             failure.report.show()
+            for check, culprits in failure.culprits.items():
+                print(f"{check}:")
+                culprits.show(truncate=60)
         print(f"panelscore: {failure}", file=sys.stderr)
         return 1
     return 0

@@ -10,8 +10,14 @@ class InputError(ValueError):
 
 
 class GateFailure(InputError):
-    """A strict run found bad keys. ``report`` holds the outcome of every check."""
+    """A strict run found bad keys.
 
-    def __init__(self, message: str, report: DataFrame) -> None:
+    Attributes:
+        report: the outcome of every check.
+        culprits: for each failed check, the keys or lines to fix.
+    """
+
+    def __init__(self, message: str, report: DataFrame, culprits: dict[str, DataFrame]) -> None:
         super().__init__(message)
         self.report = report
+        self.culprits = culprits

@@ -165,9 +165,10 @@ def test_a_strict_run_publishes_good_inputs_and_keeps_them_from_bad_ones(spark,
         return {path: path.stat().st_mtime_ns for path in (tmp_path / "out").rglob("*")}
 
     before = files()
-    with pytest.raises(GateFailure, match="1 unknown_rater, 1 unparsed lines") as failure:
+    with pytest.raises(GateFailure, match="1 unknown_rater, 1 unparsed_line") as failure:
         run_leaderboard(spark, *write_inputs(tmp_path, f"{RATINGS}\n,A,1\nx,a,1"), strict=True)
     assert ("unknown_rater", 1, False, False) in tuples(failure.value.report)
+    assert tuples(failure.value.culprits["unknown_rater"], "rater_id") == [("A",)]
     assert files() == before
 
 
@@ -230,6 +231,14 @@ def test_the_command_line_reports_a_missing_file(spark, tmp_path, capsys):
     assert "no such file" in capsys.readouterr().err
 
 
+def test_the_command_line_shows_what_fails_a_strict_run(spark, tmp_path, capsys):
+    paths = write_inputs(tmp_path, f"{RATINGS}\n3,a,4711", f"{RATERS}b,Bea\nnameless,\n")
+    assert main(["score", *paths, "--strict"]) == 1
+    shown = capsys.readouterr().out
+    assert all(text in shown for text in ("4711", "nameless", "repeated_rater:"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_the_command_line_runs_and_lists_queries(spark, odd, tmp_path, capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)

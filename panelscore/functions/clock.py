@@ -29,6 +29,12 @@ def day_number(day: date) -> int:
     return (day - date(1970, 1, 1)).days
 
 
+def from_utc_clock(reading: Column) -> Column:
+    """The instant at which a UTC clock shows a timestamp that has no time zone."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, reading))
+
+
 def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelscore.errors import InputError
+from panelscore.functions.clock import from_utc_clock
 from panelscore.functions.columns import named
 from panelscore.functions.text import NULL_TOKENS, csv_fields, unless_null_token, whole_number
 from panelscore.plans.parallel import for_each, side_by_side
@@ -65,12 +66,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a season's folder, exactly as stored."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One table of a season's folder. Times without a time zone are taken to be UTC."""
+    rows = spark.read.parquet(filesystem.literal(table_path(data_dir, name)))
+    zoneless = [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]
+    return rows.withColumns({column: from_utc_clock(named(column)) for column in zoneless})
 
 
 def read_season(spark: SparkSession, data_dir: str) -> Inputs:
-    """The ratings and rosters of a season's folder, exactly as stored."""
+    """The ratings and rosters of a season's folder, unchecked."""
     return Inputs(*for_each(spark, partial(read_table, spark, data_dir), INPUT_TABLES))
 
 

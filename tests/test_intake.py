@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -34,6 +35,13 @@ def test_the_declared_columns_are_enforced(spark):
         require_schema(blank, schemas.RATINGS).collect()
 
 
+def test_times_without_a_zone_are_read_as_utc(cluster, odd, tmp_path):
+    times = pq.read_table(table_path(odd.folder, "ratings"), columns=["submitted_at"])
+    zoneless = times.cast(pa.schema({"submitted_at": pa.timestamp("us")}))
+    pq.write_table(zoneless, table_path(str(tmp_path), "ratings"))
+    assert_same_table(read_table(cluster, str(tmp_path), "ratings"), times)
+
+
 def test_a_missing_or_mistyped_column_is_reported(spark):
     rows = constant_table(spark, [("1", " "), (None, "")], "subject_id string, rater_id string")
     report = schema_check(Inputs(rows, rows, rows)).where("table_name = 'ratings'")

@@ -56,6 +56,7 @@ class KeyedTable:
         self.key = key
         self.combine = combine or {}
         self.fold = fold
+        self._markers = f"{path}/_finished"
         self._stored_schema = f"{schema}, _version bigint, _deleted boolean"
 
     def read(
@@ -102,12 +103,13 @@ class KeyedTable:
         return max((part.last + 1 for part in self._parts()), default=0)
 
     def expired_paths(self) -> list[str]:
-        """Folders that neither a reader nor a replay needs any more, for a retention job."""
+        """What neither a reader nor a replay needs any more, for a retention job to remove."""
         needed = {*self._live_parts(), *self._live_parts(before=self.next_version() - 1)}
-        return [f"{self.path}/{part.name}" for part in self._parts() if part not in needed]
+        expired = [part.name for part in self._parts() if part not in needed]
+        return [f"{folder}/{name}" for folder in (self.path, self._markers) for name in expired]
 
     def _parts(self) -> list[_Part]:
-        names = filesystem.names_in(self.spark, f"{self.path}/_finished")
+        names = filesystem.names_in(self.spark, self._markers)
         return [_Part(*map(int, name.split("-"))) for name in names]
 
     def _live_parts(self, before: float = math.inf) -> list[_Part]:
@@ -132,4 +134,4 @@ class KeyedTable:
 
     def _publish(self, part: _Part, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/{part.name}")
-        filesystem.create_file(self.spark, f"{self.path}/_finished/{part.name}")
+        filesystem.create_file(self.spark, f"{self._markers}/{part.name}")

@@ -1,6 +1,7 @@
 """Tables that are kept up to date, and what becomes of them when a job stops."""
 
 import json
+import shutil
 from datetime import date
 
 import pytest
@@ -33,9 +34,10 @@ from tests.failures import stopping_at
 
 def test_a_keyed_table_takes_upserts_and_deletes_and_folds_them(spark, tmp_path):
     def rows(**values):
-        return constant_table(spark, list(values.items()), "key string, value int")
+        return constant_table(spark, list(values.items()), schema)
 
-    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], fold=2)
+    schema = "key string, value int"
+    table = KeyedTable(spark, str(tmp_path / "table"), schema, ["key"], fold=2)
     assert_rows(table.read(), [])
     table.upsert(0, rows(a=1, b=1))
     table.upsert(1, rows(a=None, c=2), deletes=rows(b=1))
@@ -47,9 +49,18 @@ def test_a_keyed_table_takes_upserts_and_deletes_and_folds_them(spark, tmp_path)
     table.upsert(5, rows(), deletes=rows(c=2))
     assert_rows(table.read(), [("a", None), ("b", 4)])
     assert_rows(table.read(before=4, matching=rows(b=0, z=0).select("key")), [("b", 3)])
-    expired = table.expired_paths()
-    assert len(expired) == 3
-    assert not any(path in file for path in expired for file in table.read(before=5).inputFiles())
+
+    expired = set(table.expired_paths())
+    assert len(expired) == 6
+    pruned = shutil.copytree(
+        table.path,
+        tmp_path / "pruned",
+        ignore=lambda folder, names: [name for name in names if f"{folder}/{name}" in expired],
+    )
+    table = KeyedTable(spark, str(pruned), schema, ["key"], fold=2)
+    assert_rows(table.read(), [("a", None), ("b", 4)])
+    assert_rows(table.read(before=5), [("a", None), ("b", 4), ("c", 2)])
+    assert not table.expired_paths()
 
 
 def test_combined_columns_survive_folding(spark, tmp_path):

@@ -8,6 +8,7 @@ which is where every weight and roster comes from.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, Literal, get_args
@@ -75,6 +76,11 @@ def measure(table: DataFrame | Measured) -> Measured:
     return table if isinstance(table, Measured) else measure_with(table)[0]
 
 
+def unbounded(stored: DataFrame) -> Measured:
+    """Pass off a stored table as too large to broadcast, where measuring it would not pay."""
+    return Measured(stored, sys.maxsize)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame | Measured,

@@ -52,7 +52,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_measuring(
+    rows: DataFrame, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint rows, and evaluate aggregates over them in the same pass.
 
     The aggregates run in the final stage, where Spark counts a repeated task only once.

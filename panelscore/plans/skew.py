@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 MIN_HOT_ROWS_SETTING = "spark.panelscore.minHotRows"
 _MIN_HOT_ROWS = 2_000
+# Parts of a row, such as blocks of a text, are taken to weigh as much as this many plain rows.
+_ROWS_PER_PART = 10
 
 # Work is cut finer than the partitions, so that hashing the pieces fills partitions evenly.
 _PIECES_PER_PARTITION = 8
@@ -82,6 +84,27 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     return HotKeys(tuple(columns), tuple(hot), math.ceil(max(hot.values(), default=1) / fair_size))
 
 
+def find_hot_parts(
+    rows: DataFrame, split: Callable[[DataFrame], DataFrame], columns: Sequence[str]
+) -> HotKeys:
+    """Find the hot keys of ``split(rows)``, where splitting all the rows would be costly."""
+    spark = rows.sparkSession
+    row_count, pieces = rows.count(), piece_count(spark)
+    share = min(_PROBE_ROWS_PER_PIECE * pieces / max(row_count, 1), 1.0)
+    least_size = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS))) / _ROWS_PER_PART
+    fair_size = max(row_count / pieces, least_size, 1)
+    # A key that is not among the most frequent ones cannot fill a piece.
+    hot = dict(
+        split(rows.sample(share, seed=0))
+        .groupBy(F.xxhash64(*columns).alias("hash"))
+        .agg((F.count("*") / share).alias("size"))
+        .where(F.col("size") > fair_size)
+        .orderBy(F.desc("size"), "hash")
+        .take(pieces)
+    )
+    return HotKeys(tuple(columns), tuple(hot), math.ceil(max(hot.values(), default=1) / fair_size))
+
+
 @dataclass(frozen=True)
 class Cuts:
     """Ascending values that divide a numeric column into parts of about equal size."""

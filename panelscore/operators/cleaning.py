@@ -16,9 +16,13 @@ from panelscore.plans.joins import lookup, measure
 from panelscore.plans.latest import latest
 from panelscore.plans.materialize import store
 from panelscore.plans.parallel import side_by_side
+from panelscore.plans.skew import Probe
 from panelscore.sources import schemas
 from panelscore.sources.schemas import PAIR
 
+# A log may have columns of its own under the two names that vetting adds.
+_SUBMITTED = {"cohort": "submitted_cohort", "reason": "submitted_reason"}
+
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:
     """Drop the rows with a null in any column, declared or not."""
@@ -80,6 +84,13 @@ def final_verdicts(discussions: DataFrame) -> DataFrame:
     return latest(valid, ["subject_id"]).select("subject_id", "discussion_score")
 
 
+def probe_keys(ratings: DataFrame | Probe) -> Probe:
+    """One probe for all joins of some ratings by rater, by subject or by both."""
+    if isinstance(ratings, Probe):
+        return ratings
+    return Probe(ratings, ["rater_id"], ["subject_id"], PAIR)
+
+
 class Rosters:
     """Both rosters with one row per key, ready to check any number of batches of ratings.
 
@@ -102,9 +113,9 @@ class Rosters:
             lambda: measure(kept("subject", self.subjects, schemas.SUBJECTS)),
         )
 
-    def vet(self, ratings: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+    def vet(self, ratings: DataFrame, skewed_like: DataFrame | Probe | None = None) -> DataFrame:
         """Add each rating's ``cohort``, and the first ``reason`` to reject it or else null."""
-        skewed_like = ratings if skewed_like is None else skewed_like
+        skewed_like = probe_keys(ratings if skewed_like is None else skewed_like)
         cohorts = self.subject_names.selected("subject_id", "cohort")
         listed = self.rater_names.selected("rater_id", F.lit(True).alias("_listed"))
         flagged = ratings.withColumn("_complete", all_present(ratings.columns)).drop("cohort")
@@ -117,9 +128,9 @@ class Rosters:
         )
         return joined.withColumn("reason", reason).drop("_complete", "_listed")
 
-    def accept(self, ratings: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+    def accept(self, ratings: DataFrame, skewed_like: DataFrame | Probe | None = None) -> DataFrame:
         """Of complete ratings, those whose rater and subject are listed, with their ``cohort``."""
-        skewed_like = ratings if skewed_like is None else skewed_like
+        skewed_like = probe_keys(ratings if skewed_like is None else skewed_like)
         cohorts = self.subject_names.without("subject_name")
         listed = self.rater_names.without("rater_name")
         # The rater's join comes last: if it shuffles, counts per rater then combine within tasks.
@@ -144,20 +155,24 @@ class Screening:
 
     Attributes:
         vetted: the stored clean ratings, each with its ``cohort`` or the ``reason`` to reject it.
+        probe: the hot keys of the log.
+        mistyped: rows that were set aside on reading, as in ``Inputs``.
     """
 
     raw_ratings: DataFrame
     vetted: DataFrame
+    probe: Probe
+    mistyped: DataFrame | None = None
 
     @classmethod
-    def of(cls, raw_ratings: DataFrame, rosters: Rosters) -> Screening:
-        # A log may have columns of its own under the two names that vetting adds.
-        raw_ratings = raw_ratings.withColumnsRenamed(
-            {"cohort": "submitted_cohort", "reason": "submitted_reason"}
-        )
+    def of(
+        cls, raw_ratings: DataFrame, rosters: Rosters, mistyped: DataFrame | None = None
+    ) -> Screening:
+        raw_ratings = raw_ratings.withColumnsRenamed(_SUBMITTED)
+        probe = probe_keys(raw_ratings)
         clean = clean_ratings(raw_ratings, _resubmitted=F.min("seq") < F.max("seq"))
-        vetted = rosters.vet(require_schema(clean, schemas.RATINGS), skewed_like=raw_ratings)
-        return cls(raw_ratings, store(vetted))
+        vetted = rosters.vet(require_schema(clean, schemas.RATINGS), probe)
+        return cls(raw_ratings, store(vetted), probe, mistyped)
 
     def accepted(self) -> DataFrame:
         return accepted(self.vetted).drop("_resubmitted")
@@ -167,13 +182,19 @@ class Screening:
         raw, own_columns = self.raw_ratings, list(map(named, self.raw_ratings.columns))
         standing = self.vetted.where("_resubmitted").select(*PAIR, F.col("seq").alias("_standing"))
         superseded = (
-            lookup(drop_incomplete(raw), standing, PAIR)
+            lookup(drop_incomplete(raw), standing, PAIR, skewed_like=self.probe)
             .where(F.col("seq") < F.col("_standing"))
             .select(*own_columns, F.lit("superseded").alias("reason"))
         )
         incomplete = raw.where(~all_present(raw.columns)).withColumn("reason", F.lit("incomplete"))
         unlisted = rejected(self.vetted).select(*own_columns, "reason")
-        return incomplete.unionByName(superseded).distinct().unionByName(unlisted)
+        set_aside = incomplete.unionByName(superseded).distinct().unionByName(unlisted)
+        if self.mistyped is None:
+            return set_aside
+        mistyped = self.mistyped.withColumnsRenamed(_SUBMITTED).distinct()
+        return set_aside.unionByName(
+            mistyped.withColumn("reason", F.lit("mistyped")), allowMissingColumns=True
+        )
 
     def counts(self) -> DataFrame:
         """The cleaning audit, and how many clean ratings name an unlisted rater or subject."""

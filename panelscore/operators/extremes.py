@@ -10,19 +10,30 @@ from pyspark.sql import functions as F
 from panelscore.functions.columns import aliased, named
 from panelscore.plans.joins import Measured, join_unique, lookup, measure
 from panelscore.plans.materialize import checkpoint
+from panelscore.plans.skew import Probe
+
+_LOTS = 10**18
 
 
 def _lot(seed: int, side: str) -> Column:
     """A rating's ticket in a fair draw, the same in every run with this seed."""
-    return F.xxhash64(F.lit(seed), F.lit(side), "subject_id", "rater_id")
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit(side), "subject_id", "rater_id"), _LOTS)
 
 
 def extreme_columns(seed: int, label: str = "rater_name") -> list[Column]:
-    """Aggregate a subject's ratings to its extremes, each with one drawn rater's ``label``."""
+    """Aggregate a subject's ratings to its extremes, each with one drawn rater's ``label``.
+
+    Score and lot make one number. With a numeric label the aggregate therefore has a fixed width,
+    and Spark need not sort the ratings for it.
+    """
+
+    def ticket(side: str) -> Column:
+        return F.col("score").cast("decimal(19)") * _LOTS + _lot(seed, side)
+
     return [
-        F.min_by(label, F.struct("score", _lot(seed, "low"))).alias("lowest_rater"),
+        F.min_by(label, ticket("low")).alias("lowest_rater"),
         F.min("score").alias("lowest_score"),
-        F.max_by(label, F.struct("score", _lot(seed, "high"))).alias("highest_rater"),
+        F.max_by(label, ticket("high")).alias("highest_rater"),
         F.max("score").alias("highest_score"),
     ]
 
@@ -63,13 +74,16 @@ def resolve_rater_names(
     rows: DataFrame,
     rater_names: DataFrame | Measured,
     columns: Sequence[str] = ("lowest_rater", "highest_rater"),
+    key: str = "rater_id",
 ) -> DataFrame:
-    """Replace addresses by names in those of the columns that exist; null for an unlisted one."""
+    """Replace keys by names in those of the columns that exist; null for an unlisted rater."""
     names = measure(rater_names)
+    present = [name for name in columns if name in rows.columns]
+    probe = Probe(rows, *([name] for name in present))
     resolved = rows
-    for name in (name for name in columns if name in rows.columns):
-        keyed = names.selected(F.col("rater_id").alias(name), F.col("rater_name").alias("_name"))
-        resolved = lookup(resolved, keyed, name, "left", skewed_like=rows)
+    for name in present:
+        keyed = names.selected(F.col(key).alias(name), F.col("rater_name").alias("_name"))
+        resolved = lookup(resolved, keyed, name, "left", probe)
         resolved = resolved.withColumn(name, F.col("_name")).drop("_name")
     return resolved.select(*map(named, rows.columns))
 

@@ -6,15 +6,17 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT_METHOD, Method
 from panelscore.operators.cleaning import Rosters
-from panelscore.operators.extremes import extreme_columns
+from panelscore.operators.extremes import extreme_columns, resolve_rater_names
 from panelscore.operators.scoring import subject_scores
 from panelscore.operators.standings import RANK_FIGURES, rank_subjects
 from panelscore.operators.weighting import Weighting
-from panelscore.plans.joins import join_unique, lookup
-from panelscore.plans.materialize import store
+from panelscore.plans.joins import join_unique, lookup, measure
+from panelscore.plans.materialize import checkpoint, store
+from panelscore.plans.skew import Probe
 from panelscore.sources.inputs import Inputs
 from panelscore.sources.schemas import SUBJECT
 
@@ -40,14 +42,20 @@ class Panel:
 
     Attributes:
         ratings: a stored table of ``rater_id``, ``subject_id``, ``cohort`` and ``score``.
+        probe: the hot raters, if they have been looked for already.
     """
 
     def __init__(
-        self, ratings: DataFrame, rosters: Rosters, method: Method = DEFAULT_METHOD
+        self,
+        ratings: DataFrame,
+        rosters: Rosters,
+        method: Method = DEFAULT_METHOD,
+        probe: Probe | None = None,
     ) -> None:
         self.ratings = ratings.select(*_RATING_COLUMNS)
         self.rosters = rosters
         self.method = method
+        self.probe = probe
 
     @classmethod
     def of(cls, inputs: Inputs, method: Method = DEFAULT_METHOD) -> Panel:
@@ -74,8 +82,13 @@ class Panel:
 
     def leaderboard(self) -> DataFrame:
         """Per rated subject: its scores, its extremes with their raters, ranks and percentiles."""
-        # Names travel with the weights, which spares two skewed joins after the aggregation.
+        # Raters go through the aggregation as numbers, and only the drawn ones get their names.
         named_weights = join_unique(self.weighting.weights(), self.rosters.rater_names, "rater_id")
-        weighted = lookup(self.ratings, named_weights, self.method.weight_key)
-        ranked = rank_subjects(subject_scores(weighted, also=extreme_columns(self.method.seed)))
+        raters = measure(named_weights.withColumn("rater", F.monotonically_increasing_id()))
+        key = self.method.weight_key
+        probe = None if "cohort" in key else self.probe
+        weighted = lookup(self.ratings, raters.without("rater_name"), key, skewed_like=probe)
+        scores = subject_scores(weighted, also=extreme_columns(self.method.seed, "rater"))
+        scores = scores if raters.fits_broadcast() else checkpoint(scores)
+        ranked = rank_subjects(resolve_rater_names(scores, raters, key="rater"))
         return self.with_subject_names(ranked).select(*LEADERBOARD_COLUMNS)

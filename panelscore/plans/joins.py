@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from panelscore.functions.columns import named
 from panelscore.plans.materialize import checkpoint_measuring
-from panelscore.plans.skew import HotKeys, find_hot_keys, shuffle_partitions
+from panelscore.plans.skew import HotKeys, Probe, find_hot_keys, shuffle_partitions
 
 JoinKind = Literal["inner", "left", "semi", "anti"]
 
@@ -86,13 +86,13 @@ def lookup(
     table: DataFrame | Measured,
     on: str | Sequence[str],
     how: JoinKind = "inner",
-    skewed_like: DataFrame | None = None,
+    skewed_like: DataFrame | Probe | None = None,
 ) -> DataFrame:
     """Give the result of ``rows.join(table, on, how)`` without overloading any task.
 
     Args:
         skewed_like: where to look for hot keys. Pass a stored table with much the same keys if
-            ``rows`` is costly to compute again.
+            ``rows`` is costly to compute again, or a probe that several lookups share.
     """
     if how not in get_args(JoinKind):
         raise ValueError(f"a lookup cannot be a {how} join")

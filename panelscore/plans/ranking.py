@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelscore.plans.joins import Measured, lookup, measure
 from panelscore.plans.materialize import checkpoint_measuring
-from panelscore.plans.skew import find_cuts, salt
+from panelscore.plans.skew import Probe, find_cuts, salt
 
 _CELL_COUNTS = ("_in_cell", "_above_cell", "_in_group")
 
@@ -42,6 +42,7 @@ def with_standings(rows: DataFrame, **orders: Order) -> DataFrame:
     for cuts in find_cuts(celled, values, found["row_count"]):
         celled = cuts.with_cell(celled, _cell_of(cuts.column))
     cell_totals = measure(_cell_totals(celled, orders))
+    probe = Probe(celled, *([*order.within, _cell_of(order.value)] for order in orders.values()))
 
     ranked = celled
     for value in values:
@@ -50,7 +51,7 @@ def with_standings(rows: DataFrame, **orders: Order) -> DataFrame:
         # Coarser groups go first: their partitioning also serves the finer ones.
         for name, order in sorted(orders.items(), key=lambda item: len(item[1].within)):
             if order.value == value:
-                ranked = _with_standing(ranked, name, order, cell_totals, skewed_like=celled)
+                ranked = _with_standing(ranked, name, order, cell_totals, probe)
     return ranked.select(*rows.columns, *orders)
 
 
@@ -89,7 +90,7 @@ def _cell_totals(celled: DataFrame, orders: dict[str, Order]) -> DataFrame:
 
 
 def _with_standing(
-    rows: DataFrame, name: str, order: Order, cell_totals: Measured, skewed_like: DataFrame
+    rows: DataFrame, name: str, order: Order, cell_totals: Measured, probe: Probe
 ) -> DataFrame:
     cell, all_tie = _cell_of(order.value), _all_tie(order.value)
     own_totals = cell_totals.filtered(F.col("_order") == name).selected(
@@ -106,5 +107,5 @@ def _with_standing(
         size.alias("size"),
         (position / size).alias("percentile"),
     )
-    joined = lookup(rows, own_totals, [*order.within, cell], "left", skewed_like)
+    joined = lookup(rows, own_totals, [*order.within, cell], "left", probe)
     return joined.select(*rows.columns, standing.alias(name))

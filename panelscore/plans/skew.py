@@ -6,6 +6,7 @@ Both are read off a probe of fixed size. A poor probe costs time, but never chan
 from __future__ import annotations
 
 import math
+import threading
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -72,18 +73,49 @@ class HotKeys:
         return F.explode(F.sequence(F.lit(0), last))
 
 
-def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """Find the keys with more rows than one piece should have. ``rows`` is scanned twice."""
-    spark = rows.sparkSession
-    row_count = rows.count()
-    probe = _probe(rows.select(F.xxhash64(*columns)), row_count)
-    least_size = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
-    fair_size = max(row_count / piece_count(spark), least_size, 1)
-    sizes = {key: hits * row_count / len(probe) for (key,), hits in Counter(probe).items()}
-    hot = {key: size for key, size in sizes.items() if size > fair_size}
+class Probe:
+    """The hot keys of one table under several sets of key columns.
+
+    The table is scanned twice, when hot keys are first asked for, and not at all if they never are.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]) -> None:
+        self._rows = rows
+        self._keys = [tuple(columns) for columns in keys]
+        self._found: dict[tuple[str, ...], HotKeys] = {}
+        self._lock = threading.Lock()
+
+    def hot_keys(self, columns: Sequence[str]) -> HotKeys:
+        with self._lock:
+            self._found = self._found or self._look()
+        return self._found[tuple(columns)]
+
+    def _look(self) -> dict[tuple[str, ...], HotKeys]:
+        spark, row_count = self._rows.sparkSession, self._rows.count()
+        probe = _probe(self._rows.select(*(F.xxhash64(*key) for key in self._keys)), row_count)
+        fair_size = max(row_count / piece_count(spark), _min_hot_rows(spark), 1)
+        found = {}
+        for place, key in enumerate(self._keys):
+            hits = Counter(row[place] for row in probe)
+            sizes = {value: count * row_count / len(probe) for value, count in hits.items()}
+            found[key] = _hot_among(key, sizes, fair_size)
+        return found
+
+
+def _min_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+
+
+def _hot_among(columns: Sequence[str], sizes: dict[int, float], fair_size: float) -> HotKeys:
+    hot = {value: size for value, size in sizes.items() if size > fair_size}
     return HotKeys(tuple(columns), tuple(hot), math.ceil(max(hot.values(), default=1) / fair_size))
 
 
+def find_hot_keys(rows: DataFrame | Probe, columns: Sequence[str]) -> HotKeys:
+    """Find the keys with more rows than one piece should have."""
+    return (rows if isinstance(rows, Probe) else Probe(rows, columns)).hot_keys(columns)
+
+
 def find_hot_parts(
     rows: DataFrame, split: Callable[[DataFrame], DataFrame], columns: Sequence[str]
 ) -> HotKeys:
@@ -91,10 +123,9 @@ def find_hot_parts(
     spark = rows.sparkSession
     row_count, pieces = rows.count(), piece_count(spark)
     share = min(_PROBE_ROWS_PER_PIECE * pieces / max(row_count, 1), 1.0)
-    least_size = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS))) / _ROWS_PER_PART
-    fair_size = max(row_count / pieces, least_size, 1)
+    fair_size = max(row_count / pieces, _min_hot_rows(spark) / _ROWS_PER_PART, 1)
     # A key that is not among the most frequent ones cannot fill a piece.
-    hot = dict(
+    sizes = dict(
         split(rows.sample(share, seed=0))
         .groupBy(F.xxhash64(*columns).alias("hash"))
         .agg((F.count("*") / share).alias("size"))
@@ -102,7 +133,7 @@ def find_hot_parts(
         .orderBy(F.desc("size"), "hash")
         .take(pieces)
     )
-    return HotKeys(tuple(columns), tuple(hot), math.ceil(max(hot.values(), default=1) / fair_size))
+    return _hot_among(columns, sizes, fair_size)
 
 
 @dataclass(frozen=True)

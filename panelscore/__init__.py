@@ -3,6 +3,7 @@
 from panelscore.config import Centering, Method, Tiers
 from panelscore.errors import GateFailure, InputError
 from panelscore.jobs.leaderboard import run_leaderboard
+from panelscore.jobs.season import close_season
 from panelscore.panel import Panel
 from panelscore.sources.inputs import Inputs, ReadOptions, read_inputs
 
@@ -15,6 +16,7 @@ __all__ = [
     "Panel",
     "ReadOptions",
     "Tiers",
+    "close_season",
     "read_inputs",
     "run_leaderboard",
 ]

@@ -1,20 +1,23 @@
-"""The command line: ``panelscore score``, ``panelscore run`` and ``panelscore list``."""
+"""The command line: ``panelscore score``, ``close``, ``run`` and ``list``."""
 
 from __future__ import annotations
 
 import argparse
 import sys
 from collections.abc import Sequence
+from fractions import Fraction
 from typing import get_args
 
 from pyspark.sql import SparkSession
 
-from panelscore.config import DEFAULT_METHOD, Baseline, Method, Tiers, WeightScope
+from panelscore.config import DEFAULT_METHOD, RATING_SHARE, Baseline, Method, Tiers, WeightScope
 from panelscore.errors import GateFailure, InputError
 from panelscore.jobs.leaderboard import run_leaderboard
+from panelscore.jobs.season import close_season
 from panelscore.operators.tiers import load_tiers
 from panelscore.queries import catalog
 from panelscore.session import build_session, local_session
+from panelscore.sources import filesystem
 from panelscore.sources.inputs import INPUT_TABLES, ReadOptions
 from panelscore.sources.sinks import Output
 
@@ -44,17 +47,38 @@ def _parser() -> argparse.ArgumentParser:
 
     score = commands.add_parser("score", help="publish the leaderboard and the rater report")
     score.set_defaults(command=_score)
+    _add_job_arguments(score)
+
+    close = commands.add_parser("close", help="publish the discussion sheet and final standings")
+    close.set_defaults(command=_close)
+    _add_job_arguments(close)
+    close.add_argument("--discussions", help="the verdicts; without them only the sheet is made")
+    close.add_argument(
+        "--rating-share", type=Fraction, default=RATING_SHARE, help="the ratings' part of the blend"
+    )
+
+    run = commands.add_parser("run", help="run a query on a season's folder")
+    run.set_defaults(command=_run)
+    run.add_argument("query", choices=catalog.QUERIES, metavar="query")
+    run.add_argument("data", help="folder with one <table>.parquet per input")
+    run.add_argument("output", help="folder for the table 'result' and whatever else is written")
+
+    commands.add_parser("list", help="list the queries").set_defaults(command=_list)
+    return parser
+
+
+def _add_job_arguments(job: argparse.ArgumentParser) -> None:
     for name in INPUT_TABLES:
-        score.add_argument(name, help=f"file or folder of the {name}, as Parquet or CSV")
-    score.add_argument("output", help="folder for the results")
-    score.add_argument("--strict", action="store_true", help="stop on any bad key or line")
-    score.add_argument("--baseline", choices=get_args(Baseline), default=DEFAULT_METHOD.baseline)
-    score.add_argument(
+        job.add_argument(name, help=f"file or folder of the {name}, as Parquet or CSV")
+    job.add_argument("output", help="folder for the results")
+    job.add_argument("--strict", action="store_true", help="stop on any bad key or line")
+    job.add_argument("--baseline", choices=get_args(Baseline), default=DEFAULT_METHOD.baseline)
+    job.add_argument(
         "--weight-scope", choices=get_args(WeightScope), default=DEFAULT_METHOD.weight_scope
     )
-    score.add_argument("--tiers", help="Parquet table of cutoff and weight")
-    score.add_argument("--seed", type=int, default=0, help="for drawing among tied raters")
-    score.add_argument(
+    job.add_argument("--tiers", help="Parquet table of cutoff and weight")
+    job.add_argument("--seed", type=int, default=0, help="for drawing among tied raters")
+    job.add_argument(
         "--header",
         nargs=2,
         action="append",
@@ -62,43 +86,46 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("COLUMN", "OWN_NAME"),
         help="your name for an input or output column, such as: rater_id email",
     )
-    score.add_argument(
+    job.add_argument(
         "--raw-uploads", action="store_true", help="set score files with a bad header aside"
     )
 
-    run = commands.add_parser("run", help="run a query on a season's folder")
-    run.set_defaults(command=_run)
-    run.add_argument("query", choices=catalog.QUERIES, metavar="query")
-    run.add_argument("data", help="folder with one <table>.parquet per input")
-    run.add_argument("output", help="folder for the table 'result' and whatever else is written")
-
-    commands.add_parser("list", help="list the queries").set_defaults(command=_list)
-    return parser
-
 
 def _session(options: argparse.Namespace) -> SparkSession:
     return local_session(options.local) if options.local else build_session()
 
 
-def _score(options: argparse.Namespace) -> None:
-    spark = _session(options)
+def _job_settings(spark: SparkSession, options: argparse.Namespace) -> dict:
     tiers = _stored_tiers(spark, options.tiers) if options.tiers else DEFAULT_METHOD.tiers
-    published = run_leaderboard(
+    return {
+        **{f"{name}_path": getattr(options, name) for name in INPUT_TABLES},
+        "output_dir": options.output,
+        "method": Method(tiers, options.baseline, options.weight_scope, options.seed),
+        "strict": options.strict,
+        "options": ReadOptions(headers=dict(options.header), raw_uploads=options.raw_uploads),
+    }
+
+
+def _close(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    sheet, standings = close_season(
         spark,
-        options.ratings,
-        options.raters,
-        options.subjects,
-        options.output,
-        Method(tiers, options.baseline, options.weight_scope, options.seed),
-        options.strict,
-        ReadOptions(headers=dict(options.header), raw_uploads=options.raw_uploads),
+        discussions_path=options.discussions,
+        rating_share=options.rating_share,
+        **_job_settings(spark, options),
     )
+    (sheet if standings is None else standings).show()
+
+
+def _score(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    published = run_leaderboard(spark, **_job_settings(spark, options))
     published.cleaning_counts.show()
     published.score_summary.orderBy("scope", "cohort").show()
 
 
 def _stored_tiers(spark: SparkSession, path: str) -> Tiers:
-    tiers = load_tiers(spark.read.parquet(path))
+    tiers = load_tiers(spark.read.parquet(filesystem.literal(path)))
     if tiers is None:
         raise InputError(f"{path} holds no tiers")
     return tiers

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.operators.cleaning import Rosters, Screening
 from panelscore.operators.forms import form_quarantine, form_ratings
+from panelscore.plans.materialize import checkpoint
 from panelscore.plans.parallel import side_by_side
+from panelscore.sources.csv_files import FORM_EXPORTS
 from panelscore.sources.inputs import Inputs
 from panelscore.sources.schemas import RATINGS
 from panelscore.sources.score_files import read_score_files
@@ -15,7 +17,8 @@ from panelscore.sources.sinks import Output
 
 def accept_ratings(inputs: Inputs, output: Output) -> DataFrame:
     """Write the ratings that count to ``accepted_ratings``, and all others to ``quarantine``."""
-    screening = Screening.of(inputs.ratings, Rosters(inputs.raters, inputs.subjects))
+    rosters = Rosters(inputs.raters, inputs.subjects)
+    screening = Screening.of(inputs.ratings, rosters, inputs.mistyped)
     accepted = screening.accepted().select("seq", *RATINGS, "cohort")
     table, _ = side_by_side(
         accepted.sparkSession,
@@ -36,11 +39,26 @@ def ingest_score_files(spark: SparkSession, folder: str, output: Output) -> Data
     return table
 
 
+def ingest_form_exports(spark: SparkSession, folder: str, output: Output) -> DataFrame:
+    """``ingest_score_files`` for exports of forms, whose quoted ``remark`` may span lines.
+
+    Each row also gets the ``first_line`` of its record, by which to find it in an editor.
+    """
+    exports = read_score_files(spark, folder, dialect=FORM_EXPORTS, also=["remark"]).stored()
+    table, _ = side_by_side(
+        spark,
+        lambda: output.write_table("typed_ratings", exports.typed_rows("first_line", "remark")),
+        lambda: output.write_table("unparsed_lines", exports.quarantine()),
+    )
+    return table
+
+
 def convert_forms(forms: DataFrame, output: Output) -> DataFrame:
     """Write the forms' ratings as score files in ``form_ratings``, and ``form_quarantine``."""
-    ratings, _ = side_by_side(
+    ratings = checkpoint(form_ratings(forms))
+    side_by_side(
         forms.sparkSession,
-        lambda: output.publish_csv("form_ratings", form_ratings(forms)),
+        lambda: output.write_csv("form_ratings", ratings, quote_all=True),
         lambda: output.write_table("form_quarantine", form_quarantine(forms)),
     )
     return ratings

@@ -9,9 +9,14 @@ from panelscore.operators.cleaning import Rosters, clean_ratings
 from panelscore.operators.weighting import Weighting
 from panelscore.panel import Panel
 from panelscore.plans.materialize import fresh_folder, store
-from panelscore.sources.inputs import read_season, read_table
+from panelscore.plans.parallel import for_each
+from panelscore.sources.csv_files import lay_out_files
+from panelscore.sources.inputs import ReadOptions, read_season, read_table
 from panelscore.sources.schemas import RATINGS
-from panelscore.sources.score_files import lay_out_score_files
+from panelscore.sources.sinks import Output
+
+# Exports write null as a bare empty field, so somebody may well be called "NA".
+EXPORTED = ReadOptions(null_tokens=())
 
 
 def load_rosters(spark: SparkSession, data_dir: str) -> Rosters:
@@ -50,5 +55,12 @@ def load_prior_weighting(spark: SparkSession, data_dir: str) -> Weighting:
 def unpack_uploads(spark: SparkSession, data_dir: str) -> str:
     """Restore the uploaded score files from their archive of lines, and give their folder."""
     folder = fresh_folder(spark, "uploads")
-    lay_out_score_files(read_table(spark, data_dir, "rating_file_lines"), folder)
+    lay_out_files(read_table(spark, data_dir, "rating_file_lines"), folder)
     return folder
+
+
+def export_tables(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
+    """Write some of a season's tables as CSV, and give their paths."""
+    export = Output(fresh_folder(spark, "export"))
+    for_each(spark, lambda name: export.write_csv(name, read_table(spark, data_dir, name)), names)
+    return [export.path(name) for name in names]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 from fractions import Fraction
 
@@ -16,10 +17,9 @@ from panelscore.operators import scoring, sensitivity, standings
 from panelscore.operators.cleaning import final_verdicts
 from panelscore.operators.tiers import load_schemes
 from panelscore.panel import LEADERBOARD_COLUMNS
-from panelscore.plans.materialize import fresh_folder
 from panelscore.plans.parallel import side_by_side
-from panelscore.queries.loading import load_panel, unpack_uploads
-from panelscore.sources.inputs import INPUT_TABLES, ReadOptions, read_season, read_table, table_path
+from panelscore.queries.loading import EXPORTED, export_tables, load_panel, unpack_uploads
+from panelscore.sources.inputs import INPUT_TABLES, read_season, read_table, table_path
 from panelscore.sources.schemas import SUBJECT
 from panelscore.sources.sinks import Output
 
@@ -36,16 +36,12 @@ def leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def csv_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main job from files to files, on the uploaded score files and the rosters as CSV."""
-    rosters = Output(fresh_folder(spark, "rosters"))
-    uploads, *_ = side_by_side(
+    uploads, rosters = side_by_side(
         spark,
         lambda: unpack_uploads(spark, data_dir),
-        lambda: rosters.write_csv("raters", read_table(spark, data_dir, "raters")),
-        lambda: rosters.write_csv("subjects", read_table(spark, data_dir, "subjects")),
+        lambda: export_tables(spark, data_dir, "raters", "subjects"),
     )
-    # The copies write null as a bare empty field, so somebody may well be called "NA".
-    options = ReadOptions(roster_null_tokens=(), raw_uploads=True)
-    paths = (uploads, rosters.path("raters"), rosters.path("subjects"))
+    paths, options = (uploads, *rosters), replace(EXPORTED, raw_uploads=True)
     published = run_leaderboard(spark, *paths, Output.at(spark, output_dir).folder, options=options)
     return published.leaderboard.select(*LEADERBOARD_COLUMNS)
 
@@ -86,6 +82,19 @@ def blended_final_score(
     return season.publish_final_standings(panel, discussions, output, rating_share)
 
 
+def csv_season_close(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The discussion sheet and the final standings from files to files, side by side.
+
+    ``close_season`` is the same job on any four paths, with all its options.
+    """
+    paths = export_tables(spark, data_dir, *INPUT_TABLES, "discussions")
+    folder = Output.at(spark, output_dir).folder
+    sheet, final = season.close_season(spark, *paths, folder, options=EXPORTED)
+    return sheet.join(final.drop("cohort"), "subject_id")
+
+
 def recalibrated_leaderboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

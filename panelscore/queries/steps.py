@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,14 @@ from panelscore.jobs.leaderboard import publish_leaderboard, publish_rater_repor
 from panelscore.operators import cleaning, extremes, profiles, rescaling, scoring, standings
 from panelscore.plans.joins import lookup
 from panelscore.plans.latest import latest
-from panelscore.plans.materialize import checkpoint, fresh_folder
-from panelscore.queries.loading import load_accepted, load_panel, load_weighting
+from panelscore.plans.materialize import checkpoint
+from panelscore.queries.loading import (
+    EXPORTED,
+    export_tables,
+    load_accepted,
+    load_panel,
+    load_weighting,
+)
 from panelscore.queries.standings import score_summary
 from panelscore.sources import inputs, schemas
 from panelscore.sources.inputs import INPUT_TABLES, read_csv, read_table, table_path
@@ -21,11 +29,14 @@ from panelscore.sources.sinks import Output
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subject roster after export to CSV and import again, which must change nothing."""
-    export = Output(fresh_folder(spark, "rosters"))
-    export.write_csv("subjects", read_table(spark, data_dir, "subjects"))
-    options = inputs.ReadOptions(roster_null_tokens=())
-    return inputs.read_roster(spark, export.path("subjects"), schemas.SUBJECTS, options)
+    """The ratings and both rosters after export to CSV and import again, which changes nothing."""
+    read = inputs.read_inputs(spark, *export_tables(spark, data_dir, *INPUT_TABLES), EXPORTED)
+    ratings = read.ratings.select(F.col("seq.own_seq").alias("seq"), *schemas.RATINGS)
+    tables = (
+        rows.select(F.lit(name).alias("table_name"), "*")
+        for name, rows in zip(INPUT_TABLES, (ratings, read.raters, read.subjects), strict=True)
+    )
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
 
 
 def load_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

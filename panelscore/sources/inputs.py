@@ -10,18 +10,21 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelscore.errors import InputError
 from panelscore.functions.clock import from_utc_clock
 from panelscore.functions.columns import named
-from panelscore.functions.text import NULL_TOKENS, csv_fields, unless_null_token, whole_number
+from panelscore.functions.text import NULL_TOKENS
+from panelscore.plans.materialize import store
 from panelscore.plans.parallel import for_each, side_by_side
 from panelscore.sources import filesystem, schemas
+from panelscore.sources.csv_files import UPLOADS, CsvFiles, Dialect, list_files
 from panelscore.sources.score_files import read_score_files
 from panelscore.sources.sinks import CSV_DIALECT
+from panelscore.sources.value_types import loosely_typed, misfits, with_declared_types
 
 INPUT_TABLES = ("ratings", "raters", "subjects")
 
@@ -32,13 +35,17 @@ _PARQUET_MAGIC = b"PAR1"
 class Inputs:
     """Raw ratings and rosters. Each has an orderable ``seq``, in which greater means later.
 
-    ``unparsed`` holds the lines of score files that gave no rating, if the ratings came as CSV.
+    Attributes:
+        unparsed: if the ratings came as CSV, the records that gave no rating.
+        mistyped: if they came as a loosely typed table, the rows with a value such as 4.5 or
+            "four", which ``mistyped_values`` lists as sent. These rows are not among the ratings.
     """
 
     ratings: DataFrame
     raters: DataFrame
     subjects: DataFrame
     unparsed: DataFrame | None = None
+    mistyped: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -48,13 +55,14 @@ class ReadOptions:
     Attributes:
         headers: the user's own names for columns, such as ``{"rater_id": "email"}``. The main job
             writes its CSV files with the same names.
-        roster_null_tokens: the texts that mean null in a CSV roster, besides a bare empty field.
-        raw_uploads: the score files come straight from their senders. One with a bad header is then
-            quarantined and does not stop the run, and no ``seq`` column overrides their order.
+        null_tokens: the texts that mean null in CSV unless quoted, besides a bare empty field.
+        raw_uploads: the score files come straight from their senders. They then hold one rating per
+            line, the usual null tokens count even if quoted, no ``seq`` column overrides their
+            order, and a file with a bad header is quarantined and does not stop the run.
     """
 
     headers: Mapping[str, str] = field(default_factory=dict)
-    roster_null_tokens: Sequence[str] = NULL_TOKENS
+    null_tokens: Sequence[str] = NULL_TOKENS
     raw_uploads: bool = False
 
 
@@ -91,38 +99,28 @@ def read_inputs(
     Raises:
         InputError: if a path cannot be read or a declared column is missing.
     """
-    (ratings, unparsed), raters, subjects = side_by_side(
+    (ratings, *set_aside), raters, subjects = side_by_side(
         spark,
         lambda: _read_ratings(spark, ratings_path, options),
-        lambda: read_roster(spark, raters_path, schemas.RATERS, options),
-        lambda: read_roster(spark, subjects_path, schemas.SUBJECTS, options),
+        lambda: read_declared(spark, raters_path, schemas.RATERS, options),
+        lambda: read_declared(spark, subjects_path, schemas.SUBJECTS, options),
     )
-    return Inputs(ratings, raters, subjects, unparsed)
+    return Inputs(ratings, raters, subjects, *set_aside)
 
 
-def read_roster(
+def read_declared(
     spark: SparkSession,
     path: str,
     declared: schemas.Columns,
     options: ReadOptions = DEFAULT_READ_OPTIONS,
 ) -> DataFrame:
-    """Read one roster as ``read_inputs`` does."""
+    """Read one table, such as a roster, as ``read_inputs`` does. Undeclared CSV columns are text."""
     with _reading(spark, path) as is_parquet:
         if is_parquet:
-            return _bind(_read_parquet(spark, path), declared, options, path)
-        texts = _read_roster_texts(spark, path)
-    values = [
-        unless_null_token(named(name), options.roster_null_tokens).alias(name)
-        for name in texts.columns
-    ]
-    if "seq" in texts.columns:
-        return _bind(texts.select(*values), {**declared, "seq": "bigint"}, options, path)
-    place = F.struct(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("counter"),
-    )
-    return _bind(texts.select(place.alias("seq"), *values), declared, options, path)
+            rows = _read_parquet(spark, path, declared, options)
+        else:
+            rows = _read_csv_table(spark, path, declared, options)
+    return with_declared_types(rows, declared)
 
 
 def read_csv(
@@ -137,15 +135,37 @@ def read_csv(
     return reader.csv(filesystem.literal(path), schema, enforceSchema=False, multiLine=True)
 
 
-def _read_roster_texts(spark: SparkSession, path: str) -> DataFrame:
+def _read_csv_table(
+    spark: SparkSession, path: str, declared: schemas.Columns, options: ReadOptions
+) -> DataFrame:
     """Missing trailing fields are null. Surplus ones stop the run, since values have shifted."""
-    header = spark.read.options(**CSV_DIALECT).csv(filesystem.literal(path)).schema
-    with_misfits = T.StructType([*header, T.StructField("_corrupt_record", T.StringType())])
-    texts = read_csv(spark, path, with_misfits, mode="PERMISSIVE")
-    fields = csv_fields(F.btrim("_corrupt_record", F.lit("\r\n")))
-    if overlong := texts.where(F.array_size(fields) > len(header)).first():
-        raise InputError(f"{path} has more fields than its header in {overlong[-1]!r}")
-    return texts.drop("_corrupt_record")
+    csv = CsvFiles.read(spark, path, Dialect(null_tokens=options.null_tokens))
+    files = list_files(spark, path).join(csv.headers, "file_name", "left")
+    layouts = files.groupBy("names").agg(F.min("file_name").alias("file_name")).collect()
+    columns: dict[str, str] = {}
+    for names, file_name in sorted(layouts, key=lambda layout: layout.file_name):
+        bound = _bound_names(names or [], declared, options, f"{file_name} in {path}")
+        columns |= {own: name for own, name in zip(names, bound, strict=True) if own}
+
+    places = [(F.array_position("names", own) - 1).cast("int") for own in columns]
+    about = csv.headers.select("file_name", F.array(*places).alias("at"), F.size("names").alias("width"))
+    fields = F.col("fields")
+    is_faulty = fields.isNull() | (F.size(fields) > F.col("width"))
+    parsed = store(
+        csv.with_fields(about)
+        .where(F.col("row_no") > 0)
+        .select(
+            F.when(is_faulty, F.col("line_text")).alias("faulty"),
+            F.struct("file_name", "row_no").alias("place"),
+            *(F.get(fields, F.col("at")[at]).alias(str(at)) for at in range(len(columns))),
+        )
+    )
+    if faulty := parsed.agg(F.min("faulty")).first()[0]:
+        raise InputError(f"{path} has broken quotes or more fields than its header in {faulty!r}")
+    if "seq" not in columns:
+        return parsed.drop("faulty").toDF("seq", *columns.values())
+    texts = parsed.drop("faulty", "place").toDF(*columns.values())
+    return with_declared_types(texts, {"seq": "bigint"})
 
 
 @contextmanager
@@ -165,42 +185,46 @@ def _reading(spark: SparkSession, path: str, may_be_empty: bool = False) -> Iter
 
 def _read_ratings(
     spark: SparkSession, path: str, options: ReadOptions
-) -> tuple[DataFrame, DataFrame | None]:
+) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+    """The ratings, and what ``Inputs`` calls unparsed and mistyped."""
     with _reading(spark, path, may_be_empty=options.raw_uploads) as is_parquet:
         if is_parquet:
-            return _bind(_read_parquet(spark, path), schemas.RATINGS, options, path), None
-        uploads = read_score_files(spark, path, options.headers).stored()
+            ratings, mistyped = _sort_out(_read_parquet(spark, path, schemas.RATINGS, options))
+            return ratings, None, mistyped
+        dialect = UPLOADS if options.raw_uploads else Dialect(null_tokens=options.null_tokens)
+        uploads = read_score_files(spark, path, options.headers, dialect).stored()
     if not options.raw_uploads and (refused := uploads.files.where(~F.col("header_ok")).first()):
         raise InputError(
             f"{refused.file_name} in {path} must name {', '.join(schemas.RATINGS)} once each, "
             f"but its header is {refused.header!r}"
         )
-    return uploads.ratings(by_own_seq=not options.raw_uploads), uploads.quarantine()
+    return uploads.ratings(by_own_seq=not options.raw_uploads), uploads.quarantine(), None
 
 
-def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.parquet(filesystem.literal(path))
-    if "seq" in rows.columns:
-        return rows
-    return rows.select(F.struct("_metadata.file_path", "_metadata.row_index").alias("seq"), "*")
+def _sort_out(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    if not loosely_typed(rows, schemas.RATINGS):
+        return with_declared_types(rows, schemas.RATINGS), None
+    checked = rows.withColumn("mistyped_values", misfits(rows, schemas.RATINGS))
+    typed, fits = with_declared_types(checked, schemas.RATINGS), F.size("mistyped_values") == 0
+    return typed.where(fits).drop("mistyped_values"), typed.where(~fits)
 
 
-def _bind(rows: DataFrame, declared: schemas.Columns, options: ReadOptions, path: str) -> DataFrame:
-    rows = rows.withColumnsRenamed(
-        {own: name for name, own in options.headers.items() if name in declared}
-    )
-    missing = [name for name in declared if name not in rows.columns]
-    if missing:
-        raise InputError(f"{path} has no column {', '.join(missing)}")
-    kinds = dict(rows.dtypes)
-    return rows.withColumns({name: _as(name, kinds[name], kind) for name, kind in declared.items()})
-
-
-def _as(name: str, found: str, declared: str) -> Column:
-    """Convert to the declared type. What is not a whole number becomes null and is never cut."""
-    value = F.col(name)
-    if declared in (found, "string"):
-        return value.cast(declared)
-    if found == "string":
-        return whole_number(value, max_digits=19)
-    return F.when(value == value.try_cast(declared), value.try_cast(declared))
+def _read_parquet(
+    spark: SparkSession, path: str, declared: schemas.Columns, options: ReadOptions
+) -> DataFrame:
+    rows = spark.read.parquet(filesystem.literal(path))
+    if "seq" not in rows.columns:
+        rows = rows.select(F.struct("_metadata.file_path", "_metadata.row_index").alias("seq"), "*")
+    return rows.toDF(*_bound_names(rows.columns, declared, options, path))
+
+
+def _bound_names(
+    names: Sequence[str], declared: schemas.Columns, options: ReadOptions, source: str
+) -> list[str]:
+    ours = {own: name for name, own in options.headers.items() if name in declared}
+    bound = [ours.get(name, name) for name in names]
+    if missing := [name for name in declared if name not in bound]:
+        raise InputError(f"{source} has no column {', '.join(missing)}")
+    if repeated := [name for name in declared if bound.count(name) > 1]:
+        raise InputError(f"{source} has more than one column {', '.join(repeated)}")
+    return bound

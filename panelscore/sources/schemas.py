@@ -9,6 +9,7 @@ Columns = Mapping[str, str]
 RATINGS: Columns = {"rater_id": "string", "subject_id": "bigint", "score": "bigint"}
 RATERS: Columns = {"rater_id": "string", "rater_name": "string"}
 SUBJECTS: Columns = {"subject_id": "bigint", "subject_name": "string", "cohort": "string"}
+DISCUSSIONS: Columns = {"subject_id": "bigint", "discussion_score": "bigint"}
 
 # What identifies a rating: a later one for the same pair replaces the earlier.
 PAIR = ("rater_id", "subject_id")

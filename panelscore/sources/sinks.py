@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from panelscore.functions.columns import named
 from panelscore.plans.materialize import checkpoint, fresh_folder
+from panelscore.sources import filesystem
 
 # RFC 4180, with white space kept as it is.
 CSV_DIALECT = {
@@ -50,23 +51,30 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def read_table(
+        self, spark: SparkSession, name: str, schema: T.StructType | None = None
+    ) -> DataFrame:
+        return spark.read.load(filesystem.literal(self.path(name)), "parquet", schema)
+
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and give it back as stored."""
         rows.write.mode("overwrite").parquet(self.path(name))
-        return rows.sparkSession.read.schema(rows.schema).parquet(self.path(name))
+        return self.read_table(rows.sparkSession, name, rows.schema)
 
     def write_partitions(self, name: str, rows: DataFrame, partition: str) -> DataFrame:
         """Replace only the partitions that occur in ``rows``, and give back the whole table."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(partition).parquet(self.path(name))
-        stored = rows.sparkSession.read.schema(rows.schema).parquet(self.path(name))
-        return stored.select(*rows.columns)
+        return self.read_table(rows.sparkSession, name, rows.schema).select(*rows.columns)
 
-    def write_csv(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> None:
+    def write_csv(
+        self, name: str, rows: DataFrame, order: Sequence[str] = (), quote_all: bool = False
+    ) -> None:
         """Write CSV parts, each with a header, which in name order hold the rows in ``order``.
 
         Lists and structs become JSON in one field. Sorting samples its input before reading it,
-        so pass rows that are cheap to compute twice.
+        so pass rows that are cheap to compute twice. ``quote_all`` suits rows without nulls, and
+        keeps readers from taking a text such as "NA" for one.
         """
         nested = (T.ArrayType, T.MapType, T.StructType)
         as_json = {
@@ -76,7 +84,8 @@ class Output:
         }
         flat = (rows.orderBy(*order) if order else rows).withColumns(as_json)
         renamed = flat.withColumnsRenamed(dict(self.headers or {}))
-        renamed.write.mode("overwrite").options(**CSV_DIALECT).csv(self.path(name))
+        writer = renamed.write.mode("overwrite").options(**CSV_DIALECT)
+        writer.csv(self.path(name), quoteAll=quote_all)
 
     def publish_csv(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Compute rows once, ``write_csv`` them, and give them back with their types."""

@@ -7,13 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from panelscore import InputError, Inputs, read_inputs
-from panelscore.functions.text import NULL_TOKENS
 from panelscore.operators.addresses import suggest_addresses
 from panelscore.operators.checks import schema_check
 from panelscore.operators.cleaning import clean_ratings, require_schema
 from panelscore.sources import schemas
+from panelscore.sources.csv_files import lay_out_files
 from panelscore.sources.inputs import read_table, table_path
-from panelscore.sources.score_files import lay_out_score_files, read_score_files
+from panelscore.sources.score_files import read_score_files
 from panelscore.sources.sinks import constant_table
 from tests.compare import assert_rows, assert_same_table, records, tuples
 
@@ -75,7 +75,7 @@ def test_rows_keep_their_numbers_across_pieces_and_splits(spark, odd, tmp_path):
     session.conf.set("spark.sql.files.openCostInBytes", "0")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "22")
-    lay_out_score_files(read_table(session, odd.folder, "rating_file_lines"), folder)
+    lay_out_files(read_table(session, odd.folder, "rating_file_lines"), folder)
     assert len(list(tmp_path.glob("uploads/upload=plain.csv.pieces/part-*"))) > 5
     typed = read_score_files(session, folder).typed_rows()
     assert_same_table(typed, odd.stated("csv_ratings_ingest"))
@@ -95,11 +95,7 @@ def test_the_main_job_accepts_the_ratings_from_forms(season):
     written = str(season.output("forms_to_ratings") / "form_ratings")
     rosters = (table_path(season.folder, name) for name in ("raters", "subjects"))
     ratings = read_inputs(season.spark, written, *rosters).ratings
-    # In a score file, an address such as "NA" means null.
-    expected = [
-        (None if rater in NULL_TOKENS else rater, subject, score)
-        for rater, subject, score in tuples(season.stated("forms_to_ratings"), *schemas.RATINGS)
-    ]
+    expected = tuples(season.stated("forms_to_ratings"), *schemas.RATINGS)
     assert_rows(ratings.select(*schemas.RATINGS), expected)
 
 

@@ -9,10 +9,13 @@ import pytest
 from panelscore import GateFailure, InputError, ReadOptions, read_inputs, run_leaderboard
 from panelscore.cli import main
 from panelscore.jobs import leaderboard as job
-from panelscore.operators.cleaning import clean_ratings
+from panelscore.operators.cleaning import Rosters, Screening, clean_ratings
+from panelscore.operators.extremes import extreme_columns
+from panelscore.operators.weighting import Weighting
 from panelscore.panel import LEADERBOARD_COLUMNS
+from panelscore.plans.skew import Probe
 from panelscore.queries.catalog import QUERIES
-from panelscore.queries.loading import load_weighting
+from panelscore.sources.inputs import read_season
 from panelscore.sources.sinks import Output
 from tests import seasons
 from tests.compare import (
@@ -112,11 +115,28 @@ def test_the_written_report_has_a_column_for_every_score(season, name):
         assert found == never_given | {f"share_{one['score']}": one["share"] for one in given}
 
 
-def test_too_many_scores_for_columns_are_written_as_rows(spark, odd, tmp_path, monkeypatch):
-    monkeypatch.setattr(job, "MAX_SHARE_COLUMNS", 3)
-    report = job.publish_rater_report(load_weighting(spark, odd.folder), Output(str(tmp_path)))
-    assert_includes(report, odd.stated("rater_report"))
-    assert len(csv_records(tmp_path / "rater_shares")) == odd.stated("rater_score_shares").num_rows
+def test_over_a_thousand_scores_each_get_their_column(spark, tmp_path):
+    ratings = spark.range(1001).selectExpr("'a' AS rater_id", "'0' AS cohort", "id AS score")
+    job.publish_rater_report(Weighting.of(ratings), Output(str(tmp_path)))
+    [line] = csv_records(tmp_path / "rater_report")
+    shares = {name: float(text) for name, text in line.items() if name.startswith("share_")}
+    assert shares == {f"share_{score}": 1 / 1001 for score in range(1001)}
+
+
+def test_the_extremes_are_drawn_without_sorting_the_ratings(spark):
+    names = ("rater", "subject_id", "score")
+    ratings = spark.range(9).selectExpr("string(id) AS rater_id", *(f"id AS {one}" for one in names))
+    drawn = ratings.groupBy("subject_id").agg(*extreme_columns(0, "rater"))
+    assert "Sort" not in drawn._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_log_is_probed_for_hot_keys_only_once(cluster, odd, monkeypatch):
+    probed, look = [], Probe._look
+    monkeypatch.setattr(Probe, "_look", lambda probe: probed.append(probe) or look(probe))
+    inputs = read_season(cluster, odd.folder)
+    screening = Screening.of(inputs.ratings, Rosters(inputs.raters, inputs.subjects))
+    screening.quarantine()
+    assert probed == [screening.probe]
 
 
 @pytest.mark.parametrize("name", ["leaderboard", "accepted_ratings"])
@@ -207,10 +227,25 @@ def test_a_table_is_bound_by_name_and_ordered_by_position(spark, tmp_path):
     pq.write_table(pa.table(columns), tmp_path / "table" / "rows")
     _, *others = write_inputs(tmp_path)
     options = ReadOptions(headers={"score": "points"})
+    with pytest.raises(GateFailure, match="1 mistyped_rating"):
+        run_leaderboard(spark, str(tmp_path / "table"), *others, strict=True, options=options)
+    assert not (tmp_path / "out").exists()
+
+    left_by_an_earlier_run = tmp_path / "out" / "unparsed_lines"
+    spark.range(1).write.parquet(str(left_by_an_earlier_run))
     published = run_leaderboard(spark, str(tmp_path / "table"), *others, options=options)
+    assert pq.read_table(left_by_an_earlier_run).num_rows == 0
     assert tuples(published.leaderboard, "subject_id", "weighted_score") == [(1, 2.0)]
     reasons = dict(tuples(published.quarantine, "submitted_reason", "reason"))
-    assert reasons == {"x": "superseded", "z": "incomplete", None: "incomplete"}
+    assert reasons == {"x": "superseded", "z": "mistyped", None: "incomplete"}
+    assert tuples(published.quarantine.selectExpr("inline(mistyped_values)")) == [("score", "4.5")]
+
+
+def test_a_remark_that_spans_lines_invents_no_rating(spark, tmp_path):
+    text = 'rater_id,subject_id,score,remark\na,1,5,"good\nb,2,1,x\nend"\n'
+    inputs = read_inputs(spark, *write_inputs(tmp_path, text)[:3])
+    assert tuples(inputs.ratings, "rater_id", "subject_id", "score") == [("a", 1, 5)]
+    assert inputs.unparsed.isEmpty()
 
 
 def test_the_command_line_passes_its_options_on(spark, tmp_path, capsys):

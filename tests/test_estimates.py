@@ -10,7 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelscore import Panel
-from panelscore.operators.resampling import bootstrap_score_error, times_drawn
+from panelscore.operators.resampling import (
+    bootstrap_rank_stability,
+    bootstrap_score_error,
+    times_drawn,
+)
 from panelscore.operators.sketches import heavy_keys, reach_between
 from panelscore.operators.variants import Variant, variant_scores
 from panelscore.queries.catalog import QUERIES
@@ -153,6 +157,25 @@ def test_weightless_ratings_give_no_resampled_score(spark):
     assert_rows(bootstrap_score_error(weighted), expected)
 
 
+@pytest.mark.parametrize("raters", [10, 64, 2500])
+def test_alike_subjects_get_draws_of_their_own(spark, raters):
+    weighted = spark.range(40 * raters).selectExpr(
+        f"id div {raters} AS subject_id", "1 + id % 2 * 4 AS score", "100L AS units"
+    )
+    errors = [row.resampled_error for row in bootstrap_score_error(weighted).collect()]
+    assert len(set(errors)) > 35
+    assert np.mean(errors) == pytest.approx(2 / math.sqrt(raters), rel=0.05)
+
+
+def test_resampled_ranks_tell_scores_apart_in_the_fifth_decimal(spark):
+    raters = spark.range(30_000).selectExpr("string(id) AS rater_id")
+    drawn = raters.where(times_drawn(seed=0, resample=0) == 1).first().rater_id
+    ratings = raters.selectExpr("*", "explode(array(1L, 2L)) AS subject_id", "'0' AS cohort")
+    ratings = ratings.selectExpr("*", f"if(rater_id = '{drawn}', 2 + subject_id, 3) AS score")
+    stability = bootstrap_rank_stability(ratings, resamples=1)
+    assert_rows(stability.select("subject_id", "median_rank", "shortlist_chance"), [(1, 2, 0.0), (2, 1, 1.0)])
+
+
 def test_a_resample_equals_a_season_with_its_raters_cloned(spark, odd):
     panel, copies = load_panel(spark, odd.folder), times_drawn(seed=0, resample=1)
     clones = panel.ratings.select("*", F.posexplode(F.array_repeat(F.lit(0), copies)))
@@ -168,6 +191,11 @@ def test_raters_are_drawn_once_on_average(spark):
     assert tuple(moments) == pytest.approx((1, 1, 0), abs=0.05)
 
 
+def test_the_tail_of_the_draws_is_not_cut(spark):
+    raters = spark.range(300_000).select(F.col("id").cast("string").alias("rater_id"))
+    assert raters.agg(F.max(times_drawn(0, 1))).first()[0] >= 7
+
+
 def test_rank_intervals_stand_beside_the_actual_ranks(season):
     result = season.result("bootstrap_rank_stability")
     assert_includes(result, season.stated("weighted_rank"))

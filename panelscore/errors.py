@@ -1,7 +1,9 @@
-"""Failures that stop a run."""
+"""Failures that stop a run, and warnings that do not."""
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame
 
 
@@ -21,3 +23,13 @@ class GateFailure(InputError):
         super().__init__(message)
         self.report = report
         self.culprits = culprits
+
+
+class ConvergenceWarning(UserWarning):
+    """A fit used up its iterations before it had settled."""
+
+
+def warn_at_limit(fit: str, iterations: int, limit: int) -> None:
+    if iterations >= limit:
+        message = f"the {fit} did not converge in {limit} iterations"
+        warnings.warn(message, ConvergenceWarning, stacklevel=3)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscore.config import MIDDLE_SCORE, SCALE, VERDICTS
+from panelscore.errors import warn_at_limit
 from panelscore.functions.numbers import clamped, weighted_mean
 from panelscore.operators.weighting import Weighting
 from panelscore.plans.joins import lookup
@@ -110,12 +111,14 @@ class OutcomeModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> OutcomeModel:
-        rows = spark.read.parquet(Output(folder).path("terms")).take(len(VERDICTS))
+        rows = Output(folder).read_table(spark, "terms").take(len(VERDICTS))
         return cls({verdict: Terms(*terms) for verdict, *terms in sorted(rows)})
 
 
-def fit_outcome_model(training: DataFrame, penalty: float = 0.005) -> OutcomeModel:
-    """Fit to subjects with ``FEATURES`` and a ``discussion_score``."""
+def fit_outcome_model(
+    training: DataFrame, penalty: float = 0.005, tolerance: float = 1e-6, max_iterations: int = 500
+) -> OutcomeModel:
+    """Fit to subjects with ``FEATURES`` and a ``discussion_score``, and warn if cut short."""
     verdict = F.col("discussion_score")
     counts = {name: F.count_if(verdict == one) for name, one in CHANCES.items()}
     training, found = checkpoint_measuring(training.select(verdict, *FEATURES), **counts)
@@ -128,9 +131,10 @@ def fit_outcome_model(training: DataFrame, penalty: float = 0.005) -> OutcomeMod
         (F.array_position(F.lit(list(sizes)), verdict) - 1.0).alias("label"),
         array_to_vector(F.array(*FEATURES)).alias("features"),
     )
-    # Each iteration is a pass over all subjects, and the accuracy has settled within these few.
-    regression = LogisticRegression(family="multinomial", regParam=penalty, maxIter=15)
-    fitted = regression.fit(labelled)
+    fitted = LogisticRegression(
+        family="multinomial", regParam=penalty, tol=tolerance, maxIter=max_iterations
+    ).fit(labelled)
+    warn_at_limit("outcome model", fitted.summary.totalIterations, max_iterations)
     intercepts = fitted.interceptVector.toArray().tolist()
     terms = map(Terms, sizes.values(), intercepts, fitted.coefficientMatrix.toArray().tolist())
     return OutcomeModel(dict(zip(sizes, terms, strict=True)))

@@ -54,8 +54,8 @@ class EffectsModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> EffectsModel:
-        paths = map(Output(folder).path, ("overall", "raters", "subjects"))
-        overall, raters, subjects = map(spark.read.parquet, paths)
+        names = ("overall", "raters", "subjects")
+        overall, raters, subjects = (Output(folder).read_table(spark, name) for name in names)
         return cls(overall.first()["mean"], raters, subjects)
 
 

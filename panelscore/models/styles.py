@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscore.config import SCALE
+from panelscore.errors import warn_at_limit
 from panelscore.functions.steps import constant_array
 from panelscore.plans.materialize import checkpoint
 from panelscore.sources.sinks import Output, constant_table
@@ -51,15 +52,22 @@ class StyleModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> StyleModel:
-        styles = spark.read.parquet(Output(folder).path("centers")).collect()
+        styles = Output(folder).read_table(spark, "centers").collect()
         return cls([center for _, center in sorted(styles)])
 
 
-def fit_styles(raters: DataFrame, styles: int = 6, seed: int = 0) -> StyleModel:
-    """Find at most ``styles`` centers by k-means, each rater counting once."""
+def fit_styles(
+    raters: DataFrame,
+    styles: int = 6,
+    seed: int = 0,
+    tolerance: float = 1e-4,
+    max_iterations: int = 500,
+) -> StyleModel:
+    """Find at most ``styles`` centers by k-means, each rater counting once; warn if cut short."""
     centers = [row.shares for row in raters.select("shares").distinct().take(styles + 1)]
     if len(centers) > styles:
         points = raters.select(array_to_vector("shares").alias("features"))
-        fitted = KMeans(k=styles, seed=seed, maxIter=25, tol=2e-3).fit(points)
+        fitted = KMeans(k=styles, seed=seed, maxIter=max_iterations, tol=tolerance).fit(points)
+        warn_at_limit("styles", fitted.summary.numIter, max_iterations)
         centers = [center.tolist() for center in fitted.clusterCenters()]
     return StyleModel(sorted(centers, key=lambda center: np.dot(center, SCALE)))

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import IsotonicRegression
+from collections.abc import Iterator
+from itertools import count, pairwise
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.functions.numbers import rounded
 from panelscore.operators.agreement import with_peer_mean
 from panelscore.operators.profiles import PROFILE
-from panelscore.plans.materialize import checkpoint
+from panelscore.plans.joins import lookup
+from panelscore.plans.materialize import checkpoint, checkpoint_measuring
+from panelscore.plans.sequences import with_running_max
 
 
 def fit_weight_curve(ratings: DataFrame, deviations: DataFrame) -> DataFrame:
@@ -27,18 +31,12 @@ def fit_weight_curve(ratings: DataFrame, deviations: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("compared"), F.sum(error).alias("error_sum"))
         .join(deviations.select(*PROFILE, "deviation"), list(PROFILE))
     )
-    if errors.isEmpty():
-        fitted, smallest = errors.withColumn("prediction", F.lit(0.0)), 0.0
-    else:
-        features = array_to_vector(F.array("deviation")).alias("features")
-        points = errors.groupBy("deviation").agg(
-            features,
-            (F.sum("error_sum") / F.sum("compared")).alias("label"),
-            F.sum("compared").alias("compared"),
-        )
-        curve = IsotonicRegression(weightCol="compared").fit(points)
-        fitted, smallest = curve.transform(errors.select("*", features)), curve.predict(-1.0)
-    return fitted.select(
+    points = errors.groupBy("deviation").agg(F.sum("error_sum"), F.sum("compared"))
+    curve, found = checkpoint_measuring(
+        isotonic_fit(points).toDF("deviation", "prediction"), smallest=F.min("prediction")
+    )
+    smallest = found["smallest"] or 0.0
+    return lookup(errors, curve, "deviation").select(
         *PROFILE,
         "deviation",
         "compared",
@@ -48,6 +46,40 @@ def fit_weight_curve(ratings: DataFrame, deviations: DataFrame) -> DataFrame:
     )
 
 
+def isotonic_fit(points: DataFrame, pools_per_task: int = 1_000_000) -> DataFrame:
+    """From rows of a unique ``x``, a ``total`` and its ``weight``, each ``x`` with its ``fitted`` mean.
+
+    Adjacent violators may be pooled in any order. Each task pools those in its range of ``x``. While
+    the means still fall at some border, the remaining pools are cut into other ranges and pooled on.
+    """
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pools: list[tuple[float, float, int]] = []
+        for batch in batches:
+            for x, total, weight in zip(*batch.to_pydict().values(), strict=True):
+                while pools and pools[-1][1] / pools[-1][2] >= total / weight:
+                    x, earlier_total, earlier_weight = pools.pop()
+                    total, weight = total + earlier_total, weight + earlier_weight
+                pools.append((x, total, weight))
+        if pools:
+            yield pa.record_batch([list(column) for column in zip(*pools)], batch.schema)
+
+    points, found = checkpoint_measuring(points.toDF("x", "total", "weight"), size=F.count("*"))
+    pools, size, mean = points, found["size"], F.col("total") / F.col("weight")
+    for turn in count():
+        tasks = 1 if size <= pools_per_task else size // pools_per_task + 1 + turn % 2
+        in_ranges = pools.repartitionByRange(tasks, "x").sortWithinPartitions("x")
+        pools = checkpoint(in_ranges.mapInArrow(pool, points.schema))
+        ends = (F.min("x"), F.min(mean).alias("low"), F.max(mean).alias("high"), F.count("*"))
+        ranges = pools.groupBy(F.spark_partition_id()).agg(*ends).collect()
+        ranges.sort(key=lambda each: each[1])
+        size = sum(each[-1] for each in ranges)
+        if all(before.high <= after.low for before, after in pairwise(ranges)):
+            break
+    starts = checkpoint(points.select("x").join(pools.select("x", mean.alias("mean")), "x", "left"))
+    return with_running_max(starts, "fitted", "mean", "x").drop("mean")
+
+
 def curve_as_tiers(fitted: DataFrame) -> DataFrame:
     """The steps of a fitted curve, as the ``cutoff`` and ``weight`` that ``load_tiers`` takes."""
     return fitted.groupBy("fitted_error").agg(

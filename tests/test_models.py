@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelscore.models import discussions
+from panelscore.errors import ConvergenceWarning
+from panelscore.models import discussions, suspicion
 from panelscore.models.effects import EffectsModel
 from panelscore.models.styles import StyleModel, fit_styles
+from panelscore.models.weight_curve import isotonic_fit
 from panelscore.operators.profiles import with_weights
 from panelscore.operators.tiers import load_tiers
 from panelscore.queries import models
@@ -297,3 +299,33 @@ def test_planted_offenders_are_the_most_suspicious(spark, tmp_path):
     )
     top = models.suspicious_rater_scores(spark, folder).where("suspicion_rank <= 4")
     assert tuples(top, "rater_id", "main_signal") == [(name, name) for name in offenders]
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark):
+    shares = F.array(*(F.rand(level) for level in range(5))).alias("shares")
+    with pytest.warns(ConvergenceWarning, match="in 2 iterations"):
+        fit_styles(spark.range(200).select(shares), max_iterations=2)
+
+
+def test_activity_bands_are_pooled_by_their_population(spark):
+    sizes = [1, 2, 3, 64, 65, 66, 512, 513, 514, 100_000]
+    raters = constant_table(spark, [[size] for size in sizes], "num_ratings long")
+    bands = raters.select("num_ratings", suspicion._activity_band(raters, band_raters=3))
+    assert_rows(bands, zip(sizes, [0, 0, 0, 1, 1, 1, 2, 2, 2, 2], strict=True))
+
+
+def test_pooling_in_ranges_gives_the_isotonic_fit(spark):
+    chance = np.random.default_rng(0)
+    means, weights = np.arange(60) + chance.normal(0, 2, 60), chance.integers(1, 9, 60)
+    means[40] = -50
+
+    def block_mean(first, last):
+        return np.average(means[first : last + 1], weights=weights[first : last + 1])
+
+    expected = [
+        (float(x), max(min(block_mean(first, last) for last in range(x, 60)) for first in range(x + 1)))
+        for x in range(60)
+    ]
+    rows = zip(range(60), (means * weights).tolist(), weights.tolist(), strict=True)
+    points = constant_table(spark, list(rows), "x double, total double, weight long")
+    assert_rows(isotonic_fit(points, pools_per_task=12), expected)

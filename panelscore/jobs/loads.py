@@ -21,7 +21,7 @@ from panelscore.sources.sinks import Output
 _OUTCOMES = ("inserted", "updated", "stale")
 _LOAD_LOG = (
     "load_day date, inserted bigint, updated bigint, stale bigint, table_rows bigint, "
-    "score_sum bigint, table_version bigint"
+    "score_sum bigint, table_version bigint, last_seq bigint"
 )
 
 
@@ -54,6 +54,9 @@ class DailyLoad:
 
     A day is finished once it is in the ``load_log``, which names the version of the table that it
     left. A run that stopped in the middle of a day vets that day against the same version again.
+
+    The log also notes the greatest ``seq`` loaded for each day. Rows of a finished day that arrive
+    after that are loaded by the next run, in an entry of their own.
     """
 
     def __init__(self, spark: SparkSession, output: Output) -> None:
@@ -62,12 +65,17 @@ class DailyLoad:
         self.log_folder = output.path("load_log")
 
     def log(self) -> DataFrame:
-        """One row per finished day."""
-        paths = [self.log_folder] if filesystem.exists(self.spark, self.log_folder) else []
+        """One row per finished day: all its offers, and the table as its latest load left it."""
+        sums = {outcome: F.sum(outcome) for outcome in _OUTCOMES}
+        return latest(self._entries(), ["load_day"], "table_version", **sums)
+
+    def _entries(self) -> DataFrame:
+        exists = filesystem.exists(self.spark, self.log_folder)
+        paths = [filesystem.literal(self.log_folder)] if exists else []
         return self.spark.read.schema(_LOAD_LOG).json(paths)
 
     def run(self, raw_ratings: DataFrame, through: date = date.max) -> DataFrame:
-        """Load the unfinished days up to ``through``, oldest first, and give the load log.
+        """Load what is new of the days up to ``through``, oldest first, and give the load log.
 
         All those days are vetted in one pass, so a backlog reads the stored table only once.
         """
@@ -76,27 +84,31 @@ class DailyLoad:
         last = max(finished, key=lambda entry: entry["table_version"], default=empty)
 
         load_day = F.col("load_day")
+        marks = json.dumps({str(entry["load_day"]): entry["last_seq"] for entry in finished})
+        loaded_to = F.from_json(F.lit(marks), "map<string, bigint>")[load_day.cast("string")]
         pending = (
             drop_incomplete(raw_ratings)
             .select(*self.table.schema.names, utc_day("submitted_at").alias("load_day"))
             .where(load_day <= str(through))
-            .where(~load_day.isin([str(entry["load_day"]) for entry in finished]))
+            .where(loaded_to.isNull() | (F.col("seq") > loaded_to))
         )
         offers = store(self._vet(pending, last["table_version"]), partition_by=["load_day"])
         counts = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in _OUTCOMES)
-        days = offers.groupBy("load_day").agg(*counts, total("gain").alias("gain"))
+        days = offers.groupBy("load_day").agg(
+            *counts, total("gain").alias("gain"), F.max("seq").alias("last_seq")
+        )
         for day in sorted(days.collect()):
             version = self.table.next_version()
             changes = offers.where((load_day == str(day.load_day)) & (F.col("outcome") != "stale"))
             self.table.upsert(version, changes)
-            last = {name: day[name] for name in ("load_day", *_OUTCOMES)} | {
+            last = {name: day[name] for name in ("load_day", "last_seq", *_OUTCOMES)} | {
                 "table_rows": last["table_rows"] + day.inserted,
                 "score_sum": last["score_sum"] + day.gain,
                 "table_version": version,
             }
-            entry = json.dumps(last, default=str)
-            filesystem.create_file(self.spark, f"{self.log_folder}/{day.load_day}.json", entry)
-        return self.log().drop("table_version")
+            path = f"{self.log_folder}/{day.load_day}-{version}.json"
+            filesystem.create_file(self.spark, path, json.dumps(last, default=str))
+        return self.log().drop("table_version", "last_seq")
 
     def _vet(self, pending: DataFrame, table_version: int) -> DataFrame:
         """Each day's offer per pair, with its ``outcome`` and the ``gain`` in the sum of scores."""

@@ -10,6 +10,7 @@ from panelscore.operators.forms import form_ratings
 from panelscore.queries.loading import load_clean, unpack_uploads
 from panelscore.sources import schemas
 from panelscore.sources.inputs import read_season, read_table
+from panelscore.sources.pinning import pin_input
 from panelscore.sources.score_files import read_score_files
 from panelscore.sources.sinks import Output
 
@@ -56,8 +57,12 @@ def forms_to_ratings(
 def merge_form_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The stored ratings after the forms are merged in, and what the merge did with each pair."""
+    """The stored ratings after the forms are merged in, and what the merge did with each pair.
+
+    A later run into the same folder merges further forms, and refuses a log that has changed.
+    """
     table = loads.merged_ratings(spark, Output.at(spark, output_dir))
+    pin_input(read_table(spark, data_dir, "ratings"), table.path)
     table.replace(0, load_clean(spark, data_dir))
     return loads.merge_by_time(table, form_ratings(read_table(spark, data_dir, "rating_forms")))
 

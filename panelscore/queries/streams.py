@@ -1,6 +1,7 @@
 """Replaying a season's logs through the streaming jobs.
 
-Run again with the same ``output_dir``, a query resumes where it stopped.
+Run again with the same ``output_dir``, a query resumes where it stopped, and refuses a log that has
+changed since. To follow a log that grows, give the jobs ``follow_folder`` instead.
 """
 
 from __future__ import annotations

@@ -2,48 +2,52 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from panelscore.plans.joins import unmatched
-from panelscore.sources import filesystem
+from panelscore.plans.joins import lookup, unmatched
+from panelscore.plans.ranges import covering_ranges, within
+from panelscore.sources.parts import PartedTable
 
 
-class BatchLog:
-    """A table that grows by one partition per batch. A repeated batch replaces its own."""
+class BatchLog(PartedTable):
+    """The rows of all batches, in the order of an ``identity`` that counts up as they arrive."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = T.StructType.fromDDL(schema)
-        self._stored_schema = f"{schema}, batch bigint"
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, identity: str = "seq", fold: int = 16
+    ) -> None:
+        super().__init__(spark, path, schema, "_batch bigint", identity, fold)
+        self.identity = identity
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows and give them back as stored."""
-        folder = f"{self.path}/batch={batch_id}"
-        rows.to(self.schema).write.mode("overwrite").parquet(folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
+        """Store a batch's rows, unless that is done already, and give them back as stored."""
+        self._add(batch_id, rows.to(self.schema).withColumn("_batch", F.lit(batch_id).cast("long")))
+        newest = self._scan(self._live_parts(before=batch_id + 1)[:1])
+        return newest.where(F.col("_batch") == batch_id).drop("_batch")
 
     def append_new(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """``append`` those of a batch's rows whose ``seq`` is delivered for the first time."""
-        return self.append(batch_id, first_deliveries(rows, self.read(batch_id), "seq"))
+        """``append`` those of a batch's rows that are delivered for the first time."""
+        return self.append(batch_id, first_deliveries(rows, self.read(batch_id), self.identity))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        paths = [self.path] if filesystem.exists(self.spark, self.path) else []
-        rows = self.spark.read.schema(self._stored_schema).parquet(*paths)
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+    def read(self, before: float = math.inf) -> DataFrame:
+        return self._scan(self._live_parts(before)).drop("_batch")
 
 
 def first_deliveries(batch: DataFrame, earlier: DataFrame, identity: str) -> DataFrame:
     """One copy of each row of a batch whose ``identity`` is not among the ``earlier`` rows.
 
-    Identities count up in order of arrival. Only those in the batch's range are read, so Parquet's
-    statistics skip the older files. Copies are combined before the shuffle; in the state of a
+    The history is read only in the ranges that the batch touches, and what is shuffled of it are
+    the copies found. Copies within the batch are combined before the shuffle; in the state of a
     streaming ``dropDuplicates`` a flood of them would all fall to one task.
     """
-    distinct = batch.dropDuplicates([identity])
+    distinct, own = batch.dropDuplicates([identity]), F.col(identity)
     if not earlier.inputFiles():
         return distinct
-    first, last = batch.agg(F.min(identity), F.max(identity)).first()
-    return unmatched(distinct, earlier.where(F.col(identity).between(first, last)), identity)
+    nearby = earlier.select(identity).where(within(own, covering_ranges(batch, own)))
+    newest = nearby.agg(F.max(identity)).first()[0]
+    if newest is None:
+        return distinct
+    suspects = batch.select(identity).where(own <= newest).distinct()
+    return unmatched(distinct, lookup(nearby, suspects, identity, "semi"), identity)

@@ -4,36 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from panelscore.plans.joins import lookup
+from panelscore.plans.joins import lookup, measure
 from panelscore.plans.latest import latest
-from panelscore.sources import filesystem
+from panelscore.plans.ranges import covering_ranges, within
+from panelscore.sources.parts import Part, PartedTable
 
 
-class _Part(NamedTuple):
-    """A folder with the changes of the versions from ``first`` to ``last``, one row per key."""
-
-    last: int
-    first: int
-
-    @property
-    def name(self) -> str:
-        return f"{self.last:012d}-{self.first:012d}"
-
-
-class KeyedTable:
-    """One row per key, stored as numbered sets of changes.
-
-    A version counts only once its marker file exists, so a stopped write leaves the earlier table
-    readable, and writing a version a second time does nothing. One job writes at a time.
-
-    An upsert writes just its own rows. Every ``fold``-th one also takes in the few before it, and
-    so on for those in turn. Readers thus open few folders, and rows are seldom written again.
+class KeyedTable(PartedTable):
+    """One row per key, stored as numbered sets of changes in the order of a hash of the first key.
 
     A key's later row replaces its earlier one. ``combine`` may instead give an aggregate for each
     column, such as a sum, so that an upsert need not read the table. Such tables take no deletes.
@@ -48,16 +30,10 @@ class KeyedTable:
         combine: Mapping[str, Column] | None = None,
         fold: int = 16,
     ) -> None:
-        if fold < 2:
-            raise ValueError("fold must be at least 2")
-        self.spark = spark
-        self.path = path
-        self.schema = T.StructType.fromDDL(schema)
+        hidden = "_version bigint, _deleted boolean, _bucket bigint"
+        super().__init__(spark, path, schema, hidden, "_bucket", fold)
         self.key = key
         self.combine = combine or {}
-        self.fold = fold
-        self._markers = f"{path}/_finished"
-        self._stored_schema = f"{schema}, _version bigint, _deleted boolean"
 
     def read(
         self,
@@ -69,69 +45,37 @@ class KeyedTable:
 
         Args:
             before: read the table as it was before this version, as a replayed batch must.
-            matching: values of some key columns; only their rows are shuffled and resolved.
+            matching: values of the first key column and any others. Only their buckets are scanned,
+                and only their rows are shuffled and resolved.
             where: a filter for the scan. If a row meets it, all its key's later rows must too.
         """
         parts = self._live_parts(before)
         rows = self._scan(parts) if where is None else self._scan(parts).where(where)
         if matching is not None and parts:
-            rows = lookup(rows, matching.distinct(), matching.columns, "semi")
+            keys = measure(matching.distinct())
+            in_buckets = within(F.col("_bucket"), covering_ranges(keys.rows, self._bucket()))
+            rows = lookup(rows.where(in_buckets), keys, matching.columns, "semi")
         resolved = self._resolve(rows) if len(parts) > 1 else rows
         return resolved.where(~F.col("_deleted")).select(*self.schema.names)
 
     def upsert(self, version: int, rows: DataFrame, deletes: DataFrame | None = None) -> None:
         """Store rows and remove others. No key may occur twice in the two together."""
-        if version < self.next_version():
-            return
         changes = self._stamp(rows, version)
         if deletes is not None:
             changes = changes.unionByName(self._stamp(deletes, version, deleted=True))
-        span = 1
-        while (version + 1) % (span * self.fold) == 0:
-            span *= self.fold
-        taken_in = [part for part in self._live_parts() if part.first > version - span]
-        if taken_in:
-            changes = self._resolve(self._scan(taken_in).unionByName(changes))
-        self._publish(_Part(version, taken_in[-1].first if taken_in else version), changes)
+        self._add(version, changes)
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         if version >= self.next_version():
-            self._publish(_Part(version, 0), self._stamp(rows, version))
+            self._publish(Part(version, 0), self._stamp(rows, version))
 
-    def next_version(self) -> int:
-        return max((part.last + 1 for part in self._parts()), default=0)
-
-    def expired_paths(self) -> list[str]:
-        """What neither a reader nor a replay needs any more, for a retention job to remove."""
-        needed = {*self._live_parts(), *self._live_parts(before=self.next_version() - 1)}
-        expired = [part.name for part in self._parts() if part not in needed]
-        return [f"{folder}/{name}" for folder in (self.path, self._markers) for name in expired]
-
-    def _parts(self) -> list[_Part]:
-        names = filesystem.names_in(self.spark, self._markers)
-        return [_Part(*map(int, name.split("-"))) for name in names]
-
-    def _live_parts(self, before: float = math.inf) -> list[_Part]:
-        """The parts that together cover each earlier version once, the newest first."""
-        live: list[_Part] = []
-        for part in reversed(self._parts()):
-            if part.last < (live[-1].first if live else before):
-                live.append(part)
-        return live
-
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        paths = (f"{self.path}/{part.name}" for part in parts)
-        return self.spark.read.schema(self._stored_schema).parquet(*paths)
+    def _bucket(self) -> Column:
+        return F.hash(self.key[0]).cast("bigint")
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.key, "_version", **self.combine)
 
     def _stamp(self, rows: DataFrame, version: int, deleted: bool = False) -> DataFrame:
-        return rows.to(self.schema).withColumns(
-            {"_version": F.lit(version).cast("bigint"), "_deleted": F.lit(deleted)}
-        )
-
-    def _publish(self, part: _Part, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{part.name}")
-        filesystem.create_file(self.spark, f"{self._markers}/{part.name}")
+        stamps = {"_version": F.lit(version).cast("bigint"), "_deleted": F.lit(deleted)}
+        return rows.to(self.schema).withColumns(stamps | {"_bucket": self._bucket()})

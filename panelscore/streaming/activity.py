@@ -12,6 +12,7 @@ from panelscore.operators.cleaning import drop_incomplete, subject_roster
 from panelscore.plans.joins import join_many, lookup, measure
 from panelscore.plans.materialize import checkpoint
 from panelscore.plans.parallel import side_by_side
+from panelscore.plans.ranges import any_of, covering_ranges, within
 from panelscore.sources.batch_log import BatchLog
 from panelscore.sources.keyed_table import KeyedTable
 from panelscore.sources.schemas import DISCUSSION_LOG, RATING_LOG
@@ -19,11 +20,14 @@ from panelscore.sources.sinks import Output
 from panelscore.streaming.job import StreamJob
 
 
-def _time_range(batch: DataFrame, time: Column | str, margin: int) -> list[Column]:
-    """The first and last time in a batch, widened by a margin, as constants that a scan can use."""
-    micros = F.unix_micros(time)
-    bounds = batch.agg(F.min(micros) - margin, F.max(micros) + margin).first()
-    return [F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds]
+def _time_ranges(batch: DataFrame, time: Column | str, margin: int) -> list[tuple[Column, Column]]:
+    """The stretches of time in a batch, widened by a margin. A lone late row has one of its own."""
+
+    def instant(micros: int) -> Column:
+        return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+    ranges = covering_ranges(batch, F.unix_micros(time))
+    return [(instant(first - margin), instant(last + margin)) for first, last in ranges]
 
 
 class HourlyScoreMix(StreamJob):
@@ -121,8 +125,10 @@ class RaterSittings(StreamJob):
 
     def _within_reach(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The stored sittings that a batch could touch."""
-        first, last = _time_range(batch, "submitted_at", self.gap)
-        overlaps = (F.col("started_at") <= last) & (F.col("ended_at") >= first)
+        overlaps = any_of(
+            (F.col("started_at") <= last) & (F.col("ended_at") >= first)
+            for first, last in _time_ranges(batch, "submitted_at", self.gap)
+        )
         return self.sittings.read(batch_id, matching=batch.select("rater_id"), where=overlaps)
 
     def result(self) -> DataFrame:
@@ -153,7 +159,7 @@ class RatingsAfterDiscussion(StreamJob):
         )
         self.ratings = BatchLog(spark, self.output.path("ratings"), RATING_LOG)
         self.discussions = BatchLog(spark, self.output.path("discussions"), DISCUSSION_LOG)
-        self.matches = BatchLog(spark, self.output.path("matches"), match)
+        self.matches = BatchLog(spark, self.output.path("matches"), match, "rating_seq")
 
     def prepare(self, ratings: DataFrame, discussions: DataFrame) -> DataFrame:
         complete_discussions = drop_incomplete(discussions)
@@ -165,13 +171,13 @@ class RatingsAfterDiscussion(StreamJob):
 
         reach, ratings, discussions = side_by_side(
             self.spark,
-            lambda: _time_range(batch, F.coalesce("submitted_at", "discussed_at"), self.horizon),
+            lambda: _time_ranges(batch, F.coalesce("submitted_at", "discussed_at"), self.horizon),
             lambda: take_new(self.ratings),
             lambda: take_new(self.discussions),
         )
 
         def nearby(log: BatchLog, time: str) -> DataFrame:
-            return log.read(batch_id).where(F.col(time).between(*reach))
+            return log.read(batch_id).where(within(F.col(time), reach))
 
         all_discussions = discussions.unionByName(nearby(self.discussions, "discussed_at"))
         of_new_ratings, of_old_ratings = side_by_side(

@@ -8,13 +8,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.sources import filesystem
+from panelscore.sources.pinning import pin_input
 
 
 def follow_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
     """Stream the Parquet files that are in a folder or arrive there later."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips a file that is a week older than the newest, but late rows must count.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    return reader.option("maxFileAge", "36500d").parquet(filesystem.literal(folder))
 
 
 def replay_table(table: DataFrame, folder: str, schema: str, batches: int = 3) -> DataFrame:
@@ -22,8 +23,12 @@ def replay_table(table: DataFrame, folder: str, schema: str, batches: int = 3) -
 
     The log is cut into files in ``folder``. A later call finds them there and replays the same
     files, so a stopped job can resume.
+
+    Raises:
+        InputError: if the log is not the one that the folder was made from.
     """
     spark = table.sparkSession
+    pin_input(table, folder)
     finished = filesystem.names_in(spark, f"{folder}/_finished")
     attempt = finished[0] if finished else uuid.uuid4().hex
     files = f"{folder}/{attempt}"

@@ -91,7 +91,7 @@ class FormIntake(StreamJob):
             "form_id bigint, entry_no int, rater_id string, subject_id bigint, score bigint, "
             "status string"
         )
-        self.entries = BatchLog(spark, self.output.path("entries"), entry)
+        self.entries = BatchLog(spark, self.output.path("entries"), entry, "form_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return without_remarks(stream)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from panelscore.config import DEFAULT_METHOD, Method
 from panelscore.operators.cleaning import Rosters, drop_incomplete
 from panelscore.operators.profiles import rater_profiles, with_shares
+from panelscore.operators.scoring import subject_scores
 from panelscore.operators.standings import rank_subjects
-from panelscore.panel import Panel
+from panelscore.operators.weighting import Weighting
 from panelscore.plans.joins import Measured, lookup, measure
 from panelscore.plans.materialize import checkpoint
 from panelscore.plans.parallel import side_by_side
@@ -20,7 +21,10 @@ from panelscore.streaming.job import StreamJob
 
 
 class _AcceptedRatingsJob(StreamJob):
-    """Maintains the accepted ratings. The greatest ``seq`` wins, so copies change nothing."""
+    """Maintains the accepted ratings, and how often each rater has given each score.
+
+    The greatest ``seq`` wins, so copies change nothing.
+    """
 
     def __init__(self, spark: SparkSession, output: Output, rosters: Rosters) -> None:
         super().__init__(spark, output)
@@ -32,16 +36,50 @@ class _AcceptedRatingsJob(StreamJob):
             [*PAIR, "cohort"],
             combine={"seq": F.max("seq"), "score": F.max_by("score", "seq")},
         )
+        self.counts = KeyedTable(
+            spark,
+            self.output.path("score_counts"),
+            "rater_id string, cohort string, score bigint, times bigint",
+            [*PROFILE, "score"],
+            combine={"times": F.sum("times")},
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return drop_incomplete(stream).select(*PAIR, "score", "seq")
 
+    def _take_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Bring both tables up to date, and give the accepted ratings of the batch."""
+        offered = checkpoint(self.rosters.clean_and_accept(batch))
+        side_by_side(
+            self.spark,
+            lambda: self.counts.upsert(batch_id, self._corrections(offered, batch_id)),
+            lambda: self.ratings.upsert(batch_id, offered),
+        )
+        return offered
+
+    def _corrections(self, offered: DataFrame, batch_id: int) -> DataFrame:
+        """What a batch adds to the counts: 1 per score that now stands, -1 per score withdrawn."""
+
+        def counting(score: str, times: int) -> Column:
+            return F.struct(F.col(score).alias("score"), F.lit(times).alias("times"))
+
+        held = self.ratings.read(before=batch_id, matching=offered.select(*PAIR))
+        renamed = held.withColumnsRenamed({"seq": "held_seq", "score": "held_score"})
+        return (
+            offered.join(renamed, [*PAIR, "cohort"], "left")
+            .where(F.col("held_seq").isNull() | (F.col("seq") > F.col("held_seq")))
+            .select(*PROFILE, F.inline(F.array(counting("score", 1), counting("held_score", -1))))
+            .where(F.col("score").isNotNull())
+            .groupBy(*PROFILE, "score")
+            .agg(F.sum("times").alias("times"))
+        )
+
 
 class LiveLeaderboard(_AcceptedRatingsJob):
     """Publishes complete standings after each batch.
 
-    One rating moves its cohort's norm, and with it any weight and any rank. So cleaning is
-    incremental, but the standings are worked out afresh from the current ratings.
+    One rating moves its cohort's norm, and with it any weight and any rank. So cleaning and
+    counting are incremental, but each batch takes one pass over the current ratings to score them.
     """
 
     name = "live_leaderboard"
@@ -58,9 +96,10 @@ class LiveLeaderboard(_AcceptedRatingsJob):
         self.standings = KeyedTable(spark, self.output.path("standings"), standing, ["subject_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.ratings.upsert(batch_id, self.rosters.clean_and_accept(batch))
-        panel = Panel(checkpoint(self.ratings.read().drop("seq")), self.rosters, self.method)
-        ranked = rank_subjects(panel.scores(), "rank", "cohort_rank", "percentile")
+        self._take_in(batch, batch_id)
+        shares = checkpoint(with_shares(self.counts.read().where(F.col("times") > 0)))
+        weighted = Weighting.from_shares(shares, self.method).apply_to(self.ratings.read())
+        ranked = rank_subjects(subject_scores(weighted), "rank", "cohort_rank", "percentile")
         self.standings.replace(batch_id, ranked)
 
     def result(self) -> DataFrame:
@@ -70,8 +109,8 @@ class LiveLeaderboard(_AcceptedRatingsJob):
 class RaterDeviation(_AcceptedRatingsJob):
     """Warns about raters whose current scores stray far from a fixed norm.
 
-    The job keeps how often each rater has given each score. A batch corrects those counts, and only
-    the rows of its own raters are worked out again, however many ratings they gave before.
+    Only the rows of a batch's own raters are worked out again, and from their counts of scores,
+    however many ratings they gave before.
     """
 
     name = "rater_deviation"
@@ -89,13 +128,6 @@ class RaterDeviation(_AcceptedRatingsJob):
         self.norm = norm
         self.normed = measure(norm.rows.select("cohort", F.lit(True).alias("has_norm")).distinct())
         self.alert = (F.col("num_ratings") >= min_ratings) & (F.col("deviation") > max_deviation)
-        self.counts = KeyedTable(
-            spark,
-            self.output.path("score_counts"),
-            "rater_id string, cohort string, score bigint, times bigint",
-            [*PROFILE, "score"],
-            combine={"times": F.sum("times")},
-        )
         self.deviations = KeyedTable(
             spark,
             self.output.path("deviations"),
@@ -104,12 +136,7 @@ class RaterDeviation(_AcceptedRatingsJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        offered = checkpoint(self.rosters.clean_and_accept(batch))
-        side_by_side(
-            self.spark,
-            lambda: self.counts.upsert(batch_id, self._corrections(offered, batch_id)),
-            lambda: self.ratings.upsert(batch_id, offered),
-        )
+        offered = self._take_in(batch, batch_id)
         counts = self.counts.read(matching=offered.select(*PROFILE)).where(F.col("times") > 0)
         profiles = rater_profiles(with_shares(counts), self.norm)
         rows = (
@@ -119,22 +146,5 @@ class RaterDeviation(_AcceptedRatingsJob):
         )
         self.deviations.upsert(batch_id, rows)
 
-    def _corrections(self, offered: DataFrame, batch_id: int) -> DataFrame:
-        """What a batch adds to the counts: 1 per score that now stands, -1 per score withdrawn."""
-
-        def counting(score: str, times: int) -> Column:
-            return F.struct(F.col(score).alias("score"), F.lit(times).alias("times"))
-
-        held = self.ratings.read(before=batch_id, matching=offered.select(*PAIR))
-        renamed = held.withColumnsRenamed({"seq": "held_seq", "score": "held_score"})
-        return (
-            offered.join(renamed, [*PAIR, "cohort"], "left")
-            .where(F.col("held_seq").isNull() | (F.col("seq") > F.col("held_seq")))
-            .select(*PROFILE, F.inline(F.array(counting("score", 1), counting("held_score", -1))))
-            .where(F.col("score").isNotNull())
-            .groupBy(*PROFILE, "score")
-            .agg(F.sum("times").alias("times"))
-        )
-
     def result(self) -> DataFrame:
         return self.deviations.read()

@@ -7,12 +7,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from panelscore import Inputs, Panel
+from panelscore import InputError, Inputs, Panel
 from panelscore.config import POOLED_METHOD
 from panelscore.jobs import loads
 from panelscore.jobs.season import publish_history
 from panelscore.operators.forms import form_ratings
 from panelscore.operators.tiers import load_tiers
+from panelscore.queries.catalog import QUERIES
 from panelscore.queries.intake import merge_form_ratings
 from panelscore.queries.loading import load_clean
 from panelscore.sources import filesystem
@@ -83,6 +84,22 @@ def test_the_daily_load_resumes_after_a_stop_and_ignores_a_replay(spark, odd, tm
         assert_same_table(load.table.read(), odd.stated("clean_ratings"))
 
 
+def test_the_daily_load_takes_in_late_rows_of_finished_days(spark, odd, tmp_path):
+    ratings = read_table(spark, odd.folder, "ratings")
+    load = loads.DailyLoad(spark, Output(str(tmp_path / "out[1]")))
+    load.run(ratings.where(F.col("seq") < ratings.agg(F.median("seq")).first()[0]))
+    log = load.run(ratings).toArrow()
+    assert_same_table(load.table.read(), odd.stated("clean_ratings"))
+    assert sum(log["inserted"].to_pylist()) == odd.stated("clean_ratings").num_rows
+    assert_same_table(load.run(ratings), log)
+
+
+@pytest.mark.parametrize("name", ["merge_form_ratings", "stream_hourly_score_mix"])
+def test_a_changed_log_is_refused_by_a_job_that_resumes(spark, odd, empty, name):
+    with pytest.raises(InputError, match="made from other input"):
+        QUERIES[name](spark, odd.folder, str(empty.output(name)))
+
+
 def test_the_daily_load_takes_any_date(spark, tmp_path):
     days = [date(1, 6, 1), date(1500, 6, 1), date(9999, 12, 31)]
     log = [(seq, "a", 1, 3, f"{day}T12:00:00Z") for seq, day in enumerate(days)]

@@ -8,7 +8,7 @@ import pytest
 
 from panelscore.queries.loading import load_prior_weighting, load_rosters
 from panelscore.queries.streams import stream_hourly_score_mix
-from panelscore.sources import schemas
+from panelscore.sources import batch_log, schemas
 from panelscore.sources.inputs import read_table, table_path
 from panelscore.sources.sinks import Output
 from panelscore.streaming.activity import HourlyScoreMix, RaterSittings, RatingsAfterDiscussion
@@ -137,3 +137,20 @@ def test_a_late_rating_joins_two_sittings_while_the_job_runs(spark, tmp_path):
         query.stop()
     joined = ("a", at(minutes=0), at(minutes=60), 3, 2.0, 2)
     assert_rows(job.result(), [joined, ("a", at(minutes=91), at(minutes=91), 1, 4.0, 0)])
+
+
+def test_one_very_old_copy_per_batch_does_not_bring_back_the_history(spark, tmp_path, monkeypatch):
+    compared, lookup = [], batch_log.lookup
+
+    def counting(history, *arguments):
+        compared.append(history.count())
+        return lookup(history, *arguments)
+
+    monkeypatch.setattr(batch_log, "lookup", counting)
+    log = batch_log.BatchLog(spark, str(tmp_path / "log[1]"), "seq bigint", fold=4)
+    for batch_id in range(20):
+        arrivals = spark.range(100 * batch_id, 100 * batch_id + 100, numPartitions=1)
+        log.append_new(batch_id, arrivals.union(spark.range(1, numPartitions=1)).toDF("seq"))
+    assert compared == [1] * 19
+    assert tuples(log.read()) == tuples(spark.range(2000))
+    assert len({path.rpartition("/")[0] for path in log.read().inputFiles()}) == 2

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelscore.operators.pairs import pair_agreement
+from panelscore.operators.copiers import linked_raters, rater_classes
 from panelscore.plans.components import connected_components
 from panelscore.plans.joins import lookup, measure
 from panelscore.plans.materialize import checkpoint, store
@@ -17,22 +17,22 @@ def voting_blocs(
     ratings: DataFrame, min_shared: int = 10, min_agreement: Fraction = Fraction(9, 10)
 ) -> DataFrame:
     """Per rater with a near copy among the others: their bloc, its size and their direct links."""
-    alike = pair_agreement(ratings, min_shared, min_agreement)
-    links = checkpoint(alike.select(F.col("rater_a").alias("a"), F.col("rater_b").alias("b")))
+    raters = rater_classes(ratings, min_shared)
+    classes = raters.where(F.col("rater_id") == F.col("class_id"))
+    between = checkpoint(linked_raters(ratings, classes, min_shared, min_agreement))
+    inside = classes.where(F.col("class_size") > 1).select("class_id", "class_id").toDF("a", "b")
+    sizes = classes.select(F.col("class_id").alias("b"), "class_size")
     degrees = (
-        links.select(F.explode(F.array("a", "b")).alias("node"))
-        .groupBy("node")
-        .agg(F.count("*").alias("links"))
+        lookup(between.union(between.select("b", "a")).union(inside), sizes, "b")
+        .groupBy(F.col("a").alias("node"))
+        .agg((F.sum("class_size") - F.count_if(F.col("a") == F.col("b"))).alias("links"))
     )
-    members = connected_components(links)
+    linked = connected_components(between.union(inside)).join(degrees, "node")
+    members = checkpoint(lookup(raters, linked.withColumnRenamed("node", "class_id"), "class_id"))
     blocs = members.groupBy("component").agg(
-        F.min("node").alias("bloc_id"), F.count("*").alias("bloc_size")
-    )
-    return (
-        lookup(members, blocs, "component")
-        .join(degrees, "node")
-        .select(F.col("node").alias("rater_id"), "bloc_id", "bloc_size", "links")
+        F.min("rater_id").alias("bloc_id"), F.count("*").alias("bloc_size")
     )
+    return lookup(members, blocs, "component").select("rater_id", "bloc_id", "bloc_size", "links")
 
 
 def panel_components(ratings: DataFrame) -> DataFrame:

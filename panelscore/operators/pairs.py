@@ -137,7 +137,7 @@ def _held_meetings(candidates: DataFrame, numbered: DataFrame) -> DataFrame:
     """Tally the subjects that ``one`` held back and ``other`` has rated too."""
     held_scores = numbered.where("is_held").select(*_as_side("one"))
     crowd_scores = numbered.where(F.col("crowd").isNotNull()).select(*_as_side("other"))
-    questions = lookup(candidates.select("one", "other"), held_scores, "one")
+    questions = store(lookup(candidates.select("one", "other"), held_scores, "one"))
     return _as_tallies(lookup(questions, crowd_scores, ["other", "subject_id"]))
 
 

@@ -1,12 +1,15 @@
 """The search for agreeing raters, which must be exact however it is tuned."""
 
+import random
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
-from panelscore.operators import pairs
+from panelscore.operators import copiers, pairs
+from panelscore.operators.networks import voting_blocs
 from panelscore.queries.loading import store_clean
+from panelscore.sources.sinks import constant_table
 from tests.compare import assert_rows, grouped
 
 
@@ -45,3 +48,38 @@ def test_subjects_that_everyone_rated_do_not_pair_everyone_up(spark):
         "3L AS score",
     )
     assert_rows(pairs.pair_agreement(ratings).groupBy("shared").count(), [(5, raters // 2)])
+
+
+def test_near_copies_are_found_among_crowded_and_quiet_votes(spark):
+    chance = random.Random(0)
+    rows = [
+        (f"r{rater}", subject, subject % 2 if chance.random() < rater / 80 else chance.randrange(4))
+        for rater in range(80)
+        for subject in range(12)
+        if chance.random() < 1 - subject / 14
+    ]
+    ratings = constant_table(spark, rows, "rater_id string, subject_id long, score long")
+    raters = ratings.groupBy("rater_id").count().withColumnRenamed("count", "num_ratings")
+    expected = [pair[:2] for pair in pairs_by_brute_force(ratings, 5, Fraction(4, 5))]
+    found = copiers.linked_raters(ratings, raters, 5, Fraction(4, 5), crowd=12)
+    assert len(expected) > 50
+    assert_rows(found.selectExpr("least(a, b)", "greatest(a, b)"), expected)
+
+
+def test_twelve_subjects_that_everyone_rated_give_few_candidates(spark):
+    votes = (
+        spark.range(1000)
+        .selectExpr("string(id) AS rater_id", "explode(sequence(1, 12)) AS subject_id")
+        .selectExpr("*", "pmod(xxhash64(rater_id, subject_id), 5) AS score", "12 AS num_ratings")
+    )
+    assert copiers.candidate_pairs(votes, needed=9, crowd=64).count() < 0.05 * 1000 * 999 / 2
+
+
+def test_identical_raters_form_a_bloc_without_being_paired_up(spark):
+    ratings = (
+        spark.range(20_001)
+        .selectExpr("string(id) AS rater_id", "explode(sequence(1, 10)) AS subject_id")
+        .selectExpr("*", "if(rater_id = '7' AND subject_id = 1, 1, 5) AS score")
+    )
+    blocs = voting_blocs(ratings).groupBy("bloc_id", "bloc_size", "links").count()
+    assert_rows(blocs, [("0", 20_001, 20_000, 20_001)])

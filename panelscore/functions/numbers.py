@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from panelscore.functions.columns import column
@@ -19,6 +19,14 @@ def real(value: Column | str) -> Column:
     return column(value).cast("double")
 
 
+def above_least(value: str, *keys: str) -> Column:
+    """How far a whole number lies above the least of its group.
+
+    Spreads do not change by this shift, and their sums of squares no longer cancel out.
+    """
+    return real(F.col(value).cast("decimal(20)") - F.min(value).over(Window.partitionBy(*keys)))
+
+
 def rounded(value: Column | str) -> Column:
     """Drop the last digits of a floating-point sum, which depend on the order of addition."""
     return F.round(value, DECIMALS)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelscore.functions.numbers import real, rounded, total, weighted_mean
+from panelscore.functions.numbers import above_least, real, rounded, total, weighted_mean
 from panelscore.operators.profiles import overall_and_by_cohort, scope
 from panelscore.plans.joins import lookup
 from panelscore.plans.materialize import checkpoint
@@ -101,21 +101,30 @@ def score_confidence(weighted: DataFrame, prior_raters: float = 5.0) -> DataFram
 
     The cohort's mean counts as much as ``prior_raters`` equally weighted raters.
     """
-    score, square_units = real("score"), real("units") * F.col("units")
-    mean, all_units = weighted_mean("score", "units"), real(F.sum("units"))
+    levels = (
+        weighted.groupBy(*SUBJECT, "score")
+        .agg(
+            F.count("*").alias("times"),
+            F.sum(real("units") * F.col("units")).alias("square_units"),
+            F.sum("units").alias("units"),
+        )
+        .withColumn("excess", above_least("score", *SUBJECT))
+    )
+    excess, square_units = F.col("excess"), F.col("square_units")
+    mean, all_units = weighted_mean(excess, "units"), real(F.sum("units"))
     scatter = (
-        F.sum(square_units * score * score)
-        - 2 * mean * F.sum(square_units * score)
+        F.sum(square_units * excess * excess)
+        - 2 * mean * F.sum(square_units * excess)
         + mean * mean * F.sum(square_units)
     )
     standard_error = (
-        F.when(F.count("*") == 1, None)
-        .when(F.min("score") == F.max("score"), 0.0)
+        F.when(F.sum("times") == 1, None)
+        .when(F.count("*") == 1, 0.0)
         .otherwise(F.try_divide(F.sqrt(F.greatest(scatter, F.lit(0.0))), all_units))
     )
     scores = checkpoint(
-        weighted.groupBy(*SUBJECT).agg(
-            mean.alias("weighted_score"),
+        levels.groupBy(*SUBJECT).agg(
+            weighted_mean("score", "units").alias("weighted_score"),
             F.try_divide(all_units * all_units, F.sum(square_units)).alias("effective_raters"),
             standard_error.alias("standard_error"),
         )

@@ -81,26 +81,33 @@ def pivotal_ratings(
 ) -> DataFrame:
     """The ratings that alone decide a seat on the shortlist, with all else held fixed.
 
-    A rating ``keeps_in`` a listed subject that would otherwise fall below the best one left out.
-    It ``keeps_out`` an unlisted subject that would otherwise reach the lowest listed score.
+    A rating ``keeps_in`` a listed subject that would otherwise have too few raters, or fall below
+    the ``rival_score`` of whoever is next for its seat. It ``keeps_out`` an unlisted subject that
+    would otherwise reach the lowest listed score and still have enough raters.
     """
     placed = contest(subject_scores(weighted, also=subject_totals()), rule)
     score, without = F.col("weighted_score"), score_without_rating()
+    last_in, first_out = F.min(F.when(is_seated(), score)), F.max(F.when(~is_seated(), score))
+    tie_at_the_cut = F.count_if(is_seated()) > F.max("seats")
     cuts = placed.groupBy("cohort").agg(
-        F.min(F.when(is_seated(), score)).alias("last_in"),
-        F.max(F.when(~is_seated(), score)).alias("first_out"),
+        last_in.alias("last_in"),
+        F.when(tie_at_the_cut, last_in).otherwise(first_out).alias("next_in"),
+    )
+    seated_without = (F.col("num_raters") > rule.min_raters) & F.coalesce(
+        without >= F.col("rival_score"), without.isNotNull()
     )
     contenders = lookup(placed, cuts, "cohort").select(
         "subject_id",
+        "num_raters",
         "subject_points",
         "subject_units",
         "weighted_score",
         is_seated().alias("seated"),
-        F.when(is_seated(), F.col("first_out")).otherwise(F.col("last_in")).alias("rival_score"),
+        F.when(is_seated(), F.col("next_in")).otherwise(F.col("last_in")).alias("rival_score"),
     )
     return (
         lookup(weighted, contenders, "subject_id", skewed_like=skewed_like)
-        .where(F.col("seated") == (without < F.col("rival_score")))
+        .where(F.col("seated") != seated_without)
         .select(
             *SUBJECT,
             "rater_id",

@@ -1,8 +1,9 @@
--- Ratings without which a subject would cross the cut of the shortlist.
+-- Ratings without which a subject would join or leave the shortlist.
 -- needs: cohort_shortlist
 WITH cuts AS (
-    SELECT cohort, min(weighted_score) AS last_in, max(best_left_out) AS first_out
-    FROM cohort_shortlist GROUP BY ALL
+    SELECT cohort, min(weighted_score) AS last_in,
+           if(count(*) > max(seats), last_in, max(best_left_out)) AS next_in
+    FROM cohort_shortlist GROUP BY cohort
 ), others AS (
     SELECT subject_id, rater_id, score,
            sum(score * pct) OVER peers / sum(pct) OVER peers AS score_without,
@@ -12,6 +13,6 @@ WITH cuts AS (
                      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
 )
 SELECT subject_id, cohort, rater_id, score, if(seated, 'keeps_in', 'keeps_out') AS effect,
-       weighted_score, score_without, if(seated, first_out, last_in) AS rival_score
+       weighted_score, score_without, if(seated, next_in, last_in) AS rival_score
 FROM others JOIN subject_scores USING (subject_id) JOIN cuts USING (cohort)
-WHERE num_raters >= 3 AND if(seated, score_without < first_out, score_without >= last_in)
+WHERE num_raters >= 3 AND seated <> (num_raters > 3 AND coalesce(score_without >= rival_score, true))

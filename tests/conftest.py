@@ -80,6 +80,8 @@ def open_season(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample(spark, open_season):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return open_season(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Container
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -45,6 +46,10 @@ _NAMES = [
 ]
 _NUMBER_TEXTS = ["4.0", " 3 ", "05", "-1", "4.5", "four", "NA", "", "４", "1" * 19, "#7", "2."]
 
+# A made-up panel: each rater's scores for subjects 1 to 6, and the subjects' cohorts.
+PANEL_SCORES = {"p": "123445", "q": "214454", "r": "5555..", "s": "33..4.", "t": "...1.2"}
+PANEL_COHORTS = "000011"
+
 
 def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
@@ -65,6 +70,23 @@ def numbered(rows: list[tuple]) -> list[tuple]:
     return [(3 * index - 20, *row) for index, row in enumerate(rows)]
 
 
+def panel_tables(scores: dict[str, str], cohorts: str, club: Container = ()) -> dict[str, list]:
+    """Ratings and rosters from one digit per subject. ``club`` holds the affiliated keys."""
+
+    def affiliation(key: str | int) -> str | None:
+        return "club" if key in club else None
+
+    ratings = [
+        (rater, subject, int(score), START)
+        for rater, row in scores.items()
+        for subject, score in enumerate(row, start=1)
+        if score != "."
+    ]
+    raters = [(rater, rater.upper(), affiliation(rater)) for rater in scores]
+    subjects = [(key, "", cohort, affiliation(key), None) for key, cohort in enumerate(cohorts, 1)]
+    return {"ratings": numbered(ratings), "raters": numbered(raters), "subjects": numbered(subjects)}
+
+
 def odd_tables() -> dict[str, list[tuple]]:
     """A season with nulls, copies, hot keys and every kind of untidy value, in no order."""
     chance = random.Random(1)

@@ -1,6 +1,7 @@
 """The weighting method against figures that were worked out by hand."""
 
 from operator import truediv
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,23 +15,10 @@ from panelscore.operators.scoring import score_spread, score_summary, subject_sc
 from panelscore.operators.standings import blend_with_verdicts, rank_subjects
 from panelscore.sources.sinks import constant_table
 from tests.compare import assert_rows, records, tuples
+from tests.seasons import PANEL_COHORTS, PANEL_SCORES
 
-# A made-up panel: each rater's scores for subjects 1 to 10, and the subjects' cohorts.
-COHORTS = "0101110001"
-SCORES = {
-    "a": "3.........",
-    "b": ".152......",
-    "e": "...5......",
-    "f": "...4......",
-    "g": "2.........",
-    "h": ".4........",
-    "i": ".3........",
-    "j": "1235425132",
-    "k": "4513241523",
-    "l": "2341531425",
-    "m": "3421524315",
-    "n": "4152312543",
-}
+# Under the summed weights of p, q, r, s and t: 200, 160, 30, 90 and 60 hundredths.
+WEIGHTED_SCORES = [940 / 480, 980 / 480, 1390 / 390, 1650 / 450, 1960 / 450, 1760 / 420]
 
 
 def panel_of(spark, scores, cohorts):
@@ -59,75 +47,62 @@ def weighted(spark, rows):
 
 @pytest.fixture(scope="module")
 def panel(spark):
-    return panel_of(spark, SCORES, COHORTS)
+    return panel_of(spark, PANEL_SCORES, PANEL_COHORTS)
 
 
 def test_the_norm_averages_raters(panel):
-    shares = {"0": [0.15, 0.25, 0.225, 0.15, 0.225], "1": [0.13, 0.17, 0.22, 0.26, 0.22]}
+    shares = {"0": [0.3, 0.1, 0.25, 0.15, 0.2], "1": [0, 0.25, 0, 0.5, 0.25]}
     expected = [(cohort, *level) for cohort in shares for level in enumerate(shares[cohort], 1)]
-    assert_rows(panel.weighting.norm.rows, expected)
+    assert_rows(panel.weighting.norm.rows, [row for row in expected if row[2]])
 
 
 def test_rater_report(panel):
     assert_rows(
         panel.weighting.report().select("rater_id", "cohort", "deviation", "weight", "avg_score"),
         [
-            ("a", "0", 1.55, 0.3, 3.0),
-            ("b", "0", 1.55, 0.3, 8 / 3),
-            ("b", "1", 1.40, 0.3, 8 / 3),
-            ("e", "1", 1.56, 0.3, 5.0),
-            ("f", "1", 1.48, 0.3, 4.0),
-            ("g", "0", 1.50, 0.3, 2.0),
-            ("h", "1", 1.48, 0.3, 4.0),
-            ("i", "1", 1.56, 0.3, 3.0),
-            ("j", "0", 0.85, 0.6, 2.8),
-            ("j", "1", 0.86, 0.6, 2.8),
-            ("k", "0", 0.60, 0.9, 3.0),
-            ("k", "1", 0.42, 1.0, 3.0),
-            ("l", "0", 0.90, 0.6, 3.0),
-            ("l", "1", 0.86, 0.6, 3.0),
-            ("m", "0", 0.55, 1.0, 3.0),
-            ("m", "1", 0.56, 0.9, 3.0),
-            ("n", "0", 0.85, 0.6, 3.0),
-            ("n", "1", 0.96, 0.6, 3.0),
+            ("p", "0", 0.5, 1.0, 19 / 6),
+            ("p", "1", 0.5, 1.0, 19 / 6),
+            ("q", "0", 1.0, 0.6, 20 / 6),
+            ("q", "1", 0.5, 1.0, 20 / 6),
+            ("r", "0", 1.6, 0.3, 5.0),
+            ("s", "0", 1.5, 0.3, 10 / 3),
+            ("s", "1", 1.0, 0.6, 10 / 3),
+            ("t", "0", 1.4, 0.3, 1.5),
+            ("t", "1", 1.5, 0.3, 1.5),
         ],
     )
 
 
 def test_leaderboard(panel):
     board = panel.leaderboard().toArrow().sort_by("subject_id").to_pydict()
-    points = [2320, 2700, 2310, 2110, 2770, 1860, 1910, 2720, 1650, 2720]
-    weights = [800, 860, 800, 860, 740, 740, 740, 740, 740, 740]
-    assert board["weighted_score"] == list(map(truediv, points, weights))
-    assert board["num_raters"] == [7, 8, 6, 8, 5, 5, 5, 5, 5, 5]
-    assert board["rank"] == [5, 4, 6, 9, 1, 8, 7, 2, 10, 2]
-    assert board["unweighted_rank"] == [7, 5, 4, 5, 1, 9, 8, 2, 9, 2]
-    assert board["rank_diff"] == [2, 1, -2, -4, 0, 1, 1, 0, -1, 0]
-    assert board["percentile"] == [0.6, 0.7, 0.5, 0.2, 1.0, 0.3, 0.4, 0.85, 0.1, 0.85]
-    assert board["cohort_rank"] == [2, 3, 3, 5, 1, 4, 4, 1, 5, 2]
-    assert board["cohort_percentile"] == [0.8, 0.6, 0.6, 0.2, 1.0, 0.4, 0.4, 1.0, 0.2, 0.8]
-    assert board["cohort_unweighted_rank"] == [3, 3, 2, 3, 1, 5, 4, 1, 5, 2]
-    assert board["lowest_score"] == [1, 1, 1, 1, 2, 1, 1, 1, 1, 2]
-    assert board["highest_score"] == [4, 5, 5, 5, 5, 4, 5, 5, 4, 5]
-    for side, tied in {
-        "lowest_rater": "J BN K LM K N KL J M J",
-        "highest_rater": "KN K BN EJ LM K J KN N LM",
-    }.items():
+    assert board["weighted_score"] == WEIGHTED_SCORES
+    assert board["num_raters"] == [4, 4, 3, 4, 3, 3]
+    assert board["rank"] == [6, 5, 4, 3, 1, 2]
+    assert board["unweighted_rank"] == [5, 5, 2, 4, 1, 3]
+    assert board["rank_diff"] == [-1, 0, -2, 1, 0, 1]
+    assert board["percentile"] == [1 / 6, 2 / 6, 3 / 6, 4 / 6, 1.0, 5 / 6]
+    assert board["cohort_rank"] == [4, 3, 2, 1, 1, 2]
+    assert board["cohort_percentile"] == [0.25, 0.5, 0.75, 1.0, 1.0, 0.5]
+    assert board["cohort_unweighted_rank"] == [3, 3, 1, 2, 1, 2]
+    assert board["lowest_score"] == [1, 1, 3, 1, 4, 2]
+    assert board["highest_score"] == [5] * 6
+    for side, tied in {"lowest_rater": "P Q P T PS T", "highest_rater": "R R R R Q P"}.items():
         assert all(name in names for name, names in zip(board[side], tied.split(), strict=True))
 
 
 def test_summary_averages_subjects(panel):
+    plain = [11 / 4, 11 / 4, 12 / 3, 14 / 4, 13 / 3, 11 / 3]
     assert tuples(score_summary(panel.scores())) == [
-        pytest.approx(("all", None, 10, 2.979944, 3.019762)),
-        pytest.approx(("cohort", "0", 5, 2.854797, 2.929524)),
-        pytest.approx(("cohort", "1", 5, 3.105091, 3.11)),
+        pytest.approx(("all", None, 6, mean(WEIGHTED_SCORES), mean(plain))),
+        pytest.approx(("cohort", "0", 4, mean(WEIGHTED_SCORES[:4]), 3.25)),
+        pytest.approx(("cohort", "1", 2, mean(WEIGHTED_SCORES[4:]), 4.0)),
     ]
 
 
-def test_weights_per_cohort_swap_two_subjects(panel):
+def test_weights_per_cohort(panel):
     matched = Panel(panel.ratings, panel.rosters, Method(weight_scope="cohort")).scores()
-    scores = dict(tuples(matched, "subject_id", "weighted_score"))
-    assert (scores[1], scores[3]) == pytest.approx((2.860465, 2.9))
+    expected = map(truediv, [460, 500, 690, 820, 1140, 960], [220, 220, 190, 220, 260, 230])
+    assert_rows(matched.select("subject_id", "weighted_score"), enumerate(expected, 1))
 
 
 def test_a_single_rating(spark):
@@ -190,11 +165,11 @@ def test_equal_blends_tie_whatever_they_are_made_of(spark, share, expected):
 
 
 def test_centering_follows_its_settings(panel):
-    centering = Centering(target=0, min_ratings=3, exempt_cohorts=("0",))
-    centered = center_ratings(panel.ratings, centering).where("rater_id IN ('b', 'e')")
+    centering = Centering(target=0, min_ratings=3, exempt_cohorts=("1",))
+    centered = center_ratings(panel.ratings, centering).where("rater_id IN ('p', 't')")
     assert_rows(
-        centered.select("rater_id", "subject_id", "adjusted", "centered_score"),
-        [("b", 2, True, -0.5), ("b", 3, False, 5.0), ("b", 4, True, 0.5), ("e", 4, False, 5.0)],
+        centered.where("subject_id IN (1, 4, 5)").select("rater_id", "adjusted", "centered_score"),
+        [("p", True, -1.5), ("p", True, 1.5), ("p", False, 4.0), ("t", False, 1.0)],
     )
 
 

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.functions.text import whole_number
-from panelscore.sources.schemas import PAIR
+from panelscore.plans.joins import lookup
+from panelscore.plans.materialize import checkpoint
+from panelscore.sources.schemas import PAIR, RATINGS
+from panelscore.sources.value_types import misfits
 
 
 def _is_bad_form() -> Column:
@@ -65,3 +68,20 @@ def form_quarantine(forms: DataFrame) -> DataFrame:
     )
     set_aside = unusable.unionByName(skipped, allowMissingColumns=True)
     return set_aside.withColumnRenamed("status", "reason").distinct()
+
+
+def mistyped_entries(forms: DataFrame) -> DataFrame:
+    """Every value that is neither blank nor a whole number, and the score that stands instead."""
+    as_sent = form_entries(forms).select(
+        "form_id",
+        "entry_no",
+        "rater_id",
+        F.col("subject_id").alias("number"),
+        F.col("subject_text").alias("subject_id"),
+        F.col("score_text").alias("score"),
+    )
+    values = F.inline(misfits(as_sent, RATINGS, max_digits=18))
+    found = as_sent.select("form_id", "entry_no", values, "rater_id", "number")
+    found = checkpoint(found.withColumnRenamed("number", "subject_id").distinct())
+    standing = form_ratings(forms).select(*PAIR, F.col("score").alias("standing_score"))
+    return lookup(found, standing, PAIR, "left").select(*found.columns[:-1], "standing_score")

@@ -11,13 +11,31 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelscore.plans.joins import lookup
+from panelscore.plans.joins import join_unique, lookup, measure
 from panelscore.plans.materialize import checkpoint
 from panelscore.plans.skew import find_cuts, find_hot_keys
 
 _WithNeighbours = Callable[[DataFrame, Sequence[str], str, Column], DataFrame]
 
 
+def with_positions(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Number the rows from 0 in an order that has no ties."""
+    placed = checkpoint(
+        rows.orderBy(*order).withColumns(
+            {"_cell": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+        )
+    )
+    # This window has no partitions, but it sees only one row per cell.
+    earlier = F.sum("_size").over(Window.orderBy("_cell")) - F.col("_size")
+    offsets = (
+        placed.groupBy("_cell")
+        .agg(F.count("*").alias("_size"), F.min(name).alias("_first"))
+        .select("_cell", (earlier - F.col("_first")).alias("_offset"))
+    )
+    joined = join_unique(placed, measure(offsets), "_cell")
+    return joined.select(*rows.columns, (F.col(name) + F.col("_offset")).alias(name))
+
+
 def with_running_max(
     rows: DataFrame, name: str, value: str, order: str, with_copies: DataFrame | None = None
 ) -> DataFrame:

@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelscore.jobs.repair import repair_log
 from panelscore.operators import checks
 from panelscore.operators.addresses import suggest_addresses
+from panelscore.operators.assignments import plan_top_ups
+from panelscore.operators.cleaning import Rosters
+from panelscore.operators.forms import mistyped_entries
 from panelscore.panel import Panel
+from panelscore.plans.materialize import store
 from panelscore.sources.inputs import read_season, read_table
+from panelscore.sources.schemas import PAIR
+from panelscore.sources.sinks import Output
 
 
 def input_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +27,11 @@ def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.schema_check(read_season(spark, data_dir))
 
 
+def mistyped_value_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values on the forms, such as 4.5, that would stop a strict run, as they were sent."""
+    return mistyped_entries(read_table(spark, data_dir, "rating_forms"))
+
+
 def orphan_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that occur in the ratings but not on the roster."""
     ratings = read_table(spark, data_dir, "ratings")
@@ -38,6 +50,13 @@ def orphan_rater_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_addresses(ratings, read_table(spark, data_dir, "raters"))
 
 
+def repair_ratings_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """What becomes of each rating from an unknown address once the clear slips are corrected."""
+    return repair_log(read_season(spark, data_dir), Output.at(spark, output_dir))
+
+
 def roster_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raters and subjects that are listed more than once, and where their listings disagree."""
     raters = read_table(spark, data_dir, "raters")
@@ -49,3 +68,18 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = read_season(spark, data_dir)
     panel = Panel.of(inputs)
     return checks.coverage_gaps(inputs.ratings, panel.ratings, panel.rosters)
+
+
+def top_up_assignments(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    per_subject: int = 3,
+    per_rater: int = 2,
+) -> DataFrame:
+    """Which unconflicted raters to ask about the subjects that still have too few ratings."""
+    inputs = read_season(spark, data_dir)
+    rosters = Rosters(inputs.raters, inputs.subjects, carry=["affiliation"])
+    ratings = store(rosters.clean_and_accept(inputs.ratings).select(*PAIR))
+    plan = plan_top_ups(ratings, rosters, per_subject, per_rater)
+    return Output.at(spark, output_dir).write_table("top_up_plan", plan)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -14,12 +15,17 @@ from panelscore.plans.joins import BROADCAST_SETTING
 from panelscore.plans.skew import MIN_HOT_ROWS_SETTING
 from panelscore.queries import catalog
 from panelscore.session import LOCAL_JVM_OPTIONS, local_session
-from tests import compare, seasons
+from tests import compare, seasons, together
 
 # On inputs this small, the optimising compiler costs more time than it saves.
 _JVM_OPTIONS = f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1"
 
 
+def pytest_configure(config):
+    config.addinivalue_line("markers", "together: may run at the same time as others so marked")
+    config.pluginmanager.register(together)
+
+
 class Season:
     """Runs each query on one season's folder at most once, in the background."""
 
@@ -29,10 +35,12 @@ class Season:
         self._outputs = outputs
         self._pool = pool
         self._runs: dict[str, Future] = {}
+        self._lock = threading.Lock()
 
     def start(self, name: str) -> Future:
-        if name not in self._runs:
-            self._runs[name] = self._pool.submit(self._run, name)
+        with self._lock:
+            if name not in self._runs:
+                self._runs[name] = self._pool.submit(self._run, name)
         return self._runs[name]
 
     def result(self, name: str) -> pa.Table:

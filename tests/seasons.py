@@ -84,7 +84,8 @@ def panel_tables(scores: dict[str, str], cohorts: str, club: Container = ()) ->
     ]
     raters = [(rater, rater.upper(), affiliation(rater)) for rater in scores]
     subjects = [(key, "", cohort, affiliation(key), None) for key, cohort in enumerate(cohorts, 1)]
-    return {"ratings": numbered(ratings), "raters": numbered(raters), "subjects": numbered(subjects)}
+    tables = {"ratings": ratings, "raters": raters, "subjects": subjects}
+    return {name: numbered(rows) for name, rows in tables.items()}
 
 
 def odd_tables() -> dict[str, list[tuple]]:

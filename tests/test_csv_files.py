@@ -14,16 +14,18 @@ from panelscore.sources.score_files import read_score_files
 from panelscore.sources.sinks import Output
 from tests.compare import assert_rows, tuples
 
+pytestmark = pytest.mark.together
 
-@pytest.fixture(scope="module")
-def small_splits(spark):
+
+def with_small_splits(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "150")
     session.conf.set("spark.sql.files.openCostInBytes", "0")
     return session
 
 
-def test_remarks_that_span_lines_and_splits_give_one_rating_each(small_splits, tmp_path):
+def test_remarks_that_span_lines_and_splits_give_one_rating_each(spark, tmp_path):
+    small_splits = with_small_splits(spark)
     chance, text, expected = random.Random(0), io.StringIO(), []
     writer = csv.writer(text)
     writer.writerow(["remark", "score", "rater_id", "subject_id"])
@@ -37,7 +39,8 @@ def test_remarks_that_span_lines_and_splits_give_one_rating_each(small_splits, t
     (tmp_path / "in" / "day.csv").write_bytes(text.getvalue().encode())
     assert small_splits.read.text(str(tmp_path / "in")).rdd.getNumPartitions() > 8
 
-    typed = ingest_form_exports(small_splits, str(tmp_path / "in"), Output(str(tmp_path / "out[1]")))
+    output = Output(str(tmp_path / "out[1]"))
+    typed = ingest_form_exports(small_splits, str(tmp_path / "in"), output)
     assert_rows(typed.select("row_no", "first_line", "subject_id", "remark"), expected)
 
 
@@ -45,11 +48,13 @@ def test_a_stray_quote_swallows_nothing_and_an_open_one_invents_nothing(spark, t
     lines = ["rater_id,subject_id,score,remark", 'a,1,5,6" tall', '"NA",2,4,"x', 'y"', "NA,3,3,z"]
     (tmp_path / "a.csv").write_text("\n".join([*lines, 'c,4,2,"never closed', "d,5,1,x"]))
     files = read_score_files(spark, str(tmp_path), dialect=Dialect()).stored()
-    assert_rows(files.typed_rows().select(*schemas.RATINGS), [("a", 1, 5), ("NA", 2, 4), (None, 3, 3)])
+    ratings = files.typed_rows().select(*schemas.RATINGS)
+    assert_rows(ratings, [("a", 1, 5), ("NA", 2, 4), (None, 3, 3)])
     assert tuples(files.quarantine(), "row_no", "reason") == [(4, "broken_quoting")] * 2
 
 
-def test_each_file_of_a_roster_is_bound_by_its_own_header(small_splits, tmp_path):
+def test_each_file_of_a_roster_is_bound_by_its_own_header(spark, tmp_path):
+    small_splits = with_small_splits(spark)
     names = {f"r{number}": f"Line one\nline {number}" for number in range(30)}
     listed = "".join(f'{rater},"{name}"\n' for rater, name in names.items())
     (tmp_path / "a.csv").write_text(f"rater_id,rater_name\n{listed}")

@@ -23,6 +23,8 @@ from panelscore.sources.inputs import table_path
 from panelscore.sources.sinks import constant_table
 from tests.compare import assert_includes, assert_rows, assert_same_table, grouped, records, tuples
 
+pytestmark = pytest.mark.together
+
 
 def scopes(rows):
     """The records of each cohort, and under None all of them."""
@@ -173,7 +175,8 @@ def test_resampled_ranks_tell_scores_apart_in_the_fifth_decimal(spark):
     ratings = raters.selectExpr("*", "explode(array(1L, 2L)) AS subject_id", "'0' AS cohort")
     ratings = ratings.selectExpr("*", f"if(rater_id = '{drawn}', 2 + subject_id, 3) AS score")
     stability = bootstrap_rank_stability(ratings, resamples=1)
-    assert_rows(stability.select("subject_id", "median_rank", "shortlist_chance"), [(1, 2, 0.0), (2, 1, 1.0)])
+    places = stability.select("subject_id", "median_rank", "shortlist_chance")
+    assert_rows(places, [(1, 2, 0.0), (2, 1, 1.0)])
 
 
 def test_a_resample_equals_a_season_with_its_raters_cloned(spark, odd):

@@ -17,6 +17,8 @@ from panelscore.sources.score_files import read_score_files
 from panelscore.sources.sinks import constant_table
 from tests.compare import assert_rows, assert_same_table, records, tuples
 
+pytestmark = pytest.mark.together
+
 RATINGS = "seq long, rater_id string, subject_id long, score long"
 
 

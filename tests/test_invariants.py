@@ -8,6 +8,8 @@ from panelscore.operators.rescaling import standardized_scores
 from panelscore.queries.loading import load_panel
 from tests.compare import assert_same_table, grouped, records, tuples
 
+pytestmark = pytest.mark.together
+
 
 @pytest.mark.parametrize(
     ("name", "part", "key"),

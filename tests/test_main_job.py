@@ -28,6 +28,8 @@ from tests.compare import (
     tuples,
 )
 
+pytestmark = pytest.mark.together
+
 RATINGS = "score,rater_id,subject_id\r\n5,a,1\r\n2,a,1\r\nNA,a,1\r\n4.0,b,1\r\n3,b,2"
 RATERS = 'rater_id,rater_name\na,"Lee, ""Al"""\nb,Bo\n'
 SUBJECTS = 'cohort,subject_id,subject_name,rank,a.b\n0,1,"One\nname",x,y\n1,2,Two\n0,3,Three,,\n'
@@ -124,8 +126,8 @@ def test_over_a_thousand_scores_each_get_their_column(spark, tmp_path):
 
 
 def test_the_extremes_are_drawn_without_sorting_the_ratings(spark):
-    names = ("rater", "subject_id", "score")
-    ratings = spark.range(9).selectExpr("string(id) AS rater_id", *(f"id AS {one}" for one in names))
+    numbers = (f"id AS {name}" for name in ("rater", "subject_id", "score"))
+    ratings = spark.range(9).selectExpr("string(id) AS rater_id", *numbers)
     drawn = ratings.groupBy("subject_id").agg(*extreme_columns(0, "rater"))
     assert "Sort" not in drawn._jdf.queryExecution().executedPlan().toString()
 

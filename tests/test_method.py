@@ -17,6 +17,8 @@ from panelscore.sources.sinks import constant_table
 from tests.compare import assert_rows, records, tuples
 from tests.seasons import PANEL_COHORTS, PANEL_SCORES
 
+pytestmark = pytest.mark.together
+
 # Under the summed weights of p, q, r, s and t: 200, 160, 30, 90 and 60 hundredths.
 WEIGHTED_SCORES = [940 / 480, 980 / 480, 1390 / 390, 1650 / 450, 1960 / 450, 1760 / 420]
 

@@ -28,6 +28,8 @@ from tests.compare import (
     tuples,
 )
 
+pytestmark = pytest.mark.together
+
 
 class Scores:
     """A season's clean ratings on the scale, with raters and subjects numbered from 0."""
@@ -301,10 +303,10 @@ def test_planted_offenders_are_the_most_suspicious(spark, tmp_path):
     assert tuples(top, "rater_id", "main_signal") == [(name, name) for name in offenders]
 
 
-def test_a_fit_that_runs_out_of_iterations_says_so(spark):
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, recwarn):
     shares = F.array(*(F.rand(level) for level in range(5))).alias("shares")
-    with pytest.warns(ConvergenceWarning, match="in 2 iterations"):
-        fit_styles(spark.range(200).select(shares), max_iterations=2)
+    fit_styles(spark.range(200).select(shares), max_iterations=2)
+    assert "in 2 iterations" in str(recwarn.pop(ConvergenceWarning).message)
 
 
 def test_activity_bands_are_pooled_by_their_population(spark):
@@ -322,10 +324,10 @@ def test_pooling_in_ranges_gives_the_isotonic_fit(spark):
     def block_mean(first, last):
         return np.average(means[first : last + 1], weights=weights[first : last + 1])
 
-    expected = [
-        (float(x), max(min(block_mean(first, last) for last in range(x, 60)) for first in range(x + 1)))
-        for x in range(60)
-    ]
+    def fitted(x):
+        return max(min(block_mean(first, last) for last in range(x, 60)) for first in range(x + 1))
+
+    expected = [(float(x), fitted(x)) for x in range(60)]
     rows = zip(range(60), (means * weights).tolist(), weights.tolist(), strict=True)
     points = constant_table(spark, list(rows), "x double, total double, weight long")
     assert_rows(isotonic_fit(points, pools_per_task=12), expected)

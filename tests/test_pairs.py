@@ -12,6 +12,8 @@ from panelscore.queries.loading import store_clean
 from panelscore.sources.sinks import constant_table
 from tests.compare import assert_rows, grouped
 
+pytestmark = pytest.mark.together
+
 
 def pairs_by_brute_force(ratings, min_shared, min_agreement):
     scores = {

@@ -22,6 +22,8 @@ from panelscore.plans.ranking import Order, with_standings
 from panelscore.plans.sequences import runs, with_running_max
 from tests.compare import assert_same_table, grouped
 
+pytestmark = pytest.mark.together
+
 ROWS, PARTITIONS = 12_000, 24
 
 

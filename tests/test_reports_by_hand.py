@@ -13,6 +13,8 @@ from panelscore.sources.sinks import constant_table
 from tests import seasons
 from tests.compare import assert_rows, tuples
 
+pytestmark = pytest.mark.together
+
 
 def picked(rows, *names, **wanted):
     keyed = tuples(rows, *wanted, *names)
@@ -73,8 +75,8 @@ def test_drift(small):
 
 
 def test_verdicts_by_band(small):
-    result = small.result("verdicts_by_score_band")
-    found = {row[:2]: row[2:] for row in tuples(result, "cohort", "band", "num_for", "mean_verdict")}
+    names = ("cohort", "band", "num_for", "mean_verdict")
+    found = {row[:2]: row[2:] for row in tuples(small.result("verdicts_by_score_band"), *names)}
     undiscussed = dict.fromkeys([("0", 3), ("0", 6), ("0", 8), ("1", 1)], (0, None))
     assert found == undiscussed | {("0", 1): (1, 1.0), ("1", 6): (0, 0.0)}
 
@@ -90,7 +92,8 @@ def test_a_leaning_needs_ten_ratings_on_either_side(spark, open_season, tmp_path
     scores = {"a": "45" * 5 + "3" * 10, "b": "3" * 20}
     tables = seasons.panel_tables(scores, "0" * 10 + "1" * 9 + "2")
     season = open_season(spark, seasons.write_season(tmp_path, **tables))
-    found = picked(season.result("rater_cohort_leanings"), "cohort", "t_value", "flagged", rater_id="a")
+    leanings = season.result("rater_cohort_leanings")
+    found = picked(leanings, "cohort", "t_value", "flagged", rater_id="a")
     assert sorted(found) == [("0", 9.0, True), ("1", None, False), ("2", None, False)]
 
 

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from panelscore.cli import main
 from panelscore.queries.quality import top_up_assignments
@@ -20,6 +21,8 @@ from tests.compare import (
 from tests.test_intake import matches_by_brute_force
 from tests.test_main_job import assert_true_extremes, write_inputs
 
+pytestmark = pytest.mark.together
+
 
 def test_closing_a_season_from_csv_changes_no_value(season):
     closed = season.result("csv_season_close")
@@ -83,7 +86,8 @@ def assert_full_and_fair(plan, data_dir, per_subject=3, per_rater=2):
     clubs = dict(tuples(stated("rater_roster", data_dir), "rater_id", "affiliation"))
     subjects = dict(tuples(stated("subject_roster", data_dir), "subject_id", "affiliation"))
     counts = Counter(subject for _, subject in rated)
-    slots = [(one, slot + 1, counts[one]) for one in subjects for slot in range(per_subject - counts[one])]
+    lacking = {subject: range(1, per_subject - counts[subject] + 1) for subject in subjects}
+    slots = [(subject, slot, counts[subject]) for subject in subjects for slot in lacking[subject]]
     assert_rows(plan.select(["subject_id", "slot", "num_raters"]), slots)
 
     def qualifies(rater, subject):
@@ -108,7 +112,10 @@ def test_top_ups_find_the_few_outsiders_of_a_club_however_rows_are_ordered(spark
     scores = {f"r{number}": "3" + ".4"[number == 0] for number in range(40)}
     tables = seasons.panel_tables(scores, "0" * 4, {1, 2, 3, 4, *list(scores)[2:]})
     backwards = {name: rows[::-1] for name, rows in tables.items()}
-    folders = [seasons.write_season(tmp_path / "a", **tables), seasons.write_season(tmp_path / "b", **backwards)]
+    folders = [
+        seasons.write_season(tmp_path / "a", **tables),
+        seasons.write_season(tmp_path / "b", **backwards),
+    ]
     plan, again = (top_up_assignments(spark, folder, per_rater=9).toArrow() for folder in folders)
     assert_full_and_fair(plan, folders[0], per_rater=9)
     assert plan.num_rows - plan["rater_id"].null_count == 5

@@ -71,10 +71,10 @@ def find_secrets(
 ) -> DataFrame:
     """Give each row the ``secrets`` in its whole text, as ``(kind, start, end)``.
 
-    Positions count code points from 0, with the end excluded. A span covers the secret itself, so
-    the value of an assignment and the body of an armoured key. Spans are ordered by start and then
-    as in ``KINDS``; those of different kinds may overlap. A null or empty text has none. Repeated
-    rows are each answered, and no rows give no rows.
+    Positions count code points from 0, with the end excluded. A span covers an assignment from its
+    name to its value, and of an armoured key the body. Spans are ordered by start and then as in
+    ``KINDS``; those of different kinds may overlap. A null or empty text has none. Repeated rows
+    are each answered, and no rows give no rows.
     """
 
     def compute(texts: pa.Array) -> list[list[list[Span]]]:
@@ -90,7 +90,7 @@ def find_secrets(
 
 def _spans(text: str) -> Iterator[Span]:
     for kind, (pattern, least) in _BASE_RULES.items():
-        yield from ((kind, *hit.span(1)) for hit in pattern.finditer(text) if len(hit[1]) >= least)
+        yield from ((kind, *hit.span()) for hit in pattern.finditer(text) if len(hit[1]) >= least)
     for parts in _THREE_PARTS.finditer(text):
         if _is_signed(header=parts[1], signature=parts[3]):
             yield "signed_token", parts.start(1), parts.end(3)

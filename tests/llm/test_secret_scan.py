@@ -8,18 +8,21 @@ import textwrap
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from panelscore.llm import queries
 from panelscore.llm.secret_scan import BASE_KINDS, find_secrets
 from tests.llm.corpora import documents, odd_rows, prose, rows_of
 
+pytestmark = pytest.mark.together
+
 noise = random.Random(0).randbytes
 
 
 def der(tag, *contents):
     content = b"".join(contents)
-    size = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2, "big")
-    return bytes([tag]) + size + content
+    size = len(content).to_bytes(2, "big")
+    return bytes([tag]) + (size[1:] if len(content) < 128 else b"\x82" + size) + content
 
 
 def b64(data):
@@ -61,12 +64,12 @@ def secrets_of(spark, texts):
 def test_the_patterns_at_their_limits(spark):
     access, digits = "AKIA" + "Z7" * 8, "0f" * 12
     cases = {
-        '🙂 PassWord" : \'abc-12 x': [("assign", "abc-12")],
+        '🙂 PassWord" : \'abc-12 x': [("assign", "PassWord\" : 'abc-12")],
         "apikey=short api_key\t=abcdefg toKen=abcdefg": [],
         "secret=token :abcdefg": [],
         f"{access} {access[:-1]}": [("access", access)],
         f"x{digits}x {digits[1:]} {digits.upper()}": [("hex", digits)],
-        f"token={digits}": [("assign", digits), ("hex", digits)],
+        f"token={digits}": [("assign", f"token={digits}"), ("hex", digits)],
     }
     assert secrets_of(spark, list(cases)) == list(cases.values())
 
@@ -76,12 +79,13 @@ def test_only_what_parses_is_confirmed(spark):
     bodies += [wrapped(OPENSSH, "\r\n", 70), wrapped(RSA, "\\n"), b64(RSA), WRAPPED.hex().upper()]
     real = [("private_key", body) for body in bodies]
     real += [("signed_token", web_token("HS256", 32)), ("signed_token", web_token("RS256", 256))]
-    real += [("encoded_secret", b64(b"the password=made-up")), ("encoded_secret", b64(bodies[0].encode()))]
+    real += [("encoded_secret", b64(text.encode())) for text in ("the password=made-up", bodies[0])]
     bad_length = RSA[:8] + b"\x41" + RSA[9:]
     decoys = [wrapped(each) for each in (PUBLIC, RSA[:-40], bad_length, OPENSSH[:99], noise(300))]
     decoys += [web_token("HS256", 31), web_token("XX", 32), b64(b"an ordinary sentence"), "3" * 99]
     texts = [f"é -----\n{body}\n----- and so on" for body in [body for _, body in real] + decoys]
-    confirmed = [[each for each in own if each[0] not in BASE_KINDS] for own in secrets_of(spark, texts)]
+    found = secrets_of(spark, texts)
+    confirmed = [[each for each in own if each[0] not in BASE_KINDS] for own in found]
     assert confirmed == [[secret] for secret in real] + [[]] * len(decoys)
 
 
@@ -89,14 +93,14 @@ def test_odd_rows_and_no_rows(spark):
     rows = [*odd_rows(), (1, prose(1, 50_000) + " passwd: made-up"), (2, "A" * 300_000)]
     found = find_secrets(documents(spark, rows)).collect()
     assert len(found) == len(rows)
-    assert [tuple(row) for row in found if row.secrets] == [(1, [("assign", 300_008, 300_015)])]
+    assert [tuple(row) for row in found if row.secrets] == [(1, [("assign", 300_000, 300_015)])]
     assert find_secrets(documents(spark, [])).count() == 0
 
 
 def test_the_report_digests_only_the_base_spans(spark, tmp_path):
     texts = [f"token={'ab' * 12} {web_token('HS256', 32)}", None]
     pq.write_table(pa.table({"doc_id": [1, 2], "text": texts}), tmp_path / "documents.parquet")
-    base = "assign:6:30,hex:6:30"
+    base = "assign:0:30,hex:6:30"
     every = f"{base},signed_token:31:{len(texts[0])}"
     assert rows_of(queries.secret_spans(spark, str(tmp_path))) == [
         (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), every),

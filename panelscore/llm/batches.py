@@ -97,7 +97,7 @@ def hash_strings(values: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts in order: word ``i`` is ``distinct[code[i]]``, in text ``owner[i]``."""
+    """The words of some texts: word ``i`` is ``distinct[code[i]]``, in text ``owner[i]``."""
 
     owner: np.ndarray
     code: np.ndarray

@@ -193,7 +193,7 @@ def _has_letter(text: Column) -> Column:
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' bytes in lower case, with one space for each run of other ASCII, and their sizes."""
+    """The texts' bytes in lower case, each run of other ASCII as one space, and their sizes."""
     data, borders = raw_bytes(pc.utf8_lower(texts))
     data = _SYMBOL_OF_BYTE[data]
     repeats = np.zeros(len(data) + 1, bool)

@@ -121,7 +121,7 @@ class Mix:
         self._plan = _with_cutoffs(self._sized, constant_table(docs.sparkSession, plan, schema))
 
     def allotment(self) -> DataFrame:
-        """Per row: its id, ``size`` and ``copies``, and its ``sources`` with their sizes and targets."""
+        """Per row: its id, ``size``, ``copies`` and ``sources``, with their sizes and targets."""
         return lookup(self._sized, self._plan, "pattern").select(
             F.col("id").alias(self._id_column),
             "size",

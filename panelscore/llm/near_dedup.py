@@ -205,11 +205,12 @@ def _neighbours(nodes: DataFrame, forest: Forest) -> DataFrame:
                 }
             )
 
+    result = "node long, neighbour long, size long, region long, crowd long, depth long"
     return (
         nodes.select("node", "size", F.inline(F.arrays_zip("region", "path")))
         .repartitionByRange("region", "path", "node")
         .sortWithinPartitions("region", "path", "node")
-        .mapInArrow(walk, "node long, neighbour long, size long, region long, crowd long, depth long")
+        .mapInArrow(walk, result)
     )
 
 

@@ -191,7 +191,7 @@ class VantageTree:
         return node - self.leaves
 
     def visit(self, queries: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf with the queries that may reach it. The caller may shrink ``reach`` meanwhile."""
+        """Each leaf with the queries that may reach it. ``reach`` may shrink meanwhile."""
         waiting = [(1, np.arange(len(queries)), np.zeros(len(queries)))]
         while waiting:
             node, who, least = waiting.pop()
@@ -206,7 +206,7 @@ class VantageTree:
 
 
 class _Index:
-    """All points by ``region`` and ``shard``. A crowded region, even of one vector, has many shards."""
+    """All points by ``region`` and ``shard``. A crowded region, even of copies, has many shards."""
 
     def __init__(self, points: DataFrame, count: int, sphere: _Sphere, search: Search) -> None:
         self._sphere, self._search = sphere, search

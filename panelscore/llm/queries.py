@@ -1,4 +1,4 @@
-"""The corpus operators applied to a folder of tables, each as a function of ``(spark, data_dir)``."""
+"""The corpus operators on a folder of tables, each as a function of ``(spark, data_dir)``."""
 
 from __future__ import annotations
 
@@ -70,17 +70,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(filesystem.literal(f"{data_dir}/{name}.parquet"))
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
-    """Encode and decode each text, and give its number of tokens and a digest of either result."""
+def tokenized(docs: DataFrame, with_ids: bool = True) -> DataFrame:
+    """Each text's number of tokens, digests of its ids and their decoding, and the packed ids."""
     vocabulary = bpe.Vocabulary.read(VOCABULARY_FILE)
     encoded = bpe.encode(docs, vocabulary, packed=True).select(
         "*",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
     )
-    keep = ("doc_id", "n_tokens", "ids_sha256")
-    decoded = bpe.decode(encoded, vocabulary, keep=keep)
-    return decoded.select(*keep, F.sha2("decoded", 256).alias("decoded_sha256"))
+    figures = ("doc_id", "n_tokens", "ids_sha256")
+    decoded = bpe.decode(encoded, vocabulary, keep=encoded.columns if with_ids else figures)
+    ids = ["token_ids"] if with_ids else []
+    return decoded.select(*figures, F.sha2("decoded", 256).alias("decoded_sha256"), *ids)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
@@ -91,7 +92,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    return token_digests(read_table(spark, data_dir, "documents"))
+    return tokenized(read_table(spark, data_dir, "documents"), with_ids=False)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +135,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix of 150% takes, with sources weighing 3, 1, 2 in turn."""
+    """The words that a mix of 150% takes of each document, sources weighing 3, 1, 2 in turn."""
     mix = mixing.Mix(read_table(spark, data_dir, "documents"), RECIPE)
     return mix.allotment().select(
         "doc_id",

@@ -7,7 +7,6 @@ though neither is alone. Terms count by presence, so a long text does not dilute
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelscore.errors import warn_at_limit
 from panelscore.functions.columns import named
 from panelscore.llm.batches import Words, hash_strings, map_values, run_borders
 from panelscore.llm.documents import uniform, whole_text
@@ -44,7 +44,7 @@ class Training:
             combination. The fit holds a table of the sample's rows by all the terms taken.
         factors: the length of each term's vector; with 0 the model is linear.
         penalty: the weight of the squared parameters, against the loss of one row.
-        tolerance: the fit has converged when ten steps change its objective by less than this share.
+        tolerance: the fit ends when ten steps change its objective by less than this share.
         max_steps: after so many steps the fit stops with a warning.
     """
 
@@ -66,7 +66,7 @@ class ToxicityModel:
     bias: float
     weights: np.ndarray
     factors: np.ndarray
-    converged: bool = True
+    steps: int = 0
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         words = Words.of(texts)
@@ -122,8 +122,7 @@ def fit_toxicity(
     present = np.zeros((len(lists), len(terms)), np.float32)
     present[pc.list_parent_indices(lists), np.searchsorted(terms, lists.flatten())] = 1
     model = _fit(terms, present, rows["toxic"].to_numpy().astype(np.float32), training)
-    if not model.converged:
-        warnings.warn(f"the fit has not converged after {training.max_steps} steps", stacklevel=2)
+    warn_at_limit("toxicity model", model.steps, training.max_steps)
     return model
 
 
@@ -150,7 +149,7 @@ def drop_toxic(
 
 
 def _terms(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's number with the 32-bit hashes of its runs of letters and digits and their stems."""
+    """Each word's number with 32-bit hashes of its runs of letters and digits and their stems."""
     split = pc.split_pattern_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+")
     filled = pc.greater(pc.binary_length(split.flatten()), 0)
     runs = split.flatten().filter(filled)
@@ -161,7 +160,7 @@ def _terms(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _per_text(words: Words, word: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Turn 32-bit values of distinct words, in word order, into the distinct values of each text."""
+    """Turn 32-bit values of distinct words, in word order, into each text's distinct values."""
     borders = np.searchsorted(word, np.arange(len(words.distinct) + 1))
     lists = pa.LargeListArray.from_arrays(borders, value).take(words.code)
     owner = np.repeat(words.owner, lists.value_lengths().to_numpy())
@@ -265,4 +264,4 @@ def _fit(
         theta -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-4)
         converged = step > 10 and np.ptp(objectives[-10:]) <= training.tolerance * objective
     scaled = (theta[:-1] * scale).astype(np.float64)
-    return ToxicityModel(terms, float(theta[-1, 0]), scaled[:, 0], scaled[:, 1:], bool(converged))
+    return ToxicityModel(terms, float(theta[-1, 0]), scaled[:, 0], scaled[:, 1:], len(objectives))

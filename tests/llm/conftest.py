@@ -1,13 +1,8 @@
-"""The sample corpus, and the two ways in which tables can be joined."""
+"""The two ways in which tables can be joined: by broadcast, and by shuffle in shards."""
 
 import pytest
 
 
-@pytest.fixture(scope="session")
-def corpus(sample):
-    return sample.folder
-
-
 @pytest.fixture(params=["spark", "cluster"])
 def session(request):
     return request.getfixturevalue(request.param)

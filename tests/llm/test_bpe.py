@@ -15,6 +15,8 @@ from hypothesis import strategies as st
 from panelscore.llm import bpe, queries
 from tests.llm.corpora import documents, in_order, odd_rows, rows_of
 
+pytestmark = pytest.mark.together
+
 BYTES = {bytes([value]): value for value in range(256)}
 
 
@@ -71,14 +73,14 @@ def test_null_ids_decode_to_nothing_and_unknown_ones_fail(spark, vocabulary):
 
 
 def test_no_rows(spark):
-    assert queries.token_digests(documents(spark, [])).count() == 0
+    assert queries.tokenized(documents(spark, [])).count() == 0
 
 
-def test_the_sample_corpus(spark, corpus, vocabulary, expected_ids):
+def test_the_sample_corpus(spark, sample, vocabulary, expected_ids):
     def digests(doc):
         ids = expected_ids(doc["text"])
         contents = (struct.pack(f"<{len(ids)}I", *ids), doc["text"].encode())
         return doc["doc_id"], len(ids), *(hashlib.sha256(each).hexdigest() for each in contents)
 
-    docs = pq.read_table(f"{corpus}/documents.parquet").to_pylist()
-    assert rows_of(queries.bpe_round_trip(spark, corpus)) == in_order(map(digests, docs))
+    docs = pq.read_table(f"{sample.folder}/documents.parquet").to_pylist()
+    assert rows_of(queries.bpe_round_trip(spark, sample.folder)) == in_order(map(digests, docs))

@@ -7,11 +7,14 @@ from collections import defaultdict
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 
 from panelscore.llm import queries
 from panelscore.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tests.llm.corpora import documents, in_order, nulls_last, odd_rows, rows_of
 
+pytestmark = pytest.mark.together
+
 
 def by_whole_text(rows):
     groups = defaultdict(list)
@@ -46,7 +49,8 @@ def test_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
 
 
-def test_the_sample_corpus(spark, corpus):
-    database = duckdb.connect().register("documents", pq.read_table(f"{corpus}/documents.parquet"))
+def test_the_sample_corpus(spark, sample):
+    docs = pq.read_table(f"{sample.folder}/documents.parquet")
+    database = duckdb.connect().register("documents", docs)
     expected = database.sql(queries.EXACT_DUPLICATES_SQL).fetchall()
-    assert rows_of(queries.exact_duplicates(spark, corpus)) == in_order(expected)
+    assert rows_of(queries.exact_duplicates(spark, sample.folder)) == in_order(expected)

@@ -4,12 +4,15 @@ import html
 import re
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from panelscore.llm import queries
 from panelscore.llm.html_text import extract_main_text
 from tests.llm.corpora import in_order, prose, rows_of
 
+pytestmark = pytest.mark.together
+
 ONE, TWO, CHATTER = prose(1, 60), prose(2, 50), prose(3, 200)
 LINKS = "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(4, 80).split())
 
@@ -32,7 +35,9 @@ PAGES = {
     f"""<div><div>{ONE}</div><div class="ad"><div>Buy</div></div><div>Short.</div>
     <div>{TWO}</div></div>""": f"{ONE}\nShort.\n{TWO}",
     """<script>var a = "</p><p>code";</script><style>p{}</style><!-- <p>note --><![odd[ x ]]>
-    <p hidden>no</p><p> A&amp;B &lt;b&gt;\n &#x1F642;&nbsp; wo<b>rd<br>next""": "A&B <b> 🙂 word\nnext",
+    <p hidden>no</p><p> A&amp;B &lt;b&gt;\n &#x1F642;&nbsp; wo<b>rd<br>next""": (
+        "A&B <b> 🙂 word\nnext"
+    ),
     "plain text": "plain text",
     f"<nav>{ONE}</nav><footer>{TWO}": "",
     "<div>" * 5000 + "<p>line" * 30_000: "\n".join(["line"] * 30_000),
@@ -51,12 +56,12 @@ def test_pages_of_many_kinds_with_repeats_nulls_and_clashing_columns(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
-def test_the_sample_corpus(spark, corpus):
+def test_the_sample_corpus(spark, sample):
     def article(page):
         inside = re.search("<article>(.*)</article>", page["html"], re.S)[1]
         blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", inside))
         text = "\n".join(filter(None, blocks))
         return page["page_id"], page["url"], text, len(text)
 
-    pages = pq.read_table(f"{corpus}/pages.parquet").to_pylist()
-    assert rows_of(queries.page_texts(spark, corpus)) == in_order(map(article, pages))
+    pages = pq.read_table(f"{sample.folder}/pages.parquet").to_pylist()
+    assert rows_of(queries.page_texts(spark, sample.folder)) == in_order(map(article, pages))

@@ -15,6 +15,8 @@ from panelscore.llm.language import (
 )
 from tests.llm.corpora import documents, odd_rows, prose, rows_of
 
+pytestmark = pytest.mark.together
+
 
 def greedy_phrases(text, reference):
     phrases = 0
@@ -61,8 +63,8 @@ def test_without_labels_or_rows(spark):
     assert identify_languages(documents(spark, []), languages).count() == 0
 
 
-def test_held_out_accuracy(spark, corpus):
-    docs = queries.read_table(spark, corpus, "documents")
-    found = queries.document_languages(spark, corpus).where("held_out").join(docs, "doc_id")
-    hits = [row.lang_pred == row.lang for row in found.collect()]
+def test_held_out_accuracy(spark, sample):
+    docs = queries.read_table(spark, sample.folder, "documents")
+    found = queries.document_languages(spark, sample.folder).where("held_out")
+    hits = [row.lang_pred == row.lang for row in found.join(docs, "doc_id").collect()]
     assert len(hits) > 150 and sum(hits) > 0.93 * len(hits)

@@ -4,11 +4,14 @@ import random
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 
 from panelscore.llm import queries
 from panelscore.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpora import documents, in_order, odd_rows, rows_of
 
+pytestmark = pytest.mark.together
+
 
 def read_in_order(rows):
     seen = set()
@@ -58,7 +61,8 @@ def test_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
 
 
-def test_the_sample_corpus(spark, corpus):
-    database = duckdb.connect().register("documents", pq.read_table(f"{corpus}/documents.parquet"))
+def test_the_sample_corpus(spark, sample):
+    docs = pq.read_table(f"{sample.folder}/documents.parquet")
+    database = duckdb.connect().register("documents", docs)
     expected = database.sql(queries.DEDUPLICATED_LINES_SQL).fetchall()
-    assert rows_of(queries.deduplicated_lines(spark, corpus)) == in_order(expected)
+    assert rows_of(queries.deduplicated_lines(spark, sample.folder)) == in_order(expected)

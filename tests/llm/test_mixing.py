@@ -10,6 +10,8 @@ from panelscore.llm import queries
 from panelscore.llm.mixing import Mix, Recipe, repeating_weights, route_words, share_out
 from tests.llm.corpora import documents, odd_rows, rows_of
 
+pytestmark = pytest.mark.together
+
 
 def test_the_excess_of_a_small_source_is_shared_again():
     targets = share_out({None: 100, "a": 100, "B": 10}, 210, queries.RECIPE)
@@ -74,9 +76,9 @@ def test_no_rows_and_no_words(spark):
     assert rows_of(blank.allotment()) == [(1, 0, 0, [None], [0], [0.0])]
 
 
-def test_the_sample_corpus(spark, corpus):
-    docs = queries.read_table(spark, corpus, "documents")
-    mix = queries.source_mix(spark, corpus).join(docs, "doc_id").toPandas()
+def test_the_sample_corpus(spark, sample):
+    docs = queries.read_table(spark, sample.folder, "documents")
+    mix = queries.source_mix(spark, sample.folder).join(docs, "doc_id").toPandas()
     assert len(mix) == docs.count() and (mix["taken"] <= 2 * mix["size"]).all()
     assert mix.groupby("source")["target"].first().sum() == pytest.approx(1.5 * mix["size"].sum())
     for _, own in mix.groupby("source"):

@@ -10,11 +10,13 @@ from panelscore.llm import near_dedup, queries
 from panelscore.llm.near_dedup import Forest, drop_near_duplicates, near_duplicates
 from tests.llm.corpora import documents, in_order, nulls_last, odd_rows, prose, rows_of
 
+pytestmark = pytest.mark.together
+
 
 def by_all_pairs(rows, percent):
     def shingles(text):
         words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+        return {b" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
 
     sets = [shingles(row[1]) for row in rows]
     groups = [{place} for place in range(len(rows))]
@@ -45,9 +47,10 @@ def test_the_threshold_chains_and_odd_rows(spark):
     assert rows_of(found) == in_order(by_all_pairs(rows, 85))
 
 
-@pytest.mark.parametrize("block_nodes", [8, 512])
-def test_a_crowd_loses_no_link(request, block_nodes):
-    session = request.getfixturevalue("cluster" if block_nodes == 8 else "spark")
+@pytest.mark.parametrize(
+    ("session", "block_nodes"), [("cluster", 8), ("spark", 512)], indirect=["session"]
+)
+def test_a_crowd_loses_no_link(session, block_nodes):
     draw = random.Random(block_nodes)
     texts = [prose(6, 150)]
     for _ in range(300):
@@ -87,7 +90,7 @@ def test_no_rows(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 
 
-def test_the_sample_corpus(spark, corpus):
-    docs = pq.read_table(f"{corpus}/documents.parquet").to_pydict()
+def test_the_sample_corpus(spark, sample):
+    docs = pq.read_table(f"{sample.folder}/documents.parquet").to_pydict()
     expected = by_all_pairs(list(zip(docs["doc_id"], docs["text"], strict=True)), 85)
-    assert rows_of(queries.near_duplicates(spark, corpus)) == in_order(expected)
+    assert rows_of(queries.near_duplicates(spark, sample.folder)) == in_order(expected)

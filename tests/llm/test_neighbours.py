@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from panelscore.llm import queries
 from panelscore.llm.neighbours import Search, VantageTree, nearest_neighbours
 
+pytestmark = pytest.mark.together
+
 SMALL = Search(neighbours=5, relaxation=1, shard_rows=150, block_rows=20, leaf_rows=8)
 
 
@@ -74,8 +76,8 @@ def test_no_usable_rows(spark):
     assert search(spark, [(0, None)], SMALL) == []
 
 
-def test_recall_on_the_sample_corpus(spark, corpus):
-    table = pq.read_table(f"{corpus}/embeddings.parquet").sort_by("vec_id")
+def test_recall_on_the_sample_corpus(spark, sample):
+    table = pq.read_table(f"{sample.folder}/embeddings.parquet").sort_by("vec_id")
     expected = list(brute_force(np.array(table["embedding"].to_pylist()), 20))
-    found = queries.embedding_neighbours(spark, corpus).collect()
+    found = queries.embedding_neighbours(spark, sample.folder).collect()
     assert len(found) == len(expected) and recall(found, expected) >= 0.9

@@ -2,14 +2,19 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from panelscore.plans.materialize import store
 from tests.llm.corpora import documents, odd_rows, prose
 
+pytestmark = pytest.mark.together
+
 
 def write_corpus(spark, folder, rows, labels):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    marks = spark.createDataFrame(labels, "doc_id long, toxic int")
+    marks.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -30,10 +35,10 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert ids[1] - ids[2] == Counter([90, 9001, 9002, 9020, None])
     assert ids[2] - ids[3] == Counter([91, 9006])
     assert ids[4].keys() <= ids[3].keys() and ids[4][2] == 2
-    assert ids[5] == ids[4]
+    assert ids[5] == ids[4] and docs.where("length(token_ids) <> 4 * n_tokens").isEmpty()
 
 
 def test_an_empty_corpus(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))
-    assert tokens.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert tokens.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids"]
     assert tokens.count() == 0

@@ -4,10 +4,13 @@ import random
 
 import pytest
 
+from panelscore.errors import ConvergenceWarning
 from panelscore.llm import queries
 from panelscore.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpora import documents, odd_rows, prose, rows_of
 
+pytestmark = pytest.mark.together
+
 
 def labels_of(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, toxic int")
@@ -18,7 +21,8 @@ def test_pairs_are_learned_that_no_linear_model_can_tell(spark):
     rows, labels = [], []
     for doc_id in range(1200):
         insult, group = draw.randrange(2), draw.randrange(2)
-        rows.append((doc_id, f"{('grok', 'snur')[insult]} {prose(doc_id, 8)} {('elf', 'orc')[group]}"))
+        words = (("grok", "snur")[insult], prose(doc_id, 8), ("elf", "orc")[group])
+        rows.append((doc_id, " ".join(words)))
         labels.append((doc_id, int(insult == group)))
     docs = documents(spark, rows)
 
@@ -50,15 +54,14 @@ def test_without_both_classes_nothing_is_known(spark):
     assert score_toxicity(documents(spark, []), model).count() == 0
 
 
-def test_a_fit_that_is_cut_short_says_so(spark):
+def test_a_fit_that_is_cut_short_says_so(spark, recwarn):
     docs = documents(spark, [(1, "a b"), (2, "a c")])
-    with pytest.warns(UserWarning, match="not converged"):
-        model = fit_toxicity(docs, labels_of(spark, [(1, 0), (2, 1)]), Training(max_steps=2))
-    assert not model.converged
+    model = fit_toxicity(docs, labels_of(spark, [(1, 0), (2, 1)]), Training(max_steps=2))
+    assert model.steps == 2 and recwarn.pop(ConvergenceWarning)
 
 
-def test_held_out_accuracy(spark, corpus):
-    labels = queries.read_table(spark, corpus, "labels")
-    found = queries.toxicity_scores(spark, corpus).where("held_out").join(labels, "doc_id")
-    rates = found.toPandas().groupby("toxic")["predicted"].mean()
+def test_held_out_accuracy(spark, sample):
+    labels = queries.read_table(spark, sample.folder, "labels")
+    found = queries.toxicity_scores(spark, sample.folder).where("held_out")
+    rates = found.join(labels, "doc_id").toPandas().groupby("toxic")["predicted"].mean()
     assert rates[1] > 0.7 and rates[0] < 0.03

@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, repeats too, and give its number of tokens and its round-trip digests."""
-    return queries.token_digests(docs)
+    """Encode every row, repeats too, and give its packed token ids and round-trip digests."""
+    return queries.tokenized(docs)
 
 
 STAGES = [

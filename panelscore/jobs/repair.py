@@ -22,7 +22,7 @@ def repair_log(inputs: Inputs, output: Output) -> DataFrame:
 
     Writes the whole log as ``repaired_ratings``, and for review the ``corrections`` and the
     addresses ``still_unknown``. The result has one row per rating sent from an unknown address. Its
-    ``outcome`` is ``unmatched`` or ``ambiguous`` if the address stays; otherwise the rating is still
+    ``outcome`` is ``unmatched`` or ``ambiguous`` if the address stays; otherwise the rating is
     ``unused``, ``replaces`` an accepted one with the ``previous_score``, or is ``recovered``.
     """
     ratings, probe = inputs.ratings, Probe(inputs.ratings, ["rater_id"])
@@ -39,9 +39,10 @@ def repair_log(inputs: Inputs, output: Output) -> DataFrame:
     )
     marked = lookup(ratings, fixes, "rater_id", "left", probe)
     corrected = marked.withColumn("rater_id", F.coalesce("_repaired_id", "rater_id"))
+    corrected = corrected.select(*map(named, ratings.columns))
     repaired, *_ = side_by_side(
         ratings.sparkSession,
-        lambda: output.write_table("repaired_ratings", corrected.select(*map(named, ratings.columns))),
+        lambda: output.write_table("repaired_ratings", corrected),
         lambda: output.write_table("corrections", matches.rows.where(is_clear)),
         lambda: output.write_table("still_unknown", matches.rows.where(~is_clear)),
     )

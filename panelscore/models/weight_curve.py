@@ -47,10 +47,10 @@ def fit_weight_curve(ratings: DataFrame, deviations: DataFrame) -> DataFrame:
 
 
 def isotonic_fit(points: DataFrame, pools_per_task: int = 1_000_000) -> DataFrame:
-    """From rows of a unique ``x``, a ``total`` and its ``weight``, each ``x`` with its ``fitted`` mean.
+    """From rows of a unique ``x``, a total and its weight, each ``x`` with its ``fitted`` mean.
 
-    Adjacent violators may be pooled in any order. Each task pools those in its range of ``x``. While
-    the means still fall at some border, the remaining pools are cut into other ranges and pooled on.
+    Adjacent violators may be pooled in any order, so each task pools those in its range of ``x``.
+    While the means still fall at some border, the pools are cut into other ranges and pooled on.
     """
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

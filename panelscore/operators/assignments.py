@@ -36,7 +36,8 @@ def plan_top_ups(
     active = checkpoint(
         ratings.select("rater_id").distinct().join(rosters.rater_names.rows, "rater_id")
     ).drop("rater_name")
-    met = checkpoint(lookup(ratings.select(*PAIR), short.select("subject_id"), "subject_id", "semi"))
+    met = lookup(ratings, short.select("subject_id"), "subject_id", "semi")
+    met = checkpoint(met.select(*PAIR))
 
     asked = met.limit(0)
     for attempt in count():

@@ -134,8 +134,8 @@ def _refine(crowded: DataFrame, needed: int) -> list[DataFrame]:
             break
         after = F.sum("size").over(Window.partitionBy("parent", "rater"))
         weighed = checkpoint(_sized(onward).withColumn("gains", after < F.col("before")))
-        staying = weighed.where("NOT gains").select(F.col("parent").alias("group"), "rater", "crowded")
-        settled = members.where(~may_gain).select(*staying.columns).union(staying.distinct())
+        staying = weighed.where("NOT gains").select("parent", "rater", "crowded").distinct()
+        settled = members.where(~may_gain).select("group", "rater", "crowded").union(staying)
         meetings.append(_meetings(settled, members))
         members = weighed.where("gains").select(*members.columns)
     return [*meetings, _meetings(members, members)]

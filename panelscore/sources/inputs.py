@@ -114,7 +114,7 @@ def read_declared(
     declared: schemas.Columns,
     options: ReadOptions = DEFAULT_READ_OPTIONS,
 ) -> DataFrame:
-    """Read one table, such as a roster, as ``read_inputs`` does. Undeclared CSV columns are text."""
+    """Read one table, such as a roster, as ``read_inputs`` does. Other CSV columns are text."""
     with _reading(spark, path) as is_parquet:
         if is_parquet:
             rows = _read_parquet(spark, path, declared, options)
@@ -148,7 +148,9 @@ def _read_csv_table(
         columns |= {own: name for own, name in zip(names, bound, strict=True) if own}
 
     places = [(F.array_position("names", own) - 1).cast("int") for own in columns]
-    about = csv.headers.select("file_name", F.array(*places).alias("at"), F.size("names").alias("width"))
+    about = csv.headers.select(
+        "file_name", F.array(*places).alias("at"), F.size("names").alias("width")
+    )
     fields = F.col("fields")
     is_faulty = fields.isNull() | (F.size(fields) > F.col("width"))
     parsed = store(

@@ -41,7 +41,8 @@ _BASE_RULES = {
 # A text without this holds no secret of any kind, and is passed over at the speed of a DFA.
 _SUSPECT = _SECRET_NAME + r"""["']? *[:=]|[A-Za-z0-9+/_-]{20}"""
 
-_ENCODED_RUN = re.compile("[A-Za-z0-9+/_-]{20,}={0,2}")
+# A run does not start with the letter of an escaped line break.
+_ENCODED_RUN = re.compile(r"(?!(?<=\\)[rn])[A-Za-z0-9+/_-]{20,}={0,2}")
 _HEX_RUN = re.compile("(?:0x)?([0-9A-Fa-f]+)")
 # The next line of a wrapped block, after a line break that is real or escaped as in JSON.
 _NEXT_LINE = re.compile(r"(?:\s|\\[rn]){1,80}([A-Za-z0-9+/_-]+={0,2})", re.A)

@@ -89,6 +89,11 @@ def test_only_what_parses_is_confirmed(spark):
     assert confirmed == [[secret] for secret in real] + [[]] * len(decoys)
 
 
+def test_a_key_inside_a_json_string(spark):
+    text = json.dumps({"key": f"-----BEGIN KEY-----\n{wrapped(RSA)}\n-----END KEY-----\n"})
+    assert secrets_of(spark, [text]) == [[("private_key", wrapped(RSA, "\\n"))]]
+
+
 def test_odd_rows_and_no_rows(spark):
     rows = [*odd_rows(), (1, prose(1, 50_000) + " passwd: made-up"), (2, "A" * 300_000)]
     found = find_secrets(documents(spark, rows)).collect()

@@ -43,6 +43,7 @@ _FURNITURE_WORDS = set(
 # Names such as "has-sidebar" describe an element's surroundings or topic, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -129,9 +130,10 @@ class _Stripper(HTMLParser):
         self._lines: list[_Line] = []
 
     def strip(self, page: str) -> list[_Line]:
-        # Browsers read marked sections as comments, while this parser fails on unknown ones.
-        self.feed(page.replace("<![", "<! ["))
-        self.close()
+        # The parser fails on unknown marked sections and on numbers of thousands of digits.
+        self.feed(_DECIMAL_REFERENCE.sub(r"&#\1", page.replace("<![", "<! [")))
+        # A last tag flushes the text. Unlike close(), it lets unfinished markup go in linear time.
+        self.feed("<br>")
         while len(self._scopes) > 1:
             self._leave()
         self._end_line()

@@ -41,6 +41,9 @@ PAGES = {
     "plain text": "plain text",
     f"<nav>{ONE}</nav><footer>{TWO}": "",
     "<div>" * 5000 + "<p>line" * 30_000: "\n".join(["line"] * 30_000),
+    f"&#{'9' * 5000};&#{'0' * 5000}65;": "\N{REPLACEMENT CHARACTER}A",
+    "cut off" + "<a " * 50_000: "cut off",
+    "cut off" + "<!--" * 50_000: "cut off",
     "": "",
     None: "",
 }

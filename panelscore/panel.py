@@ -82,6 +82,10 @@ class Panel:
 
     def leaderboard(self) -> DataFrame:
         """Per rated subject: its scores, its extremes with their raters, ranks and percentiles."""
+        return self.with_subject_names(self.standings()).select(*LEADERBOARD_COLUMNS)
+
+    def standings(self) -> DataFrame:
+        """The leaderboard without the subjects' names."""
         # Raters go through the aggregation as numbers, and only the drawn ones get their names.
         named_weights = join_unique(self.weighting.weights(), self.rosters.rater_names, "rater_id")
         raters = measure(named_weights.withColumn("rater", F.monotonically_increasing_id()))
@@ -90,5 +94,4 @@ class Panel:
         weighted = lookup(self.ratings, raters.without("rater_name"), key, skewed_like=probe)
         scores = subject_scores(weighted, also=extreme_columns(self.method.seed, "rater"))
         scores = scores if raters.fits_broadcast() else checkpoint(scores)
-        ranked = rank_subjects(resolve_rater_names(scores, raters, key="rater"))
-        return self.with_subject_names(ranked).select(*LEADERBOARD_COLUMNS)
+        return rank_subjects(resolve_rater_names(scores, raters, key="rater"))

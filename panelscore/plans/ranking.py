@@ -41,8 +41,9 @@ def with_standings(rows: DataFrame, **orders: Order) -> DataFrame:
     celled, found = checkpoint_measuring(rows, row_count=F.count("*"))
     for cuts in find_cuts(celled, values, found["row_count"]):
         celled = cuts.with_cell(celled, _cell_of(cuts.column))
-    cell_totals = measure(_cell_totals(celled, orders))
-    probe = Probe(celled, *([*order.within, _cell_of(order.value)] for order in orders.values()))
+    memberships = celled.select(*(_membership(name, orders).alias(name) for name in orders))
+    cell_totals = measure(_cell_totals(memberships))
+    probe = Probe(memberships, *([name] for name in orders), row_count=found["row_count"])
 
     ranked = celled
     for value in values:
@@ -51,6 +52,7 @@ def with_standings(rows: DataFrame, **orders: Order) -> DataFrame:
         # Coarser groups go first: their partitioning also serves the finer ones.
         for name, order in sorted(orders.items(), key=lambda item: len(item[1].within)):
             if order.value == value:
+                ranked = ranked.withColumn(name, _membership(name, orders))
                 ranked = _with_standing(ranked, name, order, cell_totals, probe)
     return ranked.select(*rows.columns, *orders)
 
@@ -63,26 +65,30 @@ def _all_tie(value: str) -> Column:
     return F.col(_cell_of(value)) % 2 != 0
 
 
-def _cell_totals(celled: DataFrame, orders: dict[str, Order]) -> DataFrame:
-    """Per order, group and cell: the rows in the cell, in higher cells and in the whole group."""
-    keys = list(dict.fromkeys(key for order in orders.values() for key in order.within))
+def _membership(name: str, orders: dict[str, Order]) -> Column:
+    """A row's group and cell in an order. One type for all orders lets them share one broadcast."""
+    order, keys = orders[name], {key: None for each in orders.values() for key in each.within}
+    return F.struct(
+        F.lit(list(orders).index(name)).alias("_order"),
+        *(F.when(F.lit(key in order.within), F.col(key)).alias(key) for key in keys),
+        F.col(_cell_of(order.value)).alias("_cell"),
+    )
 
-    def membership(name: str, order: Order) -> Column:
-        return F.struct(
-            F.lit(name).alias("_order"),
-            *(F.when(F.lit(key in order.within), F.col(key)).alias(key) for key in keys),
-            F.col(_cell_of(order.value)).alias("_cell"),
-        )
 
-    group = Window.partitionBy("_order", *keys)
-    down_to_here = F.sum("_in_cell").over(group.orderBy(F.desc("_cell")))
+def _cell_totals(memberships: DataFrame) -> DataFrame:
+    """Per order, group and cell: the rows in the cell, in higher cells and in the whole group."""
+    membership = F.col("_membership")
+    group = Window.partitionBy("_group")
+    down_to_here = F.sum("_in_cell").over(group.orderBy(membership["_cell"].desc()))
     return (
-        celled.select(F.inline(F.array(*(membership(*item) for item in orders.items()))))
-        .where(F.col("_cell") >= 0)
-        .groupBy("_order", *keys, "_cell")
+        memberships.select(F.explode(F.array(*memberships.columns)).alias("_membership"))
+        .where(membership["_cell"] >= 0)
+        .groupBy(membership)
         .agg(F.count("*").alias("_in_cell"))
+        .withColumn("_group", membership.dropFields("_cell"))
         .select(
-            "*",
+            membership,
+            "_in_cell",
             (down_to_here - F.col("_in_cell")).alias("_above_cell"),
             F.sum("_in_cell").over(group).alias("_in_group"),
         )
@@ -92,10 +98,9 @@ def _cell_totals(celled: DataFrame, orders: dict[str, Order]) -> DataFrame:
 def _with_standing(
     rows: DataFrame, name: str, order: Order, cell_totals: Measured, probe: Probe
 ) -> DataFrame:
+    """Replace the membership under ``name`` by the standing."""
     cell, all_tie = _cell_of(order.value), _all_tie(order.value)
-    own_totals = cell_totals.filtered(F.col("_order") == name).selected(
-        *order.within, F.col("_cell").alias(cell), *_CELL_COUNTS
-    )
+    own_totals = cell_totals.selected(F.col("_membership").alias(name), *_CELL_COUNTS)
     in_cell, above, size = map(F.col, _CELL_COUNTS)
     best_first = Window.partitionBy(cell, "_tie_shard", *order.within).orderBy(F.desc(order.value))
     first = above + F.when(all_tie, 1).otherwise(F.rank().over(best_first))
@@ -107,5 +112,5 @@ def _with_standing(
         size.alias("size"),
         (position / size).alias("percentile"),
     )
-    joined = lookup(rows, own_totals, [*order.within, cell], "left", probe)
-    return joined.select(*rows.columns, standing.alias(name))
+    joined = lookup(rows, own_totals, name, "left", probe)
+    return joined.withColumn(name, standing).drop(*_CELL_COUNTS)

@@ -22,6 +22,7 @@ _ROWS_PER_PART = 10
 
 # Work is cut finer than the partitions, so that hashing the pieces fills partitions evenly.
 _PIECES_PER_PARTITION = 8
+_ROWS_PER_PIECE = 1_000_000
 _MAX_PIECES = 20_000
 _PROBE_ROWS_PER_PIECE = 25
 
@@ -30,9 +31,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def piece_count(spark: SparkSession) -> int:
+def piece_count(spark: SparkSession, row_count: int) -> int:
     """Into how many pieces a table should fall for no piece to hold up a stage."""
-    return min(_PIECES_PER_PARTITION * shuffle_partitions(spark), _MAX_PIECES)
+    wanted = max(_PIECES_PER_PARTITION * shuffle_partitions(spark), row_count // _ROWS_PER_PIECE)
+    return min(wanted, _MAX_PIECES)
 
 
 def salt() -> Column:
@@ -45,7 +47,7 @@ def salt() -> Column:
 
 
 def _probe(rows: DataFrame, row_count: int) -> list[Row]:
-    size = _PROBE_ROWS_PER_PIECE * piece_count(rows.sparkSession)
+    size = _PROBE_ROWS_PER_PIECE * piece_count(rows.sparkSession, row_count)
     return rows.sample(size / max(row_count, size), seed=0).collect()
 
 
@@ -76,11 +78,13 @@ class HotKeys:
 class Probe:
     """The hot keys of one table under several sets of key columns.
 
-    The table is scanned twice, when hot keys are first asked for, and not at all if they never are.
+    The table is scanned when hot keys are first asked for: once if its ``row_count`` is given, and
+    otherwise twice.
     """
 
-    def __init__(self, rows: DataFrame, *keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, *keys: Sequence[str], row_count: int | None = None) -> None:
         self._rows = rows
+        self._row_count = row_count
         self._keys = [tuple(columns) for columns in keys]
         self._found: dict[tuple[str, ...], HotKeys] = {}
         self._lock = threading.Lock()
@@ -91,9 +95,9 @@ class Probe:
         return self._found[tuple(columns)]
 
     def _look(self) -> dict[tuple[str, ...], HotKeys]:
-        spark, row_count = self._rows.sparkSession, self._rows.count()
+        spark, row_count = self._rows.sparkSession, self._row_count or self._rows.count()
         probe = _probe(self._rows.select(*(F.xxhash64(*key) for key in self._keys)), row_count)
-        fair_size = max(row_count / piece_count(spark), _min_hot_rows(spark), 1)
+        fair_size = max(row_count / piece_count(spark, row_count), _min_hot_rows(spark), 1)
         found = {}
         for place, key in enumerate(self._keys):
             hits = Counter(row[place] for row in probe)
@@ -121,7 +125,7 @@ def find_hot_parts(
 ) -> HotKeys:
     """Find the hot keys of ``split(rows)``, where splitting all the rows would be costly."""
     spark = rows.sparkSession
-    row_count, pieces = rows.count(), piece_count(spark)
+    row_count, pieces = rows.count(), piece_count(spark, row_count)
     share = min(_PROBE_ROWS_PER_PIECE * pieces / max(row_count, 1), 1.0)
     fair_size = max(row_count / pieces, _min_hot_rows(spark) / _ROWS_PER_PART, 1)
     # A key that is not among the most frequent ones cannot fill a piece.

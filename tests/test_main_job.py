@@ -132,6 +132,16 @@ def test_the_extremes_are_drawn_without_sorting_the_ratings(spark):
     assert "Sort" not in drawn._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_run_takes_a_bounded_number_of_jobs(spark, sample, tmp_path):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "one run")
+    try:
+        QUERIES["leaderboard"](spark, sample.folder, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("one run")) <= 61
+
+
 def test_the_log_is_probed_for_hot_keys_only_once(cluster, odd, monkeypatch):
     probed, look = [], Probe._look
     monkeypatch.setattr(Probe, "_look", lambda probe: probed.append(probe) or look(probe))

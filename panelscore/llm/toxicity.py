@@ -41,7 +41,7 @@ class Training:
         sample_rows: about how many labelled rows to learn from, at most half from each class.
         telling_terms: the most terms to take because they go with one class.
         common_terms: how many of the most frequent terms to take besides. These may matter only in
-            combination. The fit holds a table of the sample's rows by all the terms taken.
+            combination. Only which rows of the sample hold the terms taken leaves the executors.
         factors: the length of each term's vector; with 0 the model is linear.
         penalty: the weight of the squared parameters, against the loss of one row.
         tolerance: the fit ends when ten steps change its objective by less than this share.
@@ -119,8 +119,8 @@ def fit_toxicity(
     ).toArrow()
     rows = rows.sort_by([("key", "ascending"), ("toxic", "ascending")])
     lists = rows["terms"].combine_chunks()
-    present = np.zeros((len(lists), len(terms)), np.float32)
-    present[pc.list_parent_indices(lists), np.searchsorted(terms, lists.flatten())] = 1
+    holders = pc.list_parent_indices(lists).to_numpy()
+    present = _Presence(holders, np.searchsorted(terms, lists.flatten()), len(lists), len(terms))
     model = _fit(terms, present, rows["toxic"].to_numpy().astype(np.float32), training)
     warn_at_limit("toxicity model", model.steps, training.max_steps)
     return model
@@ -217,8 +217,33 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
+class _Presence:
+    """Which rows hold which terms: a matrix of the frequent terms, and a list of the rare ones."""
+
+    def __init__(self, row: np.ndarray, term: np.ndarray, rows: int, terms: int) -> None:
+        self._frequent = np.bincount(term, minlength=terms) > rows / 50
+        listed = ~self._frequent[term]
+        self._row, self._term = row[listed], term[listed]
+        self._matrix = np.zeros((rows, self._frequent.sum()), np.float32)
+        self._matrix[row[~listed], np.cumsum(self._frequent)[term[~listed]] - 1] = 1
+
+    def sum_by_row(self, of_terms: np.ndarray) -> np.ndarray:
+        sums = self._listed_sums(of_terms, self._term, self._row, len(self._matrix))
+        return sums + self._matrix @ of_terms[self._frequent]
+
+    def sum_by_term(self, of_rows: np.ndarray) -> np.ndarray:
+        sums = self._listed_sums(of_rows, self._row, self._term, len(self._frequent))
+        sums[self._frequent] = (of_rows.T @ self._matrix).T
+        return sums
+
+    @staticmethod
+    def _listed_sums(values: np.ndarray, at: np.ndarray, to: np.ndarray, size: int) -> np.ndarray:
+        sums = [np.bincount(to, column[at], size) for column in values.T]
+        return np.column_stack(sums).astype(np.float32)
+
+
 def _fit(
-    terms: np.ndarray, present: np.ndarray, toxic: np.ndarray, training: Training
+    terms: np.ndarray, present: _Presence, toxic: np.ndarray, training: Training
 ) -> ToxicityModel:
     """Minimise the penalised logistic loss by Adam over the whole sample.
 
@@ -227,7 +252,7 @@ def _fit(
     """
     classes = np.stack([1 - toxic, toxic])
     sizes = classes.sum(axis=1)
-    frequency = (classes @ present) / sizes[:, None] + 1 / len(toxic)
+    frequency = present.sum_by_term(classes.T).T / sizes[:, None] + 1 / len(toxic)
     scale = np.clip(np.abs(np.log(frequency[1] / frequency[0])) / 4, _LEAST_SCALE, 1)[:, None]
     row_weight = (len(toxic) / 2 / sizes) @ classes
 
@@ -238,11 +263,11 @@ def _fit(
     def objective_and_gradient() -> tuple[float, np.ndarray]:
         scaled = theta[:-1] * scale
         scaled[:, 0] -= (scaled[:, 1:] ** 2).sum(axis=1) / 2
-        sums = present @ scaled
+        sums = present.sum_by_row(scaled)
         log_odds = theta[-1, 0] + sums[:, 0] + (sums[:, 1:] ** 2).sum(axis=1) / 2
         error = row_weight * (_sigmoid(np.clip(log_odds, -30, 30)) - toxic)
         sums[:, 0] = 1
-        slopes = ((sums * error[:, None]).T @ present).T
+        slopes = present.sum_by_term(sums * error[:, None])
         slopes[:, 1:] -= scaled[:, 1:] * slopes[:, :1]
         gradient = penalties * theta
         gradient[:-1] += slopes * scale

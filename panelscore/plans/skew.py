@@ -124,8 +124,8 @@ def find_hot_parts(
     rows: DataFrame, split: Callable[[DataFrame], DataFrame], columns: Sequence[str]
 ) -> HotKeys:
     """Find the hot keys of ``split(rows)``, where splitting all the rows would be costly."""
-    spark = rows.sparkSession
-    row_count, pieces = rows.count(), piece_count(spark, row_count)
+    spark, row_count = rows.sparkSession, rows.count()
+    pieces = piece_count(spark, row_count)
     share = min(_PROBE_ROWS_PER_PIECE * pieces / max(row_count, 1), 1.0)
     fair_size = max(row_count / pieces, _min_hot_rows(spark) / _ROWS_PER_PART, 1)
     # A key that is not among the most frequent ones cannot fill a piece.

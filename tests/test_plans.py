@@ -182,3 +182,11 @@ def test_a_cluster_uses_the_folder_that_it_names():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match=materialize.CHECKPOINT_SETTING):
         materialize.shared_folder(session_on_a_cluster({}))
+
+
+def test_a_part_that_many_rows_share_is_found_hot(spark):
+    def parts(rows):
+        return rows.selectExpr("explode(array(id, -1L)) AS part")
+
+    hot = find_hot_parts(spark.range(5000), parts, ["part"])
+    assert_rows(parts(spark.range(3)).where(hot.is_hot()), [(-1,)] * 3)

@@ -20,7 +20,8 @@ from panelscore.plans.joins import (
 from panelscore.plans.parallel import side_by_side
 from panelscore.plans.ranking import Order, with_standings
 from panelscore.plans.sequences import runs, with_running_max
-from tests.compare import assert_same_table, grouped
+from panelscore.plans.skew import find_hot_parts
+from tests.compare import assert_rows, assert_same_table, grouped
 
 pytestmark = pytest.mark.together
 

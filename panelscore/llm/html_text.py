@@ -110,6 +110,7 @@ class _Scope:
     linked: bool = False
     landmark: str = ""
     furniture: _Furniture | None = None
+    container: object | None = None
 
 
 @dataclass(frozen=True)
@@ -151,7 +152,7 @@ class _Stripper(HTMLParser):
             leads = any(line.scope.tag == "h1" for line in marked)
             if leads or 3 * _running_text(marked) > _running_text(lines):
                 return [replace(line, unlinked_chars=len(line.text)) for line in marked]
-        return lines
+        return _without_inner_gaps(lines)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _SELF_ENDING and self._scopes[-1].tag == tag:
@@ -173,6 +174,7 @@ class _Stripper(HTMLParser):
                 outer.linked or (tag == "a" and "href" in attributes and outer.tag != "h1"),
                 tag if tag in ("article", "main") else outer.landmark,
                 furniture,
+                object() if tag in _LAYOUT and tag != "body" else outer.container,
             )
         )
 
@@ -228,6 +230,19 @@ class _Stripper(HTMLParser):
         self._lines.append(_Line(scope, text, 0 if is_link_list else len(text) - linked))
 
 
+def _without_inner_gaps(lines: list[_Line]) -> list[_Line]:
+    """An advert or a picture between two blocks of one container does not part them."""
+    kept: list[_Line] = []
+    text_ends, container = 0, None
+    for line in lines:
+        if line.text and container and line.scope.container is container:
+            del kept[text_ends:]
+        kept.append(line)
+        if line.text:
+            text_ends, container = len(kept), line.scope.container
+    return kept
+
+
 def _with_headline(lines: list[_Line], article: slice) -> list[_Line]:
     """An article's lines, led by the nearest headline above them if they have none."""
     above = [line for line in lines[: article.stop] if line.text and line.scope.tag == "h1"]

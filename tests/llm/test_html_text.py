@@ -38,6 +38,7 @@ PAGES = {
     <p hidden>no</p><p> A&amp;B &lt;b&gt;\n &#x1F642;&nbsp; wo<b>rd<br>next""": (
         "A&B <b> 🙂 word\nnext"
     ),
+    f"<div><p>{ONE}</p><aside>Buy</aside><p>End.</p></div><div>Imprint</div>": f"{ONE}\nEnd.",
     "plain text": "plain text",
     f"<nav>{ONE}</nav><footer>{TWO}": "",
     "<div>" * 5000 + "<p>line" * 30_000: "\n".join(["line"] * 30_000),

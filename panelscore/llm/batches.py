@@ -32,25 +32,29 @@ def map_values(
     ``results`` declares the computed columns, as in ``"size long, score double"``.
     """
     added = T.StructType.fromDDL(results)
-    kept = carried(keep, added.names)
+    kept = [name for name in keep if name.lower() not in added.names]
     source = rows.select(*map(named, kept), value).toDF(*map(str, range(len(kept))), "value")
     schema = T.StructType(source.schema.fields[:-1] + added.fields)
     kinds = [to_arrow_type(field.dataType) for field in added]
 
+    def answer(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        release_memory()
+        computed = [
+            values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+            for values, kind in zip(compute(chunk["value"]), kinds, strict=True)
+        ]
+        return pa.record_batch([*chunk.columns[:-1], *computed], names=schema.names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "value", chunk_bytes):
-            computed = [
-                values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
-                for values, kind in zip(compute(chunk["value"]), kinds, strict=True)
-            ]
-            yield pa.record_batch([*chunk.columns[:-1], *computed], names=schema.names)
+        yield from map(answer, chunks(batches, "value", chunk_bytes))
+        release_memory()
 
     return source.mapInArrow(run, schema).toDF(*kept, *added.names)
 
 
-def carried(keep: Sequence[str], own: Sequence[str]) -> list[str]:
-    """The names in ``keep`` that none of an operator's own columns replaces."""
-    return [name for name in keep if name.lower() not in own]
+def release_memory() -> None:
+    """Hand back what Arrow has freed. Its pool would keep that, where NumPy cannot use it."""
+    pa.default_memory_pool().release_unused()
 
 
 def chunks(
@@ -83,9 +87,9 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[borders[0] : borders[-1]], borders - borders[0]
 
 
-def cut_bytes(data: np.ndarray, borders: np.ndarray) -> pa.Array:
+def cut_bytes(data: np.ndarray | pa.Buffer, borders: np.ndarray) -> pa.Array:
     """The inverse of ``raw_bytes``."""
-    buffers = [None, pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(borders.astype(np.int64, copy=False)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers)
 
 

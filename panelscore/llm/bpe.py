@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelscore.functions.columns import named
-from panelscore.llm.batches import cut_bytes, map_values, raw_bytes, run_borders
+from panelscore.llm.batches import cut_bytes, map_values, raw_bytes, release_memory, run_borders
 from panelscore.llm.documents import whole_text
 
 # The words within which GPT-2 style vocabularies merge.
@@ -33,6 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Stands for no token and for no merge. It is greater than every rank.
 _NONE = np.iinfo(np.int32).max
+_SLICE = 2**12
+_PAIRS_AT_ONCE = 2**17
 
 
 @dataclass(frozen=True)
@@ -76,6 +78,14 @@ class Vocabulary:
         at = np.searchsorted(self.pairs, wanted)
         return np.where(self.pairs[at] == wanted, self.pair_ranks[at], _NONE)
 
+    def spell(self, ids: np.ndarray | pa.Array, borders: np.ndarray) -> pa.Array:
+        """The bytes of the ids between each two borders."""
+        spelled = self.tokens.take(ids)
+        if spelled.null_count:
+            raise ValueError("a token id is not in the vocabulary")
+        _, offsets, data = spelled.buffers()
+        return cut_bytes(data or b"", np.frombuffer(offsets, np.int32)[borders - borders[0]])
+
 
 def encode(
     docs: DataFrame,
@@ -83,6 +93,7 @@ def encode(
     text: str = "text",
     keep: Sequence[str] = ("doc_id",),
     packed: bool = False,
+    round_trip: bool = False,
     shard_bytes: int = 8 * 2**20,
 ) -> DataFrame:
     """Give each row the ``token_ids`` of its whole text, without special tokens.
@@ -92,19 +103,22 @@ def encode(
     Args:
         packed: give the ids as little-endian unsigned 32-bit integers in one binary value, as
             training shards store them, and not as an array.
+        round_trip: also give what the ids are ``decoded`` to. Unlike a following ``decode``, this
+            needs no second Python process per task.
         shard_bytes: how much text a task replays the merges over at once. It bounds memory, apart
             from single texts that are longer, and does not affect the result.
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         ids = _encode_shard(texts, vocabulary)
-        if not packed:
-            return [ids]
-        data = ids.values.to_numpy().astype("<u4").view(np.uint8)
-        return [cut_bytes(data, 4 * ids.offsets.to_numpy().astype(np.int64))]
+        flat, borders = ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
+        if packed:
+            ids = cut_bytes(flat.astype("<i4", copy=False).view(np.uint8), 4 * borders)
+        return [ids, vocabulary.spell(flat, borders)] if round_trip else [ids]
 
-    result = "token_ids binary" if packed else "token_ids array<int>"
-    return map_values(docs, whole_text(text), compute, result, keep, shard_bytes)
+    results = "token_ids binary" if packed else "token_ids array<int>"
+    results += ", decoded binary" if round_trip else ""
+    return map_values(docs, whole_text(text), compute, results, keep, shard_bytes)
 
 
 def decode(
@@ -122,36 +136,41 @@ def decode(
     def compute(values: pa.Array) -> list[pa.Array]:
         if packed:
             data, borders = raw_bytes(values)
-            ids, borders = data.view("<u4"), borders // 4
-        else:
-            ids, borders = values.flatten(), values.offsets.to_numpy()
-        spelled = vocabulary.tokens.take(ids)
-        if spelled.null_count:
-            raise ValueError("a token id is not in the vocabulary")
-        data, token_borders = raw_bytes(spelled)
-        return [cut_bytes(data, token_borders[borders - borders[0]])]
+            return [vocabulary.spell(data.view("<u4"), borders // 4)]
+        return [vocabulary.spell(values.flatten(), values.offsets.to_numpy())]
 
     no_ids = F.lit(b"") if packed else F.array().cast("array<int>")
     return map_values(rows, F.coalesce(named(token_ids), no_ids), compute, "decoded binary", keep)
 
 
 def _encode_shard(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
-    # A space beside a visible character always starts a word, so the pattern, which is slow, need
-    # only see the distinct stretches between such spaces.
+    stretches, text_borders = _stretches(texts)
+    pattern, distinct = regex.compile(SPLIT_PATTERN), stretches.dictionary.cast(pa.large_string())
+    # Python's strings are bulky, so only a slice of them exists at a time.
+    slices = (distinct.slice(start, _SLICE) for start in range(0, len(distinct) + 1, _SLICE))
+    as_lists = (map(pattern.findall, some.to_numpy(zero_copy_only=False)) for some in slices)
+    split = pa.concat_arrays([pa.array(some, pa.list_(pa.binary())) for some in as_lists])
+    release_memory()
+    words = split.values.dictionary_encode()
+    release_memory()
+    word_ids = _MergeReplay(words.dictionary, vocabulary).run()
+    stretch_ids = _joined(word_ids.take(words.indices), split.offsets)
+    return _joined(stretch_ids.take(stretches.indices), text_borders)
+
+
+def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut the texts where a word is sure to start, and say at which stretch each text begins.
+
+    That is so at every space beside a visible character. The pattern, which is slow, then need only
+    see the distinct stretches.
+    """
     data, text_borders = raw_bytes(texts)
     visible = (data > ord(" ")) & (data <= ord("~"))
     is_border = np.zeros(len(data) + 1, bool)
     is_border[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
     is_border[text_borders] = True
     borders = np.flatnonzero(is_border)
-    stretches = cut_bytes(data, borders).dictionary_encode()
-
-    distinct = stretches.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-    split = pa.array(map(regex.compile(SPLIT_PATTERN).findall, distinct), pa.list_(pa.binary()))
-    words = split.values.dictionary_encode()
-    word_ids = _MergeReplay(words.dictionary, vocabulary).run()
-    stretch_ids = _joined(word_ids.take(words.indices), split.offsets)
-    return _joined(stretch_ids.take(stretches.indices), np.searchsorted(borders, text_borders))
+    return cut_bytes(data, borders).dictionary_encode(), np.searchsorted(borders, text_borders)
 
 
 def _joined(lists: pa.ListArray, borders: pa.Array | np.ndarray) -> pa.ListArray:
@@ -180,7 +199,8 @@ class _MergeReplay:
         self.pair_rank = np.full(sentinel + 1, _NONE, np.int32)
         self.positions: dict[int, list[np.ndarray]] = {}
         self.due: list[int] = []
-        self._index(np.arange(sentinel, dtype=np.int32))
+        for start in range(0, sentinel, _PAIRS_AT_ONCE):
+            self._index(np.arange(start, min(start + _PAIRS_AT_ONCE, sentinel), dtype=np.int32))
 
     def run(self) -> pa.ListArray:
         while self.due:

@@ -70,18 +70,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(filesystem.literal(f"{data_dir}/{name}.parquet"))
 
 
-def tokenized(docs: DataFrame, with_ids: bool = True) -> DataFrame:
+def tokenized(docs: DataFrame) -> DataFrame:
     """Each text's number of tokens, digests of its ids and their decoding, and the packed ids."""
     vocabulary = bpe.Vocabulary.read(VOCABULARY_FILE)
-    encoded = bpe.encode(docs, vocabulary, packed=True).select(
-        "*",
+    return bpe.encode(docs, vocabulary, packed=True, round_trip=True).select(
+        "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
     )
-    figures = ("doc_id", "n_tokens", "ids_sha256")
-    decoded = bpe.decode(encoded, vocabulary, keep=encoded.columns if with_ids else figures)
-    ids = ["token_ids"] if with_ids else []
-    return decoded.select(*figures, F.sha2("decoded", 256).alias("decoded_sha256"), *ids)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
@@ -92,7 +90,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    return tokenized(read_table(spark, data_dir, "documents"), with_ids=False)
+    return tokenized(read_table(spark, data_dir, "documents")).drop("token_ids")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,9 +97,13 @@ def surge_to_dive(
 class _Furniture:
     """An element that looks like furniture, but may turn out to wrap the whole page."""
 
+    is_header: bool
     chars: int = 0
     holds_headline: bool = False
 
+    def wraps_page(self, page_chars: int) -> bool:
+        return self.holds_headline and not self.is_header and 2 * self.chars > page_chars
+
 
 @dataclass(frozen=True)
 class _Scope:
@@ -143,7 +147,7 @@ class _Stripper(HTMLParser):
 
         def is_content(line: _Line) -> bool:
             box = line.scope.furniture
-            return box is None or (box.holds_headline and 2 * box.chars > page_chars)
+            return box is None or box.wraps_page(page_chars)
 
         lines = [line if is_content(line) else _Line(line.scope) for line in self._lines]
         # Where the page says what its article is, nothing inside is a gap and nothing outside text.
@@ -161,10 +165,11 @@ class _Stripper(HTMLParser):
         if tag in _VOID:
             return
         outer, attributes = self._scopes[-1], dict(attrs)
-        furniture = _Furniture() if _is_furniture(tag, attributes) else outer.furniture
+        marks = _furniture_marks(tag, attributes)
+        furniture = _Furniture(is_header="header" in marks) if marks else outer.furniture
         if tag in ("h1", "main") and outer.furniture:
             outer.furniture.holds_headline = True
-            if outer.landmark:
+            if outer.landmark and outer.furniture.is_header:
                 furniture = self._furniture_around_landmark()
         self._open_tags[tag] += 1
         self._scopes.append(
@@ -259,10 +264,11 @@ def _is_unseen(tag: str, attributes: dict[str, str | None]) -> bool:
     return tag in _UNSEEN or "hidden" in attributes or bool(style and _HIDING_STYLE.search(style))
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
+def _furniture_marks(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The tag or the words that mark an element as furniture, if any do."""
     if not attributes or tag in _FURNITURE or tag in ("html", "body", "main", "h1"):
-        return tag in _FURNITURE
+        return {tag} & _FURNITURE
     # The id of a heading is usually made from its text.
     marks = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
     names = _DESCRIPTIVE_NAME.sub("", " ".join(attributes.get(mark) or "" for mark in marks))
-    return any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names))
+    return {word.lower() for word in _NAME_WORD.findall(names)} & _FURNITURE_WORDS

@@ -39,6 +39,8 @@ PAGES = {
         "A&B <b> 🙂 word\nnext"
     ),
     f"<div><p>{ONE}</p><aside>Buy</aside><p>End.</p></div><div>Imprint</div>": f"{ONE}\nEnd.",
+    f"<article><p>{ONE}</p><aside><h1>Also read</h1></aside></article>": ONE,
+    "<header><h1>The name of the site</h1></header><footer>End</footer>": "",
     "plain text": "plain text",
     f"<nav>{ONE}</nav><footer>{TWO}": "",
     "<div>" * 5000 + "<p>line" * 30_000: "\n".join(["line"] * 30_000),

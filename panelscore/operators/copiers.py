@@ -81,7 +81,8 @@ def candidate_pairs(votes: DataFrame, needed: int, crowd: int) -> DataFrame:
         # Each meeting is seen from both sides.
         .where(F.col("count") / 2 + F.col("crowded") >= needed)
     )
-    by_crowded_votes = _refine(cast.where(is_crowded & (F.col("crowded") >= needed)), needed)
+    crowded = cast.where(is_crowded & (F.col("crowded") >= needed))
+    by_crowded_votes = _refine(crowded, needed, few_meetings=cast.count())
     found = (pairs.select("pair.*") for pairs in (by_quiet_votes, *by_crowded_votes))
     return reduce(DataFrame.unionByName, found).distinct()
 
@@ -103,12 +104,12 @@ def _meetings(some: DataFrame, everyone: DataFrame) -> DataFrame:
     )
 
 
-def _refine(crowded: DataFrame, needed: int) -> list[DataFrame]:
+def _refine(crowded: DataFrame, needed: int, few_meetings: int) -> list[DataFrame]:
     """Meetings of all raters who share ``needed`` of the given votes.
 
     Votes are put in one order, the most crowded last. A pair's n-th common vote leaves both of them
     enough ``spare`` votes for the rest. A rater moves on from a group only if that means fewer
-    meetings; otherwise they meet the whole group there.
+    meetings; otherwise they meet the whole group there. So does everyone, once only few are left.
     """
     if crowded.isEmpty():
         return []
@@ -123,6 +124,8 @@ def _refine(crowded: DataFrame, needed: int) -> list[DataFrame]:
     may_gain = F.col("size") > F.col("crowded") - needed + 1
     meetings = []
     for depth in range(2, needed + 1):
+        if (members.agg(F.sum("size")).first()[0] or 0) <= few_meetings:
+            break
         movers = members.where(may_gain).withColumnsRenamed({"group": "parent", "size": "before"})
         onward, found = checkpoint_measuring(
             join_many(votes.select("rater", "vote", "spare"), movers, ["rater"])

@@ -58,7 +58,7 @@ def test_each_file_of_a_roster_is_bound_by_its_own_header(spark, tmp_path):
     names = {f"r{number}": f"Line one\nline {number}" for number in range(30)}
     listed = "".join(f'{rater},"{name}"\n' for rater, name in names.items())
     (tmp_path / "a.csv").write_text(f"rater_id,rater_name\n{listed}")
-    (tmp_path / "b.csv").write_text("room,rater_name,rater_id\n7,Zed,z\n")
+    (tmp_path / "b.csv").write_text('"the\nroom",rater_name,rater_id\n7,Zed,z\n')
     roster = read_declared(small_splits, str(tmp_path), schemas.RATERS).orderBy("seq").drop("seq")
     expected = [(*listing, None) for listing in names.items()] + [("z", "Zed", "7")]
     assert list(map(tuple, roster.collect())) == expected

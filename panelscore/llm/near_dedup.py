@@ -170,9 +170,9 @@ def _with_nodes(sketches: DataFrame) -> DataFrame:
 def _neighbours(nodes: DataFrame, forest: Forest) -> DataFrame:
     """Walk the sorted labels and give each ``node`` with a ``neighbour``.
 
-    A node of a crowded region has one row for it, which also gives the ``region``, the ``crowd``
-    seen there and the ``depth`` shared with the neighbour. The order is cut by range, so no region
-    overloads a task. A region that a cut may have parted counts as crowded.
+    A node of a crowded region has one row for it, which also gives the ``region`` and the ``depth``
+    shared with the neighbour. The order is cut by range, so no region overloads a task. A region
+    that a cut may have parted counts as crowded.
     """
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,12 +200,11 @@ def _neighbours(nodes: DataFrame, forest: Forest) -> DataFrame:
                     "neighbour": node[beside],
                     "size": size[at],
                     "region": pa.array(region[at], mask=~crowded[at]),
-                    "crowd": crowd[at],
                     "depth": depth[at],
                 }
             )
 
-    result = "node long, neighbour long, size long, region long, crowd long, depth long"
+    result = "node long, neighbour long, size long, region long, depth long"
     return (
         nodes.select("node", "size", F.inline(F.arrays_zip("region", "path")))
         .repartitionByRange("region", "path", "node")
@@ -220,9 +219,11 @@ def _candidate_cells(neighbours: DataFrame, crowded: DataFrame) -> DataFrame:
     The text that a crowd was copied from lies in its largest region in every tree. Meeting that
     node connects most of the crowd with one comparison each.
     """
+    crowds = crowded.groupBy("region").agg(F.count("*").alias("crowd"))
     centrality = F.sum("crowd").over(Window.partitionBy("node")).alias("centrality")
     centres = (
-        crowded.select("region", F.struct(centrality, "node").alias("centre"))
+        lookup(crowded, crowds, "region")
+        .select("region", F.struct(centrality, "node").alias("centre"))
         .groupBy("region")
         .agg(F.max("centre").alias("centre"))
     )

@@ -25,8 +25,9 @@ from panelscore.plans.materialize import checkpoint_measuring
 
 THRESHOLD = 0.7
 
-# The start of a word is a term too, which carries over to forms of the word that no label shows.
-_STEM_CHARS = 4
+# The starts of a word are terms too, which carry over to forms of the word that no label shows.
+# How long a start must be to tell one family of words from another varies, so the labels decide.
+_STEM_CHARS = range(3, 9)
 # The G statistic that a term independent of the label exceeds once in a thousand times.
 _SIGNIFICANT = 10.8
 # The input value of a term that says nothing by itself; one that is decisive has about 1.
@@ -152,11 +153,16 @@ def _terms(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each word's number with 32-bit hashes of its runs of letters and digits and their stems."""
     split = pc.split_pattern_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+")
     filled = pc.greater(pc.binary_length(split.flatten()), 0)
-    runs = split.flatten().filter(filled)
-    stems = pc.utf8_slice_codeunits(runs, 0, _STEM_CHARS).dictionary_encode()
-    hashes = np.column_stack([hash_strings(runs), hash_strings(stems.dictionary)[stems.indices]])
+    stems = split.flatten().filter(filled)
+    stem_of_run, hashes = np.arange(len(stems)), [hash_strings(stems)]
+    for chars in reversed(_STEM_CHARS):
+        shorter = pc.utf8_slice_codeunits(stems, 0, chars).dictionary_encode()
+        stems, stem_of_run = shorter.dictionary, shorter.indices.to_numpy()[stem_of_run]
+        hashes.append(hash_strings(stems)[stem_of_run])
+    terms = (np.column_stack(hashes) >> np.uint64(32)).astype(np.int64)
+    is_new = np.diff(terms, axis=1, prepend=-1) != 0
     word = pc.list_parent_indices(split).filter(filled).to_numpy()
-    return np.repeat(word, 2), (hashes.ravel() >> np.uint64(32)).astype(np.int64)
+    return np.repeat(word, is_new.sum(axis=1)), terms[is_new]
 
 
 def _per_text(words: Words, word: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -35,6 +35,15 @@ def test_pairs_are_learned_that_no_linear_model_can_tell(spark):
     assert accuracy(Training(factors=0)) < 0.8
 
 
+def test_unseen_forms_of_an_insult_are_told_from_harmless_words_that_start_alike(spark):
+    stems = ("grokle", "grokfu")
+    rows = [(key, f"{prose(key, 12)} {stems[key % 2]}{key}") for key in range(400)]
+    docs = documents(spark, rows)
+    model = fit_toxicity(docs, labels_of(spark, [(key, key % 2) for key in range(300)]))
+    kept = drop_toxic(docs.where("doc_id >= 300"), model)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(300, 400, 2))
+
+
 def test_odd_rows_and_a_slur_at_the_end_of_a_long_text(session):
     rows = [(doc_id, prose(doc_id, 20) + " grokface" * (doc_id % 2)) for doc_id in range(100)]
     labels = [(doc_id, doc_id % 2) for doc_id in range(100)]

@@ -11,15 +11,17 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,8 +30,8 @@ from panelscore.functions.columns import named
 from panelscore.llm.batches import cut_bytes, map_values, raw_bytes, release_memory, run_borders
 from panelscore.llm.documents import whole_text
 
-# The words within which GPT-2 style vocabularies merge.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The characters with the Unicode property White_Space.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 # Stands for no token and for no merge. It is greater than every rank.
 _NONE = np.iinfo(np.int32).max
@@ -39,12 +41,16 @@ _PAIRS_AT_ONCE = 2**17
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Tokens by rank, and for every two tokens that spell a third, in sorted order, its rank."""
+    """Tokens by rank, and for every two tokens that spell a third, in sorted order, its rank.
+
+    Merges stay within the matches of ``word_pattern``.
+    """
 
     tokens: pa.Array
     byte_tokens: np.ndarray
     pairs: np.ndarray
     pair_ranks: np.ndarray
+    word_pattern: re.Pattern
 
     @classmethod
     def read(cls, file_name: str, folder: str | None = None) -> Vocabulary:
@@ -71,6 +77,7 @@ class Vocabulary:
             np.array([ranks[byte] for byte in single_bytes], np.int32),
             np.array(pairs, np.int64),
             np.array(pair_ranks, np.int32),
+            _word_pattern(),
         )
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -143,9 +150,31 @@ def decode(
     return map_values(rows, F.coalesce(named(token_ids), no_ids), compute, "decoded binary", keep)
 
 
+@cache
+def _word_pattern() -> re.Pattern:
+    """The words of GPT-2 style vocabularies, with letters and digits spelled out as ranges.
+
+    Engines for regular expressions differ by thousands of letters, according to their version of
+    Unicode. Arrow's tables agree with tiktoken's, and spelled out they are the same in every task.
+    """
+    points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1]
+    characters = pa.array(map(chr, points), pa.string(), size=len(points))
+
+    def ranges(is_member: pa.Array) -> str:
+        members = points[np.asarray(is_member)]
+        runs = pairwise(run_borders(members - np.arange(len(members))))
+        return "".join(f"{chr(members[start])}-{chr(members[end - 1])}" for start, end in runs)
+
+    letter, digit = ranges(pc.utf8_is_alpha(characters)), ranges(pc.utf8_is_numeric(characters))
+    return re.compile(
+        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{digit}]+| ?[^{_SPACE}{letter}{digit}]+"
+        f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+    )
+
+
 def _encode_shard(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     stretches, text_borders = _stretches(texts)
-    pattern, distinct = regex.compile(SPLIT_PATTERN), stretches.dictionary.cast(pa.large_string())
+    pattern, distinct = vocabulary.word_pattern, stretches.dictionary.cast(pa.large_string())
     # Python's strings are bulky, so only a slice of them exists at a time.
     slices = (distinct.slice(start, _SLICE) for start in range(0, len(distinct) + 1, _SLICE))
     as_lists = (map(pattern.findall, some.to_numpy(zero_copy_only=False)) for some in slices)

@@ -18,6 +18,7 @@ from tests.llm.corpora import documents, in_order, odd_rows, rows_of
 pytestmark = pytest.mark.together
 
 BYTES = {bytes([value]): value for value in range(256)}
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +28,7 @@ def vocabulary():
 
 def word_by_word(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
-    options = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    options = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
     return tiktoken.Encoding("test", **options).encode_ordinary
 
 
@@ -43,6 +44,17 @@ def test_any_spacing_is_split_as_the_pattern_says(vocabulary, expected_ids, text
     assert bpe._encode_shard(pa.array(texts), vocabulary).to_pylist() == expected
 
 
+@pytest.mark.parametrize("neighbour", ["a", "1", "!"])
+def test_every_character_is_a_letter_digit_or_space_as_in_tiktoken(neighbour):
+    # A character's first byte merges with the neighbour exactly if the two are in one word.
+    joined = {neighbour.encode() + byte: 256 + value for byte, value in BYTES.items()}
+    telling = bpe.Vocabulary.of(BYTES | joined)
+    points = itertools.chain(range(0xD800), range(0xE000, 0x110000))
+    text = "".join(f" {neighbour}{chr(point)}" for point in points)
+    [ids] = bpe._encode_shard(pa.array([text]), telling)
+    assert ids.values.equals(pa.array(word_by_word(telling)(text), pa.int32()))
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_ranks_in_any_order_merge_as_they_would_word_by_word(seed):
     draw = random.Random(seed)

@@ -2,7 +2,8 @@
 
 Besides a weight, each term has a short vector, and every two terms of a text add the inner product
 of their vectors to its log odds. So an insult and the mention of a group can together be toxic
-though neither is alone. Terms count by presence, so a long text does not dilute a short slur.
+though neither is alone. Terms count by presence, so a long text does not dilute a short slur. A
+term does not pair with itself, so the second use of a word or stem is a term of its own.
 """
 
 from __future__ import annotations
@@ -71,9 +72,11 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         words = Words.of(texts)
-        word, term = _terms(words.distinct)
+        word, stem = _stems(words.distinct)
+        known = np.asarray(pc.is_in(stem, pa.array(self.terms >> 1)))
+        owner, term = _terms(words, word[known], stem[known])
         place = pc.index_in(term, pa.array(self.terms)).fill_null(-1).to_numpy()
-        owner, place = _per_text(words, word[place >= 0], place[place >= 0])
+        owner, place = owner[place >= 0], place[place >= 0]
 
         def total(values: np.ndarray) -> np.ndarray:
             return np.bincount(owner, values[place], len(texts))
@@ -149,7 +152,7 @@ def drop_toxic(
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
-def _terms(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _stems(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each word's number with 32-bit hashes of its runs of letters and digits and their stems."""
     split = pc.split_pattern_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+")
     filled = pc.greater(pc.binary_length(split.flatten()), 0)
@@ -159,25 +162,26 @@ def _terms(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         shorter = pc.utf8_slice_codeunits(stems, 0, chars).dictionary_encode()
         stems, stem_of_run = shorter.dictionary, shorter.indices.to_numpy()[stem_of_run]
         hashes.append(hash_strings(stems)[stem_of_run])
-    terms = (np.column_stack(hashes) >> np.uint64(32)).astype(np.int64)
-    is_new = np.diff(terms, axis=1, prepend=-1) != 0
+    hashed = (np.column_stack(hashes) >> np.uint64(32)).astype(np.int64)
+    is_new = np.diff(hashed, axis=1, prepend=-1) != 0
     word = pc.list_parent_indices(split).filter(filled).to_numpy()
-    return np.repeat(word, is_new.sum(axis=1)), terms[is_new]
+    return np.repeat(word, is_new.sum(axis=1)), hashed[is_new]
 
 
-def _per_text(words: Words, word: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Turn 32-bit values of distinct words, in word order, into each text's distinct values."""
+def _terms(words: Words, word: np.ndarray, stem: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number with its terms: a stem's hash, and a last bit for its second use."""
     borders = np.searchsorted(word, np.arange(len(words.distinct) + 1))
-    lists = pa.LargeListArray.from_arrays(borders, value).take(words.code)
+    lists = pa.LargeListArray.from_arrays(borders, stem).take(words.code)
     owner = np.repeat(words.owner, lists.value_lengths().to_numpy())
     pairs = np.sort(owner << 32 | lists.flatten().to_numpy())
-    pairs = pairs[run_borders(pairs)[:-1]]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    runs = run_borders(pairs)
+    pairs = np.repeat(pairs[runs[:-1]], np.minimum(np.diff(runs), 2))
+    return pairs >> 32, (pairs & 0xFFFFFFFF) << 1 | (np.diff(pairs, prepend=-1) == 0)
 
 
 def _term_sets(texts: pa.Array) -> list[pa.Array]:
     words = Words.of(texts)
-    owner, term = _per_text(words, *_terms(words.distinct))
+    owner, term = _terms(words, *_stems(words.distinct))
     return [pa.LargeListArray.from_arrays(np.searchsorted(owner, np.arange(len(texts) + 1)), term)]
 
 

@@ -44,6 +44,14 @@ def test_unseen_forms_of_an_insult_are_told_from_harmless_words_that_start_alike
     assert sorted(row.doc_id for row in kept.collect()) == list(range(300, 400, 2))
 
 
+def test_harping_on_a_word_is_told_from_mentioning_it(spark):
+    rows = [(key, f"grok {prose(key, 12)}" + " Grok!" * (key % 4)) for key in range(400)]
+    docs = documents(spark, rows)
+    model = fit_toxicity(docs, labels_of(spark, [(key, int(key % 4 > 0)) for key in range(300)]))
+    kept = drop_toxic(docs.where("doc_id >= 300"), model)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(300, 400, 4))
+
+
 def test_odd_rows_and_a_slur_at_the_end_of_a_long_text(session):
     rows = [(doc_id, prose(doc_id, 20) + " grokface" * (doc_id % 2)) for doc_id in range(100)]
     labels = [(doc_id, doc_id % 2) for doc_id in range(100)]

@@ -4,6 +4,7 @@ Documents are summed up by their pattern, the set of sources that they belong to
 then routes each pattern's words to the quotas of its sources, at a cost per word that rises as the
 pattern is used up and repeated. So shared documents go where they spare the most repetition. What
 a pattern has to supply is taken as whole passes over it, and then a stretch of its seeded order.
+Its few bulky documents are decided first, so that the stretch ends among small ones.
 """
 
 from __future__ import annotations
@@ -31,10 +32,17 @@ Pattern = tuple[Source, ...]
 # The cost of a word rises this many times in each pass over a pattern.
 _COST_STEPS_PER_PASS = 8
 
+# A document is bulky if it holds more than one in this many of its pattern's words.
+_BULKY_PARTS = 256
+
 # The end of a stretch is narrowed down by the draws' first 10 bits, their first 20, and all 63.
 _DRAW_BITS = 63
 _NARROWING_SHIFTS = (53, 43, 0)
 
+_PLAN = """
+    pattern string, capacity long, passes long, rest long, sizes array<long>, targets array<double>
+"""
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -67,8 +75,9 @@ class Mix:
     ``sources`` names a column with one source or an array of them. Null is a source like any other,
     and the only one of a null or empty array. A null text has size 0. Repeated rows each count, and
     are taken alike. Documents are taken whole, so a pattern misses its share by at most half a
-    document, its repeats included. The same input and seed give the same mix, however it is
-    partitioned, and no rows give no rows.
+    document, its repeats included. That is a bulky one only if it outweighs all smaller ones
+    together. The same input and seed give the same mix, however it is partitioned, and no rows
+    give no rows.
 
     Attributes:
         source_sizes, targets: the words that each source has, and that it should contribute.
@@ -111,14 +120,15 @@ class Mix:
         plan = [
             (
                 name,
+                capacities[pattern],
                 *divmod(sum(self.flows[pattern].values()), capacities[pattern] or 1),
                 [self.source_sizes[source] for source in pattern],
                 [self.targets[source] for source in pattern],
             )
             for pattern, name in names.items()
         ]
-        schema = "pattern string, passes long, rest long, sizes array<long>, targets array<double>"
-        self._plan = _with_cutoffs(self._sized, constant_table(docs.sparkSession, plan, schema))
+        shares = measure(constant_table(docs.sparkSession, plan, _PLAN))
+        self._plan = _with_cutoffs(self._sized, _with_bulky_decided(self._sized, shares))
 
     def allotment(self) -> DataFrame:
         """Per row: its id, ``size``, ``copies`` and ``sources``, with their sizes and targets."""
@@ -207,23 +217,65 @@ def _pattern(docs: DataFrame, sources: str) -> Column:
 
 
 def _copies() -> Column:
-    return F.col("passes") + (F.col("draw") <= F.col("cutoff")).cast("long")
+    draw = F.col("draw")
+    if_bulky = F.when(F.array_contains("bulky", draw), F.array_contains("chosen", draw))
+    return F.col("passes") + if_bulky.otherwise(draw <= F.col("cutoff")).cast("long")
+
+
+def _is_bulky() -> Column:
+    return F.col("size") * _BULKY_PARTS > F.col("capacity")
+
+
+def _with_bulky_decided(sized: DataFrame, plan: Measured) -> DataFrame:
+    """Add the draws that are ``bulky`` and those ``chosen`` of them, and lower the ``rest``.
+
+    From the largest down, each is taken with the chance that any document of its pattern has,
+    unless taking or leaving it would put the share out of reach of the smaller ones.
+    """
+
+    def state(rest: Column, supply: Column, chosen: Column) -> Column:
+        return F.struct(rest.alias("rest"), supply.alias("supply"), chosen.alias("chosen"))
+
+    def decide(before: Column, document: Column) -> Column:
+        size, draw, rest = document["size"], document["draw"], before["rest"]
+        supply = before["supply"] - size
+        too_many, too_few = (F.greatest(miss, F.lit(0)) for miss in (size - rest, rest - supply))
+        by_chance = draw / 2.0**_DRAW_BITS * F.col("capacity") < F.col("rest")
+        is_taken = F.when(too_many == too_few, by_chance).otherwise(too_many < too_few)
+        taken = state(rest - size, supply, F.array_append(before["chosen"], draw))
+        return F.when(is_taken, taken).otherwise(state(rest, supply, before["chosen"]))
+
+    share = ("pattern", "capacity", "rest")
+    start = state(F.col("rest"), F.col("capacity"), F.array().cast("array<long>"))
+    largest_first = F.sort_array(F.collect_list(F.struct("size", "draw")), asc=False)
+    decided = (
+        lookup(sized, plan.selected(*share), "pattern")
+        .where(_is_bulky())
+        .groupBy(*share, "draw")
+        .agg(F.sum("size").alias("size"))
+        .groupBy(*share)
+        .agg(largest_first.alias("documents"))
+        .select("pattern", "documents.draw", F.aggregate("documents", start, decide))
+        .toDF("pattern", "bulky", "end")
+    )
+    left_over = {"rest": F.least("rest", "end.rest", "end.supply"), "chosen": F.col("end.chosen")}
+    return lookup(plan.rows, decided, "pattern", "left").withColumns(left_over).drop("end")
 
 
 def _with_cutoffs(sized: DataFrame, plan: DataFrame) -> Measured:
-    """Add the draw up to which each pattern's documents come closest to its ``rest`` in words.
+    """Add the draw up to which each pattern's small documents come closest to its ``rest``.
 
     No pattern is ever sorted. Each step sums up the cells of a range of draws, and goes on with
     the one cell in which the stretch ends.
     """
-    ends = plan.where(F.col("rest") > 0).select("pattern", "rest", F.lit(0).alias("cell"))
+    ends = plan.where(F.col("rest") > 0).withColumn("cell", F.lit(0))
     before = F.sum("size").over(Window.partitionBy("pattern").orderBy("cell")) - F.col("size")
     outer_shift = _DRAW_BITS
     for shift in _NARROWING_SHIFTS:
         ends = (
-            lookup(sized, ends.select("pattern", "rest", "cell"), "pattern")
-            .where(F.shiftright("draw", outer_shift) == F.col("cell"))
-            .groupBy("pattern", "rest", F.shiftright("draw", shift).alias("cell"))
+            lookup(sized, ends.select("pattern", "capacity", "rest", "cell"), "pattern")
+            .where(~_is_bulky() & (F.shiftright("draw", outer_shift) == F.col("cell")))
+            .groupBy("pattern", "capacity", "rest", F.shiftright("draw", shift).alias("cell"))
             .agg(F.sum("size").alias("size"))
             .withColumn("rest", F.col("rest") - before)
             .where(F.col("rest").between(1, F.col("size")))

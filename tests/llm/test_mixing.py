@@ -70,6 +70,24 @@ def test_odd_rows_and_reruns(session):
     assert Counter(row[0] for row in rows_of(again)) == copies
 
 
+def test_bulky_documents_do_not_throw_a_source_off_its_target(spark):
+    sizes = [3000, 2500, 2000] + [20] * 200
+    rows = [(key, "w " * size, None, name) for name in "abcdefgh" for key, size in enumerate(sizes)]
+    recipe = Recipe(repeating_weights(*range(1, 9)), budget=0.5)
+    mix = Mix(documents(spark, rows), recipe)
+    taken = Counter()
+    for row in mix.allotment().collect():
+        taken[row.sources[0]] += row.size * row.copies
+    assert taken == pytest.approx(mix.targets, abs=10.5)
+
+
+@pytest.mark.parametrize(("budget", "copies"), [(0.3, [0, 1]), (0.7, [1, 0]), (1.1, [1, 2])])
+def test_a_document_that_outweighs_the_rest_goes_to_the_nearer_side(spark, budget, copies):
+    docs = documents(spark, [(1, "w " * 900), (2, "w " * 100)])
+    allotted = Mix(docs, Recipe(repeating_weights(1), budget)).allotment()
+    assert [row.copies for row in sorted(allotted.collect())] == copies
+
+
 def test_no_rows_and_no_words(spark):
     assert Mix(documents(spark, []), queries.RECIPE).allotment().count() == 0
     blank = Mix(documents(spark, [(1, None)]), queries.RECIPE)
@@ -84,3 +102,4 @@ def test_the_sample_corpus(spark, sample):
     for _, own in mix.groupby("source"):
         assert (own["source_size"] == own["size"].sum()).all()
         assert abs(own["taken"].sum() - own["target"].iloc[0]) <= own["size"].max() / 2 + 1
+        assert own["taken"].sum() == pytest.approx(own["target"].iloc[0], rel=0.01)

@@ -2,7 +2,8 @@
 
 Stripping the markup leaves one line per block of text, and blank lines where layout and page
 furniture stood. Summed over a sliding window, the lengths of these lines surge where the article
-begins and dive to nothing where it ends. The text between those points is kept.
+begins and dive to nothing where it ends. The text between those points is kept. Where a page marks
+its article as such, that mark then serves to check the result.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from panelscore.llm.documents import whole_text
 _UNSEEN = set("script style title template noscript svg iframe select textarea button".split())
 _FURNITURE = set("nav header footer aside form menu dialog".split())
 _LAYOUT = set("body main article section div table center".split())
+_LANDMARKS = ("article", "main")
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _SELF_ENDING = set("p li dt dd tr td th".split())
 _BLOCKS = set("br hr pre blockquote ul ol dl figure figcaption caption address summary".split())
@@ -64,14 +66,15 @@ def extract_main_text(
     Args:
         window_lines: over how many lines lengths are summed; as many blank lines make a dive.
         surge_share: the share of the page's highest sum that makes a surge.
-        surge_chars: a sum that makes a surge on any page.
+        surge_chars: a sum that makes a surge on any page. A marked article's headline has as much.
     """
 
     def main_text(page: str) -> str:
         lines = _Stripper().strip(page)
-        lengths = [line.unlinked_chars for line in lines]
+        lengths = [max(line.running_chars, surge_chars * line.heads_landmark) for line in lines]
         article = surge_to_dive(lengths, window_lines, surge_share, surge_chars)
-        return "\n".join(line.text for line in _with_headline(lines, article) if line.text)
+        blocks = [line for line in _with_headline(lines, article) if line.text]
+        return "\n".join(line.text for line in _without_overrun(blocks))
 
     def compute(values: pa.Array) -> tuple[list[str], list[int]]:
         texts = [main_text(page) for page in values.to_pylist()]
@@ -119,9 +122,15 @@ class _Scope:
 
 @dataclass(frozen=True)
 class _Line:
+    """A block of text or a blank line. Its ``running_chars`` are those outside links."""
+
     scope: _Scope
     text: str = ""
-    unlinked_chars: int = 0
+    running_chars: int = 0
+
+    @property
+    def heads_landmark(self) -> bool:
+        return bool(self.text and self.scope.landmark) and self.scope.tag == "h1"
 
 
 class _Stripper(HTMLParser):
@@ -150,12 +159,6 @@ class _Stripper(HTMLParser):
             return box is None or box.wraps_page(page_chars)
 
         lines = [line if is_content(line) else _Line(line.scope) for line in self._lines]
-        # Where the page says what its article is, nothing inside is a gap and nothing outside text.
-        for landmark in ("article", "main"):
-            marked = [line for line in lines if line.text and line.scope.landmark == landmark]
-            leads = any(line.scope.tag == "h1" for line in marked)
-            if leads or 3 * _running_text(marked) > _running_text(lines):
-                return [replace(line, unlinked_chars=len(line.text)) for line in marked]
         return _without_inner_gaps(lines)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -171,15 +174,16 @@ class _Stripper(HTMLParser):
             outer.furniture.holds_headline = True
             if outer.landmark and outer.furniture.is_header:
                 furniture = self._furniture_around_landmark()
+        is_container = tag in _LANDMARKS or (tag in _LAYOUT and not outer.landmark)
         self._open_tags[tag] += 1
         self._scopes.append(
             _Scope(
                 tag,
                 outer.unseen or _is_unseen(tag, attributes),
                 outer.linked or (tag == "a" and "href" in attributes and outer.tag != "h1"),
-                tag if tag in ("article", "main") else outer.landmark,
+                tag if tag in _LANDMARKS else outer.landmark,
                 furniture,
-                object() if tag in _LAYOUT and tag != "body" else outer.container,
+                object() if is_container and tag != "body" else outer.container,
             )
         )
 
@@ -232,7 +236,9 @@ class _Stripper(HTMLParser):
         if self._open_tags["h1"]:
             scope = replace(scope, tag="h1")
         is_link_list = 3 * linked > 2 * len(text.replace(" ", ""))
-        self._lines.append(_Line(scope, text, 0 if is_link_list else len(text) - linked))
+        # A list of links makes no surge, but inside a marked article no dive either.
+        running = int(bool(scope.landmark)) if is_link_list else len(text) - linked
+        self._lines.append(_Line(scope, text, running))
 
 
 def _without_inner_gaps(lines: list[_Line]) -> list[_Line]:
@@ -255,8 +261,18 @@ def _with_headline(lines: list[_Line], article: slice) -> list[_Line]:
     return lines[article] if has_own else above[-1:] + lines[article]
 
 
+def _without_overrun(found: list[_Line]) -> list[_Line]:
+    """If the lines found hold a marked article, drop those that lie beyond it."""
+    for landmark in _LANDMARKS:
+        marked = [line for line in found if line.scope.landmark == landmark]
+        leads = any(line.heads_landmark for line in marked)
+        if leads or 3 * _running_text(marked) > _running_text(found):
+            return marked
+    return found
+
+
 def _running_text(lines: Sequence[_Line]) -> int:
-    return sum(line.unlinked_chars for line in lines)
+    return sum(line.running_chars for line in lines)
 
 
 def _is_unseen(tag: str, attributes: dict[str, str | None]) -> bool:

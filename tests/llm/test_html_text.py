@@ -40,6 +40,10 @@ PAGES = {
     ),
     f"<div><p>{ONE}</p><aside>Buy</aside><p>End.</p></div><div>Imprint</div>": f"{ONE}\nEnd.",
     f"<article><p>{ONE}</p><aside><h1>Also read</h1></aside></article>": ONE,
+    f"<article><h1>Brief</h1><div><p>Short.</div></article><div>{CHATTER}</div>": "Brief\nShort.",
+    f"<article><p>{ONE}<div><ul>{LINKS}</ul></div><p>End.</article><div>Imprint</div>": "\n".join(
+        [ONE, *prose(4, 80).split(), "End."]
+    ),
     "<header><h1>The name of the site</h1></header><footer>End</footer>": "",
     "plain text": "plain text",
     f"<nav>{ONE}</nav><footer>{TWO}": "",
@@ -71,3 +75,9 @@ def test_the_sample_corpus(spark, sample):
 
     pages = pq.read_table(f"{sample.folder}/pages.parquet").to_pylist()
     assert rows_of(queries.page_texts(spark, sample.folder)) == in_order(map(article, pages))
+
+
+def test_the_distribution_finds_the_same_articles_if_they_are_not_marked(spark, sample):
+    pages = queries.read_table(spark, sample.folder, "pages")
+    unmarked = pages.withColumn("html", F.regexp_replace("html", "(</?)article>", "$1div>"))
+    assert rows_of(extract_main_text(unmarked)) == rows_of(extract_main_text(pages))

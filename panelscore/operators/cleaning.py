@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 
 from panelscore.config import SCALE, VERDICTS
 from panelscore.errors import InputError
-from panelscore.functions.columns import aliased, all_present, named
+from panelscore.functions.columns import all_present, named
 from panelscore.functions.numbers import total
 from panelscore.plans.joins import lookup, measure
 from panelscore.plans.latest import latest
-from panelscore.plans.materialize import store
+from panelscore.plans.materialize import store_measuring
 from panelscore.plans.parallel import side_by_side
 from panelscore.plans.skew import Probe
 from panelscore.sources import schemas
 from panelscore.sources.schemas import PAIR
+from panelscore.sources.sinks import constant_table
 
 # A log may have columns of its own under the two names that vetting adds.
 _SUBMITTED = {"cohort": "submitted_cohort", "reason": "submitted_reason"}
+_UNLISTED = ("unknown_rater", "unknown_subject")
 
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:
@@ -51,20 +53,25 @@ def on_scale(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("score").between(SCALE[0], SCALE[-1]))
 
 
-def cleaning_audit(ratings: DataFrame, clean: DataFrame, **counts: Column) -> DataFrame:
-    """One row that accounts for what cleaning removed, with any further ``counts`` of the rest."""
-    counts_in = ratings.agg(
-        F.count("*").alias("rows_in"), F.count_if(all_present(ratings.columns)).alias("complete")
-    )
-    counts_out = clean.agg(F.count("*").alias("rows_out"), *aliased(counts))
-    rows_in, complete, rows_out = total("rows_in"), total("complete"), total("rows_out")
-    return counts_in.unionByName(counts_out, allowMissingColumns=True).agg(
-        rows_in.alias("rows_in"),
+def cleaning_audit(ratings: DataFrame, clean: DataFrame) -> DataFrame:
+    """One row that accounts for what cleaning removed."""
+    complete = F.count_if(all_present(ratings.columns))
+    counts_in = ratings.agg(F.count("*").alias("rows_in"), complete.alias("complete_rows"))
+    counts_out = clean.agg(F.count("*").alias("rows_out"))
+    counts = counts_in.unionByName(counts_out, allowMissingColumns=True)
+    return _with_removals(counts.agg(*(total(name).alias(name) for name in counts.columns)))
+
+
+def _with_removals(counts: DataFrame, *also: str) -> DataFrame:
+    """Put the rows that each step of cleaning removed between its counts before and after."""
+    rows_in, complete, rows_out = map(F.col, ("rows_in", "complete_rows", "rows_out"))
+    return counts.select(
+        rows_in,
         (rows_in - complete).alias("null_rows"),
-        complete.alias("complete_rows"),
+        complete,
         (complete - rows_out).alias("duplicate_rows"),
-        rows_out.alias("rows_out"),
-        *(total(name).alias(name) for name in counts),
+        rows_out,
+        *also,
     )
 
 
@@ -155,12 +162,14 @@ class Screening:
 
     Attributes:
         vetted: the stored clean ratings, each with its ``cohort`` or the ``reason`` to reject it.
+        tallies: what was counted while those were stored.
         probe: the hot keys of the log.
         mistyped: rows that were set aside on reading, as in ``Inputs``.
     """
 
     raw_ratings: DataFrame
     vetted: DataFrame
+    tallies: Mapping[str, int]
     probe: Probe
     mistyped: DataFrame | None = None
 
@@ -170,25 +179,33 @@ class Screening:
     ) -> Screening:
         raw_ratings = raw_ratings.withColumnsRenamed(_SUBMITTED)
         probe = probe_keys(raw_ratings)
-        clean = clean_ratings(raw_ratings, _resubmitted=F.min("seq") < F.max("seq"))
-        vetted = rosters.vet(require_schema(clean, schemas.RATINGS), probe)
-        return cls(raw_ratings, store(vetted), probe, mistyped)
+        clean = clean_ratings(raw_ratings, _deliveries=F.count("*"))
+        vetted, tallies = store_measuring(
+            rosters.vet(require_schema(clean, schemas.RATINGS), probe),
+            complete_rows=total("_deliveries"),
+            rows_out=F.count("*"),
+            **{reason: F.count_if(F.col("reason") == reason) for reason in _UNLISTED},
+        )
+        return cls(raw_ratings, vetted, tallies, probe, mistyped)
 
     def accepted(self) -> DataFrame:
-        return accepted(self.vetted).drop("_resubmitted")
+        return accepted(self.vetted).drop("_deliveries")
 
     def quarantine(self) -> DataFrame:
         """Every distinct raw rating that does not count, with its ``reason``."""
         raw, own_columns = self.raw_ratings, list(map(named, self.raw_ratings.columns))
-        standing = self.vetted.where("_resubmitted").select(*PAIR, F.col("seq").alias("_standing"))
-        superseded = (
-            lookup(drop_incomplete(raw), standing, PAIR, skewed_like=self.probe)
-            .where(F.col("seq") < F.col("_standing"))
-            .select(*own_columns, F.lit("superseded").alias("reason"))
+        standing = self.vetted.where(F.col("_deliveries") > 1).select(
+            *PAIR, F.col("seq").alias("_standing")
+        )
+        is_complete, is_older = all_present(raw.columns), F.col("seq") < F.col("_standing")
+        reason = F.when(~is_complete, "incomplete").when(is_older, "superseded")
+        set_aside = (
+            lookup(raw, standing, PAIR, "left", self.probe)
+            .select(*own_columns, reason.alias("reason"))
+            .where(F.col("reason").isNotNull())
+            .distinct()
+            .unionByName(rejected(self.vetted).select(*own_columns, "reason"))
         )
-        incomplete = raw.where(~all_present(raw.columns)).withColumn("reason", F.lit("incomplete"))
-        unlisted = rejected(self.vetted).select(*own_columns, "reason")
-        set_aside = incomplete.unionByName(superseded).distinct().unionByName(unlisted)
         if self.mistyped is None:
             return set_aside
         mistyped = self.mistyped.withColumnsRenamed(_SUBMITTED).distinct()
@@ -198,9 +215,7 @@ class Screening:
 
     def counts(self) -> DataFrame:
         """The cleaning audit, and how many clean ratings name an unlisted rater or subject."""
-        return cleaning_audit(
-            self.raw_ratings,
-            self.vetted,
-            unknown_rater=F.count_if(F.col("reason") == "unknown_rater"),
-            unknown_subject=F.count_if(F.col("reason") == "unknown_subject"),
-        )
+        counts = {"rows_in": self.probe.row_count(), **self.tallies}
+        schema = ", ".join(f"{name} bigint" for name in counts)
+        row = constant_table(self.vetted.sparkSession, [list(counts.values())], schema)
+        return _with_removals(row, *_UNLISTED)

@@ -74,3 +74,9 @@ def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     system, made_here = filesystem.locate(spark, path)
     system.deleteOnExit(made_here)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def store_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Store rows, and evaluate aggregates over them as ``checkpoint_measuring`` does."""
+    observation = Observation()
+    return store(rows.observe(observation, *aliased(measures))), observation.get

@@ -87,7 +87,13 @@ class Probe:
         self._row_count = row_count
         self._keys = [tuple(columns) for columns in keys]
         self._found: dict[tuple[str, ...], HotKeys] = {}
-        self._lock = threading.Lock()
+        self._lock = threading.RLock()
+
+    def row_count(self) -> int:
+        with self._lock:
+            if self._row_count is None:
+                self._row_count = self._rows.count()
+        return self._row_count
 
     def hot_keys(self, columns: Sequence[str]) -> HotKeys:
         with self._lock:
@@ -95,7 +101,7 @@ class Probe:
         return self._found[tuple(columns)]
 
     def _look(self) -> dict[tuple[str, ...], HotKeys]:
-        spark, row_count = self._rows.sparkSession, self._row_count or self._rows.count()
+        spark, row_count = self._rows.sparkSession, self.row_count()
         probe = _probe(self._rows.select(*(F.xxhash64(*key) for key in self._keys)), row_count)
         fair_size = max(row_count / piece_count(spark, row_count), _min_hot_rows(spark), 1)
         found = {}

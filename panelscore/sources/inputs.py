@@ -18,7 +18,7 @@ from panelscore.errors import InputError
 from panelscore.functions.clock import from_utc_clock
 from panelscore.functions.columns import named
 from panelscore.functions.text import NULL_TOKENS
-from panelscore.plans.materialize import store
+from panelscore.plans.materialize import store_measuring
 from panelscore.plans.parallel import for_each, side_by_side
 from panelscore.sources import filesystem, schemas
 from panelscore.sources.csv_files import UPLOADS, CsvFiles, Dialect, list_files
@@ -153,16 +153,18 @@ def _read_csv_table(
     )
     fields = F.col("fields")
     is_faulty = fields.isNull() | (F.size(fields) > F.col("width"))
-    parsed = store(
+    parsed, found = store_measuring(
         csv.with_fields(about)
         .where(F.col("row_no") > 0)
         .select(
             F.when(is_faulty, F.col("line_text")).alias("faulty"),
             F.struct("file_name", "row_no").alias("place"),
             *(F.get(fields, F.col("at")[at]).alias(str(at)) for at in range(len(columns))),
-        )
+        ),
+        faulty=F.count("faulty"),
     )
-    if faulty := parsed.agg(F.min("faulty")).first()[0]:
+    if found["faulty"]:
+        faulty = parsed.agg(F.min("faulty")).first()[0]
         raise InputError(f"{path} has broken quotes or more fields than its header in {faulty!r}")
     if "seq" not in columns:
         return parsed.drop("faulty").toDF("seq", *columns.values())

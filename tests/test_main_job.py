@@ -151,6 +151,16 @@ def test_the_log_is_probed_for_hot_keys_only_once(cluster, odd, monkeypatch):
     assert probed == [screening.probe]
 
 
+def test_the_quarantine_scans_the_log_once_and_the_counts_come_from_cleaning(spark, odd):
+    def scans(rows):
+        return rows._jdf.queryExecution().executedPlan().toString().count("FileScan")
+
+    inputs = read_season(spark, odd.folder)
+    screening = Screening.of(inputs.ratings, Rosters(inputs.raters, inputs.subjects))
+    assert scans(screening.quarantine()) == scans(inputs.ratings) + scans(screening.vetted) == 2
+    assert scans(screening.counts()) == 0
+
+
 @pytest.mark.parametrize("name", ["leaderboard", "accepted_ratings"])
 def test_every_other_rating_is_quarantined_once_with_its_reason(season, name):
     def values(statement, column="seq"):

@@ -88,3 +88,9 @@ def test_only_faulty_records_keep_their_text_when_stored(spark, tmp_path):
     (tmp_path / "a.csv").write_text("rater_id,subject_id,score\na,1,5\nb,2,four\n")
     lines = read_score_files(spark, str(tmp_path)).stored().lines
     assert_rows(lines.select("line_text").dropna(), [("b,2,four",)])
+
+
+def test_ranks_and_seats_of_resamples_take_one_shuffle(spark):
+    redrawn = [variants.Variant(copies=resampling.times_drawn(0, one)) for one in range(2)]
+    scores = variants.variant_scores(accepted_in(spark), redrawn, DEFAULT_METHOD)
+    assert len(shuffles(resampling._place_in_variants(scores, resampling.DEFAULT_SHORTLIST))) == 1

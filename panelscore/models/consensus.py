@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.config import SCALE
-from panelscore.functions.numbers import clamped, weighted_mean
-from panelscore.models.graph import rating_graph
-from panelscore.plans.joins import measure_with
-from panelscore.plans.materialize import checkpoint
+from panelscore.functions.numbers import clamped
+from panelscore.models.graph import Sweep, rating_graph
 
 _CHANCES = [f"chance_{level}" for level in SCALE]
 
@@ -24,22 +24,29 @@ def reweighted_consensus(
     Weights and consensus are refined in turn. Every rater is credited with ``smoothing`` ratings of
     error 1, so that a few lucky hits earn no great weight. ``ratings`` are stored and clean.
     """
-    # Fractional weights can carry a mean past its extremes by a last digit.
-    mean = clamped(weighted_mean("score", "weight"), F.min("score"), F.max("score"))
-    figures = [
-        F.count("*").alias("num_raters"),
-        mean.alias("consensus_score"),
-        F.sum("weight").alias("total_weight"),
-    ]
-    miss = F.col("score") - F.col("consensus")
-    consensus = weighted_mean("score", "weight").alias("consensus")
-    weight = ((F.count("*") + smoothing) / (F.sum(miss * miss) + smoothing)).alias("weight")
+
+    def weigh(values, scores):
+        weights = next(values, np.ones_like(scores))
+        return scores * weights, weights
+
+    formulas = Sweep(
+        to_subject=weigh,
+        solve_subjects=lambda sums, counts: (sums[0] / sums[1], sums[1]),
+        to_rater=lambda values, scores: [(scores - next(values)) ** 2],
+        solve_raters=lambda sums, counts: ((counts + smoothing) / (sums + smoothing), counts, 0),
+    )
     with rating_graph(ratings) as graph:
-        weighted = graph.ratings.withColumn("weight", F.lit(1.0))
+        weights = None
         for _ in range(iterations):
-            compared = graph.by_subject.join(weighted.groupBy("subject_id").agg(consensus))
-            weighted = graph.by_rater.join(compared.groupBy("rater").agg(weight))
-        return checkpoint(weighted.groupBy("subject_id").agg(*figures))
+            weights = graph.sweep(formulas, weights)
+        subjects = graph.subjects(formulas, weights, "consensus", "total_weight")
+    return subjects.select(
+        "subject_id",
+        F.col("num_ratings").alias("num_raters"),
+        # Fractional weights can carry a mean past its extremes by a last digit.
+        clamped("consensus", F.col("lowest"), F.col("highest")).alias("consensus_score"),
+        "total_weight",
+    )
 
 
 def latent_levels(ratings: DataFrame, iterations: int = 5) -> DataFrame:
@@ -48,50 +55,42 @@ def latent_levels(ratings: DataFrame, iterations: int = 5) -> DataFrame:
     This is the model of Dawid and Skene (1979), fitted by expectation maximisation: each rater has
     a table of how they report each true level. ``ratings`` are stored, clean and on the scale.
     """
-    shares = _per_level(F.count_if(F.col("score") == level) / F.count("*") for level in SCALE)
-    mean_chances = {name: F.zeroifnull(F.avg(name)) for name in _CHANCES}
-    log_habits = _log_habits().alias("log_habits")
-    expected = sum(level * F.col(name) for level, name in zip(SCALE, _CHANCES, strict=True))
-    figures = [expected.alias("expected_score"), F.greatest(*_CHANCES).alias("confidence")]
-    with rating_graph(ratings) as graph:
-        beliefs = graph.ratings.groupBy("subject_id").agg(F.count("*").alias("num_raters"), *shares)
-        for _ in range(iterations):
-            current, prior = measure_with(beliefs.drop("num_raters"), **mean_chances)
-            habits = graph.by_subject.join(current).groupBy("rater").agg(log_habits)
-            beliefs = _posterior(graph.by_rater.join(habits), [prior[name] for name in _CHANCES])
-        return checkpoint(beliefs.select("subject_id", "num_raters", *figures))
-
-
-def _per_level(values: Iterable[Column]) -> list[Column]:
-    return [value.alias(name) for value, name in zip(values, _CHANCES, strict=True)]
-
-
-def _log_habits() -> Column:
-    """Aggregate a rater's ratings to the log of their smoothed chance of each score at each level.
-
-    The array runs through the levels for the lowest score, then for the next, and so on.
-    """
-
-    def habit(score: int, chance: str) -> Column:
-        reported = F.sum(F.when(F.col("score") == score, F.col(chance)).otherwise(0.0))
-        return F.log((1 + reported) / (len(SCALE) + F.sum(chance)))
 
-    return F.array(*(habit(score, chance) for score in SCALE for chance in _CHANCES))
-
-
-def _posterior(with_habits: DataFrame, prior: Sequence[float]) -> DataFrame:
-    """Multiply in logarithms, since a product over thousands of raters underflows."""
-    first_habit = ((F.col("score") - SCALE[0]) * len(SCALE)).cast("int")
-    # The logarithm of a zero prior is null, and so rules its level out.
-    evidence = (
-        F.log(F.lit(share)) + F.sum(F.get("log_habits", first_habit + level))
-        for level, share in enumerate(prior)
+    def log_habits(reported, memo):
+        """Per level, rater and score: the log of the smoothed chance of that score."""
+        reported = reported.reshape(len(SCALE), -1, len(SCALE))
+        habits = (1 + reported) / (len(SCALE) + reported.sum(axis=2, keepdims=True))
+        return np.log(habits).reshape(len(SCALE), -1), [], 0
+
+    def posterior(prior, evidence, counts):
+        """Multiply in logarithms, since a product over thousands of raters underflows."""
+        # The logarithm of a zero prior is minus infinity, and so rules its level out.
+        with np.errstate(divide="ignore"):
+            evidence = evidence + np.log(prior)[:, np.newaxis]
+        relative = np.exp(evidence - evidence.max(axis=0))
+        return relative / relative.sum(axis=0)
+
+    formulas = Sweep(
+        to_subject=lambda values, scores: (scores == level for level in SCALE),
+        solve_subjects=lambda sums, counts: sums / counts,
+        to_rater=lambda beliefs, scores: beliefs,
+        solve_raters=log_habits,
+        width=len(SCALE),
     )
-    relative = (F.zeroifnull(F.exp(F.col(name) - F.greatest(*_CHANCES))) for name in _CHANCES)
-    normalised = (F.try_divide(name, sum(map(F.col, _CHANCES))) for name in _CHANCES)
-    return (
-        with_habits.groupBy("subject_id")
-        .agg(F.count("*").alias("num_raters"), *_per_level(evidence))
-        .select("subject_id", "num_raters", *_per_level(relative))
-        .select("subject_id", "num_raters", *_per_level(normalised))
+    with rating_graph(ratings, by_score=True) as graph:
+        habits = None
+        for _ in range(iterations):
+            habits = graph.sweep(formulas, habits)
+            formulas = replace(
+                formulas,
+                to_subject=lambda values, scores: values,
+                solve_subjects=partial(posterior, habits.subject_means),
+            )
+        beliefs = graph.subjects(formulas, habits, *_CHANCES)
+    expected = sum(level * F.col(name) for level, name in zip(SCALE, _CHANCES, strict=True))
+    return beliefs.select(
+        "subject_id",
+        F.col("num_ratings").alias("num_raters"),
+        expected.alias("expected_score"),
+        F.greatest(*_CHANCES).alias("confidence"),
     )

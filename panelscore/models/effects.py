@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscore.config import MIDDLE_SCORE, SCALE
 from panelscore.functions.columns import entity
 from panelscore.functions.numbers import clamped, rounded
-from panelscore.models.graph import rating_graph
-from panelscore.plans.joins import join_unique, lookup, measure, measure_with
+from panelscore.models.graph import Sweep, rating_graph
+from panelscore.plans.joins import lookup
+from panelscore.plans.materialize import checkpoint
 from panelscore.sources.sinks import Output, constant_table
 
 # Heavy-ball steps. They converge whenever the step is below 2 * (1 + momentum), and need about half
@@ -68,28 +71,33 @@ def fit_effects(
     than ``tolerance`` from its exact solution given the subjects.
     """
     mean = ratings.agg(F.coalesce(F.avg("score"), F.lit(MIDDLE_SCORE))).first()[0]
-    solution = F.sum(F.col("score") - mean - F.col("effect")) / (F.count("*") + penalty)
-    num_ratings = F.count("*").alias("num_ratings")
-    gap = F.col("target") - F.col("effect")
+
+    def residuals(effects, scores):
+        return [scores - mean - next(effects, 0.0)]
+
+    def solution(sums, counts):
+        return sums / (counts + penalty)
+
+    def step(is_plain, sums, memo):
+        counts, effect, move = (*memo, *np.zeros((3 - len(memo), memo.shape[1])))
+        effect = effect + move
+        gap = solution(sums[0], counts) - effect
+        move = gap if is_plain else _STEP * gap + _MOMENTUM * move
+        return [effect + move], [counts, effect, move], np.abs(gap).max()
 
     with rating_graph(ratings) as graph:
-        numbers = graph.raters.rows.select("rater")
-        raters = measure(numbers.withColumns({"effect": F.lit(0.0), "move": F.lit(0.0)}))
+        before = None
         for iteration in range(max_iterations):
-            by_subject = graph.by_rater.join(raters).groupBy("subject_id")
-            subjects = measure(by_subject.agg(num_ratings, solution.alias("effect")))
-            by_rater = graph.by_subject.join(subjects).groupBy("rater")
-            targets = by_rater.agg(num_ratings, solution.alias("target"))
-            compared, found = measure_with(
-                join_unique(targets, raters, "rater"), unsettled=F.count_if(F.abs(gap) > tolerance)
-            )
-            if not found["unsettled"]:
-                named = join_unique(compared.rows, graph.raters, "rater")
-                of_raters = named.select("rater_id", "num_ratings", "effect")
-                return EffectsModel(mean, of_raters, subjects.rows)
-            move = gap if iteration < _PLAIN_ITERATIONS else _STEP * gap + _MOMENTUM * F.col("move")
-            moved = (F.col("effect") + move).alias("effect")
-            raters = compared.selected("rater", moved, move.alias("move"))
+            next_step = partial(step, iteration < _PLAIN_ITERATIONS)
+            formulas = Sweep(residuals, solution, residuals, next_step)
+            after = graph.sweep(formulas, before)
+            if after.change <= tolerance:
+                raters = graph.memos(after, "num_ratings", "effect", "move")
+                subjects = graph.subjects(formulas, before, "effect")
+                figures = (F.col("num_ratings").cast("bigint"), "effect")
+                of_raters = checkpoint(raters.select("rater_id", *figures))
+                return EffectsModel(mean, of_raters, subjects.select("subject_id", *figures))
+            before = after
     raise RuntimeError(f"the effects did not converge in {max_iterations} iterations")
 
 

@@ -1,51 +1,285 @@
-"""Ratings laid out for fits that alternate between raters and subjects."""
+"""Ratings laid out for fits that alternate between raters and subjects.
+
+The layout is that of blocked alternating least squares. Ratings are shuffled once, into cached
+tiles of whole subjects, so a subject's figures never leave its tile. Raters are dealt into blocks.
+In each sweep a tile sends every block one vector of sums over its raters, and gets one vector of
+their new values back. Which raters a vector is about takes one bit for each.
+
+The task functions are closures, so that executors need not have this package.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from types import SimpleNamespace
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelscore.plans.joins import Measured, RepeatedLookup, lookup, measure
-from panelscore.plans.materialize import store
+from panelscore.config import SCALE
+from panelscore.functions.steps import constant_array
+from panelscore.plans.joins import Measured, join_unique, lookup, measure
+from panelscore.plans.materialize import checkpoint, checkpoint_measuring
+from panelscore.plans.skew import Probe, task_rows
+from panelscore.sources.sinks import constant_table
+
+# A rating in a tile is three numbers, so a task holds more of them than of ordinary rows.
+_RATINGS_PER_ROW = 5
+_BLOCKS_PER_TILE = 4
+_SAMPLED_PER_TILE = 200
+# ``monotonically_increasing_id`` numbers the rows of a partition in this many bits.
+_PLACE_BITS = 33
+
+_SUMS = "tile long, block long, mask binary, sums binary, totals array<double>"
+_REPLY = "tile long, block long, values binary"
+_BLOCK = (
+    "block long, tiles array<long>, masks array<binary>, values binary, memo binary, "
+    "totals array<double>, change double"
+)
+
+
+@dataclass(frozen=True)
+class Sweep:
+    """The formulas of one pass from raters to subjects and back, each on a series of vectors.
+
+    Attributes:
+        to_subject: from the raters' values and the scores, per rating, the terms to add up per
+            subject. The values come as an iterator, which is empty in the first sweep.
+        solve_subjects: from those sums and the numbers of ratings, the subjects' values.
+        to_rater: as ``to_subject``, the other way round. It gives ``width`` terms.
+        solve_raters: from those sums and a memo, ``width`` new values, the next memo and a measure
+            of the change. The first memo holds the numbers of ratings.
+    """
+
+    to_subject: Callable
+    solve_subjects: Callable
+    to_rater: Callable
+    solve_raters: Callable
+    width: int = 1
+
+
+@dataclass(frozen=True)
+class Swept:
+    """The raters after a sweep, their greatest change, and the means of the subjects' values."""
+
+    blocks: DataFrame
+    change: float
+    subject_means: Sequence[float]
 
 
 @dataclass(frozen=True)
 class RatingGraph:
-    """Ratings as ``(rater, subject_id, score)``, with a compact number in place of each address.
+    """Ratings as ``(tile, node, subject_id, score)``, where a node is a rater or a rater's score.
 
     Attributes:
         raters: the ``rater_id`` behind each ``rater`` number.
-        by_rater: joins the ratings to a table of values per ``rater``.
-        by_subject: joins the ratings to a table of values per ``subject_id``.
+        split: the subjects too large for a tile, whose ratings are dealt over all tiles.
     """
 
     ratings: DataFrame
     raters: Measured
-    by_rater: RepeatedLookup
-    by_subject: RepeatedLookup
+    tiles: int
+    nodes_per_rater: int
+    split: Sequence[int]
+
+    def sweep(self, formulas: Sweep, before: Swept | None) -> Swept:
+        """Solve the subjects from the raters' values ``before``, and the raters from those."""
+        solve_tile, to_rater = self._tile_solver(formulas, before), formulas.to_rater
+        solve_raters, width = formulas.solve_raters, formulas.width
+        is_first, slots = before is None, self.nodes_per_rater
+
+        def send(ratings: pa.Table, replies: pa.Table) -> pa.Table:
+            tile = solve_tile(ratings, replies)
+            terms = to_rater((value[tile.subject_at] for value in tile.values), tile.scores)
+            sums = [np.bincount(tile.node_at, term) for term in terms]
+            sums = np.column_stack([*sums, np.bincount(tile.node_at)] if is_first else sums)
+            blocks, starts = np.unique(tile.nodes >> _PLACE_BITS, return_index=True)
+            places = np.split(tile.nodes % 2**_PLACE_BITS, starts[1:])
+            totals, own_part = np.zeros((len(blocks), 1 + width)), tile.counts / tile.all_counts
+            totals[0] = [own_part.sum(), *(tile.values[:width] * own_part).sum(axis=1)]
+            return pa.table(
+                {
+                    "tile": np.full(len(blocks), ratings["tile"][0].as_py()),
+                    "block": blocks,
+                    "mask": [np.packbits(np.bincount(at)).tobytes() for at in places],
+                    "sums": [part.tobytes() for part in np.split(sums, starts[1:])],
+                    "totals": totals.tolist(),
+                }
+            )
+
+        def settle(sent: pa.Table, memos: pa.Table) -> pa.Table:
+            sent = sent.sort_by("tile").to_pydict()
+            masks = (np.unpackbits(np.frombuffer(mask, np.uint8)) for mask in sent["mask"])
+            places = list(map(np.flatnonzero, masks))
+            size = (max(at[-1] for at in places) // slots + 1) * slots
+            sums = np.zeros((size, width + is_first))
+            for at, part in zip(places, sent["sums"], strict=True):
+                sums[at] += np.frombuffer(part).reshape(len(at), -1)
+            memo = sums[:, width:] if is_first else np.frombuffer(memos["memo"][0].as_py())
+            values, memo, change = solve_raters(sums.T[:width], memo.reshape(size, -1).T)
+            return pa.table(
+                {
+                    "block": sent["block"][:1],
+                    "tiles": [sent["tile"]],
+                    "masks": [sent["mask"]],
+                    "values": [np.transpose(values).tobytes()],
+                    "memo": [np.transpose(memo).tobytes()],
+                    "totals": [np.sum(sent["totals"], axis=0).tolist()],
+                    "change": [float(change)],
+                }
+            )
+
+        spark = self.ratings.sparkSession
+        earlier = constant_table(spark, [], _BLOCK) if is_first else before.blocks
+        sent = self._in_tiles(send, _SUMS, width, before).groupBy("block")
+        memos = earlier.select("block", "memo").groupBy("block")
+        totals = {f"total_{at}": F.sum(F.col("totals")[at]) for at in range(1 + width)}
+        blocks, found = checkpoint_measuring(
+            sent.cogroup(memos).applyInArrow(settle, _BLOCK), change=F.max("change"), **totals
+        )
+        subjects, *sums = (found[name] or 0.0 for name in totals)
+        return Swept(blocks, found["change"] or 0.0, [one / (subjects or 1) for one in sums])
+
+    def subjects(self, formulas: Sweep, before: Swept | None, *names: str) -> DataFrame:
+        """Per subject: ``num_ratings``, the ``lowest`` and ``highest`` score, and its values."""
+        solve_tile = self._tile_solver(formulas, before)
+
+        def describe(ratings: pa.Table, replies: pa.Table) -> pa.Table:
+            tile = solve_tile(ratings, replies)
+            scores = tile.scores[np.argsort(tile.subject_at, kind="stable")]
+            starts = np.cumsum(tile.counts) - tile.counts
+            extremes = (pick.reduceat(scores, starts) for pick in (np.minimum, np.maximum))
+            columns = [tile.subjects, tile.counts, *extremes, *tile.values]
+            return pa.table(columns, ["subject_id", "num_ratings", "lowest", "highest", *names])
+
+        figures = ", ".join(f"{name} double" for name in ("lowest", "highest", *names))
+        schema = f"subject_id long, num_ratings long, {figures}"
+        rows = checkpoint(self._in_tiles(describe, schema, formulas.width, before))
+        if not self.split:
+            return rows
+        is_split = F.col("subject_id").isin(*self.split)
+        merged = (F.sum("num_ratings"), F.min("lowest"), *map(F.max, ("highest", *names)))
+        return rows.where(~is_split).union(rows.where(is_split).groupBy("subject_id").agg(*merged))
+
+    def memos(self, swept: Swept, *names: str) -> DataFrame:
+        """Per ``rater_id``, all parts of the memo. Raters must have one node each."""
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (row for batch in batches for row in batch.to_pylist()):
+                memo = np.frombuffer(block["memo"]).reshape(-1, len(names))
+                numbers = (block["block"] << _PLACE_BITS) + np.arange(len(memo))
+                yield pa.record_batch([numbers, *memo.T], ["rater", *names])
+
+        schema = ", ".join(["rater long", *(f"{name} double" for name in names)])
+        memos = swept.blocks.select("block", "memo").mapInArrow(unpack, schema)
+        return join_unique(memos, self.raters, "rater").drop("rater")
+
+    def _in_tiles(self, work: Callable, schema: str, width: int, before: Swept | None) -> DataFrame:
+        """Apply a function to each tile's ratings and the values of its raters."""
+
+        def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (row for batch in batches for row in batch.to_pylist()):
+                values = np.frombuffer(block["values"]).reshape(-1, width)
+                masks = (np.unpackbits(np.frombuffer(mask, np.uint8)) for mask in block["masks"])
+                parts = [values[np.flatnonzero(mask)].tobytes() for mask in masks]
+                columns = [block["tiles"], [block["block"]] * len(parts), parts]
+                yield pa.record_batch(columns, ["tile", "block", "values"])
+
+        if before is None:
+            replies = constant_table(self.ratings.sparkSession, [], _REPLY)
+        else:
+            replies = before.blocks.drop("memo").mapInArrow(reply, _REPLY)
+        replies = replies.repartition(self.tiles, "tile").groupBy("tile")
+        return self.ratings.groupBy("tile").cogroup(replies).applyInArrow(work, schema)
+
+    def _tile_solver(self, formulas: Sweep, before: Swept | None) -> Callable:
+        """A function that solves a tile's subjects. Split ones are added up in a pass before."""
+        to_subject, solve_subjects, split = formulas.to_subject, formulas.solve_subjects, self.split
+
+        def add_up(ratings: pa.Table, replies: pa.Table) -> SimpleNamespace:
+            tile = SimpleNamespace(scores=ratings["score"].to_numpy().astype(float))
+            tile.nodes, tile.node_at = np.unique(ratings["node"].to_numpy(), return_inverse=True)
+            tile.subjects, tile.subject_at, tile.counts = np.unique(
+                ratings["subject_id"].to_numpy(), return_inverse=True, return_counts=True
+            )
+            received = np.frombuffer(b"".join(replies.sort_by("block")["values"].to_pylist()))
+            values = (value[tile.node_at] for value in received.reshape(len(tile.nodes), -1).T)
+            terms = to_subject(values, tile.scores)
+            tile.sums = np.array([tile.counts, *(np.bincount(tile.subject_at, t) for t in terms)])
+            tile.split_at = np.flatnonzero(np.isin(tile.subjects, split))
+            return tile
+
+        def split_sums(ratings: pa.Table, replies: pa.Table) -> pa.Table:
+            tile = add_up(ratings, replies)
+            sums = pa.array(tile.sums.T[tile.split_at].tolist(), pa.list_(pa.float64()))
+            return pa.table({"subject_id": tile.subjects[tile.split_at], "sums": sums})
+
+        whole = {}
+        if split:
+            schema = "subject_id long, sums array<double>"
+            parts = self._in_tiles(split_sums, schema, formulas.width, before)
+            added = parts.select("subject_id", F.posexplode("sums")).groupBy("subject_id", "pos")
+            whole = {(subject, at): value for subject, at, value in added.sum("col").collect()}
+
+        def solve(ratings: pa.Table, replies: pa.Table) -> SimpleNamespace:
+            tile = add_up(ratings, replies)
+            for at in tile.split_at:
+                tile.sums[:, at] = [whole[tile.subjects[at], one] for one in range(len(tile.sums))]
+            tile.all_counts = tile.sums[0]
+            tile.values = np.asarray(solve_subjects(tile.sums[1:], tile.all_counts))
+            return tile
+
+        return solve
 
 
 @contextmanager
-def rating_graph(ratings: DataFrame) -> Iterator[RatingGraph]:
-    """Prepare stored, clean ratings. Checkpoint what is needed afterwards before leaving the block.
+def rating_graph(ratings: DataFrame, by_score: bool = False) -> Iterator[RatingGraph]:
+    """Prepare stored, clean ratings. Results are checkpointed, and so outlast the block.
 
-    Every join checkpoints the table of values, so an iteration never depends on an earlier one.
+    With ``by_score``, a rater has one node for each score on the scale, in ascending order.
     """
-    raters = measure(
-        ratings.select("rater_id").distinct().withColumn("rater", F.monotonically_increasing_id())
-    )
-    # Side by side, a subject's ratings add up before the shuffle. A hot subject spans partitions.
-    edges = store(
-        lookup(ratings, raters, "rater_id")
-        .select("rater", "subject_id", "score")
-        .orderBy("subject_id", "rater")
+    spark, probe = ratings.sparkSession, Probe(ratings, ["rater_id"])
+    tile_size = _RATINGS_PER_ROW * task_rows(spark)
+    tiles = max(spark.sparkContext.defaultParallelism, math.ceil(probe.row_count() / tile_size))
+    addresses = ratings.select("rater_id").distinct()
+    in_blocks = addresses.repartition(_BLOCKS_PER_TILE * tiles, "rater_id")
+    raters = measure(in_blocks.withColumn("rater", F.monotonically_increasing_id()))
+    split = _larger_subjects(ratings, tile_size) if probe.row_count() > tile_size else []
+
+    node, slots = F.col("rater"), len(SCALE) if by_score else 1
+    if by_score:
+        node += node % 2**_PLACE_BITS * (slots - 1) + (F.col("score") - SCALE[0]).cast("long")
+    dealt = F.xxhash64("subject_id", F.when(F.col("subject_id").isin(split), F.col("rater")))
+    labels = _one_label_per_partition(spark, tiles)
+    tile = F.get(constant_array(labels, "long"), F.pmod(dealt, len(labels)).cast("int"))
+    edges = (
+        lookup(ratings, raters, "rater_id", skewed_like=probe)
+        .select(tile.alias("tile"), node.alias("node"), F.col("subject_id").cast("long"), "score")
+        .repartition(tiles, "tile")
+        .sortWithinPartitions("tile", "node", "subject_id")
+        .persist()
     )
-    with (
-        RepeatedLookup(edges, "rater") as by_rater,
-        RepeatedLookup(edges, "subject_id") as by_subject,
-    ):
-        yield RatingGraph(edges, raters, by_rater, by_subject)
+    try:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        edges.count()
+        yield RatingGraph(edges, raters, tiles, slots, split)
+    finally:
+        edges.unpersist()
+
+
+def _larger_subjects(ratings: DataFrame, size: int) -> list[int]:
+    """The subjects with more than about ``size`` ratings. No result depends on the estimate."""
+    share = min(_SAMPLED_PER_TILE / size, 1.0)
+    counts = ratings.sample(share, seed=0).groupBy("subject_id").count()
+    return [row.subject_id for row in counts.where(F.col("count") > share * size).collect()]
+
+
+def _one_label_per_partition(spark: SparkSession, partitions: int) -> list[int]:
+    """Numbers that hash to different partitions. Consecutive ones would leave a third empty."""
+    numbers = spark.range(20 * partitions, numPartitions=1)
+    return sorted(dict(numbers.select(F.pmod(F.hash("id"), partitions), "id").collect()).values())

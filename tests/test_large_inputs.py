@@ -94,3 +94,12 @@ def test_ranks_and_seats_of_resamples_take_one_shuffle(spark):
     redrawn = [variants.Variant(copies=resampling.times_drawn(0, one)) for one in range(2)]
     scores = variants.variant_scores(accepted_in(spark), redrawn, DEFAULT_METHOD)
     assert len(shuffles(resampling._place_in_variants(scores, resampling.DEFAULT_SHORTLIST))) == 1
+
+
+def test_a_subject_too_large_for_a_tile_gets_the_same_latent_level(spark):
+    ratings = with_a_large_subject(scaled_down(spark, 30))
+    with graph.rating_graph(ratings) as tiled:
+        assert tiled.split == [-1]
+        assert tiled.ratings.where("subject_id = -1").select("tile").distinct().count() == 4
+    whole = consensus.latent_levels(with_a_large_subject(spark), iterations=2)
+    assert_same_table(consensus.latent_levels(ratings, iterations=2), whole)

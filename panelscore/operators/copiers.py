@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from panelscore.plans.joins import join_many, lookup, measure
 from panelscore.plans.materialize import checkpoint, checkpoint_measuring, store
+from panelscore.plans.skew import partition_count
+
+_VOTE = ["subject_id", "score"]
 
 
 def rater_classes(ratings: DataFrame, min_ratings: int) -> DataFrame:
@@ -48,7 +51,15 @@ def linked_raters(
     needed = math.ceil(min_shared * min_agreement)
     if needed < 1:
         raise ValueError("a link must take at least one equal score")
-    votes = store(lookup(ratings, raters.select("rater_id", "num_ratings"), "rater_id"))
+    # Raters take part as numbers, which ascend with their activity. Pairs of addresses would make
+    # every row several times as long, and slow to compare.
+    numbers = measure(
+        raters.orderBy("num_ratings", "rater_id").select(
+            "rater_id", F.monotonically_increasing_id().alias("number")
+        )
+    )
+    numbered = lookup(ratings, numbers, "rater_id")
+    votes = store(numbered.select(F.col("number").alias("rater_id"), *_VOTE))
     candidates = checkpoint(candidate_pairs(votes, needed, crowd))
     # The rater with fewer ratings asks, so that a very active one is only ever looked up.
     asking = votes.select(F.col("rater_id").alias("a"), "subject_id", F.col("score").alias("asked"))
@@ -56,35 +67,52 @@ def linked_raters(
     answers = votes.select(F.col("rater_id").alias("b"), "subject_id", "score")
     shared, same = F.count("*"), F.count_if(F.col("asked") == F.col("score"))
     alike = same * min_agreement.denominator >= shared * min_agreement.numerator
-    return (
+    links = checkpoint(
         lookup(questions, answers, ["b", "subject_id"])
         .groupBy("a", "b")
         .agg(((shared >= min_shared) & alike).alias("linked"))
         .where("linked")
         .select("a", "b")
     )
+    addressed = links
+    for side in "ab":
+        addresses = numbers.selected(F.col("number").alias(side), "rater_id")
+        addressed = lookup(addressed, addresses, side, skewed_like=links)
+        addressed = addressed.drop(side).withColumnRenamed("rater_id", side)
+    return addressed.select("a", "b")
 
 
 def candidate_pairs(votes: DataFrame, needed: int, crowd: int) -> DataFrame:
-    """Pairs that include all who share ``needed`` votes. ``a`` has no more ratings than ``b``."""
-    rater = F.struct("num_ratings", "rater_id").alias("rater")
-    cast = _sized(votes.select(rater, F.struct("subject_id", "score").alias("group")))
-    is_crowded = F.col("size") > crowd
-    counts = measure(cast.groupBy("rater").agg(F.count_if(is_crowded).alias("crowded")))
-    cast = store(lookup(cast, counts, "rater"))
-
-    quiet = cast.where(~is_crowded & (F.col("size") > 1))
-    by_quiet_votes = (
-        _meetings(quiet, quiet)
-        .groupBy("pair", "crowded")
+    """Pairs that include all who share ``needed`` votes. ``a`` is the smaller ``rater_id``."""
+    votes = votes.select(F.col("rater_id").alias("rater"), *_VOTE)
+    sizes = votes.groupBy(*_VOTE).agg(F.count("*").alias("size"))
+    cast = lookup(votes, sizes.where(F.col("size") > crowd), _VOTE, "left")
+    is_crowded = F.col("size").isNotNull()
+    counts = cast.where(is_crowded).groupBy("rater").agg(F.count("*").alias("crowded"))
+    cast = store(lookup(cast, counts, "rater", "left", votes).fillna(0, ["crowded"]))
+    vote_count = cast.count()
+
+    crowded = cast.where(is_crowded & (F.col("crowded") >= needed))
+    by_quiet_votes = _quiet_candidates(cast.where(~is_crowded), needed, vote_count)
+    by_crowded_votes = _refine(crowded, needed, few_meetings=vote_count)
+    return reduce(DataFrame.unionByName, by_crowded_votes, by_quiet_votes).distinct()
+
+
+def _quiet_candidates(quiet: DataFrame, needed: int, vote_count: int) -> DataFrame:
+    """The pairs whose common quiet votes and possibly common crowded ones reach ``needed``."""
+    # A fixed count keeps Spark from merging partitions that are small only before the join.
+    quiet = quiet.select(*_VOTE, "rater", "crowded").repartition(
+        partition_count(quiet.sparkSession, 2 * vote_count), *_VOTE
+    )
+    one, other = (quiet.toDF(*_VOTE, side, f"crowded_{side}") for side in "ab")
+    return (
+        one.join(other.hint("merge"), _VOTE)
+        .where(F.col("a") < F.col("b"))
+        .groupBy("a", "b", F.least("crowded_a", "crowded_b").alias("crowded"))
         .count()
-        # Each meeting is seen from both sides.
-        .where(F.col("count") / 2 + F.col("crowded") >= needed)
+        .where(F.col("count") + F.col("crowded") >= needed)
+        .select("a", "b")
     )
-    crowded = cast.where(is_crowded & (F.col("crowded") >= needed))
-    by_crowded_votes = _refine(crowded, needed, few_meetings=cast.count())
-    found = (pairs.select("pair.*") for pairs in (by_quiet_votes, *by_crowded_votes))
-    return reduce(DataFrame.unionByName, found).distinct()
 
 
 def _sized(members: DataFrame) -> DataFrame:
@@ -93,14 +121,12 @@ def _sized(members: DataFrame) -> DataFrame:
 
 
 def _meetings(some: DataFrame, everyone: DataFrame) -> DataFrame:
-    """Each ``pair`` within a group, and how many ``crowded`` votes it can share at most."""
-    others = everyone.select("group", F.struct("rater", "crowded").alias("other"))
-    both = ("rater", "other.rater")
-    pair = F.struct(F.least(*both)["rater_id"].alias("a"), F.greatest(*both)["rater_id"].alias("b"))
+    """Each pair ``(a, b)`` within a group."""
+    others = everyone.select("group", F.col("rater").alias("other"))
     return (
-        join_many(some.select("group", "rater", "crowded"), others, ["group"])
-        .where(F.col("rater") != F.col("other.rater"))
-        .select(pair.alias("pair"), F.least("crowded", "other.crowded").alias("crowded"))
+        join_many(some.select("group", "rater"), others, ["group"])
+        .where(F.col("rater") != F.col("other"))
+        .select(F.least("rater", "other").alias("a"), F.greatest("rater", "other").alias("b"))
     )
 
 
@@ -113,7 +139,7 @@ def _refine(crowded: DataFrame, needed: int, few_meetings: int) -> list[DataFram
     """
     if crowded.isEmpty():
         return []
-    votes = crowded.select("rater", "crowded", F.struct("size", "group.*").alias("vote"))
+    votes = crowded.select("rater", "crowded", F.struct("size", *_VOTE).alias("vote"))
     from_the_end = F.row_number().over(Window.partitionBy("rater").orderBy(F.desc("vote")))
     last_few = votes.select("rater", "vote", from_the_end.alias("place")).where(f"place < {needed}")
     spare = F.coalesce("place", F.lit(needed)) - 1

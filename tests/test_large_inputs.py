@@ -103,3 +103,14 @@ def test_a_subject_too_large_for_a_tile_gets_the_same_latent_level(spark):
         assert tiled.ratings.where("subject_id = -1").select("tile").distinct().count() == 4
     whole = consensus.latent_levels(with_a_large_subject(spark), iterations=2)
     assert_same_table(consensus.latent_levels(ratings, iterations=2), whole)
+
+
+def test_quiet_votes_pair_raters_up_on_plain_columns(spark):
+    votes = spark.range(400).selectExpr(
+        "id div 10 AS rater_id", "id div 20 * 10 + id % 10 AS subject_id", "3L AS score"
+    )
+    raters = spark.range(40).selectExpr("id AS rater_id", "10L AS num_ratings")
+    candidates = copiers.candidate_pairs(votes.join(raters, "rater_id"), needed=9, crowd=64)
+    assert not any(re.search("pair#|group#", keys) for keys in shuffles(candidates))
+    twins = [(one, one + 1) for one in range(0, 40, 2)]
+    assert_rows(copiers.linked_raters(votes, raters, 10, Fraction(9, 10)), twins)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.config import DEFAULT_METHOD, Method
-from panelscore.operators.cleaning import Rosters, clean_ratings
+from panelscore.operators.cleaning import Rosters, clean_by_rater, clean_ratings
 from panelscore.operators.weighting import Weighting
 from panelscore.panel import Panel
 from panelscore.plans.materialize import fresh_folder, store
@@ -30,7 +30,7 @@ def load_clean(spark: SparkSession, data_dir: str, table: str = "ratings") -> Da
 
 def store_clean(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
     """The clean ratings' keys, scores and ``also`` columns, for a query that reads them often."""
-    return store(load_clean(spark, data_dir).select(*RATINGS, *also))
+    return store(clean_by_rater(read_table(spark, data_dir, "ratings")).select(*RATINGS, *also))
 
 
 def load_accepted(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:

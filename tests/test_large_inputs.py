@@ -114,3 +114,9 @@ def test_quiet_votes_pair_raters_up_on_plain_columns(spark):
     assert not any(re.search("pair#|group#", keys) for keys in shuffles(candidates))
     twins = [(one, one + 1) for one in range(0, 40, 2)]
     assert_rows(copiers.linked_raters(votes, raters, 10, Fraction(9, 10)), twins)
+
+
+def test_a_large_log_is_cleaned_with_each_rater_side_by_side(spark):
+    clean = cleaning.clean_by_rater(log_of(scaled_down(spark)))
+    assert ["subject_id" in keys for keys in shuffles(clean)] == [False]
+    assert_same_table(clean, cleaning.clean_ratings(log_of(spark)))

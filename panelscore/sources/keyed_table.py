@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelscore.plans.joins import lookup, measure
 from panelscore.plans.latest import latest
 from panelscore.plans.ranges import covering_ranges, within
+from panelscore.plans.skew import Probe, gather, task_rows
 from panelscore.sources.parts import Part, PartedTable
 
 
@@ -55,8 +56,13 @@ class KeyedTable(PartedTable):
             keys = measure(matching.distinct())
             in_buckets = within(F.col("_bucket"), covering_ranges(keys.rows, self._bucket()))
             rows = lookup(rows.where(in_buckets), keys, matching.columns, "semi")
-        resolved = self._resolve(rows) if len(parts) > 1 else rows
-        return resolved.where(~F.col("_deleted")).select(*self.schema.names)
+        if len(parts) > 1:
+            rows = self._resolve_scan(rows) if matching is None else self._resolve(rows)
+        return rows.where(~F.col("_deleted")).select(*self.schema.names)
+
+    def upserted(self, before: float = math.inf) -> DataFrame:
+        """The rows of a table with ``combine``, for a reader that combines them itself."""
+        return self._scan(self._live_parts(before)).select(*self.schema.names)
 
     def upsert(self, version: int, rows: DataFrame, deletes: DataFrame | None = None) -> None:
         """Store rows and remove others. No key may occur twice in the two together."""
@@ -76,6 +82,14 @@ class KeyedTable(PartedTable):
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.key, "_version", **self.combine)
 
+    def _resolve_scan(self, rows: DataFrame) -> DataFrame:
+        """Parts lie in the order of the first key, so a shuffle by that compresses best."""
+        probe = Probe(rows, self.key[:1])
+        if len(self.key) == 1 or probe.row_count() <= task_rows(self.spark):
+            return self._resolve(rows)
+        gathered, keys = gather(rows, probe, self.key)
+        return latest(gathered, [*keys, *self.key[1:]], "_version", **self.combine)
+
     def _stamp(self, rows: DataFrame, version: int, deleted: bool = False) -> DataFrame:
         stamps = {"_version": F.lit(version).cast("bigint"), "_deleted": F.lit(deleted)}
         return rows.to(self.schema).withColumns(stamps | {"_bucket": self._bucket()})

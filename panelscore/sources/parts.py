@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from panelscore.plans.materialize import CODEC
 from panelscore.sources import filesystem
 
 
@@ -90,5 +91,5 @@ class PartedTable:
 
     def _publish(self, part: Part, rows: DataFrame) -> None:
         in_order = rows.sortWithinPartitions(self._sorted_by)
-        in_order.write.mode("overwrite").parquet(f"{self.path}/{part.name}")
+        in_order.write.mode("overwrite").parquet(f"{self.path}/{part.name}", compression=CODEC)
         filesystem.create_file(self.spark, f"{self._markers}/{part.name}")

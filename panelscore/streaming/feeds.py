@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelscore.plans.materialize import CODEC
 from panelscore.sources import filesystem
 from panelscore.sources.pinning import pin_input
 
@@ -35,7 +36,7 @@ def replay_table(table: DataFrame, folder: str, schema: str, batches: int = 3) -
     if not finished:
         wanted_files = batches * spark.sparkContext.defaultParallelism
         rows_per_file = math.ceil(table.count() / wanted_files)
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(files)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(files, compression=CODEC)
         filesystem.create_file(spark, f"{folder}/_finished/{attempt}")
     files_per_batch = math.ceil(len(filesystem.names_in(spark, files)) / batches)
     return follow_folder(spark, files, schema, files_per_batch)

@@ -14,6 +14,7 @@ from panelscore.operators.weighting import Weighting
 from panelscore.plans.joins import Measured, lookup, measure
 from panelscore.plans.materialize import checkpoint
 from panelscore.plans.parallel import side_by_side
+from panelscore.plans.skew import Probe, gather
 from panelscore.sources.keyed_table import KeyedTable
 from panelscore.sources.schemas import PAIR, PROFILE
 from panelscore.sources.sinks import Output
@@ -49,24 +50,22 @@ class _AcceptedRatingsJob(StreamJob):
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Bring both tables up to date, and give the accepted ratings of the batch."""
-        offered = checkpoint(self.rosters.clean_and_accept(batch))
+        offered = measure(self.rosters.clean_and_accept(batch))
         side_by_side(
             self.spark,
             lambda: self.counts.upsert(batch_id, self._corrections(offered, batch_id)),
-            lambda: self.ratings.upsert(batch_id, offered),
+            lambda: self.ratings.upsert(batch_id, offered.rows),
         )
-        return offered
+        return offered.rows
 
-    def _corrections(self, offered: DataFrame, batch_id: int) -> DataFrame:
+    def _corrections(self, offered: Measured, batch_id: int) -> DataFrame:
         """What a batch adds to the counts: 1 per score that now stands, -1 per score withdrawn."""
 
         def counting(score: str, times: int) -> Column:
             return F.struct(F.col(score).alias("score"), F.lit(times).alias("times"))
 
-        held = self.ratings.read(before=batch_id, matching=offered.select(*PAIR))
-        renamed = held.withColumnsRenamed({"seq": "held_seq", "score": "held_score"})
         return (
-            offered.join(renamed, [*PAIR, "cohort"], "left")
+            self._beside_held(offered, batch_id)
             .where(F.col("held_seq").isNull() | (F.col("seq") > F.col("held_seq")))
             .select(*PROFILE, F.inline(F.array(counting("score", 1), counting("held_score", -1))))
             .where(F.col("score").isNotNull())
@@ -74,6 +73,25 @@ class _AcceptedRatingsJob(StreamJob):
             .agg(F.sum("times").alias("times"))
         )
 
+    def _beside_held(self, offered: Measured, batch_id: int) -> DataFrame:
+        """Add the ``held_seq`` and ``held_score`` that stood before a batch, if any did."""
+        as_held = {"seq": "held_seq", "score": "held_score"}
+        if offered.fits_broadcast():
+            held = self.ratings.read(before=batch_id, matching=offered.rows.select(*PAIR))
+            return offered.rows.join(held.withColumnsRenamed(as_held), [*PAIR, "cohort"], "left")
+        # Picking a large batch's pairs out of the table would take a shuffle in itself.
+        held = self.ratings.upserted(before=batch_id).withColumnsRenamed(as_held)
+        both = offered.rows.unionByName(held, allowMissingColumns=True)
+        gathered, keys = gather(both, Probe(both, ["rater_id"]), PAIR)
+        return (
+            gathered.groupBy(*keys, "subject_id", "cohort")
+            .agg(
+                *(F.max(name).alias(name) for name in ("seq", "score", "held_seq")),
+                F.max_by("held_score", "held_seq").alias("held_score"),
+            )
+            .where(F.col("seq").isNotNull())
+        )
+
 
 class LiveLeaderboard(_AcceptedRatingsJob):
     """Publishes complete standings after each batch.

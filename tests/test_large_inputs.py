@@ -120,3 +120,15 @@ def test_a_large_log_is_cleaned_with_each_rater_side_by_side(spark):
     clean = cleaning.clean_by_rater(log_of(scaled_down(spark)))
     assert ["subject_id" in keys for keys in shuffles(clean)] == [False]
     assert_same_table(clean, cleaning.clean_ratings(log_of(spark)))
+
+
+def test_large_batches_keep_ratings_and_counts_exact(spark, tmp_path):
+    session = scaled_down(spark)
+    job = scoring.LiveLeaderboard(session, Output(str(tmp_path)), rosters_of(session))
+    for batch_id in range(3):
+        job._take_in(log_of(session).where(f"seq % 3 = {batch_id} OR seq < 50"), batch_id)
+    expected = accepted_in(spark).select(*job.ratings.schema.names)
+    assert ["subject_id" in keys for keys in shuffles(job.ratings.read())] == [False]
+    assert_same_table(job.ratings.read(), expected)
+    counts = expected.groupBy("rater_id", "cohort", "score").count()
+    assert_rows(job.counts.read().where("times != 0"), tuples(counts))

@@ -132,3 +132,9 @@ def test_large_batches_keep_ratings_and_counts_exact(spark, tmp_path):
     assert_same_table(job.ratings.read(), expected)
     counts = expected.groupBy("rater_id", "cohort", "score").count()
     assert_rows(job.counts.read().where("times != 0"), tuples(counts))
+
+
+def test_predictions_do_not_depend_on_the_tiles(spark):
+    split, whole = map(with_a_large_subject, (scaled_down(spark, 30), spark))
+    fits = (effects.fit_effects(rows, tolerance=0.1).predict(rows) for rows in (split, whole))
+    assert_same_table(*fits)

@@ -138,3 +138,10 @@ def test_predictions_do_not_depend_on_the_tiles(spark):
     split, whole = map(with_a_large_subject, (scaled_down(spark, 30), spark))
     fits = (effects.fit_effects(rows, tolerance=0.1).predict(rows) for rows in (split, whole))
     assert_same_table(*fits)
+
+
+def test_a_sweep_leaves_the_ratings_where_they_are(spark):
+    with graph.rating_graph(with_a_large_subject(spark)) as tiled:
+        work = tiled._in_tiles(lambda ratings, replies: ratings, tiled.ratings.schema, 1, None)
+        plan = work._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange|Sort \[", plan[: plan.index("InMemoryTableScan")])

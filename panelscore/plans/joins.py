@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from panelscore.functions.columns import named
 from panelscore.plans.materialize import checkpoint_measuring
-from panelscore.plans.skew import SHARD, HotKeys, Probe, find_hot_keys, shuffle_partitions
+from panelscore.plans.skew import SHARD, HotKeys, Probe, find_hot_keys, shuffle_partitions, spread
 
 JoinKind = Literal["inner", "left", "semi", "anti"]
 
@@ -96,10 +96,16 @@ def lookup(
     if how not in get_args(JoinKind):
         raise ValueError(f"a lookup cannot be a {how} join")
     table = measure(table)
-    if not table.fits_broadcast():
-        hot = find_hot_keys(rows if skewed_like is None else skewed_like, _listed(on))
-        if hot:
-            return _join_shards(rows.withColumn(SHARD, hot.one_shard()), table.rows, hot, how)
+    if table.fits_broadcast():
+        return join_unique(rows, table, on, how)
+    keys, probed = _listed(on), rows if skewed_like is None else skewed_like
+    probe = probed if isinstance(probed, Probe) else Probe(probed, keys)
+    if hot := probe.hot_keys(keys):
+        sharded = spread(rows.withColumn(SHARD, hot.one_shard()), probe.row_count(), *keys, SHARD)
+        return _join_shards(sharded, table.rows, hot, how)
+    # Spark would move a join that only filters below the shuffle, and so shuffle twice.
+    if how in ("inner", "left"):
+        rows = spread(rows, probe.row_count(), *keys)
     return join_unique(rows, table, on, how)
 
 

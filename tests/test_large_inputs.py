@@ -145,3 +145,10 @@ def test_a_sweep_leaves_the_ratings_where_they_are(spark):
         work = tiled._in_tiles(lambda ratings, replies: ratings, tiled.ratings.schema, 1, None)
         plan = work._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"Exchange|Sort \[", plan[: plan.index("InMemoryTableScan")])
+
+
+def test_a_large_lookup_gives_no_task_more_than_its_rows(spark):
+    session = scaled_down(spark)
+    joined = joins.lookup(session.range(ROWS), session.range(ROWS), "id")
+    sizes = joined.groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] < 1.2 * TASK_ROWS

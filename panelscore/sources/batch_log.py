@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelscore.plans.joins import lookup, unmatched
+from panelscore.plans.joins import lookup, measure, unmatched
 from panelscore.plans.ranges import covering_ranges, within
 from panelscore.sources.parts import PartedTable
 
@@ -40,14 +40,34 @@ def first_deliveries(batch: DataFrame, earlier: DataFrame, identity: str) -> Dat
 
     The history is read only in the ranges that the batch touches, and what is shuffled of it are
     the copies found. Copies within the batch are combined before the shuffle; in the state of a
-    streaming ``dropDuplicates`` a flood of them would all fall to one task.
+    streaming ``dropDuplicates`` a flood of them would all fall to one task. Where few
+    identities are repeated, only the rows that have one of them are shuffled.
     """
-    distinct, own = batch.dropDuplicates([identity]), F.col(identity)
+    doubtful = batch.groupBy(identity).count().where("count > 1").select(identity, F.lit(False))
+    if (seen := _seen_before(batch, earlier, identity)) is not None:
+        doubtful = doubtful.union(seen.select(identity, F.lit(True)))
+    doubts = measure(doubtful.toDF("_doubtful", "_seen"))
+
+    def sifted(rows: DataFrame) -> DataFrame:
+        distinct = rows.dropDuplicates([identity])
+        known = doubts.rows.where("_seen").select(F.col("_doubtful").alias(identity))
+        return distinct if seen is None else unmatched(distinct, known, identity)
+
+    if not doubts.fits_broadcast():
+        return sifted(batch)
+    in_doubt = F.col(identity).eqNullSafe(F.col("_doubtful"))
+    sure, unsure = (batch.join(F.broadcast(doubts.rows), in_doubt, how) for how in ("anti", "semi"))
+    return sure.unionByName(sifted(unsure))
+
+
+def _seen_before(batch: DataFrame, earlier: DataFrame, identity: str) -> DataFrame | None:
+    """The identities that a batch shares with the earlier rows; None if there cannot be any."""
     if not earlier.inputFiles():
-        return distinct
+        return None
+    own = F.col(identity)
     nearby = earlier.select(identity).where(within(own, covering_ranges(batch, own)))
     newest = nearby.agg(F.max(identity)).first()[0]
     if newest is None:
-        return distinct
+        return None
     suspects = batch.select(identity).where(own <= newest).distinct()
-    return unmatched(distinct, lookup(nearby, suspects, identity, "semi"), identity)
+    return lookup(nearby, suspects, identity, "semi")

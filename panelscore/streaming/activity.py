@@ -20,14 +20,14 @@ from panelscore.sources.sinks import Output
 from panelscore.streaming.job import StreamJob
 
 
-def _time_ranges(batch: DataFrame, time: Column | str, margin: int) -> list[tuple[Column, Column]]:
-    """The stretches of time in a batch, widened by a margin. A lone late row has one of its own."""
+def _instant(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
-    def instant(micros: int) -> Column:
-        return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
+def _time_ranges(batch: DataFrame, time: Column | str, margin: int) -> list[tuple[Column, Column]]:
+    """The stretches of time in a batch, widened by a margin. A lone late row has one of its own."""
     ranges = covering_ranges(batch, F.unix_micros(time))
-    return [(instant(first - margin), instant(last + margin)) for first, last in ranges]
+    return [(_instant(first - margin), _instant(last + margin)) for first, last in ranges]
 
 
 class HourlyScoreMix(StreamJob):
@@ -187,12 +187,19 @@ class RatingsAfterDiscussion(StreamJob):
         )
         self.matches.append(batch_id, of_new_ratings.unionByName(of_old_ratings))
 
+    def _soon_after(self, ratings: DataFrame, discussions: DataFrame) -> DataFrame:
+        """Leave out ratings that were sent at a time which none of the discussions reaches."""
+        held = covering_ranges(discussions, F.unix_micros("discussed_at"))
+        reach = [(_instant(first), _instant(last + self.horizon)) for first, last in held]
+        return ratings.where(within(F.col("submitted_at"), reach))
+
     def _match(self, ratings: DataFrame, discussions: DataFrame) -> DataFrame:
         """Join on subject and period, since a match lies in its discussion's period or the next."""
         period = period_number("discussed_at", self.horizon)
         reach = discussions.withColumnRenamed("seq", "discussion_seq").withColumn(
             "period", F.explode(F.array(period, period + 1))
         )
+        ratings = self._soon_after(ratings, discussions)
         timed = ratings.withColumn("period", period_number("submitted_at", self.horizon))
         elapsed = F.unix_micros("submitted_at") - F.unix_micros("discussed_at")
         return (

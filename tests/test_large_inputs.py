@@ -152,3 +152,19 @@ def test_a_large_lookup_gives_no_task_more_than_its_rows(spark):
     joined = joins.lookup(session.range(ROWS), session.range(ROWS), "id")
     sizes = joined.groupBy(F.spark_partition_id()).count()
     assert sizes.agg(F.max("count")).first()[0] < 1.2 * TASK_ROWS
+
+
+def test_only_repeated_rows_of_a_batch_are_shuffled(spark):
+    batch = spark.range(100, numPartitions=1).selectExpr("nullif(least(id, 97), 0) AS seq")
+    batch = batch.union(batch.where("seq IS NULL")).coalesce(1)
+    first = batch_log.first_deliveries(batch, batch.limit(0), "seq")
+    assert_same_table(first, batch.distinct())
+    assert "LeftAnti" in first._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ratings_out_of_any_discussions_reach_are_not_joined(spark, tmp_path):
+    job = activity.RatingsAfterDiscussion(spark, Output(str(tmp_path)), horizon=10)
+    ratings = spark.range(100).selectExpr("id", "timestamp_micros(id) AS submitted_at")
+    held = spark.range(20, 80, 40).selectExpr("timestamp_micros(id) AS discussed_at")
+    kept = job._soon_after(ratings, held).select("id")
+    assert_rows(kept, [(at,) for at in (*range(20, 31), *range(60, 71))])

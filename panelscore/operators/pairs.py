@@ -13,12 +13,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelscore.functions.numbers import real
+from panelscore.functions.numbers import real, total
 from panelscore.plans.joins import Measured, lookup, measure
 from panelscore.plans.materialize import checkpoint, store
-from panelscore.plans.skew import shuffle_partitions
+from panelscore.plans.skew import partition_count
 
 _TALLIES = ("shared", "same_score", "abs_diff_sum", "diff_sum")
+_MAX_TASKS = 20_000
 
 
 def pair_agreement(
@@ -52,7 +53,7 @@ def pair_agreement(
             "rater", "subject_id", "score", "crowd", "num_held", is_held
         )
     )
-    found = _add_up(_open_meetings(numbered, tile_size), "num_held")
+    found = _add_up(_open_meetings(numbered, crowd, tile_size), "num_held")
     candidates = checkpoint(found.where(qualifies(F.col("num_held"))).drop("num_held"))
     pairs = _add_up(candidates.unionByName(_held_meetings(candidates, numbered)))
     return _by_address(pairs.where(qualifies(0)), raters, skewed_like=candidates)
@@ -110,7 +111,7 @@ def _add_up(tallies: DataFrame, *kept: str) -> DataFrame:
     return tallies.groupBy("one", "other", *kept).agg(*sums)
 
 
-def _open_meetings(numbered: DataFrame, tile_size: int) -> DataFrame:
+def _open_meetings(numbered: DataFrame, crowd: int, tile_size: int) -> DataFrame:
     """Tally the subjects that neither rater holds back; ``one`` has the smaller number.
 
     The raters of a subject that is still large are dealt into blocks, and each two blocks meet in a
@@ -118,16 +119,17 @@ def _open_meetings(numbered: DataFrame, tile_size: int) -> DataFrame:
     """
     blocks = F.coalesce(F.ceil(F.col("crowd") / tile_size), F.lit(1))
     tile = ["subject_id", "one_block", "other_block"]
+    open_ratings = numbered.where(~F.col("is_held"))
+    # Tasks are sized by the meetings that they tally. A quiet subject counts as half a crowd.
+    partners = open_ratings.agg(total(F.coalesce("crowd", F.lit(crowd // 2)))).first()[0]
+    tasks = min(partition_count(numbered.sparkSession, partners // 2), _MAX_TASKS)
 
     def dealt(side: str, opposite: str, *kept: str) -> DataFrame:
         own_block = F.pmod(F.xxhash64("rater"), blocks).alias(f"{side}_block")
         every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"{opposite}_block")
         # A fixed count keeps Spark from merging partitions that are small only before the join.
-        return (
-            numbered.where(~F.col("is_held"))
-            .select(*_as_side(side), *kept, own_block, every_block)
-            .repartition(shuffle_partitions(numbered.sparkSession), *tile)
-        )
+        sides = open_ratings.select(*_as_side(side), *kept, own_block, every_block)
+        return sides.repartition(tasks, *tile)
 
     meetings = dealt("one", "other", "num_held").join(dealt("other", "one").hint("merge"), tile)
     return _as_tallies(meetings.where(F.col("one") < F.col("other")), "num_held")

@@ -168,3 +168,11 @@ def test_ratings_out_of_any_discussions_reach_are_not_joined(spark, tmp_path):
     held = spark.range(20, 80, 40).selectExpr("timestamp_micros(id) AS discussed_at")
     kept = job._soon_after(ratings, held).select("id")
     assert_rows(kept, [(at,) for at in (*range(20, 31), *range(60, 71))])
+
+
+def test_meetings_are_dealt_to_tasks_by_their_number(spark):
+    ratings = scaled_down(spark).range(100).selectExpr("id AS rater", "1L AS subject_id")
+    numbered = ratings.selectExpr("*", "3L score", "100L crowd", "0L num_held", "false is_held")
+    numbered = materialize.checkpoint(numbered)
+    meetings = materialize.checkpoint(pairs._open_meetings(numbered, crowd=24, tile_size=10))
+    assert (meetings.count(), meetings.rdd.getNumPartitions()) == (4_950, 10)

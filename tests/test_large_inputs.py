@@ -176,3 +176,9 @@ def test_meetings_are_dealt_to_tasks_by_their_number(spark):
     numbered = materialize.checkpoint(numbered)
     meetings = materialize.checkpoint(pairs._open_meetings(numbered, crowd=24, tile_size=10))
     assert (meetings.count(), meetings.rdd.getNumPartitions()) == (4_950, 10)
+
+
+def test_subjects_features_are_added_up_in_bounded_tasks(spark):
+    ratings = accepted_in(scaled_down(spark))
+    features = discussions.subject_features(ratings, Weighting.of(ratings))
+    assert any(re.fullmatch(r"rater_id.*, [56]", keys) for keys in shuffles(features))

@@ -182,3 +182,12 @@ def test_subjects_features_are_added_up_in_bounded_tasks(spark):
     ratings = accepted_in(scaled_down(spark))
     features = discussions.subject_features(ratings, Weighting.of(ratings))
     assert any(re.fullmatch(r"rater_id.*, [56]", keys) for keys in shuffles(features))
+
+
+def test_carried_columns_and_aggregates_survive_the_shared_shuffle(spark):
+    changed = F.min("score") < F.max("score")
+    large, small = (
+        rosters_of(one, "affiliation").clean_and_accept(log_of(one), changed=changed)
+        for one in (scaled_down(spark), spark)
+    )
+    assert_same_table(large.select(*small.columns), small)

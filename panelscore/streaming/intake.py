@@ -69,7 +69,7 @@ class RatingValidation(StreamJob):
             self.quarantine.read(batch_id), allowMissingColumns=True
         )
         new = first_deliveries(batch, earlier, "seq")
-        vetted = checkpoint(self.rosters.vet(new, skewed_like=batch))
+        vetted = checkpoint(self.rosters.vet(new, skewed_like=batch, drawn_from=batch))
         side_by_side(
             self.spark,
             lambda: self.passed.append(batch_id, accepted(vetted)),

@@ -191,3 +191,10 @@ def test_carried_columns_and_aggregates_survive_the_shared_shuffle(spark):
         for one in (scaled_down(spark), spark)
     )
     assert_same_table(large.select(*small.columns), small)
+
+
+def test_a_batch_is_vetted_against_large_rosters_without_a_shuffle(spark):
+    session = scaled_down(spark)
+    vetted = rosters_of(session).vet(log_of(session), drawn_from=log_of(session))
+    assert not shuffles(vetted)
+    assert_same_table(vetted, rosters_of(spark).vet(log_of(spark)))

@@ -198,3 +198,9 @@ def test_a_batch_is_vetted_against_large_rosters_without_a_shuffle(spark):
     vetted = rosters_of(session).vet(log_of(session), drawn_from=log_of(session))
     assert not shuffles(vetted)
     assert_same_table(vetted, rosters_of(spark).vet(log_of(spark)))
+
+
+def test_extremes_are_drawn_in_bounded_tasks(spark):
+    session = scaled_down(spark)
+    scores = Panel(accepted_in(session), rosters_of(session)).scores(extreme_columns(0, "rater_id"))
+    assert any(re.fullmatch(r"rater_id.*, [56]", keys) for keys in shuffles(scores))

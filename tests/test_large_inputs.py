@@ -204,3 +204,9 @@ def test_extremes_are_drawn_in_bounded_tasks(spark):
     session = scaled_down(spark)
     scores = Panel(accepted_in(session), rosters_of(session)).scores(extreme_columns(0, "rater_id"))
     assert any(re.fullmatch(r"rater_id.*, [56]", keys) for keys in shuffles(scores))
+
+
+def test_the_names_on_the_sheet_are_joined_in_bounded_tasks(spark):
+    session = scaled_down(spark)
+    sheet = discussion_sheet(accepted_in(session), rosters_of(session).rater_names)
+    assert any(re.fullmatch(r"rater_id.*, [56]", keys) for keys in shuffles(sheet))

@@ -210,3 +210,11 @@ def test_the_names_on_the_sheet_are_joined_in_bounded_tasks(spark):
     session = scaled_down(spark)
     sheet = discussion_sheet(accepted_in(session), rosters_of(session).rater_names)
     assert any(re.fullmatch(r"rater_id.*, [56]", keys) for keys in shuffles(sheet))
+
+
+def test_an_archive_is_the_same_csv_compressed(spark, tmp_path):
+    output, rows = Output(str(tmp_path)), log_of(spark).coalesce(1)
+    output.write_csv("plain", rows)
+    output.archive_csv("packed", rows)
+    (plain,), (packed,) = tmp_path.glob("plain/part-*"), tmp_path.glob("packed/part-*")
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()

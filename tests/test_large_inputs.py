@@ -218,3 +218,11 @@ def test_an_archive_is_the_same_csv_compressed(spark, tmp_path):
     output.archive_csv("packed", rows)
     (plain,), (packed,) = tmp_path.glob("plain/part-*"), tmp_path.glob("packed/part-*")
     assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+
+
+def test_a_large_log_is_cleaned_and_accepted_in_one_shuffle(spark):
+    session = scaled_down(spark)
+    accepted = rosters_of(session).clean_and_accept(log_of(session))
+    of_log, of_roster = shuffles(accepted)
+    assert "subject_id" not in of_log + of_roster
+    assert_same_table(accepted, accepted_in(spark))

@@ -226,3 +226,9 @@ def test_a_large_log_is_cleaned_and_accepted_in_one_shuffle(spark):
     of_log, of_roster = shuffles(accepted)
     assert "subject_id" not in of_log + of_roster
     assert_same_table(accepted, accepted_in(spark))
+
+
+def test_the_scores_of_many_schemes_are_ranked_in_bounded_tasks(spark):
+    ratings, schemes = accepted_in(scaled_down(spark)), dict.fromkeys("abcdefghij", DEFAULT_TIERS)
+    swept = sweep_schemes(ratings, Weighting.of(ratings).profiles(), schemes)
+    assert any(re.fullmatch(r"_cell_of.*, 4", keys) for keys in shuffles(swept))

@@ -1,9 +1,11 @@
 """Ratings laid out for fits that alternate between raters and subjects.
 
-The layout is that of blocked alternating least squares. Ratings are shuffled once, into cached
-tiles of whole subjects, so a subject's figures never leave its tile. Raters are dealt into blocks.
-In each sweep a tile sends every block one vector of sums over its raters, and gets one vector of
-their new values back. Which raters a vector is about takes one bit for each.
+The layout is that of blocked alternating least squares. Ratings are packed once into cached tiles
+of whole subjects, so a subject's figures never leave its tile. One task works through a stack of
+tiles, unpacking one at a time. Raters are dealt into blocks. In each sweep a stack sends every
+block one vector of sums over its raters, and gets one vector of their new values back. So the
+traffic follows the number of stacks, not of tiles. Which raters a vector is about takes one bit for
+each.
 
 The task functions are closures, so that executors need not have this package.
 """
@@ -14,31 +16,36 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain, cycle
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import feather
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscore.config import SCALE
 from panelscore.functions.steps import constant_array
 from panelscore.plans.joins import Measured, join_unique, lookup, measure
-from panelscore.plans.materialize import checkpoint, checkpoint_measuring
+from panelscore.plans.materialize import CODEC, checkpoint, checkpoint_measuring
 from panelscore.plans.skew import Probe, task_rows
 from panelscore.sources.sinks import constant_table
 
 # A rating in a tile is three numbers, so a task holds more of them than of ordinary rows.
 _RATINGS_PER_ROW = 5
-_BLOCKS_PER_TILE = 4
+# Beside the tile in hand, a task holds only packed ratings and a few numbers for each node.
+_TILES_PER_STACK = 6
+_BLOCKS_PER_STACK = 4
 _SAMPLED_PER_TILE = 200
 # ``monotonically_increasing_id`` numbers the rows of a partition in this many bits.
 _PLACE_BITS = 33
 
-_SUMS = "tile long, block long, mask binary, sums binary, totals array<double>"
-_REPLY = "tile long, block long, values binary"
+_TILE = "stack long, tile long, subjects binary, ratings binary"
+_SUMS = "stack long, block long, mask binary, sums binary, totals array<double>"
+_REPLY = "stack long, block long, values binary"
 _BLOCK = (
-    "block long, tiles array<long>, masks array<binary>, values binary, memo binary, "
+    "block long, stacks array<long>, masks array<binary>, values binary, memo binary, "
     "totals array<double>, change double"
 )
 
@@ -77,34 +84,40 @@ class RatingGraph:
     """Ratings as ``(tile, node, subject_id, score)``, where a node is a rater or a rater's score.
 
     Attributes:
+        packed: the same ratings with one row per tile, cached in one partition per stack.
         raters: the ``rater_id`` behind each ``rater`` number.
         split: the subjects too large for a tile, whose ratings are dealt over all tiles.
     """
 
     ratings: DataFrame
+    packed: DataFrame
     raters: Measured
-    tiles: int
+    stacks: int
     nodes_per_rater: int
     split: Sequence[int]
 
     def sweep(self, formulas: Sweep, before: Swept | None) -> Swept:
         """Solve the subjects from the raters' values ``before``, and the raters from those."""
-        solve_tile, to_rater = self._tile_solver(formulas, before), formulas.to_rater
+        solve_stack, to_rater = self._stack_solver(formulas, before), formulas.to_rater
         solve_raters, width = formulas.solve_raters, formulas.width
         is_first, slots = before is None, self.nodes_per_rater
 
-        def send(ratings: pa.Table, replies: pa.Table) -> pa.Table:
-            tile = solve_tile(ratings, replies)
-            terms = to_rater((value[tile.subject_at] for value in tile.values), tile.scores)
-            sums = [np.bincount(tile.node_at, term) for term in terms]
-            sums = np.column_stack([*sums, np.bincount(tile.node_at)] if is_first else sums)
-            blocks, starts = np.unique(tile.nodes >> _PLACE_BITS, return_index=True)
-            places = np.split(tile.nodes % 2**_PLACE_BITS, starts[1:])
-            totals, own_part = np.zeros((len(blocks), 1 + width)), tile.counts / tile.all_counts
-            totals[0] = [own_part.sum(), *(tile.values[:width] * own_part).sum(axis=1)]
+        def send(packed: pa.Table, replies: pa.Table) -> pa.Table:
+            nodes, tiles = solve_stack(packed, replies)
+            starts = np.flatnonzero(np.diff(nodes >> _PLACE_BITS, prepend=-1))
+            blocks = nodes[starts] >> _PLACE_BITS
+            sums = np.zeros((len(nodes), width + is_first))
+            totals = np.zeros((len(blocks), 1 + width))
+            for tile in tiles:
+                terms = to_rater((value[tile.subject_at] for value in tile.values), tile.scores)
+                for at, term in enumerate(chain(terms, [None] if is_first else [])):
+                    sums[:, at] += np.bincount(tile.node_at, term, len(nodes))
+                own_part = tile.counts / tile.all_counts
+                totals[0] += [own_part.sum(), *(tile.values[:width] * own_part).sum(axis=1)]
+            places = (part % 2**_PLACE_BITS for part in np.split(nodes, starts[1:]))
             return pa.table(
                 {
-                    "tile": np.full(len(blocks), ratings["tile"][0].as_py()),
+                    "stack": np.full(len(blocks), packed["stack"][0].as_py()),
                     "block": blocks,
                     "mask": [np.packbits(np.bincount(at)).tobytes() for at in places],
                     "sums": [part.tobytes() for part in np.split(sums, starts[1:])],
@@ -113,7 +126,7 @@ class RatingGraph:
             )
 
         def settle(sent: pa.Table, memos: pa.Table) -> pa.Table:
-            sent = sent.sort_by("tile").to_pydict()
+            sent = sent.sort_by("stack").to_pydict()
             masks = (np.unpackbits(np.frombuffer(mask, np.uint8)) for mask in sent["mask"])
             places = list(map(np.flatnonzero, masks))
             size = (max(at[-1] for at in places) // slots + 1) * slots
@@ -125,7 +138,7 @@ class RatingGraph:
             return pa.table(
                 {
                     "block": sent["block"][:1],
-                    "tiles": [sent["tile"]],
+                    "stacks": [sent["stack"]],
                     "masks": [sent["mask"]],
                     "values": [np.transpose(values).tobytes()],
                     "memo": [np.transpose(memo).tobytes()],
@@ -147,10 +160,13 @@ class RatingGraph:
 
     def subjects(self, formulas: Sweep, before: Swept | None, *names: str) -> DataFrame:
         """Per subject: ``num_ratings``, the ``lowest`` and ``highest`` score, and its values."""
-        solve_tile = self._tile_solver(formulas, before)
+        solve_stack = self._stack_solver(formulas, before)
 
-        def describe(ratings: pa.Table, replies: pa.Table) -> pa.Table:
-            tile = solve_tile(ratings, replies)
+        def describe(packed: pa.Table, replies: pa.Table) -> pa.Table:
+            _, tiles = solve_stack(packed, replies)
+            return pa.concat_tables(map(describe_tile, tiles))
+
+        def describe_tile(tile: SimpleNamespace) -> pa.Table:
             scores = tile.scores[np.argsort(tile.subject_at, kind="stable")]
             starts = np.cumsum(tile.counts) - tile.counts
             extremes = (pick.reduceat(scores, starts) for pick in (np.minimum, np.maximum))
@@ -180,42 +196,62 @@ class RatingGraph:
         return join_unique(memos, self.raters, "rater").drop("rater")
 
     def _in_tiles(self, work: Callable, schema: str, width: int, before: Swept | None) -> DataFrame:
-        """Apply a function to each tile's ratings and the values of its raters."""
+        """Apply a function to each stack's packed tiles and the values of its raters."""
 
         def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in (row for batch in batches for row in batch.to_pylist()):
                 values = np.frombuffer(block["values"]).reshape(-1, width)
                 masks = (np.unpackbits(np.frombuffer(mask, np.uint8)) for mask in block["masks"])
                 parts = [values[np.flatnonzero(mask)].tobytes() for mask in masks]
-                columns = [block["tiles"], [block["block"]] * len(parts), parts]
-                yield pa.record_batch(columns, ["tile", "block", "values"])
+                columns = [block["stacks"], [block["block"]] * len(parts), parts]
+                yield pa.record_batch(columns, ["stack", "block", "values"])
 
         if before is None:
             replies = constant_table(self.ratings.sparkSession, [], _REPLY)
         else:
             replies = before.blocks.drop("memo").mapInArrow(reply, _REPLY)
-        replies = replies.repartition(self.tiles, "tile").groupBy("tile")
-        return self.ratings.groupBy("tile").cogroup(replies).applyInArrow(work, schema)
+        replies = replies.repartition(self.stacks, "stack").groupBy("stack")
+        return self.packed.groupBy("stack").cogroup(replies).applyInArrow(work, schema)
+
+    def _stack_solver(self, formulas: Sweep, before: Swept | None) -> Callable:
+        """A function that gives a stack's nodes, and its tiles one by one with solved subjects.
 
-    def _tile_solver(self, formulas: Sweep, before: Swept | None) -> Callable:
-        """A function that solves a tile's subjects. Split ones are added up in a pass before."""
+        Split subjects are added up in a pass before.
+        """
         to_subject, solve_subjects, split = formulas.to_subject, formulas.solve_subjects, self.split
 
-        def add_up(ratings: pa.Table, replies: pa.Table) -> SimpleNamespace:
-            tile = SimpleNamespace(scores=ratings["score"].to_numpy().astype(float))
-            tile.nodes, tile.node_at = np.unique(ratings["node"].to_numpy(), return_inverse=True)
-            tile.subjects, tile.subject_at, tile.counts = np.unique(
-                ratings["subject_id"].to_numpy(), return_inverse=True, return_counts=True
-            )
+        def column(ratings: pa.BinaryScalar, name: str) -> np.ndarray:
+            return feather.read_table(pa.BufferReader(ratings.as_buffer()), [name])[0].to_numpy()
+
+        def unpack(packed: pa.Table, replies: pa.Table) -> tuple[np.ndarray, Iterator]:
+            nodes = np.empty(0, np.int64)
+            for ratings in packed["ratings"]:
+                nodes = np.concatenate([nodes, column(ratings, "node_step").cumsum()])
+                nodes.sort(kind="stable")
+                nodes = nodes[np.append(True, nodes[1:] != nodes[:-1])]
             received = np.frombuffer(b"".join(replies.sort_by("block")["values"].to_pylist()))
-            values = (value[tile.node_at] for value in received.reshape(len(tile.nodes), -1).T)
-            terms = to_subject(values, tile.scores)
+            values = received.reshape(len(nodes), -1).T
+            tiles = zip(packed["subjects"], packed["ratings"], strict=True)
+            return nodes, (add_up(*tile, nodes, values) for tile in tiles)
+
+        def add_up(
+            subjects: pa.Scalar, ratings: pa.Scalar, nodes: np.ndarray, values: np.ndarray
+        ) -> SimpleNamespace:
+            tile = SimpleNamespace(scores=column(ratings, "score").astype(float))
+            tile.node_at = np.searchsorted(nodes, column(ratings, "node_step").cumsum())
+            tile.subjects = np.frombuffer(subjects.as_py(), np.int64)
+            tile.subject_at = column(ratings, "subject_at")
+            tile.counts = np.bincount(tile.subject_at)
+            terms = to_subject((value[tile.node_at] for value in values), tile.scores)
             tile.sums = np.array([tile.counts, *(np.bincount(tile.subject_at, t) for t in terms)])
             tile.split_at = np.flatnonzero(np.isin(tile.subjects, split))
             return tile
 
-        def split_sums(ratings: pa.Table, replies: pa.Table) -> pa.Table:
-            tile = add_up(ratings, replies)
+        def split_sums(packed: pa.Table, replies: pa.Table) -> pa.Table:
+            _, tiles = unpack(packed, replies)
+            return pa.concat_tables(map(split_sums_of_tile, tiles))
+
+        def split_sums_of_tile(tile: SimpleNamespace) -> pa.Table:
             sums = pa.array(tile.sums.T[tile.split_at].tolist(), pa.list_(pa.float64()))
             return pa.table({"subject_id": tile.subjects[tile.split_at], "sums": sums})
 
@@ -226,14 +262,17 @@ class RatingGraph:
             added = parts.select("subject_id", F.posexplode("sums")).groupBy("subject_id", "pos")
             whole = {(subject, at): value for subject, at, value in added.sum("col").collect()}
 
-        def solve(ratings: pa.Table, replies: pa.Table) -> SimpleNamespace:
-            tile = add_up(ratings, replies)
+        def solve_tile(tile: SimpleNamespace) -> SimpleNamespace:
             for at in tile.split_at:
                 tile.sums[:, at] = [whole[tile.subjects[at], one] for one in range(len(tile.sums))]
             tile.all_counts = tile.sums[0]
             tile.values = np.asarray(solve_subjects(tile.sums[1:], tile.all_counts))
             return tile
 
+        def solve(packed: pa.Table, replies: pa.Table) -> tuple[np.ndarray, Iterator]:
+            nodes, tiles = unpack(packed, replies)
+            return nodes, map(solve_tile, tiles)
+
         return solve
 
 
@@ -244,14 +283,16 @@ def rating_graph(ratings: DataFrame, by_score: bool = False) -> Iterator[RatingG
     With ``by_score``, a rater has one node for each score on the scale, in ascending order.
     """
     spark, probe = ratings.sparkSession, Probe(ratings, ["rater_id"])
-    tile_size = _RATINGS_PER_ROW * task_rows(spark)
-    tiles = max(spark.sparkContext.defaultParallelism, math.ceil(probe.row_count() / tile_size))
+    tile_size, slots = _RATINGS_PER_ROW * task_rows(spark), len(SCALE) if by_score else 1
+    stack_size = tile_size * max(_TILES_PER_STACK // slots, 1)
+    stacks = max(spark.sparkContext.defaultParallelism, math.ceil(probe.row_count() / stack_size))
+    tiles = stacks * max(math.ceil(probe.row_count() / (stacks * tile_size)), 1)
     addresses = ratings.select("rater_id").distinct()
-    in_blocks = addresses.repartition(_BLOCKS_PER_TILE * tiles, "rater_id")
+    in_blocks = addresses.repartition(_BLOCKS_PER_STACK * stacks, "rater_id")
     raters = measure(in_blocks.withColumn("rater", F.monotonically_increasing_id()))
     split = _larger_subjects(ratings, tile_size) if probe.row_count() > tile_size else []
 
-    node, slots = F.col("rater"), len(SCALE) if by_score else 1
+    node = F.col("rater")
     if by_score:
         node += node % 2**_PLACE_BITS * (slots - 1) + (F.col("score") - SCALE[0]).cast("long")
     dealt = F.xxhash64("subject_id", F.when(F.col("subject_id").isin(split), F.col("rater")))
@@ -262,14 +303,34 @@ def rating_graph(ratings: DataFrame, by_score: bool = False) -> Iterator[RatingG
         .select(tile.alias("tile"), node.alias("node"), F.col("subject_id").cast("long"), "score")
         .repartition(tiles, "tile")
         .sortWithinPartitions("tile", "node", "subject_id")
-        .persist()
     )
+    packed = _stacked(edges, labels, stacks).persist()
     try:
         # Spark relies on the partitioning of a cache only once it is filled.
-        edges.count()
-        yield RatingGraph(edges, raters, tiles, slots, split)
+        packed.count()
+        yield RatingGraph(edges, packed, raters, stacks, slots, split)
     finally:
-        edges.unpersist()
+        packed.unpersist()
+
+
+def _stacked(edges: DataFrame, tiles: Sequence[int], stacks: int) -> DataFrame:
+    """Pack each tile into one compressed row, and deal the tiles to their stacks in turn."""
+    stack_of = dict(zip(tiles, cycle(_one_label_per_partition(edges.sparkSession, stacks))))
+
+    def pack(ratings: pa.Table) -> pa.Table:
+        subjects, subject_at = np.unique(ratings["subject_id"].to_numpy(), return_inverse=True)
+        columns = {
+            "node_step": np.diff(ratings["node"].to_numpy(), prepend=0),
+            "subject_at": subject_at.astype(np.int32),
+            "score": ratings["score"].to_numpy(),
+        }
+        feather.write_feather(pa.table(columns), packed := pa.BufferOutputStream(), CODEC)
+        tile = ratings["tile"][0].as_py()
+        row = (stack_of[tile], tile, subjects.tobytes(), packed.getvalue().to_pybytes())
+        return pa.table([[value] for value in row], ["stack", "tile", "subjects", "ratings"])
+
+    packed = edges.groupBy("tile").applyInArrow(pack, _TILE)
+    return packed.repartition(stacks, "stack").sortWithinPartitions("stack", "tile")
 
 
 def _larger_subjects(ratings: DataFrame, size: int) -> list[int]:

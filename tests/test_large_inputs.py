@@ -232,3 +232,19 @@ def test_the_scores_of_many_schemes_are_ranked_in_bounded_tasks(spark):
     ratings, schemes = accepted_in(scaled_down(spark)), dict.fromkeys("abcdefghij", DEFAULT_TIERS)
     swept = sweep_schemes(ratings, Weighting.of(ratings).profiles(), schemes)
     assert any(re.fullmatch(r"_cell_of.*, 4", keys) for keys in shuffles(swept))
+
+
+def test_a_sweep_sends_one_vector_for_a_whole_stack_of_tiles(spark):
+    adding = graph.Sweep(
+        to_subject=lambda values, scores: [scores],
+        solve_subjects=lambda sums, counts: sums,
+        to_rater=lambda values, scores: [scores],
+        solve_raters=lambda sums, counts: (sums, sums, 0),
+    )
+    ratings = with_a_large_subject(scaled_down(spark, 10))
+    with graph.rating_graph(ratings) as tiled:
+        assert tiled.ratings.select("tile").distinct().count() == 12
+        swept = tiled.sweep(adding, None)
+        totals = tiled.memos(swept, "total").select("rater_id", "total")
+    assert_rows(swept.blocks.select(F.size("masks")).distinct(), [(2,)])
+    assert_rows(totals, tuples(ratings.groupBy("rater_id").sum("score")))

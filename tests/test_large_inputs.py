@@ -248,3 +248,11 @@ def test_a_sweep_sends_one_vector_for_a_whole_stack_of_tiles(spark):
         totals = tiled.memos(swept, "total").select("rater_id", "total")
     assert_rows(swept.blocks.select(F.size("masks")).distinct(), [(2,)])
     assert_rows(totals, tuples(ratings.groupBy("rater_id").sum("score")))
+
+
+def test_effects_are_the_same_from_stacks_of_packed_tiles(spark):
+    stacked, whole = map(with_a_large_subject, (scaled_down(spark, 7), spark))
+    with graph.rating_graph(stacked) as tiled:
+        assert_rows(tiled.packed.groupBy("stack").count().select("count"), [(6,)] * 3)
+    fits = (effects.fit_effects(rows, tolerance=0.1).table() for rows in (stacked, whole))
+    assert_same_table(*fits)

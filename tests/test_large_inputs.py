@@ -256,3 +256,30 @@ def test_effects_are_the_same_from_stacks_of_packed_tiles(spark):
         assert_rows(tiled.packed.groupBy("stack").count().select("count"), [(6,)] * 3)
     fits = (effects.fit_effects(rows, tolerance=0.1).table() for rows in (stacked, whole))
     assert_same_table(*fits)
+
+
+def large_and_small_panel(spark):
+    """The same made-up ratings under both kinds of plan. Every rater has rated subject 0."""
+    ratings = accepted_in(spark).where("subject_id NOT IN (0, 7)").drop("seq")
+    crowd = spark.range(200).selectExpr(
+        "concat('r', id) AS rater_id", "0L AS subject_id", "'0' AS cohort", "1 + id % 5 AS score"
+    )
+    files = materialize.store(ratings.unionByName(crowd)).inputFiles()
+
+    def panel(session):
+        rosters = rosters_of(session)
+        names = F.upper("rater_id").alias("rater_name")
+        rosters.rater_names = rosters.rater_names.selected("rater_id", names)
+        return Panel(session.read.parquet(*files), rosters)
+
+    return panel(scaled_down(spark)), panel(spark)
+
+
+def deals_out_subjects(rows):
+    return any(re.fullmatch(r"subject_id#\w+, 6", keys) for keys in shuffles(rows))
+
+
+def test_a_large_leaderboard_comes_out_sorted_and_like_a_small_one(spark):
+    large, small = (panel.leaderboard().toArrow() for panel in large_and_small_panel(spark))
+    assert large["subject_id"].to_pylist() == [one for one in range(-700, 700, 7) if one != 7]
+    assert_same_table(large, small)

@@ -283,3 +283,12 @@ def test_a_large_leaderboard_comes_out_sorted_and_like_a_small_one(spark):
     large, small = (panel.leaderboard().toArrow() for panel in large_and_small_panel(spark))
     assert large["subject_id"].to_pylist() == [one for one in range(-700, 700, 7) if one != 7]
     assert_same_table(large, small)
+
+
+def test_features_are_added_up_after_subjects_are_dealt_to_enough_tasks(spark):
+    large, small = (
+        discussions.subject_features(panel.ratings, panel.weighting)
+        for panel in large_and_small_panel(spark)
+    )
+    assert deals_out_subjects(large)
+    assert_same_table(large, small)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT_METHOD, DEFAULT_TIERS
+from panelscore.jobs import leaderboard
 from panelscore.models import consensus, discussions, effects, graph
 from panelscore.operators import cleaning, copiers, pairs, resampling, variants
 from panelscore.operators.extremes import extreme_columns
@@ -20,7 +21,7 @@ from panelscore.sources import batch_log
 from panelscore.sources.score_files import read_score_files
 from panelscore.sources.sinks import Output
 from panelscore.streaming import activity, scoring
-from tests.compare import assert_rows, assert_same_table, tuples
+from tests.compare import assert_rows, assert_same_table, csv_records, tuples
 
 pytestmark = pytest.mark.together
 
@@ -292,3 +293,11 @@ def test_features_are_added_up_after_subjects_are_dealt_to_enough_tasks(spark):
     )
     assert deals_out_subjects(large)
     assert_same_table(large, small)
+
+
+def test_a_large_leaderboard_is_written_in_order_by_enough_tasks(spark, tmp_path):
+    for name, panel in zip(("large", "small"), large_and_small_panel(spark), strict=True):
+        leaderboard.publish_leaderboard(panel, Output(str(tmp_path / name)))
+    large, small = tmp_path / "large/leaderboard", tmp_path / "small/leaderboard"
+    assert len(list(large.glob("part-*.csv"))) == 6
+    assert csv_records(large) == csv_records(small)

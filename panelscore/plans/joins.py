@@ -64,10 +64,19 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column | int:
     return 24 if isinstance(kind, T.DecimalType) else 8
 
 
+def _table_bytes(table: DataFrame) -> Column:
+    sizes = (_value_bytes(named(field.name), field.dataType) for field in table.schema)
+    return F.sum(F.lit(sum(sizes, 16)))
+
+
+def would_fit_broadcast(stored: DataFrame) -> bool:
+    """Whether rows that are cheap to read are few enough to broadcast. They are not copied."""
+    return Measured(stored, stored.agg(_table_bytes(stored)).first()[0] or 0).fits_broadcast()
+
+
 def measure_with(table: DataFrame, **measures: Column) -> tuple[Measured, dict[str, Any]]:
     """Measure a table, and evaluate further aggregates over it in the same pass."""
-    sizes = (_value_bytes(named(field.name), field.dataType) for field in table.schema)
-    rows, found = checkpoint_measuring(table, size_bytes=F.sum(F.lit(sum(sizes, 16))), **measures)
+    rows, found = checkpoint_measuring(table, size_bytes=_table_bytes(table), **measures)
     return Measured(rows, found["size_bytes"] or 0), found
 
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelscore.plans.joins import lookup, measure
 from panelscore.plans.latest import latest
 from panelscore.plans.ranges import covering_ranges, within
-from panelscore.plans.skew import Probe, gather, task_rows
+from panelscore.plans.skew import Probe, gather, spread, task_rows
 from panelscore.sources.parts import Part, PartedTable
 
 
@@ -64,6 +64,18 @@ class KeyedTable(PartedTable):
         """The rows of a table with ``combine``, for a reader that combines them itself."""
         return self._scan(self._live_parts(before)).select(*self.schema.names)
 
+    def changed_since(self, version: int, group: Sequence[str]) -> DataFrame:
+        """All rows of each ``group`` in which this version or a later one has changed any.
+
+        A group is made of leading key columns and has few rows. The table is shuffled once, and
+        further steps on a group need no other shuffle.
+        """
+        rows = self._scan(self._live_parts())
+        resolved = self._resolve(spread(rows, rows.count(), self.key[0]))
+        dated = resolved.withColumn("_version", F.max("_version").over(Window.partitionBy(*group)))
+        changed = dated.where((F.col("_version") >= version) & ~F.col("_deleted"))
+        return changed.select(*self.schema.names)
+
     def upsert(self, version: int, rows: DataFrame, deletes: DataFrame | None = None) -> None:
         """Store rows and remove others. No key may occur twice in the two together."""
         changes = self._stamp(rows, version)

@@ -11,10 +11,11 @@ from panelscore.operators.profiles import rater_profiles, with_shares
 from panelscore.operators.scoring import subject_scores
 from panelscore.operators.standings import rank_subjects
 from panelscore.operators.weighting import Weighting
-from panelscore.plans.joins import Measured, lookup, measure
-from panelscore.plans.materialize import checkpoint
+from panelscore.plans.groups import per_key
+from panelscore.plans.joins import Measured, lookup, measure, would_fit_broadcast
+from panelscore.plans.materialize import checkpoint, store
 from panelscore.plans.parallel import side_by_side
-from panelscore.plans.skew import Probe, gather
+from panelscore.plans.skew import Probe
 from panelscore.sources.keyed_table import KeyedTable
 from panelscore.sources.schemas import PAIR, PROFILE
 from panelscore.sources.sinks import Output
@@ -49,48 +50,58 @@ class _AcceptedRatingsJob(StreamJob):
         return drop_incomplete(stream).select(*PAIR, "score", "seq")
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Bring both tables up to date, and give the accepted ratings of the batch."""
-        offered = measure(self.rosters.clean_and_accept(batch))
+        """Bring both tables up to date, and give the ratings that were stored."""
+        if would_fit_broadcast(batch):
+            offered = checkpoint(self.rosters.clean_and_accept(batch))
+            corrections = _corrections(self._beside_held(offered, batch_id).where(_is_newer()))
+        else:
+            offered = store(self._cleaned_with_held(batch, batch_id).where(_is_newer()))
+            corrections = per_key(offered, "rater_id", _corrections, Probe(offered, ["rater_id"]))
         side_by_side(
             self.spark,
-            lambda: self.counts.upsert(batch_id, self._corrections(offered, batch_id)),
-            lambda: self.ratings.upsert(batch_id, offered.rows),
+            lambda: self.counts.upsert(batch_id, corrections),
+            lambda: self.ratings.upsert(batch_id, offered),
         )
-        return offered.rows
+        return offered
 
-    def _corrections(self, offered: Measured, batch_id: int) -> DataFrame:
-        """What a batch adds to the counts: 1 per score that now stands, -1 per score withdrawn."""
+    def _beside_held(self, offered: DataFrame, batch_id: int) -> DataFrame:
+        """Add the ``held_seq`` and ``held_score`` that stood before a batch, if any did."""
+        held = self.ratings.read(before=batch_id, matching=offered.select(*PAIR))
+        as_held = {"seq": "held_seq", "score": "held_score"}
+        return offered.join(held.withColumnsRenamed(as_held), [*PAIR, "cohort"], "left")
 
-        def counting(score: str, times: int) -> Column:
-            return F.struct(F.col(score).alias("score"), F.lit(times).alias("times"))
+    def _cleaned_with_held(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """All ratings that stand after a batch, as ``_beside_held`` gives them.
 
-        return (
-            self._beside_held(offered, batch_id)
-            .where(F.col("held_seq").isNull() | (F.col("seq") > F.col("held_seq")))
-            .select(*PROFILE, F.inline(F.array(counting("score", 1), counting("held_score", -1))))
-            .where(F.col("score").isNotNull())
-            .groupBy(*PROFILE, "score")
-            .agg(F.sum("times").alias("times"))
-        )
+        Picking a large batch's pairs out of the table would take a shuffle in itself. So the held
+        ratings go through the shuffle that cleans the batch.
+        """
+        held = self.ratings.upserted(before=batch_id).drop("cohort")
+        marked = batch.withColumn("is_held", F.lit(False)), held.withColumn("is_held", F.lit(True))
+        held_seq = F.when(F.col("is_held"), F.col("seq"))
+        return self.rosters.clean_and_accept(
+            DataFrame.unionByName(*marked),
+            held_seq=F.max(held_seq),
+            held_score=F.max_by("score", held_seq),
+        ).drop("is_held")
 
-    def _beside_held(self, offered: Measured, batch_id: int) -> DataFrame:
-        """Add the ``held_seq`` and ``held_score`` that stood before a batch, if any did."""
-        as_held = {"seq": "held_seq", "score": "held_score"}
-        if offered.fits_broadcast():
-            held = self.ratings.read(before=batch_id, matching=offered.rows.select(*PAIR))
-            return offered.rows.join(held.withColumnsRenamed(as_held), [*PAIR, "cohort"], "left")
-        # Picking a large batch's pairs out of the table would take a shuffle in itself.
-        held = self.ratings.upserted(before=batch_id).withColumnsRenamed(as_held)
-        both = offered.rows.unionByName(held, allowMissingColumns=True)
-        gathered, keys = gather(both, Probe(both, ["rater_id"]), PAIR)
-        return (
-            gathered.groupBy(*keys, "subject_id", "cohort")
-            .agg(
-                *(F.max(name).alias(name) for name in ("seq", "score", "held_seq")),
-                F.max_by("held_score", "held_seq").alias("held_score"),
-            )
-            .where(F.col("seq").isNotNull())
-        )
+
+def _is_newer() -> Column:
+    return F.col("held_seq").isNull() | (F.col("seq") > F.col("held_seq"))
+
+
+def _corrections(newer: DataFrame) -> DataFrame:
+    """What new ratings add to the counts: 1 per score that now stands, -1 per score withdrawn."""
+
+    def counting(score: str, times: int) -> Column:
+        return F.struct(F.col(score).alias("score"), F.lit(times).alias("times"))
+
+    return (
+        newer.select(*PROFILE, F.inline(F.array(counting("score", 1), counting("held_score", -1))))
+        .where(F.col("score").isNotNull())
+        .groupBy(*PROFILE, "score")
+        .agg(F.sum("times").alias("times"))
+    )
 
 
 class LiveLeaderboard(_AcceptedRatingsJob):
@@ -155,8 +166,11 @@ class RaterDeviation(_AcceptedRatingsJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         offered = self._take_in(batch, batch_id)
-        counts = self.counts.read(matching=offered.select(*PROFILE)).where(F.col("times") > 0)
-        profiles = rater_profiles(with_shares(counts), self.norm)
+        if would_fit_broadcast(offered):
+            counts = self.counts.read(matching=offered.select(*PROFILE))
+        else:
+            counts = self.counts.changed_since(batch_id, PROFILE)
+        profiles = rater_profiles(with_shares(counts.where(F.col("times") > 0)), self.norm)
         rows = (
             lookup(profiles, self.normed, "cohort", "left", skewed_like=offered)
             .withColumn("deviation", F.when(F.col("has_norm"), F.col("deviation")))

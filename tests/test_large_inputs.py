@@ -17,7 +17,7 @@ from panelscore.operators.sensitivity import sweep_schemes
 from panelscore.operators.weighting import Weighting
 from panelscore.panel import Panel
 from panelscore.plans import joins, materialize, skew
-from panelscore.sources import batch_log
+from panelscore.sources import batch_log, schemas
 from panelscore.sources.score_files import read_score_files
 from panelscore.sources.sinks import Output
 from panelscore.streaming import activity, scoring
@@ -301,3 +301,19 @@ def test_a_large_leaderboard_is_written_in_order_by_enough_tasks(spark, tmp_path
     large, small = tmp_path / "large/leaderboard", tmp_path / "small/leaderboard"
     assert len(list(large.glob("part-*.csv"))) == 6
     assert csv_records(large) == csv_records(small)
+
+
+def test_large_batches_meet_the_held_ratings_in_the_shuffle_that_cleans_them(spark, tmp_path):
+    session, whole = scaled_down(spark), Weighting.of(accepted_in(spark))
+    norm = Weighting.of(accepted_in(session)).norm
+    job = scoring.RaterDeviation(session, Output(str(tmp_path)), rosters_of(session), norm)
+    late = "seq % 2 = 0 AND rater_id < 'r2'"
+    first, second = (job.prepare(log_of(session).where(one)) for one in (f"NOT ({late})", late))
+    job.apply(first, 0)
+    of_ratings, of_roster = shuffles(job._cleaned_with_held(second, 1))
+    assert "subject_id" not in of_ratings + of_roster
+    for _ in range(2):
+        job.apply(second.unionByName(first.where("seq < 500")), 1)
+    figures = ("rater_id", "cohort", "num_ratings", "deviation")
+    assert_same_table(job.result().select(*figures), whole.profiles().select(*figures))
+    assert job.counts.changed_since(1, schemas.PROFILE).where("rater_id >= 'r2'").isEmpty()

@@ -79,7 +79,8 @@ class Panel:
 
     def scores(self, also: Sequence[Column] = ()) -> DataFrame:
         """Per rated subject: its weighted and unweighted score and its number of raters."""
-        return subject_scores(self.weighted_ratings, also)
+        summarize = partial(subject_scores, also=also)
+        return per_key(self.weighted_ratings, "subject_id", summarize, self.probe)
 
     def with_subject_names(self, subjects: DataFrame) -> DataFrame:
         names = self.rosters.subject_names.selected("subject_id", "subject_name")

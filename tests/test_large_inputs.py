@@ -317,3 +317,11 @@ def test_large_batches_meet_the_held_ratings_in_the_shuffle_that_cleans_them(spa
     figures = ("rater_id", "cohort", "num_ratings", "deviation")
     assert_same_table(job.result().select(*figures), whole.profiles().select(*figures))
     assert job.counts.changed_since(1, schemas.PROFILE).where("rater_id >= 'r2'").isEmpty()
+
+
+def test_extremes_are_drawn_after_subjects_are_dealt_to_enough_tasks(spark):
+    panels = large_and_small_panel(spark)
+    large, small = (panel.scores(extreme_columns(0, "rater_id")) for panel in panels)
+    assert deals_out_subjects(large)
+    assert len(panels[0].probe.hot_keys(["subject_id"]).hashes) == 1
+    assert_same_table(large, small)

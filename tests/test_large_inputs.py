@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT_METHOD, DEFAULT_TIERS
-from panelscore.jobs import leaderboard
+from panelscore.jobs import leaderboard, season
 from panelscore.models import consensus, discussions, effects, graph
 from panelscore.operators import cleaning, copiers, pairs, resampling, variants
 from panelscore.operators.extremes import extreme_columns
@@ -325,3 +325,13 @@ def test_extremes_are_drawn_after_subjects_are_dealt_to_enough_tasks(spark):
     assert deals_out_subjects(large)
     assert len(panels[0].probe.hot_keys(["subject_id"]).hashes) == 1
     assert_same_table(large, small)
+
+
+def test_a_large_sheet_is_added_up_named_and_sorted_in_one_shuffle(spark, tmp_path):
+    for name, panel in zip(("large", "small"), large_and_small_panel(spark), strict=True):
+        sheet = season.publish_discussion_sheet(panel, Output(str(tmp_path / name)))
+    plain = panel.with_subject_names(discussion_sheet(panel.ratings, panel.rosters.rater_names))
+    assert_same_table(sheet, plain.select(*sheet.columns))
+    large, small = tmp_path / "large/discussion_sheet", tmp_path / "small/discussion_sheet"
+    assert len(list(large.glob("part-*.csv"))) == 6
+    assert csv_records(large) == csv_records(small)

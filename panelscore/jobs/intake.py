@@ -18,7 +18,7 @@ from panelscore.sources.sinks import Output
 def accept_ratings(inputs: Inputs, output: Output) -> DataFrame:
     """Write the ratings that count to ``accepted_ratings``, and all others to ``quarantine``."""
     rosters = Rosters(inputs.raters, inputs.subjects)
-    screening = Screening.of(inputs.ratings, rosters, inputs.mistyped)
+    screening = Screening.of(inputs.ratings, rosters, inputs.mistyped, keep=["seq", *RATINGS])
     accepted = screening.accepted().select("seq", *RATINGS, "cohort")
     table, _ = side_by_side(
         accepted.sparkSession,

@@ -335,3 +335,13 @@ def test_a_large_sheet_is_added_up_named_and_sorted_in_one_shuffle(spark, tmp_pa
     large, small = tmp_path / "large/discussion_sheet", tmp_path / "small/discussion_sheet"
     assert len(list(large.glob("part-*.csv"))) == 6
     assert csv_records(large) == csv_records(small)
+
+
+def test_only_refused_ratings_are_stored_with_the_columns_that_nobody_else_reads(spark):
+    session = scaled_down(spark)
+    twice = log_of(session).union(log_of(session))
+    slim = cleaning.Screening.of(twice, rosters_of(session), keep=schemas.RATINGS)
+    whole = cleaning.Screening.of(log_of(spark), rosters_of(spark))
+    assert slim.vetted.where("reason IS NULL AND seq IS NOT NULL").isEmpty()
+    assert_same_table(slim.accepted(), whole.accepted().drop("seq"))
+    assert_same_table(slim.quarantine(), whole.quarantine())

@@ -12,8 +12,10 @@ from panelscore.functions.numbers import weighted_mean
 from panelscore.functions.steps import tier_units
 from panelscore.operators.rescaling import rater_shifts, shifted_score
 from panelscore.operators.weighting import Weighting
+from panelscore.plans.groups import per_key
 from panelscore.plans.joins import lookup
 from panelscore.plans.ranking import Order, with_standings
+from panelscore.plans.skew import Probe
 from panelscore.sources.schemas import PROFILE, SUBJECT
 
 METHODS = ("centered", "pooled", "unweighted", "weighted")
@@ -29,7 +31,13 @@ def _outcomes(ratings: DataFrame, deviations: DataFrame, schemes: Sequence[Tiers
     weights = deviations.groupBy("rater_id").agg(units.cast("array<bigint>").alias("units"))
     outcomes = F.array(*(outcome(F.col("units")[index]) for index in range(len(schemes))))
     typed = outcomes.cast("array<struct<total_units: bigint, weighted_score: double>>")
-    return lookup(ratings, weights, "rater_id").groupBy(*SUBJECT).agg(typed.alias("outcomes"))
+
+    def summarize(weighted: DataFrame) -> DataFrame:
+        return weighted.groupBy(*SUBJECT).agg(typed.alias("outcomes"))
+
+    probe = Probe(ratings, ["rater_id"], ["subject_id"])
+    weighted = lookup(ratings, weights, "rater_id", skewed_like=probe)
+    return per_key(weighted, "subject_id", summarize, probe)
 
 
 def sweep_schemes(

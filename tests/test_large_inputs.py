@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelscore.config import DEFAULT_METHOD, DEFAULT_TIERS
 from panelscore.jobs import leaderboard, season
 from panelscore.models import consensus, discussions, effects, graph
-from panelscore.operators import cleaning, copiers, pairs, resampling, variants
+from panelscore.operators import cleaning, copiers, pairs, resampling, sensitivity, variants
 from panelscore.operators.extremes import extreme_columns
 from panelscore.operators.rescaling import discussion_sheet
 from panelscore.operators.sensitivity import sweep_schemes
@@ -345,3 +345,12 @@ def test_only_refused_ratings_are_stored_with_the_columns_that_nobody_else_reads
     assert slim.vetted.where("reason IS NULL AND seq IS NOT NULL").isEmpty()
     assert_same_table(slim.accepted(), whole.accepted().drop("seq"))
     assert_same_table(slim.quarantine(), whole.quarantine())
+
+
+def test_schemes_are_scored_after_subjects_are_dealt_to_enough_tasks(spark):
+    large, small = (
+        sensitivity._outcomes(panel.ratings, panel.weighting.profiles(), [DEFAULT_TIERS] * 2)
+        for panel in large_and_small_panel(spark)
+    )
+    assert deals_out_subjects(large)
+    assert_same_table(*(rows.select("subject_id", F.inline("outcomes")) for rows in (large, small)))

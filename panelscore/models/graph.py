@@ -5,7 +5,8 @@ of whole subjects, so a subject's figures never leave its tile. One task works t
 tiles, unpacking one at a time. Raters are dealt into blocks. In each sweep a stack sends every
 block one vector of sums over its raters, and gets one vector of their new values back. So the
 traffic follows the number of stacks, not of tiles. Which raters a vector is about takes one bit for
-each.
+each. Vectors travel compressed, and ratings reach their raters' numbers and their tiles as parcels,
+by the same steps at any size.
 
 The task functions are closures, so that executors need not have this package.
 """
@@ -21,15 +22,16 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import feather
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.config import SCALE
-from panelscore.functions.steps import constant_array
-from panelscore.plans.joins import Measured, join_unique, lookup, measure
+from panelscore.plans.joins import Measured, join_unique, measure
 from panelscore.plans.materialize import CODEC, checkpoint, checkpoint_measuring
-from panelscore.plans.skew import Probe, task_rows
+from panelscore.plans.parcels import PARCEL, PART, Parts, as_parcels, packer, unpacker, vector_codec
+from panelscore.plans.skew import SHARD, Probe, task_rows
 from panelscore.sources.sinks import constant_table
 
 # A rating in a tile is three numbers, so a task holds more of them than of ordinary rows.
@@ -81,26 +83,40 @@ class Swept:
 
 @dataclass(frozen=True)
 class RatingGraph:
-    """Ratings as ``(tile, node, subject_id, score)``, where a node is a rater or a rater's score.
+    """Ratings as links from nodes to subjects, where a node is a rater or a rater's score.
 
     Attributes:
-        packed: the same ratings with one row per tile, cached in one partition per stack.
+        packed: the ratings with one row per tile, cached in one partition per stack.
         raters: the ``rater_id`` behind each ``rater`` number.
         split: the subjects too large for a tile, whose ratings are dealt over all tiles.
     """
 
-    ratings: DataFrame
     packed: DataFrame
     raters: Measured
     stacks: int
     nodes_per_rater: int
     split: Sequence[int]
 
+    @property
+    def ratings(self) -> DataFrame:
+        """What the tiles hold, as rows of ``(tile, node, subject_id, score)``."""
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tile in (row for batch in batches for row in batch.to_pylist()):
+                held = feather.read_table(pa.BufferReader(tile["ratings"]))
+                steps, subject_at, scores = (column.to_numpy() for column in held.columns)
+                subjects = np.frombuffer(tile["subjects"], np.int64)[subject_at]
+                columns = [np.full(len(held), tile["tile"]), steps.cumsum(), subjects, scores]
+                yield pa.record_batch(columns, ["tile", "node", "subject_id", "score"])
+
+        return self.packed.mapInArrow(unpack, "tile long, node long, subject_id long, score double")
+
     def sweep(self, formulas: Sweep, before: Swept | None) -> Swept:
         """Solve the subjects from the raters' values ``before``, and the raters from those."""
         solve_stack, to_rater = self._stack_solver(formulas, before), formulas.to_rater
         solve_raters, width = formulas.solve_raters, formulas.width
         is_first, slots = before is None, self.nodes_per_rater
+        compress, expand = vector_codec()
 
         def send(packed: pa.Table, replies: pa.Table) -> pa.Table:
             nodes, tiles = solve_stack(packed, replies)
@@ -120,7 +136,7 @@ class RatingGraph:
                     "stack": np.full(len(blocks), packed["stack"][0].as_py()),
                     "block": blocks,
                     "mask": [np.packbits(np.bincount(at)).tobytes() for at in places],
-                    "sums": [part.tobytes() for part in np.split(sums, starts[1:])],
+                    "sums": [compress(part) for part in np.split(sums, starts[1:])],
                     "totals": totals.tolist(),
                 }
             )
@@ -132,22 +148,22 @@ class RatingGraph:
             size = (max(at[-1] for at in places) // slots + 1) * slots
             sums = np.zeros((size, width + is_first))
             for at, part in zip(places, sent["sums"], strict=True):
-                sums[at] += np.frombuffer(part).reshape(len(at), -1)
-            memo = sums[:, width:] if is_first else np.frombuffer(memos["memo"][0].as_py())
+                sums[at] += expand(part).reshape(len(at), -1)
+            memo = sums[:, width:] if is_first else expand(memos["memo"][0].as_py())
             values, memo, change = solve_raters(sums.T[:width], memo.reshape(size, -1).T)
             return pa.table(
                 {
                     "block": sent["block"][:1],
                     "stacks": [sent["stack"]],
                     "masks": [sent["mask"]],
-                    "values": [np.transpose(values).tobytes()],
-                    "memo": [np.transpose(memo).tobytes()],
+                    "values": [compress(np.transpose(values))],
+                    "memo": [compress(np.transpose(memo))],
                     "totals": [np.sum(sent["totals"], axis=0).tolist()],
                     "change": [float(change)],
                 }
             )
 
-        spark = self.ratings.sparkSession
+        spark = self.packed.sparkSession
         earlier = constant_table(spark, [], _BLOCK) if is_first else before.blocks
         sent = self._in_tiles(send, _SUMS, width, before).groupBy("block")
         memos = earlier.select("block", "memo").groupBy("block")
@@ -184,10 +200,11 @@ class RatingGraph:
 
     def memos(self, swept: Swept, *names: str) -> DataFrame:
         """Per ``rater_id``, all parts of the memo. Raters must have one node each."""
+        _, expand = vector_codec()
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in (row for batch in batches for row in batch.to_pylist()):
-                memo = np.frombuffer(block["memo"]).reshape(-1, len(names))
+                memo = expand(block["memo"]).reshape(-1, len(names))
                 numbers = (block["block"] << _PLACE_BITS) + np.arange(len(memo))
                 yield pa.record_batch([numbers, *memo.T], ["rater", *names])
 
@@ -197,17 +214,18 @@ class RatingGraph:
 
     def _in_tiles(self, work: Callable, schema: str, width: int, before: Swept | None) -> DataFrame:
         """Apply a function to each stack's packed tiles and the values of its raters."""
+        compress, expand = vector_codec()
 
         def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in (row for batch in batches for row in batch.to_pylist()):
-                values = np.frombuffer(block["values"]).reshape(-1, width)
+                values = expand(block["values"]).reshape(-1, width)
                 masks = (np.unpackbits(np.frombuffer(mask, np.uint8)) for mask in block["masks"])
-                parts = [values[np.flatnonzero(mask)].tobytes() for mask in masks]
+                parts = [compress(values[np.flatnonzero(mask)]) for mask in masks]
                 columns = [block["stacks"], [block["block"]] * len(parts), parts]
                 yield pa.record_batch(columns, ["stack", "block", "values"])
 
         if before is None:
-            replies = constant_table(self.ratings.sparkSession, [], _REPLY)
+            replies = constant_table(self.packed.sparkSession, [], _REPLY)
         else:
             replies = before.blocks.drop("memo").mapInArrow(reply, _REPLY)
         replies = replies.repartition(self.stacks, "stack").groupBy("stack")
@@ -219,6 +237,7 @@ class RatingGraph:
         Split subjects are added up in a pass before.
         """
         to_subject, solve_subjects, split = formulas.to_subject, formulas.solve_subjects, self.split
+        _, expand = vector_codec()
 
         def column(ratings: pa.BinaryScalar, name: str) -> np.ndarray:
             return feather.read_table(pa.BufferReader(ratings.as_buffer()), [name])[0].to_numpy()
@@ -229,15 +248,15 @@ class RatingGraph:
                 nodes = np.concatenate([nodes, column(ratings, "node_step").cumsum()])
                 nodes.sort(kind="stable")
                 nodes = nodes[np.append(True, nodes[1:] != nodes[:-1])]
-            received = np.frombuffer(b"".join(replies.sort_by("block")["values"].to_pylist()))
-            values = received.reshape(len(nodes), -1).T
+            received = map(expand, replies.sort_by("block")["values"].to_pylist())
+            values = np.concatenate([[], *received]).reshape(len(nodes), -1).T
             tiles = zip(packed["subjects"], packed["ratings"], strict=True)
             return nodes, (add_up(*tile, nodes, values) for tile in tiles)
 
         def add_up(
             subjects: pa.Scalar, ratings: pa.Scalar, nodes: np.ndarray, values: np.ndarray
         ) -> SimpleNamespace:
-            tile = SimpleNamespace(scores=column(ratings, "score").astype(float))
+            tile = SimpleNamespace(scores=column(ratings, "score"))
             tile.node_at = np.searchsorted(nodes, column(ratings, "node_step").cumsum())
             tile.subjects = np.frombuffer(subjects.as_py(), np.int64)
             tile.subject_at = column(ratings, "subject_at")
@@ -286,51 +305,78 @@ def rating_graph(ratings: DataFrame, by_score: bool = False) -> Iterator[RatingG
     tile_size, slots = _RATINGS_PER_ROW * task_rows(spark), len(SCALE) if by_score else 1
     stack_size = tile_size * max(_TILES_PER_STACK // slots, 1)
     stacks = max(spark.sparkContext.defaultParallelism, math.ceil(probe.row_count() / stack_size))
-    tiles = stacks * max(math.ceil(probe.row_count() / (stacks * tile_size)), 1)
+    tiles = Parts.of(spark, stacks * max(math.ceil(probe.row_count() / (stacks * tile_size)), 1))
     addresses = ratings.select("rater_id").distinct()
     in_blocks = addresses.repartition(_BLOCKS_PER_STACK * stacks, "rater_id")
     raters = measure(in_blocks.withColumn("rater", F.monotonically_increasing_id()))
     split = _larger_subjects(ratings, tile_size) if probe.row_count() > tile_size else []
 
-    node = F.col("rater")
-    if by_score:
-        node += node % 2**_PLACE_BITS * (slots - 1) + (F.col("score") - SCALE[0]).cast("long")
-    dealt = F.xxhash64("subject_id", F.when(F.col("subject_id").isin(split), F.col("rater")))
-    labels = _one_label_per_partition(spark, tiles)
-    tile = F.get(constant_array(labels, "long"), F.pmod(dealt, len(labels)).cast("int"))
-    edges = (
-        lookup(ratings, raters, "rater_id", skewed_like=probe)
-        .select(tile.alias("tile"), node.alias("node"), F.col("subject_id").cast("long"), "score")
-        .repartition(tiles, "tile")
-        .sortWithinPartitions("tile", "node", "subject_id")
-    )
-    packed = _stacked(edges, labels, stacks).persist()
+    parcels = _numbered(ratings, probe, raters.rows, slots, tiles, split)
+    packed = _stacked(parcels, tiles, Parts.of(spark, stacks)).persist()
     try:
         # Spark relies on the partitioning of a cache only once it is filled.
         packed.count()
-        yield RatingGraph(edges, packed, raters, stacks, slots, split)
+        yield RatingGraph(packed, raters, stacks, slots, split)
     finally:
         packed.unpersist()
 
 
-def _stacked(edges: DataFrame, tiles: Sequence[int], stacks: int) -> DataFrame:
+def _numbered(
+    ratings: DataFrame,
+    probe: Probe,
+    raters: DataFrame,
+    slots: int,
+    tiles: Parts,
+    split: Sequence[int],
+) -> DataFrame:
+    """Parcels of ``(node, subject_id, score)`` for the tiles. Hot raters are numbered in shards."""
+    parts = Parts.for_rows(ratings.sparkSession, probe.row_count())
+    hot, pack, unpack = probe.hot_keys(["rater_id"]), packer(), unpacker()
+
+    def number(parcels: pa.Table, known: pa.Table) -> pa.Table:
+        if not len(parcels):
+            return parcels
+        rows = unpack(parcels)
+        nodes = known["rater"].take(pc.index_in(rows["rater_id"], known["rater_id"])).to_numpy()
+        if slots > 1:
+            level = (rows["score"].to_numpy() - SCALE[0]).astype(np.int64)
+            nodes = nodes + nodes % 2**_PLACE_BITS * (slots - 1) + level
+        columns = [rows["tile"], nodes, rows["subject_id"], rows["score"]]
+        return pack(pa.table(columns, [PART, "node", "subject_id", "score"]).sort_by("node"))
+
+    tile = tiles.by("subject_id", F.when(F.col("subject_id").isin(split), F.col("rater_id")))
+    dealt = ratings.dropna(subset="rater_id").select(
+        parts.by("rater_id", hot.shard_by("subject_id")),
+        tile.alias("tile"),
+        "rater_id",
+        F.col("subject_id").cast("long"),
+        "score",
+    )
+    copies = raters.withColumn(SHARD, hot.every_shard())
+    known = parts.grouped(copies.select(parts.by("rater_id", SHARD), "rater_id", "rater"))
+    return parts.grouped(as_parcels(dealt)).cogroup(known).applyInArrow(number, PARCEL)
+
+
+def _stacked(parcels: DataFrame, tiles: Parts, stacks: Parts) -> DataFrame:
     """Pack each tile into one compressed row, and deal the tiles to their stacks in turn."""
-    stack_of = dict(zip(tiles, cycle(_one_label_per_partition(edges.sparkSession, stacks))))
+    stack_of, unpack = dict(zip(tiles.labels, cycle(stacks.labels))), unpacker()
 
-    def pack(ratings: pa.Table) -> pa.Table:
+    def pack(of_tile: pa.Table) -> pa.Table:
+        ratings = unpack(of_tile).combine_chunks()
+        ratings = ratings.sort_by([("node", "ascending"), ("subject_id", "ascending")])
         subjects, subject_at = np.unique(ratings["subject_id"].to_numpy(), return_inverse=True)
         columns = {
             "node_step": np.diff(ratings["node"].to_numpy(), prepend=0),
             "subject_at": subject_at.astype(np.int32),
-            "score": ratings["score"].to_numpy(),
+            "score": ratings["score"].to_numpy().astype(float),
         }
         feather.write_feather(pa.table(columns), packed := pa.BufferOutputStream(), CODEC)
-        tile = ratings["tile"][0].as_py()
+        tile = of_tile[PART][0].as_py()
         row = (stack_of[tile], tile, subjects.tobytes(), packed.getvalue().to_pybytes())
         return pa.table([[value] for value in row], ["stack", "tile", "subjects", "ratings"])
 
-    packed = edges.groupBy("tile").applyInArrow(pack, _TILE)
-    return packed.repartition(stacks, "stack").sortWithinPartitions("stack", "tile")
+    packed = tiles.grouped(parcels).applyInArrow(pack, _TILE)
+    return packed.repartition(stacks.count, "stack").sortWithinPartitions("stack", "tile")
 
 
 def _larger_subjects(ratings: DataFrame, size: int) -> list[int]:
@@ -338,9 +384,3 @@ def _larger_subjects(ratings: DataFrame, size: int) -> list[int]:
     share = min(_SAMPLED_PER_TILE / size, 1.0)
     counts = ratings.sample(share, seed=0).groupBy("subject_id").count()
     return [row.subject_id for row in counts.where(F.col("count") > share * size).collect()]
-
-
-def _one_label_per_partition(spark: SparkSession, partitions: int) -> list[int]:
-    """Numbers that hash to different partitions. Consecutive ones would leave a third empty."""
-    numbers = spark.range(20 * partitions, numPartitions=1)
-    return sorted(dict(numbers.select(F.pmod(F.hash("id"), partitions), "id").collect()).values())

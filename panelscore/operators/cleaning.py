@@ -15,10 +15,10 @@ from panelscore.functions.columns import all_present, named
 from panelscore.functions.numbers import total
 from panelscore.plans.bitmaps import as_bitmaps, join_bitmaps
 from panelscore.plans.joins import JoinKind, Measured, join_gathered, lookup, measure, unmatched
-from panelscore.plans.latest import latest
+from panelscore.plans.latest import latest, latest_in_parcels
 from panelscore.plans.materialize import store_measuring
 from panelscore.plans.parallel import side_by_side
-from panelscore.plans.skew import SHARD, Probe, gather, task_rows
+from panelscore.plans.skew import Probe, gather, task_rows
 from panelscore.sources import schemas
 from panelscore.sources.schemas import PAIR
 from panelscore.sources.sinks import constant_table
@@ -42,16 +42,17 @@ def clean_ratings(ratings: DataFrame, **also: Column) -> DataFrame:
     return latest(drop_incomplete(ratings), PAIR, **also)
 
 
-def clean_by_rater(ratings: DataFrame) -> DataFrame:
+def clean_by_rater(ratings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``clean_ratings``, but a large log comes out with each rater's ratings side by side.
 
     Addresses are most of its bytes, and then take little room in storage and in later shuffles.
+    ``keep`` names the columns to give, if not all. A null in any other still drops its row.
     """
-    probe = probe_keys(ratings)
-    if probe.row_count() <= task_rows(ratings.sparkSession) or probe.hot_keys(PAIR):
-        return clean_ratings(ratings)
-    gathered, keys = gather(drop_incomplete(ratings), probe, PAIR)
-    return latest(gathered, [*keys, "subject_id"]).drop(SHARD).sortWithinPartitions(*PAIR)
+    probe, keep = Probe(ratings, ["rater_id"]), keep or ratings.columns
+    if probe.row_count() <= task_rows(ratings.sparkSession):
+        return clean_ratings(ratings).select(*map(named, keep))
+    needed = drop_incomplete(ratings).select(*map(named, dict.fromkeys([*keep, *PAIR, "seq"])))
+    return latest_in_parcels(needed, probe, PAIR).select(*map(named, keep))
 
 
 def require_types(rows: DataFrame, declared: schemas.Columns) -> DataFrame:

@@ -100,6 +100,11 @@ class HotKeys:
         """The shard of each row: any for a hot key, 0 for the others."""
         return F.when(self.is_hot(), salt() % self.shards).otherwise(0)
 
+    def shard_by(self, *columns: str) -> Column:
+        """As ``one_shard``, but rows of a key that are equal in ``columns`` stay together."""
+        shard = F.pmod(F.xxhash64(*columns), self.shards).cast("int")
+        return F.when(self.is_hot(), shard).otherwise(0)
+
     def every_shard(self) -> Column:
         """Repeat each row once for every shard that its key occupies."""
         last = F.when(self.is_hot(), self.shards - 1).otherwise(0)
@@ -167,8 +172,7 @@ def gather(rows: DataFrame, probe: Probe, key: Sequence[str]) -> tuple[DataFrame
     first, *others = key
     keys = [first]
     if hot := probe.hot_keys(keys):
-        shard = F.when(hot.is_hot(), F.pmod(F.xxhash64(*others), hot.shards)).otherwise(0)
-        rows, keys = rows.withColumn(SHARD, shard.cast("int")), [first, SHARD]
+        rows, keys = rows.withColumn(SHARD, hot.shard_by(*others)), [first, SHARD]
     return rows.repartition(partition_count(rows.sparkSession, probe.row_count()), *keys), keys
 
 

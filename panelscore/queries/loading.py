@@ -30,7 +30,7 @@ def load_clean(spark: SparkSession, data_dir: str, table: str = "ratings") -> Da
 
 def store_clean(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
     """The clean ratings' keys, scores and ``also`` columns, for a query that reads them often."""
-    return store(clean_by_rater(read_table(spark, data_dir, "ratings")).select(*RATINGS, *also))
+    return store(clean_by_rater(read_table(spark, data_dir, "ratings"), [*RATINGS, *also]))
 
 
 def load_accepted(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:

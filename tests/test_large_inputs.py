@@ -4,6 +4,7 @@ import gzip
 import re
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from panelscore.operators.rescaling import discussion_sheet
 from panelscore.operators.sensitivity import sweep_schemes
 from panelscore.operators.weighting import Weighting
 from panelscore.panel import Panel
-from panelscore.plans import joins, materialize, skew
+from panelscore.plans import joins, materialize, parcels, skew
 from panelscore.sources import batch_log, schemas
 from panelscore.sources.score_files import read_score_files
 from panelscore.sources.sinks import Output
@@ -354,3 +355,63 @@ def test_schemes_are_scored_after_subjects_are_dealt_to_enough_tasks(spark):
     )
     assert deals_out_subjects(large)
     assert_same_table(*(rows.select("subject_id", F.inline("outcomes")) for rows in (large, small)))
+
+
+def long_log(spark):
+    """Made up for the tests: 60,000 ratings of 2,000 subjects, a tenth of them by one rater."""
+    session = scaled_down(spark, 20_000)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session.range(60_000, numPartitions=2).selectExpr(
+        "id AS seq",
+        "concat(md5(string(if(id % 10 = 0, 0, pmod(hash(id), 500)))), '@example.org') AS rater_id",
+        "pmod(xxhash64(id), 2000) AS subject_id",
+        "1 + pmod(xxhash64(id, 1), 5) AS score",
+    )
+
+
+def shuffled_bytes(rows):
+    """What it takes to compute rows and the caches under them, without adaptive execution."""
+
+    def under(plan):
+        if plan.nodeName() == "InMemoryTableScan":
+            return under(plan.relation().cachedPlan())
+        written, children = plan.metrics().get("shuffleBytesWritten"), plan.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(under(children.apply(at)) for at in range(children.size()))
+
+    rows.toArrow()
+    return under(rows._jdf.queryExecution().executedPlan())
+
+
+def test_cleaning_a_large_log_shuffles_few_bytes_a_rating(spark):
+    log = long_log(spark)
+    assert 0 < shuffled_bytes(cleaning.clean_by_rater(log)) / log.count() < 8
+
+
+def test_laying_out_tiles_shuffles_few_bytes_a_rating_and_loses_none(spark):
+    ratings = materialize.store(cleaning.clean_by_rater(long_log(spark)).drop("seq"))
+    with graph.rating_graph(ratings) as tiled:
+        assert 0 < shuffled_bytes(tiled.packed) / ratings.count() < 12
+        held = tiled.ratings.join(tiled.raters.rows, F.col("node") == F.col("rater"))
+        assert_same_table(held.selectExpr("rater_id", "subject_id", "bigint(score) score"), ratings)
+
+
+def test_a_much_repeated_pair_does_not_change_how_a_large_log_is_cleaned(spark):
+    session = scaled_down(spark)
+    session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    repeated = session.range(ROWS, 2 * ROWS).selectExpr("id", "'r1'", "7L", "nullif(id % 7, 0)")
+    extras = ("timestamp_micros(seq) AS `sent.at`", "nullif(seq % 11, 0) AS room")
+    log = log_of(session).union(repeated).selectExpr("*", *extras)
+    clean, expected = cleaning.clean_by_rater(log), cleaning.clean_ratings(log)
+    assert ["subject_id" in keys for keys in shuffles(clean)] == [False]
+    assert_same_table(clean, expected)
+    assert_same_table(cleaning.clean_by_rater(log, ["score"]), expected.select("score"))
+    assert cleaning.clean_by_rater(log.withColumn("room", F.nullif("seq", "seq"))).isEmpty()
+
+
+def test_compressed_vectors_come_back_bit_for_bit():
+    compress, expand = parcels.vector_codec()
+    values = np.append(np.random.default_rng(0).normal(size=10_000), [np.nan, -np.inf, -0.0])
+    assert len(compress(values)) < 0.95 * values.nbytes
+    for vector in (values, values[:0], values[:6].reshape(2, 3).T):
+        assert expand(compress(vector)).tobytes() == vector.tobytes()
